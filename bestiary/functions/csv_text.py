@@ -29,13 +29,17 @@ _INTEGER = (
     rf"(?:[+-]?0*(?:[0-9]{{1,18}}+|(?={_sorts_at_most(str(2**63 - 1))})[0-9]{{19}})|-0*{2**63})"
 )
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_PLAIN_FIELD = '[^",]*+'
+_ANY_FIELD = f'(?:"(?:[^"]++|"")*+"|{_PLAIN_FIELD})'
+_PLAIN_INTEGER_FIELD = "[0-9]{0,18}+"
 _INTEGER_FIELD = rf'(?>(?:{_INTEGER}|"{_INTEGER}?"|)(?=,|\z))'
 
 
-def _record_pattern(fields: list[str]) -> str:
+def _matches(line: Column, fields: list[str], plain_fields: list[str]) -> Column:
+    """Nearly all lines have no quotes and short numbers; a much cheaper pattern settles those."""
     runs = "".join(f"(?:,{field}){{{len(list(run))}}}" for field, run in groupby(fields[1:]))
-    return rf"\A{fields[0]}{runs}\z"
+    plain = ",".join(plain_fields)
+    return line.rlike(rf"\A(?:{plain}\z|{fields[0]}{runs}\z)")
 
 
 def is_record(line: Column, schema: StructType) -> Column:
@@ -45,13 +49,17 @@ def is_record(line: Column, schema: StructType) -> Column:
 
 def has_shape(line: Column, schema: StructType) -> Column:
     """Whether the quoting is valid and the line has one field for each column."""
-    return line.rlike(_record_pattern([_ANY_FIELD] * len(schema)))
+    return _matches(line, [_ANY_FIELD] * len(schema), [_PLAIN_FIELD] * len(schema))
 
 
 def is_well_formed(line: Column, schema: StructType) -> Column:
     """Whether the line has the schema's shape and each bigint field is empty or an integer."""
-    fields = [_INTEGER_FIELD if f.dataType == LongType() else _ANY_FIELD for f in schema]
-    return line.rlike(_record_pattern(fields))
+    is_integer = [field.dataType == LongType() for field in schema]
+    return _matches(
+        line,
+        [_INTEGER_FIELD if integer else _ANY_FIELD for integer in is_integer],
+        [_PLAIN_INTEGER_FIELD if integer else _PLAIN_FIELD for integer in is_integer],
+    )
 
 
 def split_fields(line: Column) -> Column:
@@ -60,15 +68,18 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def field_text(field: Column) -> Column:
+    """The text of a field from ``split_fields``. An empty field, quoted or not, is null."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+
+
 def field_value(field: Column, data_type: DataType) -> Column:
-    """The value of a field from ``split_fields``. An empty field, quoted or not, is null."""
+    """The typed value of a field from ``split_fields``. An empty field is null."""
     if data_type == StringType():
-        inner = F.substring(field, 2, F.length(field) - 2)
-        unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-        value = F.when(field.startswith('"'), unquoted).otherwise(field)
-    else:
-        value = F.btrim(field, F.lit('"')).cast(data_type)
-    return F.when(~field.isin("", '""'), value)
+        return field_text(field)
+    return F.nullif(F.replace(field, F.lit('"')), F.lit("")).cast(data_type.simpleString())
 
 
 def narrowest_type(text: Column) -> Column:

@@ -5,6 +5,6 @@ from pyspark.sql import functions as F
 
 
 def is_drawn(key: Column, probability: float, seed: int = 0) -> Column:
-    """Draw each non-null key by its hash, so that row order, partitions and retries do not matter."""
+    """Draw each non-null key by its hash, whatever the row order, partitions or retries."""
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
     return key.isNotNull() & (uniform < probability)

@@ -12,7 +12,7 @@ _SIZES = ("height_decimetres", "weight_hectograms")
 
 
 def imputed_experience(staging: Tables) -> DataFrame:
-    """Each creature's known and ``predicted`` base experience, and ``filled``: the first there is."""
+    """Each creature's ``predicted`` base experience, which is ``filled`` in where none is known."""
     creatures = materialize(
         staging["stg_creature"]
         .where(F.isnotnull("creature_id"))

@@ -13,7 +13,7 @@ SIGNIFICANT_DIGITS = 5
 
 
 def fitted_value(training: DataFrame, features: Sequence[Column], label: str) -> Column:
-    """Least squares in one pass. The result predicts ``label`` for any row; 0 if nothing is known."""
+    """Least squares in one pass. The result predicts ``label`` for any row."""
     return _fitted_sum(LinearRegression(solver="normal", regParam=RIDGE), training, features, label)
 
 
@@ -33,9 +33,8 @@ def _fitted_sum(estimator, training: DataFrame, features: Sequence[Column], labe
         return F.lit(0.0)
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     inputs = values + [feature.isNull().cast("double") for feature in features]
-    vector = array_to_vector(F.array(*inputs))
-    model = estimator.fit(training.select(vector, F.col(label).cast("double")).toDF("features", "label"))
-    intercept, *weights = (
-        float(f"{number:.{SIGNIFICANT_DIGITS}g}") for number in (model.intercept, *model.coefficients)
-    )
+    examples = training.select(array_to_vector(F.array(*inputs)), F.col(label).cast("double"))
+    model = estimator.fit(examples.toDF("features", "label"))
+    fitted = model.intercept, *model.coefficients
+    intercept, *weights = (float(f"{number:.{SIGNIFICANT_DIGITS}g}") for number in fitted)
     return sum((weight * value for weight, value in zip(weights, inputs)), F.lit(intercept))

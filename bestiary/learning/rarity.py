@@ -17,7 +17,7 @@ GROWTH_RATES_TOLD_APART = 16
 
 
 def rarity_scores(raw: Tables) -> DataFrame:
-    """Each species with its flag ``is_rare`` and the ``score``, from 0 to 1, that its measures earn."""
+    """Each species with its flag ``is_rare``, and the ``score`` from 0 to 1 of its measures."""
     species = materialize(_species_measures(raw))
     training = species.where(~F.col("is_test"))
     # Growth rate is a code, so each common one gets a weight; the others share the intercept.

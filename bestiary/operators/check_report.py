@@ -8,14 +8,20 @@ from those numbers. There is no join, and a hot value shrinks to one row before
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.checks import STATUS_BY_SEVERITY, Check, KeyCheck, RowCheck, Subject, Tally
-from bestiary.operators.frames import union_all
+from bestiary.operators.frames import literal_rows, union_all
 from bestiary.operators.violations import comparable_key
 
+_LABELS = (
+    "number int, relation string, check_kind string, column_name string, severity string,"
+    " if_failed string"
+)
+
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row for each check, also if it passes or its table is empty.
@@ -25,6 +31,28 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     """
     if not checks:
         raise ValueError("There are no checks to run")
+    numbers = {check: number for number, check in enumerate(checks)}
+
+    def counted(rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
+        entries = [(F.lit(numbers[check]), count) for check, count in failures.items()]
+        return rows.agg(F.explode(F.create_map(*chain(*entries)))).toDF("number", "failures")
+
+    by_key, by_relation = _group(checks)
+    counts = union_all(
+        [counted(*_tally(tables, key, group)) for key, group in by_key.items()]
+        + [
+            counted(tables[relation], {check: F.count_if(check.is_broken()) for check in group})
+            for relation, group in by_relation.items()
+        ]
+    )
+    labels = [(n, *c.label, c.severity, STATUS_BY_SEVERITY[c.severity]) for c, n in numbers.items()]
+    report = F.broadcast(literal_rows(counts.sparkSession, labels, _LABELS)).join(counts, "number")
+    status = F.when(F.col("failures") > 0, F.col("if_failed")).otherwise("pass")
+    return report.fillna(0, "failures").withColumn("status", status).drop("number", "if_failed")
+
+
+def _group(checks: Sequence[Check]) -> tuple[dict[Subject, list], dict[str, list]]:
+    """The checks that each key's tally answers, and those that need a scan of each table."""
     by_key, by_relation, key_of = defaultdict(list), defaultdict(list), {}
     for check in checks:
         if not isinstance(check, RowCheck):
@@ -32,56 +60,35 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
             key_of |= {check.subject: check.key, check.key: check.key}
     for check in checks:
         if isinstance(check, RowCheck):
-            # A row check saves its own scan if it can be answered from a tally that exists anyway.
+            # A check that can be answered either way joins a tally only if that exists anyway.
             if isinstance(check, KeyCheck) and check.subject in key_of:
                 by_key[key_of[check.subject]].append(check)
             else:
                 by_relation[check.relation].append(check)
-    return union_all(
-        [_count_by_tally(tables, key, group) for key, group in by_key.items()]
-        + [_count_by_scan(tables[relation], group) for relation, group in by_relation.items()]
-    )
-
-
-def _count_by_scan(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    return _report(rows, {check: F.count_if(check.is_broken()) for check in checks})
+    return by_key, by_relation
 
 
-def _count_by_tally(
+def _tally(
     tables: Mapping[str, DataFrame], key: Subject, checks: Sequence[KeyCheck]
-) -> DataFrame:
+) -> tuple[DataFrame, dict[Check, Column]]:
+    """The tally of a key, and for each check the aggregate over it that counts the failures."""
     subjects = list(dict.fromkeys([key, *(check.subject for check in checks)]))
     value_names = [f"value_{index}" for index in range(len(key.columns))]
 
     def sightings(subject: Subject) -> DataFrame:
         rows = tables[subject.relation]
         values = [
-            comparable_key(rows, column, tables[key.relation], key_column).alias(name)
-            for column, key_column, name in zip(subject.columns, key.columns, value_names)
+            comparable_key(rows, column, tables[key.relation], key_column)
+            for column, key_column in zip(subject.columns, key.columns)
         ]
-        is_null = F.isnull(subject.columns[0]).alias("is_null")
-        return rows.select(*values, is_null, F.lit(subjects.index(subject)).alias("subject"))
-
-    def tally_of(check: KeyCheck) -> Tally:
-        own_rows = F.col(f"rows_{subjects.index(check.subject)}")
-        return Tally(F.col("value_0"), F.col("is_null"), own_rows, F.col("rows_0"))
-
-    counts = [F.count_if(F.col("subject") == n).alias(f"rows_{n}") for n in range(len(subjects))]
-    tallies = union_all(map(sightings, subjects)).groupBy(*value_names, "is_null").agg(*counts)
-    return _report(tallies, {check: F.sum(check.failures(tally_of(check))) for check in checks})
-
-
-def _report(rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
-    """Compute each check's aggregate over ``rows`` and give each a row of its own."""
-    lines = [
-        F.struct(
-            F.lit(check.relation).alias("relation"),
-            F.lit(check.kind).alias("check_kind"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.severity).alias("severity"),
-            F.coalesce(count, F.lit(0)).alias("failures"),
-            F.when(count > 0, STATUS_BY_SEVERITY[check.severity]).otherwise("pass").alias("status"),
-        )
-        for check, count in failures.items()
-    ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+        seen = rows.select(*values, F.isnull(subject.columns[0]), F.lit(subjects.index(subject)))
+        return seen.toDF(*value_names, "is_null", "subject")
+
+    counts = [F.expr(f"count_if(subject = {n}) AS rows_{n}") for n in range(len(subjects))]
+    tally = union_all(map(sightings, subjects)).groupBy(*value_names, "is_null").agg(*counts)
+    value, is_null = F.col("value_0"), F.col("is_null")
+    rows_of = {subject: F.col(f"rows_{n}") for n, subject in enumerate(subjects)}
+    return tally, {
+        check: F.sum(check.failures(Tally(value, is_null, rows_of[check.subject], rows_of[key])))
+        for check in checks
+    }

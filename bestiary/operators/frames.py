@@ -13,7 +13,9 @@ from bestiary.functions.draws import is_drawn
 COPIES_PER_TASK = 100_000
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str):
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows of declarations or statuses as a DataFrame.
 
     Passing them as Arrow puts them into the plan itself: Spark knows their size, and no Python

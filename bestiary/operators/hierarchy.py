@@ -50,8 +50,8 @@ def cycle_members(parents: DataFrame) -> DataFrame:
     graph or on which no jump lands; in the end only cycles are left. Meanwhile each node learns
     the smallest id that it jumps over.
     """
-    jumps = parents.dropna().select("node", F.col("parent").alias("target"), F.col("node").alias("cycle"))
-    jumps, count, _ = materialize_counting(jumps)
+    links = parents.select("node", "parent", "node").toDF("node", "target", "cycle").dropna()
+    jumps, count, _ = materialize_counting(links)
     while count:
         landings = jumps.select(F.col("target").alias("node")).distinct()
         longer = _follow(jumps.join(landings, "node", "left_semi"), "target", jumps, jumps).select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.frames import as_list, shuffle_partitions
@@ -91,8 +91,10 @@ def flag_matches(
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"):
+def join_groups(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on grouping columns, where null is a value like any other."""
     renamed = {name: f"_right_{name}" for name in on}
-    equal: list[Column] = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

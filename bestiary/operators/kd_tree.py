@@ -1,4 +1,4 @@
-"""A balanced k-d tree in NumPy: the partitioner of the neighbour search, and its index in a task."""
+"""A balanced k-d tree: the partitioner of the neighbour search, and its index within a task."""
 
 from collections.abc import Iterator
 
@@ -78,9 +78,11 @@ def nearest(
     best = np.full((len(queries), count), np.inf)
 
     def visit(leaf: int, rows: np.ndarray) -> None:
-        rows, places, distances = _closest_in_block(points[members[leaf]], queries, rows, reach, count)
-        all_ids = np.hstack([best_ids[rows], ids[members[leaf]][places]])
-        distances = np.hstack([best[rows], np.where(distances < reach[rows, None], distances, np.inf)])
+        block = members[leaf]
+        rows, places, distances = _closest_in_block(points[block], queries, rows, reach, count)
+        distances[distances >= reach[rows, None]] = np.inf
+        all_ids = np.hstack([best_ids[rows], ids[block][places]])
+        distances = np.hstack([best[rows], distances])
         order = np.argsort(distances, axis=1, kind="stable")[:, :count]
         best_ids[rows] = np.take_along_axis(all_ids, order, axis=1)
         best[rows] = np.take_along_axis(distances, order, axis=1)
@@ -98,7 +100,7 @@ def nearest(
 def _closest_in_block(
     block: np.ndarray, queries: np.ndarray, rows: np.ndarray, reach: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Those of ``rows`` that reach a point of ``block``, with their closest points and distances."""
+    """The ``rows`` that reach into ``block``, with their closest points and the distances."""
     near, centred = queries[rows] - block[0], block - block[0]
     # One matrix product ranks the block; the distances of the chosen are then computed directly.
     ranking = near @ (-2 * centred.T)

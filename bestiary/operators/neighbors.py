@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bestiary.operators.frames import shuffle_partitions, stable_sample
@@ -89,11 +89,13 @@ def _search_other_cells(found: DataFrame, axes: list[str], tree: KdTree, count:
             own, reach = batch["cell"].to_numpy(), batch["reach"].to_numpy()
             for cell, rows in tree.leaves_within(_as_arrays(batch, axes)[1], reach):
                 visitors = batch.drop_columns("cell").take(rows[own[rows] != cell])
-                yield visitors.append_column("cell", pa.array(np.full(len(visitors), cell, np.int32)))
+                destination = pa.array(np.full(len(visitors), cell, np.int32))
+                yield visitors.append_column("cell", destination)
 
     def search(cell: pa.Table, visitors: pa.Table) -> pa.Table:
         ids, queries = _as_arrays(visitors, axes)
-        others, squared = nearest(*_as_arrays(cell, axes), queries, visitors["reach"].to_numpy(), count)
+        reach = visitors["reach"].to_numpy()
+        others, squared = nearest(*_as_arrays(cell, axes), queries, reach, count)
         rows, places = np.nonzero(squared < np.inf)
         return pa.table(
             {"id": ids[rows], "neighbor_id": others[rows, places], "squared": squared[rows, places]}
@@ -101,11 +103,12 @@ def _search_other_cells(found: DataFrame, axes: list[str], tree: KdTree, count:
 
     bounded = found.select("id", *axes, F.element_at("squared", -1).alias("reach"), "cell")
     visitors = _by_cell(bounded.mapInArrow(send, bounded.schema), tree)
-    return _by_cell(found.select("id", *axes, "cell"), tree).cogroup(visitors).applyInArrow(search, _PAIRS)
+    residents = _by_cell(found.select("id", *axes, "cell"), tree)
+    return residents.cogroup(visitors).applyInArrow(search, _PAIRS)
 
 
-def _by_cell(rows: DataFrame, tree: KdTree):
-    """One task for each cell. Its bytes are few for its work, so tasks must not be merged by size."""
+def _by_cell(rows: DataFrame, tree: KdTree) -> GroupedData:
+    """One task for each cell: it is much work for few bytes, so must not be merged by size."""
     return rows.repartitionById(tree.leaves, "cell").groupBy("cell")
 
 

@@ -80,9 +80,9 @@ def with_successor(rows: DataFrame, keys: Sequence[str], order: str, name: str)
     window runs within a slice, and a key that crosses slices goes on at the first row of the next.
     """
     sliced = _range_slices(rows, [*keys, order])
-    first_rows = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys, order)).alias("row"))
+    firsts = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys, order)).alias("row")).select("row.*")
     # At most one value for each slice, hence for each task.
-    crossings = first_rows.select("row.*").groupBy(*keys).agg(F.collect_list(order).alias("_starts"))
+    crossings = firsts.groupBy(*keys).agg(F.collect_list(order).alias("_starts"))
     in_slice = F.lead(order).over(Window.partitionBy(*keys, _SLICE).orderBy(order))
     beyond = F.array_min(F.filter("_starts", lambda start: start > F.col(order)))
     joined = join_groups(sliced.withColumn(name, in_slice), F.broadcast(crossings), keys, "left")

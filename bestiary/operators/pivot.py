@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bestiary.functions.names import quoted, slug_to_column_name
-from bestiary.operators.frames import as_list
+from bestiary.operators.frames import as_list, shuffle_partitions
 
 # The name of a one-argument SQL aggregate, or a function that aggregates a column.
 Aggregate = str | Callable[[Column], Column]
@@ -123,7 +123,9 @@ def sparse_pivot(
     known = F.expr(f"if({quoted(on)} IN ({ids}), {quoted(on)}, NULL)").alias("_id")
     cells = rows.groupBy(*keys, known).agg(F.call_function(aggregate, F.col(value)).alias("_cell"))
     entries = F.collect_list(F.when(F.col("_id").isNotNull(), F.struct("_id", "_cell")))
-    filled = cells.groupBy(keys).agg(F.map_from_entries(entries).alias("_cells"))
+    # Left alone, Spark would size the tasks by the few shuffled bytes, not by the wide rows.
+    spread = cells.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    filled = spread.groupBy(keys).agg(F.map_from_entries(entries).alias("_cells"))
     return filled.selectExpr(
         *map(quoted, keys),
         *(f"_cells[{int(selected)}] AS {quoted(name)}" for name, selected in columns.items()),

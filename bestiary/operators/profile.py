@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.functions.names import quoted
 from bestiary.operators.frames import literal_rows, union_all
 
 
@@ -15,15 +16,10 @@ def per_column(
     measures: Callable[[str], Mapping[str, Column]],
 ) -> DataFrame:
     """One row for each of ``columns`` with its named aggregates, all from a single scan."""
-    lines = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            *[measure.alias(name) for name, measure in measures(column).items()],
-        )
-        for column in columns
-    ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    measured = {column: measures(column) for column in columns}
+    lines = [F.struct(F.lit(table), F.lit(name), *line.values()) for name, line in measured.items()]
+    names = measured[columns[0]]
+    return rows.agg(F.inline(F.array(*lines))).toDF("table_name", "column_name", *names)
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,17 +53,14 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [(table, column) for table, rows in tables.items() for column in rows.columns]
 
     def cell(table: str, column: str) -> Column:
-        is_text = _is_text(tables[table], column)
-        return F.struct(
-            F.lit(columns.index((table, column))).alias("position"),
-            (F.lit(None) if is_text else F.col(column)).cast("bigint").alias("number"),
-            (F.col(column) if is_text else F.lit(None)).cast("string").alias("text"),
-        )
+        name, position = quoted(column), columns.index((table, column))
+        number, text = ("NULL", name) if _is_text(tables[table], column) else (name, "NULL")
+        return F.expr(f"struct({position}, bigint({number}), string({text}))")
 
     cells = union_all(
         rows.select(F.inline(F.array(*[cell(table, column) for column in rows.columns])))
         for table, rows in tables.items()
-    )
+    ).toDF("position", "number", "text")
     is_null = F.isnull("number") & F.isnull("text")
     values = cells.groupBy("position", "number", "text").count()
     figures = values.groupBy("position").agg(

@@ -15,7 +15,6 @@ def stage(rows: DataFrame, columns: Mapping[str, str], flags: Collection[str] =
     ``columns`` maps each output name to its source column, which may be a reserved word such as
     ``order``. ``flags`` holds output names. No row is dropped or repaired.
     """
-    sources = {name: F.col(quoted(source)) for name, source in columns.items()}
-    return rows.select(
-        [(as_flag(value) if name in flags else value).alias(name) for name, value in sources.items()]
-    )
+    values = {name: F.col(quoted(source)) for name, source in columns.items()}
+    values |= {name: as_flag(values[name]) for name in flags}
+    return rows.select(*values.values()).toDF(*values)

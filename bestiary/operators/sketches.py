@@ -15,8 +15,8 @@ def distinct_estimates(table: str, rows: DataFrame, columns: Sequence[str]) -> D
     """For each column, its exact ``non_null_rows`` and a HyperLogLog ``distinct_estimate``."""
 
     def measures(column: str) -> dict[str, Column]:
-        sketch = F.hll_sketch_agg(column, DISTINCT_SKETCH_BITS)
-        return {"non_null_rows": F.count(column), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, DISTINCT_SKETCH_BITS))
+        return {"non_null_rows": F.count(column), "distinct_estimate": estimate}
 
     return per_column(table, rows, columns, measures)
 

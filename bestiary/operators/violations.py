@@ -1,20 +1,19 @@
 """The rows or values that break a data rule. No rows means that the rule holds."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.casts import spelled_integer
+from bestiary.functions.logic import any_of
 from bestiary.operators.joins import balanced_join
 
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for each of ``columns`` that is null in it, named in ``column_name``."""
     null_columns = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in columns]))
-    any_null = reduce(or_, map(F.isnull, columns))
+    any_null = any_of(map(F.isnull, columns))
     # The filter reaches the Parquet reader, which skips row groups without nulls.
     return rows.where(any_null).select(F.explode(null_columns).alias("column_name"), "*")
 

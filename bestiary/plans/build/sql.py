@@ -23,7 +23,9 @@ _MODEL_SIZES = union_all(
 )
 
 _WITH_RESULTS = f"""
-{WITH_MODELS}, models AS MATERIALIZED ({_MODEL_SIZES}), results AS MATERIALIZED ({CHECKS_WITH_READS})
+{WITH_MODELS},
+models AS MATERIALIZED ({_MODEL_SIZES}),
+results AS MATERIALIZED ({CHECKS_WITH_READS})
 """
 
 WAREHOUSE_BUILD = f"""

@@ -1,11 +1,9 @@
 """A partial delivery against a raw table: what it would change, and applying it."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.functions.logic import any_of
 from bestiary.operators.joins import balanced_join, flag_matches
 from bestiary.operators.merge import latest_per_key, without_keys
 from bestiary.sources.delivery import rejected_lines, typed_records
@@ -43,9 +41,9 @@ def delivery_changes(lines: DataFrame, table: RawTable, current: DataFrame) -> D
 
 
 def upsert_delivery(
-    warehouse: Warehouse, lines: DataFrame, table: RawTable, initial: DataFrame
+    warehouse: Warehouse, lines: DataFrame, table: RawTable, initial: DataFrame | None = None
 ) -> DataFrame:
-    """Merge one file of a delivery into its stored raw table, which starts out as ``initial``.
+    """Merge one file of a delivery into its stored raw table, or at first into ``initial``.
 
     A key's last record replaces all its rows. Other rows stay, with their repeats and null keys.
     The stored ``outcome`` says what this delivery did to each row: ``inserted``, ``replaced`` or
@@ -54,7 +52,7 @@ def upsert_delivery(
     lines = lines.where(F.col("file_name") == table.file_name)
     warehouse.replace(QUARANTINE, f"{table.name}_lines", _unusable_lines(lines, table))
 
-    target = warehouse.tables(RAW).get(table.name, initial).select(table.schema.names)
+    target = warehouse.read(RAW, table.name, initial).select(table.schema.names)
     records = final_records(lines, table).drop("line_id")
     outcome = F.when(F.col("is_known"), "replaced").otherwise("inserted")
     known = balanced_join(target.select(*table.key), records, on=table.key, how="left_semi")
@@ -65,5 +63,5 @@ def upsert_delivery(
 
 def _unusable_lines(lines: DataFrame, table: RawTable) -> DataFrame:
     records = typed_records(lines, table, keep=lines.columns)
-    keyless = records.where(reduce(or_, map(F.isnull, table.key))).select(lines.columns)
+    keyless = records.where(any_of(map(F.isnull, table.key))).select(lines.columns)
     return rejected_lines(lines).unionByName(keyless.withColumn("reason", F.lit("null_key")))

@@ -8,9 +8,10 @@ from bestiary.functions.tiers import stat_tier
 from bestiary.operators.joins import balanced_join
 from bestiary.plans.changes.revisions import revised_stats, winning_revisions
 from bestiary.plans.models.marts import dim_creature
-from bestiary.plans.models.rollups import CORE_STATS, core_stats
+from bestiary.plans.models.rollups import core_stats
 from bestiary.plans.models.staging import staged
 from bestiary.sources.inputs import Tables
+from bestiary.sources.scratch import materialize
 from bestiary.sources.warehouse import DEFAULT, Warehouse
 
 MART = "dim_creature_incremental"
@@ -47,18 +48,28 @@ class IncrementalMart:
         if self._mart.has_batch(batch):
             return
         self._log.add_batch(winning_revisions(revisions), batch)
+        stats = self._current_stats(materialize(revisions.select("creature_id").distinct()))
+        # Edits change only the stat columns, so the others need not be read through the upserts.
+        mart = self._mart.read_last_full_write()
+        rows = balanced_join(mart.drop(*stats.columns[1:]), stats, on="creature_id")
+        self._mart.add_batch(rows.select(mart.columns), batch)
+
+    def _current_stats(self, touched: DataFrame) -> DataFrame:
+        """The mart's stat columns for each touched creature; null where all its stats are deleted.
+
+        The result is written out so that its true size is known. A small batch is then broadcast,
+        and the mart is only scanned, not shuffled.
+        """
 
         def of_touched(rows: DataFrame) -> DataFrame:
-            return balanced_join(rows, revisions, on="creature_id", how="left_semi")
+            return balanced_join(rows, touched, on="creature_id", how="left_semi")
 
+        raw_stats = self._raw["raw_creature_stats"]
         winners = winning_revisions(of_touched(self._log.read()))
-        stats = revised_stats(of_touched(self._raw["raw_creature_stats"]), winners)
-        fresh = core_stats(staged({"raw_creature_stats": stats, "raw_stats": self._raw["raw_stats"]}))
-        mart = self._mart.read()
-        rows = of_touched(mart).drop(*CORE_STATS, "stat_total")
-        rows = balanced_join(rows, fresh, on="creature_id", how="left")
-        rows = rows.withColumn("stat_tier", stat_tier(F.col("stat_total")))
-        self._mart.add_batch(rows.select(mart.columns), batch)
+        revised = revised_stats(of_touched(raw_stats), winners, keys_like=raw_stats)
+        totals = core_stats(staged(self._raw, raw_creature_stats=revised))
+        stats = touched.join(totals, "creature_id", "left")
+        return materialize(stats.withColumn("stat_tier", stat_tier(F.col("stat_total"))))
 
     def _store_starting_mart(self) -> None:
         if not self._mart.exists():

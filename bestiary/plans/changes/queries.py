@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from bestiary.operators.frames import union_all
 from bestiary.plans.changes.deliveries import delivery_changes, upsert_delivery
 from bestiary.plans.changes.incremental import IncrementalMart
-from bestiary.plans.changes.revisions import merge_revisions, stat_versions
+from bestiary.plans.changes.revisions import merge_revisions, stat_versions, valid_at
+from bestiary.plans.models.marts import dim_creature
+from bestiary.plans.models.staging import staged
 from bestiary.session import concurrently
 from bestiary.sources.inputs import raw_tables, read_input
 from bestiary.sources.schemas import GROWING_TABLES, RAW_TABLES
@@ -52,6 +54,16 @@ def stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.fresh(spark).replace(DEFAULT, "stat_history", versions)
 
 
+def dim_creature_as_of(
+    spark: SparkSession, data_dir: str, instant: str = "2025-02-15T00:00:00Z"
+) -> DataFrame:
+    """The main mart with the stats that were valid at ``instant``, one version for each stat."""
+    raw, revisions = raw_tables(spark, data_dir), read_input(spark, data_dir, "stat_revisions")
+    versions = stat_versions(raw["raw_creature_stats"], revisions)
+    stats = valid_at(versions, F.to_timestamp(F.lit(instant)))
+    return dim_creature(staged(raw, raw_creature_stats=stats))
+
+
 def dim_creature_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the main mart, then bring it up to date with the feed, one month at a time."""
     mart = IncrementalMart(Warehouse.fresh(spark), raw_tables(spark, data_dir))

@@ -14,6 +14,8 @@ from bestiary.sources.warehouse import QUARANTINE, RAW, Warehouse
 PAIR = ["creature_id", "stat_id"]
 STATE_COLUMNS = [*PAIR, "revision_id", "base_stat", "effort", "is_delete", "revised_at"]
 
+_WINNERS = "winning_revisions"
+
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """The latest revision of each non-null pair, deletes included. Works on streams too."""
@@ -21,33 +23,36 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return latest_per_key(keyed, PAIR, ["revised_at", "revision_id"])
 
 
-def revised_stats(stats: DataFrame, winners: DataFrame) -> DataFrame:
+def revised_stats(
+    stats: DataFrame, winners: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """The stat rows after each winner has replaced or deleted all rows of its pair.
 
     ``revision_id`` names the revision that a row came from; it is null for an untouched row.
     """
     values = [*PAIR, "base_stat", "effort"]
-    untouched = without_keys(stats.select(values), winners, PAIR)
+    untouched = without_keys(stats.select(values), winners, PAIR, keys_like)
     edited = winners.where(~F.col("is_delete")).select(*values, "revision_id")
     return untouched.unionByName(edited, allowMissingColumns=True)
 
 
-def merge_revisions(warehouse: Warehouse, revisions: DataFrame, initial: DataFrame) -> DataFrame:
-    """Merge any part of the feed into the stored stat table, which starts out as ``initial``.
+def merge_revisions(
+    warehouse: Warehouse, revisions: DataFrame, initial: DataFrame | None = None
+) -> DataFrame:
+    """Merge any part of the feed into the stored stat table, or at first into ``initial``.
 
     The winners so far are stored beside the table. A deleted pair leaves no row to compare with,
-    and without them a late, older edit would bring it back.
+    and without them a late, older edit would bring it back. Revisions with a null in their pair
+    are added, once each, to the quarantine.
     """
-    stored = warehouse.tables(RAW)
     keyless = revisions.where(F.isnull("creature_id") | F.isnull("stat_id"))
-    earlier = warehouse.tables(QUARANTINE).get("stat_revisions", keyless.limit(0))
+    earlier = warehouse.read(QUARANTINE, "stat_revisions", keyless.limit(0))
     warehouse.replace(QUARANTINE, "stat_revisions", earlier.unionByName(keyless).distinct())
 
     candidates = revisions.select(STATE_COLUMNS)
-    if "winning_revisions" in stored:
-        candidates = candidates.unionByName(stored["winning_revisions"])
-    winners = warehouse.replace(RAW, "winning_revisions", winning_revisions(candidates))
-    target = stored.get("raw_creature_stats", initial)
+    candidates = candidates.unionByName(warehouse.read(RAW, _WINNERS, candidates.limit(0)))
+    winners = warehouse.replace(RAW, _WINNERS, winning_revisions(candidates))
+    target = warehouse.read(RAW, "raw_creature_stats", initial)
     return warehouse.replace(RAW, "raw_creature_stats", revised_stats(target, winners))
 
 

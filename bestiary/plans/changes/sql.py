@@ -64,6 +64,14 @@ SELECT creature_id, stat_id, revised_at AS valid_from,
 FROM events WHERE creature_id IS NOT NULL AND stat_id IS NOT NULL QUALIFY NOT is_delete
 """
 
+DIM_CREATURE_AS_OF = f"""
+WITH valid AS (
+    FROM ({STAT_HISTORY})
+    WHERE coalesce(valid_from <= TIMESTAMPTZ '2025-02-15 00:00:00+00', true)
+      AND coalesce(valid_to > TIMESTAMPTZ '2025-02-15 00:00:00+00', true))
+FROM (WITH raw_creature_stats AS (FROM valid) {DIM_CREATURE})
+"""
+
 DIM_CREATURE_INCREMENTAL = f"""
 WITH merged AS ({STAT_REVISIONS_MERGE}),
 earlier AS (SELECT DISTINCT creature_id AS id, stat_tier AS previous_tier FROM ({DIM_CREATURE})),

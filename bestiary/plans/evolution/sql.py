@@ -1,4 +1,4 @@
-"""The evolution queries as recursive DuckDB SQL, one link at a time. The tests compare with these."""
+"""The evolution queries stated in recursive DuckDB SQL. The tests compare Spark with these."""
 
 from bestiary.plans.models.sql import DIM_CREATURE
 from bestiary.plans.quality.sql import POINTER_ID

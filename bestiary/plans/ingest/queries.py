@@ -10,7 +10,7 @@ from bestiary.operators.profile import control_totals
 from bestiary.plans.ingest.full_export import export_raw_layer, reload_raw_layer
 from bestiary.plans.ingest.loader import audit_raw_layer, load_raw_layer
 from bestiary.plans.ingest.tolerant import REJECTED_LINES, build_from_delivery, load_with_quarantine
-from bestiary.sources.delivery import inspect_columns, typed_records
+from bestiary.sources.delivery import inferred_records, inspect_columns, typed_records
 from bestiary.sources.inputs import raw_tables, read_input
 from bestiary.sources.schemas import LOOKUP_TABLES, RAW_TABLES, tables_of_files
 from bestiary.sources.warehouse import DEFAULT, RAW, Warehouse
@@ -64,6 +64,14 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_columns(_delivery(spark, data_dir), tables_of_files()).drop("broken_records")
 
 
+def csv_scan_inferred(
+    spark: SparkSession, data_dir: str, file_name: str = "creature_forms.csv"
+) -> DataFrame:
+    """Preview a delivered file: its unbroken records under the types that their values suggest."""
+    [table] = tables_of_files([file_name])
+    return inferred_records(_delivery(spark, data_dir), table)
+
+
 def csv_scan_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered species as typed rows, with the numeric-looking parent pointer kept as text."""
     species = RAW_TABLES["raw_creature_species"]

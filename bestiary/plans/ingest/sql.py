@@ -17,11 +17,13 @@ _DECLARED = union_all(
 JUDGED_LINES = f"""
 SELECT *, CASE
     WHEN names IS NULL THEN 'unknown_file'
-    WHEN regexp_full_match(line_text, ' *') OR line_text = array_to_string(names, ',') THEN 'skipped'
+    WHEN regexp_full_match(line_text, ' *') OR line_text = array_to_string(names, ',')
+        THEN 'skipped'
     WHEN NOT regexp_full_match(line_text || ',', '({_FIELD},)*') OR len(fields) <> len(names)
         THEN 'broken'
     WHEN len(list_filter(fields, lambda v, i:
-        v IS NOT NULL AND NOT is_text[i] AND NOT ({_IS_INTEGER.format("v")}))) > 0 THEN 'bad_integer'
+        v IS NOT NULL AND NOT is_text[i] AND NOT ({_IS_INTEGER.format("v")}))) > 0
+        THEN 'bad_integer'
     ELSE 'loaded' END AS outcome
 FROM (
     SELECT *, [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
@@ -96,7 +98,8 @@ SELECT file_name, column_name, ordinal,
        CASE WHEN column_name IN ('evolves_from_species_id', 'form_order') OR count(v) = 0
                 THEN 'string'
             WHEN bool_and(v IS NULL OR {_IS_INTEGER.format("v")}) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+            WHEN bool_and(regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+                THEN 'double'
             ELSE 'string' END AS data_type,
        count(*) FILTER (is_sound AND v IS NULL) AS null_count
 FROM (SELECT *, outcome IN ('loaded', 'bad_integer') AS is_sound, names[ordinal] AS column_name,
@@ -105,6 +108,9 @@ FROM (SELECT *, outcome IN ('loaded', 'bad_integer') AS is_sound, names[ordinal]
 GROUP BY file_name, column_name, ordinal
 """
 
+# SQL has to fix the types, so this holds for a forms file whose values fit the declared ones.
+CSV_SCAN_INFERRED = delivered_records("raw_creature_forms")
+
 CSV_SCAN_OVERRIDES = delivered_records("raw_creature_species")
 
 CSV_LOAD_QUARANTINE = f"""

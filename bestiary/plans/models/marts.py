@@ -47,8 +47,8 @@ def rated_rows(staging: Tables, *details: DataFrame) -> DataFrame:
 
 def dim_creature(staging: Tables) -> DataFrame:
     """The main mart: each creature with its species, forms, types, abilities, stats and tier."""
-    details = rollups.type_slots(staging), rollups.ability_slots(staging), rollups.form_lists(staging)
-    return rated_rows(staging, *details).select(*DIM_CREATURE_COLUMNS)
+    slots = rollups.type_slots(staging), rollups.ability_slots(staging)
+    return rated_rows(staging, *slots, rollups.form_lists(staging)).select(*DIM_CREATURE_COLUMNS)
 
 
 def dim_effort_value(staging: Tables) -> DataFrame:

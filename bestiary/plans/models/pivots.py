@@ -40,7 +40,7 @@ def effort_sums(staging: Tables) -> DataFrame:
 
 
 def stat_counts(staging: Tables) -> DataFrame:
-    """How many values each creature has for every stat: the gaps and repeats that a maximum hides."""
+    """Each creature's number of values for every stat: the gaps and repeats a maximum hides."""
     return _by_creature(staging, "base_stat", "count", prefix="n_")
 
 
@@ -70,7 +70,7 @@ def stat_means(staging: Tables) -> DataFrame:
 
 
 def ability_matrix(staging: Tables) -> DataFrame:
-    """For each creature id in the bridge, the slot that every ability fills; the last if several."""
+    """For each creature id of the bridge, the slot of every ability; the greatest of several."""
     bridge, columns = staging["stg_creature_abilities"], ability_columns(staging["stg_abilities"])
     return sparse_pivot(bridge, "creature_id", "ability_id", "ability_slot", columns)
 

@@ -3,6 +3,7 @@
 Staging filters, merges and repairs nothing, so that the checks see every bad row.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -112,10 +113,11 @@ STAGING_MODELS = {
 STAGING_MODEL_OF = {model.source: name for name, model in STAGING_MODELS.items()}
 
 
-def staged(raw: Tables) -> Tables:
-    """The staging models over the given raw tables, without storing them."""
-    names = [STAGING_MODEL_OF[source] for source in raw]
-    return LazyTables(names, lambda name: STAGING_MODELS[name].rows(raw))
+def staged(raw: Tables, **replacements: DataFrame) -> Tables:
+    """The staging models over the raw tables, some of which may be replaced. Nothing is stored."""
+    sources = ChainMap(replacements, raw)
+    names = [STAGING_MODEL_OF[source] for source in sources]
+    return LazyTables(names, lambda name: STAGING_MODELS[name].rows(sources))
 
 
 def staged_input(spark: SparkSession, data_dir: str) -> Tables:

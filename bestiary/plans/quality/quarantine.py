@@ -1,11 +1,9 @@
 """Splitting the raw tables into a consistent remainder and the rows that would spoil it."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.functions.logic import any_of
 from bestiary.operators.checks import Check, NotNull, Relationships, UniqueCombination
 from bestiary.operators.frames import repeat_rows, union_all
 from bestiary.operators.joins import flag_matches
@@ -14,7 +12,13 @@ from bestiary.plans.job_result import JobResult
 from bestiary.plans.quality.suite import check_tables, verdict
 from bestiary.session import concurrently
 from bestiary.sources.inputs import Tables
-from bestiary.sources.schemas import GROWING_TABLES, LOOKUP_TABLES, PARENTS_FIRST, RAW_TABLES, RawTable
+from bestiary.sources.schemas import (
+    GROWING_TABLES,
+    LOOKUP_TABLES,
+    PARENTS_FIRST,
+    RAW_TABLES,
+    RawTable,
+)
 from bestiary.sources.scratch import materialize
 from bestiary.sources.warehouse import QUARANTINE, Warehouse
 
@@ -31,25 +35,16 @@ def split_raw_layer(warehouse: Warehouse, raw: Tables) -> JobResult:
     """
     spark = warehouse.spark
     kept = dict(warehouse.replace_all(CLEAN, {name: raw[name] for name in LOOKUP_TABLES}))
-    judged = {}
-
-    def keep(name: str) -> DataFrame:
-        judged[name] = materialize(judge_rows(RAW_TABLES[name], raw[name], kept))
-        sound = judged[name].where(F.isnull("fault"))
-        return warehouse.replace(CLEAN, name, sound.select(raw[name].columns))
-
-    def set_aside(name: str) -> DataFrame:
-        is_sound = F.isnull("fault")
-        rejected = judged[name].select(
-            *raw[name].columns,
-            F.coalesce("fault", F.lit("repeat")).alias("outcome"),
-            (F.col("copies") - is_sound.cast("int")).alias("copies"),
-        )
-        return warehouse.replace(QUARANTINE, name, repeat_rows(rejected, "copies"))
+    quarantined = {}
+
+    def split(name: str) -> None:
+        sound, rejected = split_table(RAW_TABLES[name], raw[name], kept)
+        parts = {CLEAN: sound, QUARANTINE: rejected}
+        stored = concurrently(spark, lambda to: warehouse.replace(to, name, parts[to]), parts)
+        kept[name], quarantined[name] = stored[CLEAN], stored[QUARANTINE]
 
     for generation in PARENTS_FIRST:
-        kept |= concurrently(spark, keep, generation)
-    quarantined = concurrently(spark, set_aside, GROWING_TABLES)
+        concurrently(spark, split, generation)
 
     outcomes = union_all(
         rows.select(F.lit(name).alias("table_name"), "outcome")
@@ -60,24 +55,52 @@ def split_raw_layer(warehouse: Warehouse, raw: Tables) -> JobResult:
     return JobResult(report, verdict(spark, check_tables(kept, _key_checks()).collect()).problems)
 
 
-def judge_rows(table: RawTable, rows: DataFrame, parents: Tables) -> DataFrame:
-    """Each distinct row with its number of ``copies`` and its first ``fault``, if it has any.
+def split_table(table: RawTable, rows: DataFrame, parents: Tables) -> tuple[DataFrame, DataFrame]:
+    """The rows to keep, and all others with the first ``outcome`` that applies.
+
+    That is ``null_key`` for a null in a key or foreign key, ``conflict`` if a different row has the
+    same key, ``orphan`` for a foreign key that is no id in ``parents``, and ``repeat`` for all but
+    one of identical rows.
 
-    The faults are ``null_key`` for a null in a key or foreign key, ``conflict`` if a different row
-    has the same key, and ``orphan`` for a foreign key that is not an id in ``parents``.
+    Faults are rare, so the faulty keys are found first, by shuffling key columns alone. Only the
+    rows with such keys are then compared in full; all others go straight from scan to output.
     """
-    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-    disputed = repeated_combinations(distinct, table.key)
-    judged = flag_matches(distinct, disputed, table.key, "is_disputed", keys_like=rows)
+    flagged = _flag_suspects(table, rows, parents)
+    is_suspect = F.col("has_null") | F.col("is_repeated") | F.col("is_orphan")
+    suspects = flagged.where(is_suspect).groupBy(*rows.columns, "has_null", "is_orphan").count()
+    suspects = materialize(suspects)
+    conflicts = repeated_combinations(suspects, table.key)
+    judged = flag_matches(suspects, conflicts, table.key, "differs")
+    outcome = (
+        F.when(F.col("has_null"), "null_key")
+        .when(F.col("differs"), "conflict")
+        .when(F.col("is_orphan"), "orphan")
+        .otherwise("repeat")
+    )
+    keeps_one = outcome == "repeat"
+    sound = [flagged.where(~is_suspect), judged.where(keeps_one)]
+    surplus = (F.col("count") - keeps_one.cast("int")).alias("surplus")
+    rejected = judged.select(*rows.columns, outcome.alias("outcome"), surplus)
+    return union_all(part.select(rows.columns) for part in sound), repeat_rows(rejected, "surplus")
+
+
+def _flag_suspects(table: RawTable, rows: DataFrame, parents: Tables) -> DataFrame:
+    """Add ``has_null``, ``is_repeated`` and ``is_orphan``."""
+    faulty = {"is_repeated": repeated_combinations(rows, table.key).select(*table.key)}
     for column, parent in table.parents.items():
         ids = parents[parent].select(F.col("id").alias(column))
-        judged = flag_matches(judged, ids, column, f"has_{parent}", keys_like=rows)
-    fault = (
-        F.when(reduce(or_, map(F.isnull, [*table.key, *table.parents])), "null_key")
-        .when(F.col("is_disputed"), "conflict")
-        .when(reduce(or_, [~F.col(f"has_{p}") for p in table.parents.values()], F.lit(False)), "orphan")
+        faulty[f"lacks_{parent}"] = rows.select(column).distinct().join(ids, column, "left_anti")
+    # Once written, the lists have a known size, and short ones are broadcast.
+    faulty = concurrently(rows.sparkSession, lambda flag: materialize(faulty[flag]), faulty)
+    flagged = rows
+    for flag, keys in faulty.items():
+        flagged = flag_matches(flagged, keys, keys.columns, flag, keys_like=rows)
+    return flagged.select(
+        *rows.columns,
+        any_of(map(F.isnull, [*table.key, *table.parents])).alias("has_null"),
+        "is_repeated",
+        any_of(F.col(f"lacks_{parent}") for parent in table.parents.values()).alias("is_orphan"),
     )
-    return judged.select(*rows.columns, "copies", fault.alias("fault"))
 
 
 def _key_checks() -> list[Check]:

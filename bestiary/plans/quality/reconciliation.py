@@ -80,8 +80,9 @@ def row_accounting(staging: Tables) -> DataFrame:
         .count()
         .join(used_ids.withColumn("is_used", F.lit(True)), "creature_id", "left")
         .withColumn("outcome", F.when(F.col("is_used"), F.col("outcome")).otherwise("no_creature"))
+        .select("table_name", "outcome", "count")
     )
-    outcomes = _parent_outcomes(staging).unionByName(children.select("table_name", "outcome", "count"))
+    outcomes = _parent_outcomes(staging).unionByName(children)
     totals = outcomes.groupBy("table_name", "outcome").agg(F.sum("count").alias("row_count"))
     return totals.where(F.col("row_count") > 0)
 
@@ -114,11 +115,11 @@ def _parent_outcomes(staging: Tables) -> DataFrame:
 def _child_outcomes(staging: Tables) -> list[DataFrame]:
     """The outcome that each child row has if its creature is used."""
 
-    def outcomes(model: str, is_shown: Column, lookup: str | None = None, key: str = ""):
-        rows = staging[model].withColumn("is_known", F.lit(True))
+    def outcomes(model: str, is_shown: Column, lookup: str = "", key: str = "") -> DataFrame:
+        rows, outcome = staging[model], F.when(is_shown, "used").otherwise("ignored")
         if lookup:
-            rows = flag_matches(staging[model], staging[lookup], key, "is_known")
-        outcome = F.when(~F.col("is_known"), "no_lookup").when(is_shown, "used").otherwise("ignored")
+            rows = flag_matches(rows, staging[lookup], key, "is_known")
+            outcome = F.when(F.col("is_known"), outcome).otherwise("no_lookup")
         table = F.lit(STAGING_MODELS[model].source)
         return rows.select("creature_id", table.alias("table_name"), outcome.alias("outcome"))
 

@@ -59,7 +59,8 @@ def _primary_key(relation: str, column: str) -> list[str]:
 
 
 def _combination(relation: str, columns: str) -> str:
-    return _check(relation, "unique_combination", columns, f"GROUP BY {columns} HAVING count(*) > 1")
+    repeats = f"GROUP BY {columns} HAVING count(*) > 1"
+    return _check(relation, "unique_combination", columns, repeats)
 
 
 def _relationship(relation: str, column: str, parent: str, parent_id: str, value: str = "") -> str:

@@ -72,7 +72,8 @@ WITH held AS (
     FROM raw_creature_types JOIN raw_creature_abilities USING (creature_id)
     WHERE type_id IN (SELECT id FROM raw_types) AND ability_id IN (SELECT id FROM raw_abilities)),
 by_type AS (SELECT type_id, count(DISTINCT creature_id) AS with_type FROM held GROUP BY ALL),
-by_ability AS (SELECT ability_id, count(DISTINCT creature_id) AS with_ability FROM held GROUP BY ALL)
+by_ability AS (
+    SELECT ability_id, count(DISTINCT creature_id) AS with_ability FROM held GROUP BY ALL)
 SELECT type_id, ability_id, creatures, creatures / with_type AS confidence,
        confidence / (with_ability / (SELECT count(DISTINCT creature_id) FROM held)) AS lift
 FROM (SELECT type_id, ability_id, count(*) AS creatures FROM held GROUP BY ALL)

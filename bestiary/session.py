@@ -10,15 +10,21 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 10
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind each expression more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session. The master, memory and partition counts are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName("bestiary")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def concurrently(
@@ -34,6 +40,6 @@ def concurrently(
 
 
 def ship_with_tasks(*module_names: str) -> None:
-    """Send these modules' functions along with the tasks, so executors need no copy of the package."""
+    """Send these modules' code with the tasks, so that executors need no copy of the package."""
     for name in module_names:
         cloudpickle.register_pickle_by_value(sys.modules[name])

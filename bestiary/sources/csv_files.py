@@ -49,7 +49,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote. Naming the line end keeps carriage returns in fields intact."""
+    """Read what ``write_csv`` wrote. Naming the line end keeps carriage returns in fields."""
     return read_csv(spark, folder, schema, multiLine=True, lineSep="\n")
 
 

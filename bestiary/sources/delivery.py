@@ -7,13 +7,13 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bestiary.functions import csv_text
 from bestiary.operators.frames import literal_rows, union_all
 from bestiary.sources.csv_files import with_overrides
 from bestiary.sources.folders import path_exists
-from bestiary.sources.schemas import DECLARED_FILES, TEXT, RawTable
+from bestiary.sources.inputs import read_input
+from bestiary.sources.schemas import DECLARED_FILES, RawTable
 
 LOADED = "loaded"
 SKIPPED = "skipped"
@@ -34,7 +34,12 @@ def read_lines(
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared CSV files that lie in ``folder``, as a delivery."""
+    """The delivery in a folder: its ``export_lines`` table, or else its declared CSV files.
+
+    Lines that are read from files have no ``line_id``.
+    """
+    if path_exists(spark, f"{folder}/export_lines.parquet"):
+        return read_input(spark, folder, "export_lines")
     paths = {name: f"{folder}/{name}" for name in DECLARED_FILES}
     present = {name: path for name, path in paths.items() if path_exists(spark, path)}
     return read_lines(spark, present)
@@ -78,7 +83,7 @@ def typed_records(
 
     ``types`` overrides declared types by column name. ``keep`` names columns of ``lines`` to carry.
     """
-    schema: StructType = with_overrides(table.schema, types or {})
+    schema = with_overrides(table.schema, types or {})
     line = F.col("line_text")
     records = lines.where(
         (F.col("file_name") == table.file_name)
@@ -86,7 +91,7 @@ def typed_records(
         & csv_text.is_well_formed(line, schema)
     )
     values = [
-        csv_text.field_value(F.col("_fields")[index], column.dataType).alias(column.name)
+        csv_text.field_value(F.get("_fields", index), column.dataType).alias(column.name)
         for index, column in enumerate(schema)
     ]
     # As a plain column, the split would be copied into every later filter on one of the values.
@@ -113,7 +118,7 @@ def inspect_columns(lines: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
     no_fields = _by_file(tables, lambda t: F.array_repeat(F.lit(""), len(t.schema)))
     fields = F.when(is_sound, csv_text.split_fields(line)).otherwise(no_fields)
     cells = judged.select("*", F.posexplode(fields).alias("index", "field")).withColumn(
-        "value", csv_text.field_value(F.col("field"), TEXT)
+        "value", csv_text.field_text(F.col("field"))
     )
     columns = cells.groupBy(file_name, "index").agg(
         F.max(csv_text.narrowest_type(F.col("value"))).alias("widest"),
@@ -129,7 +134,7 @@ def inspect_columns(lines: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
         ],
         "file_name string, index int, column_name string, override string",
     )
-    inferred = F.lit(list(csv_text.INFERRED_TYPES))[F.col("widest")]
+    inferred = F.get(F.lit(list(csv_text.INFERRED_TYPES)), "widest")
     return columns.join(F.broadcast(declared), ["file_name", "index"]).select(
         "file_name",
         "column_name",
@@ -140,6 +145,12 @@ def inspect_columns(lines: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
     )
 
 
+def inferred_records(lines: DataFrame, table: RawTable) -> DataFrame:
+    """The records of one table's file that are not broken, typed by their values."""
+    columns = inspect_columns(lines, [table]).collect()
+    return typed_records(lines, table, {c.column_name: c.data_type for c in columns})
+
+
 def _by_file(tables: Iterable[RawTable], value: Callable[[RawTable], Column]) -> Column:
     """For each line, the ``value`` of its own file's table; null for any other file."""
     return F.coalesce(*[F.when(F.col("file_name") == t.file_name, value(t)) for t in tables])

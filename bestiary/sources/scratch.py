@@ -32,8 +32,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None):
-    """``materialize``, and from the same pass the number of rows and of those meeting a condition."""
+def materialize_counting(
+    rows: DataFrame, condition: Column | None = None
+) -> tuple[DataFrame, int, int]:
+    """``materialize``, counting in the same pass all rows and those that meet ``condition``."""
     counts = Observation()
     meeting = F.count_if(F.lit(True) if condition is None else condition)
     written = materialize(rows.observe(counts, F.count("*").alias("all"), meeting.alias("meeting")))

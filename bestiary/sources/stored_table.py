@@ -12,6 +12,8 @@ from bestiary.sources.folders import finished_writes, marking_writer, next_write
 MAX_PENDING_UPSERTS = 16
 
 _FULL = ".full"
+_APPEND = ".append"
+_UPSERT = ".upsert"
 
 
 class StoredTable:
@@ -56,17 +58,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the DataFrame that is returned."""
-        folders = self.live_folders()
-        if not folders:
-            if self._schema is None:
-                raise LookupError(f"No table has been written to {self._folder}")
-            return literal_rows(self._spark, [], self._schema)
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        if self._key:
-            return overlay([reader.parquet(folder) for folder in folders], self._key)
-        if any(folder.endswith(".upsert") for folder in folders):
-            raise ValueError(f"{self._folder} holds upserts and can only be read with its key")
-        return reader.parquet(*folders)
+        return self._read(self.live_folders())
+
+    def read_last_full_write(self) -> DataFrame:
+        """The rows before the pending batches: a plain scan, for columns that they leave alone."""
+        return self._read([folder for folder in self.live_folders() if folder.endswith(_FULL)])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return the stored copy."""
@@ -85,7 +81,19 @@ class StoredTable:
             self.replace(self.read())
 
     def _batch_suffix(self, batch: int | str) -> str:
-        return f".{batch}.{'upsert' if self._key else 'append'}"
+        return f".{batch}{_UPSERT if self._key else _APPEND}"
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            if self._schema is None:
+                raise LookupError(f"No table has been written to {self._folder}")
+            return literal_rows(self._spark, [], self._schema)
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        if self._key:
+            return overlay([reader.parquet(folder) for folder in folders], self._key)
+        if any(folder.endswith(_UPSERT) for folder in folders):
+            raise ValueError(f"{self._folder} holds upserts and can only be read with its key")
+        return reader.parquet(*folders)
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         folder = next_write(self._folder, self._writes, suffix)

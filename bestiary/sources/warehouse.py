@@ -11,6 +11,7 @@ from bestiary.functions.names import quoted
 from bestiary.session import concurrently
 from bestiary.sources.folders import matching_paths
 from bestiary.sources.inputs import LazyTables, Tables
+from bestiary.sources.schemas import RAW_TABLES
 from bestiary.sources.scratch import shared_folder
 from bestiary.sources.stored_table import StoredTable
 
@@ -42,8 +43,10 @@ class Warehouse:
     ) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{schema}/{name}", key, columns)
 
-    def read(self, schema: str, name: str) -> DataFrame:
-        return self.table(schema, name).read()
+    def read(self, schema: str, name: str, initial: DataFrame | None = None) -> DataFrame:
+        """A stored table. Before its first write that is ``initial``, or an error without one."""
+        table = self.table(schema, name)
+        return table.read() if initial is None or table.exists() else initial
 
     def tables(self, schema: str) -> Tables:
         """The tables that a schema holds; none if the schema itself is absent."""
@@ -53,6 +56,10 @@ class Warehouse:
         present = [name for name in names if stored[name].exists()]
         return LazyTables(present, lambda name: stored[name].read())
 
+    def raw_tables(self, schema: str = RAW) -> Tables:
+        """The nine raw tables as a job's input. Using one that was never stored is an error."""
+        return LazyTables(RAW_TABLES, lambda name: self.read(schema, name))
+
     def replace(
         self,
         schema: str,
@@ -71,7 +78,7 @@ class Warehouse:
 
     def replace_all(self, schema: str, tables: Tables) -> Tables:
         """Replace several independent tables at the same time."""
-        return concurrently(self.spark, lambda name: self.replace(schema, name, tables[name]), tables)
+        return concurrently(self.spark, lambda t: self.replace(schema, t, tables[t]), tables)
 
     def replace_view(
         self, schema: str, name: str, query: str, descriptions: Mapping[str, str] | None = None

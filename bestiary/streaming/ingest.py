@@ -21,7 +21,9 @@ from bestiary.streaming.runner import RunningStream, start_stream
 _REJECTED = "rejected"
 
 
-def start_ingest(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> RunningStream:
+def start_ingest(
+    warehouse: Warehouse, lines: DataFrame, interval: str | None = None
+) -> RunningStream:
     """Append good records to their raw tables and bad lines, with a reason, to the quarantine.
 
     The result counts, from the stored tables, what became of the lines of each file.
@@ -30,8 +32,8 @@ def start_ingest(warehouse: Warehouse, lines: DataFrame, interval: str | None =
         file_name: warehouse.table(RAW, table.name, columns=table.schema)
         for file_name, table in DECLARED_FILES.items()
     }
-    rejected = warehouse.table(QUARANTINE, "rejected_lines", columns=rejected_lines(lines).schema)
-    skipped = warehouse.table(QUARANTINE, "skipped_lines", columns=lines.schema)
+    rejected = warehouse.table(QUARANTINE, "stream_rejects", columns=rejected_lines(lines).schema)
+    skipped = warehouse.table(QUARANTINE, "stream_skips", columns=lines.schema)
 
     def route(batch: DataFrame, number: int) -> None:
         judged, reason = batch.withColumn("reason", line_outcome()).persist(), F.col("reason")
@@ -40,9 +42,10 @@ def start_ingest(warehouse: Warehouse, lines: DataFrame, interval: str | None =
             parts = {
                 rejected: judged.where(~reason.isin(LOADED, SKIPPED)),
                 skipped: judged.where(reason == SKIPPED).drop("reason"),
-                **{raw[f]: typed_records(records, DECLARED_FILES[f]) for f in delivered_files(records)},
             }
-            concurrently(batch.sparkSession, lambda table: table.add_batch(parts[table], number), parts)
+            for file_name in delivered_files(records):
+                parts[raw[file_name]] = typed_records(records, DECLARED_FILES[file_name])
+            concurrently(batch.sparkSession, lambda to: to.add_batch(parts[to], number), parts)
         finally:
             judged.unpersist()
 

@@ -69,7 +69,7 @@ def start_upserts(
 
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves open. A query copies them as it starts."""
+    """Apply the ``settings`` that the session leaves open. A query copies them as it starts."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

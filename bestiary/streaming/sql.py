@@ -1,4 +1,4 @@
-"""What each stream has stored once its input has ended, in DuckDB SQL. The tests compare with these."""
+"""Each stream's final result stated in plain DuckDB SQL. The tests compare Spark with these."""
 
 from bestiary.plans.changes.sql import WINNING_REVISIONS
 from bestiary.plans.ingest.sql import JUDGED_LINES

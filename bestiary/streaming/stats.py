@@ -1,47 +1,45 @@
 """Marts and checks over stat rows that arrive over time. Creatures and lookups are static."""
 
-from collections import ChainMap
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bestiary.functions.tiers import stat_tier
 from bestiary.operators.joins import flag_matches
-from bestiary.plans.changes.revisions import PAIR
+from bestiary.operators.violations import is_unaccepted
 from bestiary.plans.models.marts import dim_effort_value
-from bestiary.plans.models.rollups import core_stats
+from bestiary.plans.models.rollups import core_stats, stat_ids
 from bestiary.plans.models.staging import staged
 from bestiary.sources.inputs import Tables
 from bestiary.sources.warehouse import DEFAULT, Warehouse
 from bestiary.streaming.runner import RunningStream, start_stream, start_upserts
 
-_EFFORT_MART = (
-    "creature_id bigint, creature_name string, national_dex bigint, stat string, effort_value bigint"
-)
-_FAULTY_PAIRS = (
-    "creature_id bigint, stat_id bigint, rows bigint, rows_without_value bigint,"
-    " has_creature boolean, has_stat boolean"
-)
+# One row of state counts the rows of each of 2^3 neighbouring stat ids of a creature.
+_STAT_BLOCK_BITS = 3
 
 
 def start_effort_mart(
     warehouse: Warehouse, stats: DataFrame, raw: Tables, interval: str | None = None
 ) -> RunningStream:
     """Append to the effort mart. Each batch goes through the same model as a full build."""
-    mart = warehouse.table(DEFAULT, "dim_effort_value", columns=StructType.fromDDL(_EFFORT_MART))
+    columns = StructType.fromDDL(
+        "creature_id bigint, creature_name string, national_dex bigint, stat string,"
+        " effort_value bigint"
+    )
+    mart = warehouse.table(DEFAULT, "dim_effort_value_streamed", columns=columns)
 
     def append(batch: DataFrame, number: int) -> None:
-        mart.add_batch(dim_effort_value(_staged_with(batch, raw)), number)
+        mart.add_batch(dim_effort_value(staged(raw, raw_creature_stats=batch)), number)
 
-    return RunningStream(start_stream(warehouse, "effort_value", stats, append, interval), mart.read)
+    query = start_stream(warehouse, "effort_value", stats, append, interval)
+    return RunningStream(query, mart.read)
 
 
 def start_stat_tiers(
     warehouse: Warehouse, stats: DataFrame, raw: Tables, interval: str | None = None
 ) -> RunningStream:
     """Keep each creature's six stats, total and tier current. Its state is those seven numbers."""
-    totals = core_stats(_staged_with(stats.where(F.isnotnull("creature_id")), raw))
+    totals = core_stats(staged(raw, raw_creature_stats=stats.where(F.isnotnull("creature_id"))))
     rated = totals.withColumn("stat_tier", stat_tier(F.col("stat_total")))
     return start_upserts(warehouse, "creature_stat_tiers", rated, ["creature_id"], interval)
 
@@ -52,56 +50,60 @@ def start_stat_checks(
     """Keep a report of the stat table's six checks current, over all rows received so far.
 
     The state counts the rows of each creature and stat, so a repeat is seen however late it comes.
-    Only pairs with a fault are stored, and the report is summed from those. Its cost therefore
-    follows the number of faults, not the length of the history.
+    Only the counts that show a fault are stored, and the report is summed from those. Its cost
+    therefore follows the number of faults, not the length of the history.
     """
-    faulty = warehouse.table(DEFAULT, "faulty_stat_pairs", PAIR, StructType.fromDDL(_FAULTY_PAIRS))
-    report = warehouse.table(DEFAULT, "stat_check_report", columns=_report(faulty.read()).schema)
     creatures = raw["raw_creature"].select(F.col("id").alias("creature_id"))
-    known_stats = raw["raw_stats"].select(F.col("id").alias("stat_id"))
-
-    def update(pairs: DataFrame, number: int) -> None:
-        # A stateful batch may be computed only once, and the joins may sample it first.
-        pairs.persist()
+    counts = _counts_by_block(stats, list(stat_ids(staged(raw)["stg_stats"]).values()))
+    columns = counts.withColumn("has_creature", F.lit(True)).schema
+    faults = warehouse.table(DEFAULT, "stat_faults", ["creature_id", "stat_block"], columns)
+    report = warehouse.table(DEFAULT, "stat_check_report", columns=_report(faults.read()).schema)
+
+    def update(changed: DataFrame, number: int) -> None:
+        # A stateful batch must be computed exactly once, but the join may sample it first.
+        changed.persist()
         try:
-            flagged = flag_matches(pairs, creatures, "creature_id", "has_creature")
-            flagged = flag_matches(flagged, known_stats, "stat_id", "has_stat", keys_like=pairs)
-            faulty.add_batch(flagged.where(F.greatest(*_failures().values()) > 0), number)
+            flagged = flag_matches(changed, creatures, "creature_id", "has_creature")
+            faults.add_batch(flagged.where(F.greatest(*_failures().values()) > 0), number)
         finally:
-            pairs.unpersist()
-        report.replace(_report(faulty.read()))
-
-    counts = stats.groupBy(PAIR).agg(
-        F.count("*").alias("rows"), F.count_if(F.isnull("base_stat")).alias("rows_without_value")
+            changed.unpersist()
+        report.replace(_report(faults.read()))
+
+    query = start_stream(warehouse, "stat_checks", counts, update, interval)
+    return RunningStream(query, report.read)
+
+
+def _counts_by_block(stats: DataFrame, known_stats: list[int]) -> DataFrame:
+    """A creature's stats have neighbouring ids, so blocks need far fewer state rows than pairs."""
+    stat, size = F.col("stat_id"), 2**_STAT_BLOCK_BITS
+    place = F.coalesce(F.pmod(stat, size), F.lit(0))
+    repeats = sum((F.count_if(place == n) > 1).cast("bigint") for n in range(size))
+    return stats.groupBy("creature_id", F.shiftright(stat, _STAT_BLOCK_BITS).alias("stat_block")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull("base_stat")).alias("without_value"),
+        F.count_if(is_unaccepted(stat, known_stats)).alias("of_unknown_stats"),
+        repeats.alias("repeated_pairs"),
     )
-    return RunningStream(start_stream(warehouse, "stat_checks", counts, update, interval), report.read)
 
 
 def _failures() -> dict[tuple[str, str], Column]:
-    """For each check, by kind and column, the failures that are due to one pair; null for none."""
-    rows, creature, stat = F.col("rows"), F.col("creature_id"), F.col("stat_id")
+    """For each check, by kind and column, the failures within one block; null or 0 for none."""
+    rows, creature = F.col("rows"), F.col("creature_id")
+    is_orphan = creature.isNotNull() & ~F.col("has_creature")
     return {
         ("not_null", "creature_id"): F.when(creature.isNull(), rows),
-        ("not_null", "stat_id"): F.when(stat.isNull(), rows),
-        ("not_null", "base_stat"): F.col("rows_without_value"),
-        ("relationships", "creature_id"): F.when(creature.isNotNull() & ~F.col("has_creature"), rows),
-        ("relationships", "stat_id"): F.when(stat.isNotNull() & ~F.col("has_stat"), rows),
-        ("unique_combination", "creature_id,stat_id"): F.when(rows > 1, 1),
+        ("not_null", "stat_id"): F.when(F.isnull("stat_block"), rows),
+        ("not_null", "base_stat"): F.col("without_value"),
+        ("relationships", "creature_id"): F.when(is_orphan, rows),
+        ("relationships", "stat_id"): F.col("of_unknown_stats"),
+        ("unique_combination", "creature_id,stat_id"): F.col("repeated_pairs"),
     }
 
 
-def _report(faulty_pairs: DataFrame) -> DataFrame:
+def _report(faults: DataFrame) -> DataFrame:
     lines = [
-        F.struct(
-            F.lit(kind).alias("check_kind"),
-            F.lit(column).alias("column_name"),
-            F.coalesce(F.sum(failures), F.lit(0)).alias("failures"),
-        )
+        F.struct(F.lit(kind), F.lit(column), F.coalesce(F.sum(failures), F.lit(0)))
         for (kind, column), failures in _failures().items()
     ]
-    report = faulty_pairs.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    report = faults.agg(F.inline(F.array(*lines))).toDF("check_kind", "column_name", "failures")
     return report.withColumn("status", F.when(F.col("failures") > 0, "fail").otherwise("pass"))
-
-
-def _staged_with(stats: DataFrame, raw: Tables) -> Tables:
-    return staged(ChainMap({"raw_creature_stats": stats}, raw))
