@@ -65,7 +65,7 @@ def _import_parquet(spark: SparkSession, args: Namespace) -> JobResult:
 def _export(spark: SparkSession, args: Namespace) -> JobResult:
     """Write the raw layer to a new folder as CSV."""
     export_raw_layer(spark, _raw(spark, args), args.folder)
-    return JobResult(control_totals(_raw(spark, args)))
+    return _sizes(_raw(spark, args))
 
 
 def _reload(spark: SparkSession, args: Namespace) -> JobResult:

@@ -101,7 +101,8 @@ def _closest_in_block(
     block: np.ndarray, queries: np.ndarray, rows: np.ndarray, reach: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``rows`` that reach into ``block``, with their closest points and the distances."""
-    near, centred = queries[rows] - block[0], block - block[0]
+    middle = np.median(block, axis=0)
+    near, centred = queries[rows] - middle, block - middle
     # One matrix product ranks the block; the distances of the chosen are then computed directly.
     ranking = near @ (-2 * centred.T)
     ranking += (centred**2).sum(axis=1)

@@ -10,10 +10,13 @@ from bestiary.sources.warehouse import RAW, Warehouse
 
 
 def export_raw_layer(spark: SparkSession, raw: Tables, folder: str) -> None:
-    """Write each raw table as CSV part files with headers, under its file name in ``folder``."""
-    concurrently(
-        spark, lambda name: write_csv(raw[name], f"{folder}/{RAW_TABLES[name].file_name}"), raw
-    )
+    """Write the declared columns of each raw table as CSV parts, under its file name."""
+
+    def export(name: str) -> None:
+        table = RAW_TABLES[name]
+        write_csv(raw[name].select(table.schema.names), f"{folder}/{table.file_name}")
+
+    concurrently(spark, export, raw)
 
 
 def reload_raw_layer(warehouse: Warehouse, folder: str) -> Tables:

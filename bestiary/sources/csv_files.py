@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-# RFC 4180. Spark's defaults would treat backslashes as escapes and trim spaces when writing.
+# RFC 4180. Spark's defaults would take backslashes and NULs as escapes, and trim written values.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

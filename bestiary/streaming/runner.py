@@ -7,10 +7,12 @@ that it already holds, so nothing is lost or doubled, even when one batch feeds
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bestiary.sources.stored_table import StoredTable
 from bestiary.sources.warehouse import DEFAULT, Warehouse
 
 # Input may be late without bound, so no state ever expires. It has to live on disk, not the heap.
@@ -64,7 +66,20 @@ def start_upserts(
 ) -> RunningStream:
     """Keep table ``name`` equal to a streaming aggregate, writing only the keys that change."""
     table = warehouse.table(DEFAULT, name, key, rows.schema)
-    return RunningStream(start_stream(warehouse, name, rows, table.add_batch, interval), table.read)
+    query = start_stream(warehouse, name, rows, partial(store_state_changes, table), interval)
+    return RunningStream(query, table.read)
+
+
+def store_state_changes(table: StoredTable, changes: DataFrame, batch: int) -> None:
+    """Store the output of a stateful batch once.
+
+    A replayed batch that is already stored must still be computed, since only that updates
+    Spark's state.
+    """
+    if table.has_batch(batch):
+        changes.write.format("noop").mode("append").save()
+    else:
+        table.add_batch(changes, batch)
 
 
 @contextmanager

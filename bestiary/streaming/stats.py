@@ -12,7 +12,12 @@ from bestiary.plans.models.rollups import core_stats, stat_ids
 from bestiary.plans.models.staging import staged
 from bestiary.sources.inputs import Tables
 from bestiary.sources.warehouse import DEFAULT, Warehouse
-from bestiary.streaming.runner import RunningStream, start_stream, start_upserts
+from bestiary.streaming.runner import (
+    RunningStream,
+    start_stream,
+    start_upserts,
+    store_state_changes,
+)
 
 # One row of state counts the rows of each of 2^3 neighbouring stat ids of a creature.
 _STAT_BLOCK_BITS = 3
@@ -64,7 +69,8 @@ def start_stat_checks(
         changed.persist()
         try:
             flagged = flag_matches(changed, creatures, "creature_id", "has_creature")
-            faults.add_batch(flagged.where(F.greatest(*_failures().values()) > 0), number)
+            has_fault = F.greatest(*_failures().values()) > 0
+            store_state_changes(faults, flagged.where(has_fault), number)
         finally:
             changed.unpersist()
         report.replace(_report(faults.read()))

@@ -1,6 +1,7 @@
-"""Small catalogues as dictionaries of rows. All names and corrupted lines are made up for the tests."""
+"""Small catalogues as dictionaries. All names and corrupted lines are made up for the tests."""
 
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from random import Random
 
 from bestiary.sources.schemas import GROWING_TABLES, RAW_TABLES, TEXT
@@ -129,12 +130,14 @@ def awkward_tables(seed):
         fresh = [{c.name: value(c, ids) for c in RAW_TABLES[name].schema} for _ in range(count)]
         return fresh + random.choices(fresh, k=count // 6)
 
+    values = [(*pair, random.randint(5, 99)) for pair in product(range(5, 30), stat_ids[:6])]
+    complete_stats = rows("creature_id stat_id base_stat", *values)
     delivered = {name: made_up(name, 40) for name in GROWING_TABLES}
     tables = {
         "raw_creature": made_up("raw_creature", 50),
         "raw_creature_species": made_up("raw_creature_species", 40, range(-2, 30)),
         "raw_creature_forms": made_up("raw_creature_forms", 90, range(-40_000, 90_000, 1_500)),
-        "raw_creature_stats": made_up("raw_creature_stats", 500),
+        "raw_creature_stats": made_up("raw_creature_stats", 400) + complete_stats,
         "raw_creature_types": made_up("raw_creature_types", 140),
         "raw_creature_abilities": made_up("raw_creature_abilities", 140),
         "raw_stats": [{**row, "id": n} for row, n in zip(STAT_LOOKUP, stat_ids)][::-1],

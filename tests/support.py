@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +12,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bestiary.operators.frames import literal_rows
-from bestiary.sources.schemas import INPUT_SCHEMAS
+from bestiary.sources.schemas import INPUT_SCHEMAS, RAW_TABLES
+from bestiary.sources.stored_table import StoredTable
 from tests.catalogues import STAT_LOOKUP
 
 
@@ -26,6 +28,11 @@ def table(spark, name, rows):
     return literal_rows(spark, [[row.get(c) for c in schema.names] for row in rows], schema)
 
 
+def raw_layer(spark, tables):
+    """The nine raw tables from dictionaries."""
+    return {name: table(spark, name, tables.get(name, [])) for name in RAW_TABLES}
+
+
 def delivery(spark, **files):
     """A delivery from the lines of each file, which is named without its ``.csv``."""
     lines = [(f"{stem}.csv", line) for stem, texts in files.items() for line in texts]
@@ -83,6 +90,23 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_write(table_name, once_written=False):
+    """Expect the job inside to be stopped right before, or after, it writes to the named table."""
+    write = StoredTable._write
+
+    def stopping(stored, rows, suffix):
+        is_named = stored._folder.endswith(f"/{table_name}")
+        if once_written or not is_named:
+            write(stored, rows, suffix)
+        if is_named:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(StoredTable, "_write", stopping):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _sorted_rows(rows):
     def exact_values(row):
         return [(v is None, 0 if v is None or isinstance(v, float) else v) for v in row]
