@@ -84,7 +84,8 @@ def _counts_by_block(stats: DataFrame, known_stats: list[int]) -> DataFrame:
     stat, size = F.col("stat_id"), 2**_STAT_BLOCK_BITS
     place = F.coalesce(F.pmod(stat, size), F.lit(0))
     repeats = sum((F.count_if(place == n) > 1).cast("bigint") for n in range(size))
-    return stats.groupBy("creature_id", F.shiftright(stat, _STAT_BLOCK_BITS).alias("stat_block")).agg(
+    block = F.shiftright(stat, _STAT_BLOCK_BITS).alias("stat_block")
+    return stats.groupBy("creature_id", block).agg(
         F.count("*").alias("rows"),
         F.count_if(F.isnull("base_stat")).alias("without_value"),
         F.count_if(is_unaccepted(stat, known_stats)).alias("of_unknown_stats"),

@@ -12,7 +12,8 @@ from tests.support import bag, delivery, raw_layer, stop_at_write, table
 def test_upserting_a_delivery_again_leaves_the_same_creatures(spark, warehouse):
     before = rows("id identifier", (1, "old"), (1, "older"), (3, "kept"), (None, "kept"))
     creatures = table(spark, "raw_creature", before)
-    lines = delivery(spark, creature=["1,wrong,,,,,,", "1,new,,,,,,", "2,,,,,,,", ",x,,,,,,", "3,y"])
+    records = ["1,wrong,,,,,,", "1,new,,,,,,", "2,,,,,,,", ",x,,,,,,", "3,y"]
+    lines = delivery(spark, creature=records)
     for _ in range(2):
         merged = upsert_delivery(warehouse, lines, RAW_TABLES["raw_creature"], creatures)
         expected = [(1, "new"), (2, None), (3, "kept"), (None, "kept")]
