@@ -18,8 +18,8 @@ from bestiary.plans.ingest.tolerant import build_from_delivery, load_with_quaran
 from bestiary.plans.job_result import JobResult
 from bestiary.plans.models.catalog import DEFAULT_TARGETS, MODELS
 from bestiary.plans.quality.quarantine import split_raw_layer
+from bestiary.plans.quality.report import run_suite
 from bestiary.plans.quality.sampling import draw_sample
-from bestiary.plans.quality.suite import run_suite
 from bestiary.queries import all_queries
 from bestiary.session import create_session
 from bestiary.sources.delivery import read_delivery

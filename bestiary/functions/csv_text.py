@@ -82,6 +82,16 @@ def field_value(field: Column, data_type: DataType) -> Column:
     return F.nullif(F.replace(field, F.lit('"')), F.lit("")).cast(data_type.simpleString())
 
 
+def outline(line: Column) -> Column:
+    """The line with ``0`` for each short number and ``x`` for each stretch of plain text.
+
+    Quoting, the number of fields and the type of each field stay as they were. So a file's types
+    can be read from its distinct outlines, of which even a very large file has few.
+    """
+    numbers_cut = F.regexp_replace(line, "(?<![0-9])[0-9]{1,18}+(?![0-9])", "0")
+    return F.regexp_replace(numbers_cut, f'[^-+.0-9eE",]{_PLAIN_FIELD}', "x")
+
+
 def narrowest_type(text: Column) -> Column:
     """The index in ``INFERRED_TYPES`` of the first type that holds ``text``; null for null."""
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bestiary.learning.features import is_held_out
 from bestiary.operators.joins import balanced_join
-from bestiary.operators.pivot import collect_lookup
+from bestiary.operators.lookups import collect_lookup
 from bestiary.plans.models.rollups import type_slots
 from bestiary.plans.models.staging import staged
 from bestiary.sources.inputs import Tables
@@ -67,7 +67,8 @@ def _traits(raw: Tables) -> DataFrame:
     """The distinct ``trait`` and ``value`` pairs of each creature."""
     creatures = raw["raw_creature"].select(F.col("id").alias("creature_id"), "species_id")
     species = raw["raw_creature_species"].select(F.col("id").alias("species_id"), *SPECIES_TRAITS)
-    looks = balanced_join(creatures, species, on="species_id")
-    looks = looks.unpivot("creature_id", list(SPECIES_TRAITS), *_TRAIT)
+    # Without the distinct, each repeat of a species would multiply its creatures.
+    looks = species.unpivot("species_id", list(SPECIES_TRAITS), *_TRAIT).dropna().distinct()
+    looks = balanced_join(creatures, looks, on="species_id").drop("species_id")
     abilities = raw["raw_creature_abilities"].unpivot("creature_id", "ability_id", *_TRAIT)
     return looks.unionByName(abilities).dropna().distinct()

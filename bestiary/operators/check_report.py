@@ -9,10 +9,12 @@ from those numbers. There is no join, and a hot value shrinks to one row before
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.functions.logic import any_of
 from bestiary.operators.checks import STATUS_BY_SEVERITY, Check, KeyCheck, RowCheck, Subject, Tally
 from bestiary.operators.frames import literal_rows, union_all
 from bestiary.operators.violations import comparable_key
@@ -23,36 +25,82 @@ _LABELS = (
 )
 
 
+class _Evidence(NamedTuple):
+    """Rows that answer several checks: a tally, or a checked table itself.
+
+    For each check, ``failures`` is the number that one row accounts for, null for none, and
+    ``values`` names the columns with that row's checked value.
+    """
+
+    rows: DataFrame
+    failures: Mapping[Check, Column]
+    values: Mapping[Check, Sequence[str]]
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row for each check, also if it passes or its table is empty.
 
     The columns are ``relation``, ``check_kind``, ``column_name``, ``severity``, ``failures`` and
     ``status``, which is ``pass`` without failures and otherwise ``fail`` or ``warn`` by severity.
     """
+    numbers = _numbered(checks)
+
+    def counted(evidence: _Evidence) -> DataFrame:
+        sums = [(F.lit(numbers[check]), F.sum(n)) for check, n in evidence.failures.items()]
+        return evidence.rows.agg(F.explode(F.create_map(*chain(*sums)))).toDF("number", "failures")
+
+    report = _labelled(union_all(map(counted, _gather(tables, checks))), numbers)
+    status = F.when(F.col("failures") > 0, F.col("if_failed")).otherwise("pass")
+    return report.fillna(0, "failures").withColumn("status", status).drop("if_failed")
+
+
+def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """The failures of ``run_checks`` by the ``value`` that they are due to, at about the same cost.
+
+    The value is given as text, and a combination with commas. It is null for a null, and for a
+    foreign key whose text spells no number.
+    """
+    numbers = _numbered(checks)
+
+    def listed(evidence: _Evidence) -> DataFrame:
+        lines = [
+            F.struct(
+                F.lit(numbers[check]).alias("number"),
+                _as_text(evidence.values[check]).alias("value"),
+                count.cast("bigint").alias("failures"),
+            )
+            for check, count in evidence.failures.items()
+        ]
+        failing = evidence.rows.where(any_of(count > 0 for count in evidence.failures.values()))
+        return failing.select(F.inline(F.array(*lines))).where(F.col("failures") > 0)
+
+    by_value = union_all(map(listed, _gather(tables, checks))).groupBy("number", "value")
+    return _labelled(by_value.agg(F.sum("failures").alias("failures")), numbers).drop("if_failed")
+
+
+def _numbered(checks: Sequence[Check]) -> dict[Check, int]:
     if not checks:
         raise ValueError("There are no checks to run")
     numbers = {check: number for number, check in enumerate(checks)}
+    if len({check.label for check in numbers}) < len(numbers):
+        raise ValueError("A report cannot tell apart two checks of one kind on the same column")
+    return numbers
 
-    def counted(rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
-        entries = [(F.lit(numbers[check]), count) for check, count in failures.items()]
-        return rows.agg(F.explode(F.create_map(*chain(*entries)))).toDF("number", "failures")
 
-    by_key, by_relation = _group(checks)
-    counts = union_all(
-        [counted(*_tally(tables, key, group)) for key, group in by_key.items()]
-        + [
-            counted(tables[relation], {check: F.count_if(check.is_broken()) for check in group})
-            for relation, group in by_relation.items()
-        ]
-    )
+def _labelled(rows: DataFrame, numbers: Mapping[Check, int]) -> DataFrame:
+    """Replace the ``number`` of each row's check by its labels."""
     labels = [(n, *c.label, c.severity, STATUS_BY_SEVERITY[c.severity]) for c, n in numbers.items()]
-    report = F.broadcast(literal_rows(counts.sparkSession, labels, _LABELS)).join(counts, "number")
-    status = F.when(F.col("failures") > 0, F.col("if_failed")).otherwise("pass")
-    return report.fillna(0, "failures").withColumn("status", status).drop("number", "if_failed")
+    labelled = F.broadcast(literal_rows(rows.sparkSession, labels, _LABELS)).join(rows, "number")
+    return labelled.drop("number")
+
+
+def _as_text(columns: Sequence[str]) -> Column:
+    texts = [F.col(name).cast("string") for name in columns]
+    return texts[0] if len(texts) == 1 else F.array_join(F.array(*texts), ",", "null")
 
 
-def _group(checks: Sequence[Check]) -> tuple[dict[Subject, list], dict[str, list]]:
-    """The checks that each key's tally answers, and those that need a scan of each table."""
+def _gather(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[_Evidence]:
+    """One tally for each key that is checked, and one scan of each table with other checks."""
     by_key, by_relation, key_of = defaultdict(list), defaultdict(list), {}
     for check in checks:
         if not isinstance(check, RowCheck):
@@ -65,13 +113,16 @@ def _group(checks: Sequence[Check]) -> tuple[dict[Subject, list], dict[str, list
                 by_key[key_of[check.subject]].append(check)
             else:
                 by_relation[check.relation].append(check)
-    return by_key, by_relation
+    tallies = [_tally(tables, key, group) for key, group in by_key.items()]
+    return tallies + [_scan(tables[relation], group) for relation, group in by_relation.items()]
+
+
+def _scan(rows: DataFrame, checks: Sequence[RowCheck]) -> _Evidence:
+    failures = {check: F.when(check.is_broken(), 1) for check in checks}
+    return _Evidence(rows, failures, {check: check.subject.columns for check in checks})
 
 
-def _tally(
-    tables: Mapping[str, DataFrame], key: Subject, checks: Sequence[KeyCheck]
-) -> tuple[DataFrame, dict[Check, Column]]:
-    """The tally of a key, and for each check the aggregate over it that counts the failures."""
+def _tally(tables: Mapping[str, DataFrame], key: Subject, checks: Sequence[KeyCheck]) -> _Evidence:
     subjects = list(dict.fromkeys([key, *(check.subject for check in checks)]))
     value_names = [f"value_{index}" for index in range(len(key.columns))]
 
@@ -88,7 +139,8 @@ def _tally(
     tally = union_all(map(sightings, subjects)).groupBy(*value_names, "is_null").agg(*counts)
     value, is_null = F.col("value_0"), F.col("is_null")
     rows_of = {subject: F.col(f"rows_{n}") for n, subject in enumerate(subjects)}
-    return tally, {
-        check: F.sum(check.failures(Tally(value, is_null, rows_of[check.subject], rows_of[key])))
+    failures = {
+        check: check.failures(Tally(value, is_null, rows_of[check.subject], rows_of[key]))
         for check in checks
     }
+    return _Evidence(tally, failures, dict.fromkeys(checks, value_names))

@@ -1,16 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.frames import as_list, shuffle_partitions
+from bestiary.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
 MAX_HOT_KEYS = 256
 
+# A hot key is cut so finely that an average task could take this many of its pieces.
+PIECES_PER_TASK = 4
+
 _SALT = "_salt"
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
@@ -26,31 +32,30 @@ def balanced_join(
     """Join ``left`` to each of ``rights`` on equally named columns, splitting its hot keys.
 
     The rows are exactly those of ``left.join(right, on, how)``, applied for each right side in
-    turn. If every right side is under the session's broadcast threshold, that plain join is the
-    plan, since ``left`` is then not shuffled. Otherwise a sample finds the keys that would
-    overload a task. Their left rows are spread over all tasks, and only their partners are copied
-    to each. Adaptive execution cannot do this where a right side ends in an aggregation or where
-    several joins share one shuffle, and most joins in this library are of those kinds.
+    turn. That plain join is also the plan if ``left``, or every right side, is under the session's
+    broadcast threshold. Otherwise a sample finds the keys that would overload a task. Their left
+    rows are cut into pieces, and only their partners are copied to each piece. Adaptive execution
+    cannot do this where a right side ends in an aggregation or where several joins share one
+    shuffle, and most joins in this library are of those kinds.
 
     ``keys_like`` is sampled instead of ``left``. Pass it when ``left`` is costly to compute and
     takes its keys from a plain table.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Cannot balance a {how!r} join; choose from {_JOIN_TYPES}")
-    keys, hot = as_list(on), []
+    keys, sampled = as_list(on), left if keys_like is None else keys_like
     if not all(fits_broadcast(right) for right in rights):
         if how in _FILTERING_JOINS:
             rights = [right.select(keys).distinct() for right in rights]
         # Equal values of different types have different hashes, so they could not be paired.
-        if all(right.select(keys).dtypes == left.select(keys).dtypes for right in rights):
-            hot = hot_key_hashes(left if keys_like is None else keys_like, keys)
-    if hot:
-        is_hot, tasks = F.xxhash64(*keys).isin(hot), shuffle_partitions(left.sparkSession)
-        # The input partition tells identical rows apart, and stays the same when a task is retried.
-        left = left.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
-        rights = [right.withColumn(_SALT, every_salt) for right in rights]
-        keys = [*keys, _SALT]
+        same_types = all(right.select(keys).dtypes == left.select(keys).dtypes for right in rights)
+        if same_types and not fits_broadcast(sampled) and (hot := hot_keys(sampled, keys)):
+            pieces = _pieces_of(keys, hot)
+            # The input partition tells identical rows apart, and is the same when a task is retried.
+            left = left.withColumn(_SALT, F.spark_partition_id() % pieces)
+            every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+            rights = [right.withColumn(_SALT, every_salt) for right in rights]
+            keys = [*keys, _SALT]
     for right in rights:
         left = left.join(right, keys, how)
     return left.drop(_SALT)
@@ -62,17 +67,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the heaviest keys that each fill over a quarter of an average task.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that need cutting, each with its number of pieces.
 
     A key that the sample misses is joined in the ordinary way, so this affects only speed.
     """
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
-    sampled = heaviest.pop(None, 0)
-    least = max(MIN_SAMPLED_ROWS, sampled / shuffle_partitions(rows.sparkSession) / 4)
-    return [key_hash for key_hash, count in heaviest.items() if count >= least]
+    per_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    per_piece = max(MIN_SAMPLED_ROWS, per_task / PIECES_PER_TASK)
+    return {key: ceil(count / per_piece) for key, count in heaviest.items() if count > per_piece}
 
 
 def flag_matches(
@@ -91,6 +96,23 @@ def flag_matches(
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def flag_misses(
+    rows: DataFrame, others: DataFrame, on: str, flag: str, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Add the boolean ``flag``: whether the row has a key that ``others`` lacks. Null is no key.
+
+    Against a large table, the keys alone are compared first, and the rows are then joined to the
+    missing ones. As a rule those are few, so that ``rows`` is never shuffled. ``keys_like`` is
+    read for the keys instead of ``rows``, and must hold them all.
+    """
+    known = others.select(on).distinct()
+    if fits_broadcast(known):
+        flagged = flag_matches(rows, known, on, flag)
+        return flagged.withColumn(flag, F.isnotnull(on) & ~F.col(flag))
+    keys = (rows if keys_like is None else keys_like).select(on).distinct()
+    return flag_matches(rows, materialize(keys.join(known, on, "left_anti")), on, flag, keys_like)
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -98,3 +120,10 @@ def join_groups(
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def _pieces_of(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """The number of pieces of a row's key. A map is searched entry by entry, so a set comes first."""
+    key_hash = F.xxhash64(*keys)
+    pieces = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    return F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)

@@ -24,14 +24,17 @@ def top_per_group(
     return kept.withColumn("place", F.col("place").cast("bigint"))
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def cumulative_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, copies: str | None = None
+) -> DataFrame:
     """The histogram of each group's non-null values, with running totals.
 
     For each distinct value, ``at`` counts the group's rows that hold it, ``below`` those with a
-    smaller value and ``total`` all that have a value.
+    smaller value and ``total`` all that have a value. A row counts ``copies`` times, if given.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value)
-    sliced = _range_slices(histogram.agg(F.count("*").alias("at")), [*keys, value])
+    count = F.count("*") if copies is None else F.sum(copies)
+    sliced = _range_slices(histogram.agg(count.alias("at")), [*keys, value])
     # These windows see one row for each slice, so never more rows than there are tasks.
     slices = sliced.groupBy(*keys, _SLICE).agg(F.sum("at").alias("at"))
     group = Window.partitionBy(*keys)
@@ -61,7 +64,9 @@ def rank_descending(rows: DataFrame, value: str, rank: str, share: str) -> DataF
     return balanced_join(rows, materialize(ranks), on=value).select(*rows.columns, rank, share)
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, copies: str | None = None
+) -> DataFrame:
     """The median of each group that has a value: the mean of the middle two for an even count."""
 
     def value_at(index: Column) -> Column:
@@ -70,7 +75,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
 
     lower, upper = F.shiftright(F.col("total") - 1, 1), F.shiftright("total", 1)
     median = (value_at(lower) + value_at(upper)) / 2
-    return cumulative_counts(rows, keys, value).groupBy(*keys).agg(median.alias(name))
+    return cumulative_counts(rows, keys, value, copies).groupBy(*keys).agg(median.alias(name))
 
 
 def with_successor(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

@@ -1,48 +1,20 @@
 """Long rows to wide rows, with the columns taken from a lookup table or from fixed slots."""
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bestiary.functions.names import quoted, slug_to_column_name
-from bestiary.operators.frames import as_list, shuffle_partitions
+from bestiary.functions.names import quoted
+from bestiary.operators.frames import as_list, literal_rows, shuffle_partitions
+from bestiary.operators.joins import balanced_join
+from bestiary.operators.lookups import collect_if_small, lookup_columns, text_array
 
 # The name of a one-argument SQL aggregate, or a function that aggregates a column.
 Aggregate = str | Callable[[Column], Column]
 
 
-def collect_lookup(lookup: DataFrame) -> list[Row]:
-    """The distinct rows of a lookup; an error if they exceed ``spark.sql.pivotMaxValues``."""
-    limit = int(lookup.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    rows = lookup.take(limit + 1)
-    if len(rows) > limit:
-        rows = lookup.distinct().take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"The lookup has over {limit} distinct rows (spark.sql.pivotMaxValues)")
-    return list(dict.fromkeys(rows))
-
-
-def lookup_columns(
-    lookup: DataFrame, id_column: str, name_column: str, prefix: str = ""
-) -> dict[str, object]:
-    """The columns of a pivot over ``lookup``: each name with its id, in ascending order of id.
-
-    Repeated lookup rows count once. A null id or name, or two names that Spark could not tell
-    apart, is an error, since the table that results would silently lack a column.
-    """
-    named = lookup.select(id_column, slug_to_column_name(F.col(name_column), prefix))
-    pairs = [tuple(row) for row in collect_lookup(named)]
-    incomplete = [pair for pair in pairs if None in pair]
-    if incomplete:
-        raise ValueError(f"Lookup rows without an id or a name: {incomplete}")
-    clashing = [name for name, n in Counter(name.lower() for _, name in pairs).items() if n > 1]
-    if clashing:
-        raise ValueError(f"Several lookup rows give the column names {clashing}")
-    return {name: identifier for identifier, name in sorted(pairs)}
-
-
 def pivot_cells(
     on: str, value: str | Column, columns: Mapping[str, object], aggregate: Aggregate = "max"
 ) -> list[Column]:
@@ -96,6 +68,41 @@ def pivot_by_lookup(
     return pivot(rows, keys, on, value, columns, aggregate)
 
 
+def pivot_names(
+    rows: DataFrame,
+    keys: str | Sequence[str],
+    on: str,
+    lookup: DataFrame,
+    lookup_id: str,
+    lookup_name: str,
+    columns: Mapping[str, object],
+) -> DataFrame:
+    """A pivot of the ids in ``rows``, shown by name; the greatest name where a cell has several.
+
+    Both tables have the column ``lookup_id``. Rows whose id is not in the lookup are left out.
+
+    To aggregate text, Spark sorts all rows before and after the shuffle. So the names of a small
+    lookup are replaced by their places in sorted order, which it can aggregate in a hash table, and
+    are put back at the end.
+    """
+    named = lookup.select(lookup_id, lookup_name)
+    entries = collect_if_small(named)
+    if entries is None:
+        greatest = named.groupBy(lookup_id).agg(F.max(lookup_name).alias("_name"))
+        return pivot(balanced_join(rows, greatest, on=lookup_id), keys, on, "_name", columns)
+
+    names = sorted({name for _, name in entries if name is not None})
+    place_of = {name: place for place, name in enumerate(names)}
+    places = literal_rows(
+        rows.sparkSession,
+        [(identifier, place_of.get(name)) for identifier, name in entries],
+        StructType([named.schema[lookup_id]]).add("_place", "integer"),
+    )
+    wide = pivot(rows.join(F.broadcast(places), lookup_id), keys, on, "_place", columns)
+    in_order = text_array(names)
+    return wide.withColumns({name: F.get(in_order, F.col(quoted(name))) for name in columns})
+
+
 def pivot_query(table: str, key: str, on: str, value: str, columns: Mapping[str, int]) -> str:
     """A pivot of greatest values as SQL text, which a view needs in order to outlive a session."""
     cells = [

@@ -1,19 +1,26 @@
 """The build: store the models layer by layer, and check each layer as soon as it exists."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.operators.checks import Check
-from bestiary.operators.frames import literal_rows
+from bestiary.operators.frames import literal_rows, row_counts
 from bestiary.plans.job_result import JobResult
-from bestiary.plans.models.catalog import DEFAULT_TARGETS, MODELS, Model, layer_of
-from bestiary.plans.quality.suite import ALL_CHECKS, check_tables, verdict
-from bestiary.session import concurrently
+from bestiary.plans.models.catalog import DEFAULT_TARGETS, MODELS, Model, with_inputs
+from bestiary.plans.quality.report import CheckResult, checked_columns, collect_results, verdict
+from bestiary.plans.quality.suite import ALL_CHECKS
+from bestiary.session import concurrently, job_pool
 from bestiary.sources.inputs import Tables
 from bestiary.sources.schemas import RAW_TABLES
-from bestiary.sources.warehouse import Warehouse
+from bestiary.sources.warehouse import AUDIT, Warehouse
+
+logger = logging.getLogger(__name__)
+
+CHECK_REPORT = "check_report"
 
 _MODEL_LAYERS = ("staging", "intermediate", "marts")
 _MODEL_REPORT = (
@@ -29,6 +36,13 @@ class BuildResult(JobResult):
     checks: DataFrame
 
 
+class _Inspection(NamedTuple):
+    """What is learned of a layer once it is built."""
+
+    results: dict[Check, CheckResult]
+    row_counts: dict[str, int]
+
+
 def build(
     warehouse: Warehouse,
     raw: Tables,
@@ -38,66 +52,77 @@ def build(
 ) -> BuildResult:
     """Rebuild ``targets`` and the models they depend on, and run the checks that read only these.
 
-    By default the build carries on after a failed check and merely reports it. If ``gated``, a
-    failed check also blocks each model that depends on all the tables it reads. A blocked model is
-    skipped, any earlier version of it stays, and the checks that would read it are skipped too.
+    By default a failed check is merely reported, so a layer is checked while the next is being
+    built. If ``gated``, the build waits for the checks, and a failed one blocks each model that
+    depends on all the tables it reads. A blocked model is skipped, any earlier version of it stays,
+    and the checks that would read it are skipped too.
+
+    The results of the checks are also stored, as table ``audit.check_report``.
     """
-    models = _with_inputs(targets)
+    spark, models = warehouse.spark, with_inputs(targets)
     sources = set().union(*(model.upstream for model in models)) & set(RAW_TABLES)
     in_scope = sources | {model.name for model in models}
     checks = [check for check in checks if check.reads <= in_scope]
 
     tables = {name: raw[name] for name in sources}
-    results = _run_ready_checks(tables, checks, {})
-    blockers: dict[Model, int] = {}
-    for layer in _MODEL_LAYERS:
-        failed = [check for check, line in results.items() if gated and line.status == "fail"]
-        due = [model for model in models if model.layer == layer]
-        blockers |= {m: sum(check.reads <= m.upstream for check in failed) for m in due}
-        clear = [model.name for model in due if not blockers[model]]
-        tables |= concurrently(warehouse.spark, lambda n: MODELS[n].store(warehouse, tables), clear)
-        results |= _run_ready_checks(tables, checks, results)
-
-    lines = [results.get(check) or _skipped(check) for check in checks]
-    built = [model.name for model in models if model.name in tables]
-    sizes = concurrently(warehouse.spark, lambda name: tables[name].count(), built)
-    summary = [_summary(m, blockers[m], sizes.get(m.name), lines) for m in models]
-    checked = verdict(warehouse.spark, lines)
-    report = literal_rows(warehouse.spark, summary, _MODEL_REPORT)
+    results = collect_results(tables, [check for check in checks if check.reads <= sources])
+    blockers, inspections = {}, []
+    with job_pool(spark) as submit:
+        for layer in _MODEL_LAYERS:
+            due = [model for model in models if model.layer == layer]
+            blockers |= {model: _blocking_checks(model, results) if gated else 0 for model in due}
+            built = _store(warehouse, tables, [model for model in due if not blockers[model]])
+            inspections.append(submit(_inspect, spark, tables, built, checks))
+            tables = tables | built
+            if gated:
+                results |= inspections[-1].result().results
+
+    sizes = {}
+    for inspection in (future.result() for future in inspections):
+        results |= inspection.results
+        sizes |= inspection.row_counts
+    lines = [results.get(check) or CheckResult.skipped(check) for check in checks]
+    checked = verdict(spark, lines)
+    warehouse.replace(AUDIT, CHECK_REPORT, checked.report.coalesce(1))
+    summary = [_summary(model, blockers[model], sizes.get(model.name), lines) for model in models]
+    report = literal_rows(spark, summary, _MODEL_REPORT)
     return BuildResult(report=report, problems=checked.problems, checks=checked.report)
 
 
-def _with_inputs(targets: Sequence[str]) -> list[Model]:
-    unknown = [name for name in targets if name not in MODELS]
-    if unknown:
-        raise ValueError(f"Unknown models {unknown}; choose from {list(MODELS)}")
-    needed = set(targets).union(*(MODELS[name].upstream for name in targets))
-    return [model for model in MODELS.values() if model.name in needed]
-
-
-def _run_ready_checks(
-    tables: Tables, checks: Sequence[Check], done: dict[Check, Row]
-) -> dict[Check, Row]:
-    """The report line of each check that has not run yet and whose tables now all exist."""
-    ready = [check for check in checks if check not in done and check.reads <= tables.keys()]
-    report = check_tables(tables, ready).collect() if ready else []
-    lines = {(line.relation, line.check_kind, line.column_name): line for line in report}
-    return {check: lines[check.label] for check in ready}
-
-
-def _skipped(check: Check) -> Row:
-    return Row(
-        layer=layer_of(check.relation),
-        relation=check.relation,
-        check_kind=check.kind,
-        column_name=check.column,
-        severity=check.severity,
-        failures=None,
-        status="skipped",
-    )
-
-
-def _summary(model: Model, blockers: int, row_count: int | None, lines: Sequence[Row]) -> tuple:
+def _blocking_checks(model: Model, results: dict[Check, CheckResult]) -> int:
+    failed = [check for check, result in results.items() if result.status == "fail"]
+    count = sum(check.reads <= model.upstream for check in failed)
+    if count:
+        logger.warning("Skipping %s, since %d checks of its inputs failed", model.name, count)
+    return count
+
+
+def _store(warehouse: Warehouse, inputs: Tables, models: Sequence[Model]) -> dict[str, DataFrame]:
+    stored = concurrently(warehouse.spark, lambda model: model.store(warehouse, inputs), models)
+    return {model.name: rows for model, rows in stored.items()}
+
+
+def _inspect(
+    spark: SparkSession, earlier: Tables, built: Tables, checks: Sequence[Check]
+) -> _Inspection:
+    """Count the newly ``built`` models, and run the checks that only waited for them."""
+    if not built:
+        return _Inspection({}, {})
+    existing = earlier.keys() | built.keys()
+    due = [check for check in checks if check.reads <= existing and check.reads & built.keys()]
+    # A view would be computed anew for its size and for each of its checks.
+    built = {
+        name: checked_columns(name, rows, due) if MODELS[name].view else rows
+        for name, rows in built.items()
+    }
+    with job_pool(spark) as submit:
+        sizes = submit(row_counts(built).collect)
+        return _Inspection(collect_results({**earlier, **built}, due), dict(sizes.result()))
+
+
+def _summary(
+    model: Model, blockers: int, row_count: int | None, lines: Sequence[CheckResult]
+) -> tuple:
     statuses = [line.status for line in lines if line.relation == model.name]
     return (
         model.name,

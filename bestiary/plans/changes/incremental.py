@@ -1,36 +1,46 @@
-"""The main mart kept current under stat edits, by recomputing only the creatures they touch."""
+"""The main mart kept current under stat edits, by rewriting only the creatures they touch."""
 
-from pyspark.sql import DataFrame
+import logging
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.casts import utc_date
-from bestiary.functions.tiers import stat_tier
 from bestiary.operators.joins import balanced_join
-from bestiary.plans.changes.revisions import revised_stats, winning_revisions
-from bestiary.plans.models.marts import dim_creature
-from bestiary.plans.models.rollups import core_stats
+from bestiary.operators.pivot import pivot
+from bestiary.plans.models.marts import dim_creature, with_tier
+from bestiary.plans.models.rollups import CORE_STATS, STAT_SUMS, core_stat_ids
 from bestiary.plans.models.staging import staged
 from bestiary.sources.inputs import Tables
-from bestiary.sources.scratch import materialize
 from bestiary.sources.warehouse import DEFAULT, Warehouse
 
+logger = logging.getLogger(__name__)
+
 MART = "dim_creature_incremental"
 
+# The column of the log that holds the latest edit of each stat.
+_EDITS = {stat: f"{stat}_edit" for stat in CORE_STATS}
+
 
 class IncrementalMart:
     """A stored main mart that follows the feed. ``previous_tier`` is each row's starting tier.
 
-    Beside the mart, a log keeps the winning revisions of each batch. A creature is always
-    recomputed from its raw rows and all its logged revisions, so batches may come in any order.
+    The raw tables are read once, for the starting mart. That keeps each stat's part of the total,
+    so an edit can be applied without going back to the stat rows, the largest table of all.
+
+    Beside the mart, a log keeps each batch's latest edits, one row for a creature. A touched
+    creature gets the latest of all its logged edits, so batches may come in any order.
     """
 
     def __init__(self, warehouse: Warehouse, raw: Tables):
-        self._raw = raw
+        self._staging = staged(raw)
+        self._stat_ids = core_stat_ids(self._staging["stg_stats"])
         self._mart = warehouse.table(DEFAULT, MART, key=["creature_id"])
-        self._log = warehouse.table(DEFAULT, f"{MART}_revisions")
+        self._log = warehouse.table(DEFAULT, f"{MART}_edits")
 
     def read(self) -> DataFrame:
-        return self._mart.read()
+        return self._mart.read().drop(*STAT_SUMS.values())
 
     def catch_up(self, revisions: DataFrame) -> None:
         """Apply the feed month by month of arrival, skipping what an earlier run has applied.
@@ -40,38 +50,53 @@ class IncrementalMart:
         self._store_starting_mart()
         month = F.trunc(utc_date(F.col("received_at")), "month")
         for first_day, size in sorted(revisions.groupBy(month).count().collect()):
-            self.apply(revisions.where(month == first_day), f"{first_day:%Y-%m}-{size}")
+            self.apply(revisions.where(_received_in(first_day)), f"{first_day:%Y-%m}-{size}")
 
     def apply(self, revisions: DataFrame, batch: str) -> None:
         """Upsert the rows of the creatures that ``revisions`` touch, unless already done."""
         self._store_starting_mart()
         if self._mart.has_batch(batch):
+            logger.info("Batch %s is already in %s", batch, MART)
             return
-        self._log.add_batch(winning_revisions(revisions), batch)
-        stats = self._current_stats(materialize(revisions.select("creature_id").distinct()))
-        # Edits change only the stat columns, so the others need not be read through the upserts.
-        mart = self._mart.read_last_full_write()
-        rows = balanced_join(mart.drop(*stats.columns[1:]), stats, on="creature_id")
-        self._mart.add_batch(rows.select(mart.columns), batch)
-
-    def _current_stats(self, touched: DataFrame) -> DataFrame:
-        """The mart's stat columns for each touched creature; null where all its stats are deleted.
+        self._log.add_batch(self._edits_by_creature(revisions), batch)
+        # Once written, the batch has a known size. If it is small, the mart is not shuffled.
+        touched = self._log.read_batch(batch).select("creature_id")
 
-        The result is written out so that its true size is known. A small batch is then broadcast,
-        and the mart is only scanned, not shuffled.
-        """
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return balanced_join(rows, touched, on="creature_id", how="left_semi")
+        logged = self._log.read().join(touched, "creature_id", "left_semi")
+        latest = logged.groupBy("creature_id").agg(*[F.max(e).alias(e) for e in _EDITS.values()])
+        # The log holds every edit, so the upserts since the last full write need not be read.
+        mart = self._mart.read_last_full_write()
+        rows = balanced_join(mart, touched, latest, on="creature_id")
+        self._mart.add_batch(_edited(rows).select(mart.columns), batch)
 
-        raw_stats = self._raw["raw_creature_stats"]
-        winners = winning_revisions(of_touched(self._log.read()))
-        revised = revised_stats(of_touched(raw_stats), winners, keys_like=raw_stats)
-        totals = core_stats(staged(self._raw, raw_creature_stats=revised))
-        stats = touched.join(totals, "creature_id", "left")
-        return materialize(stats.withColumn("stat_tier", stat_tier(F.col("stat_total"))))
+    def _edits_by_creature(self, revisions: DataFrame) -> DataFrame:
+        """The latest edit of each core stat. For the mart, a delete just sets the value to null."""
+        value = F.when(~F.col("is_delete"), F.col("base_stat")).alias("value")
+        edit = F.struct("revised_at", "revision_id", value)
+        columns = {_EDITS[stat]: stat_id for stat, stat_id in self._stat_ids.items()}
+        matters = F.isnotnull("creature_id") & F.col("stat_id").isin(*columns.values())
+        return pivot(revisions.where(matters), "creature_id", "stat_id", edit, columns)
 
     def _store_starting_mart(self) -> None:
         if not self._mart.exists():
-            mart = dim_creature(staged(self._raw))
+            mart = dim_creature(self._staging, with_sums=True)
             self._mart.replace(mart.withColumn("previous_tier", F.col("stat_tier")))
+
+
+def _edited(rows: DataFrame) -> DataFrame:
+    """Mart rows after their edits. An edit replaces all values of its stat, hence also their sum."""
+    replaced = {
+        column: F.expr(f"if({_EDITS[stat]} IS NULL, {column}, {_EDITS[stat]}.value)")
+        for stat in CORE_STATS
+        for column in (stat, STAT_SUMS[stat])
+    }
+    parts = STAT_SUMS.values()
+    total = F.when(F.coalesce(*parts).isNotNull(), sum(F.zeroifnull(part) for part in parts))
+    return with_tier(rows.withColumns(replaced).withColumn("stat_total", total))
+
+
+def _received_in(month: date) -> Column:
+    """A UTC month as a range of instants, by which Parquet can skip the other months."""
+    start = datetime(month.year, month.month, 1, tzinfo=UTC)
+    end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=UTC)
+    return (F.col("received_at") >= start) & (F.col("received_at") < end)

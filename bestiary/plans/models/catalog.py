@@ -1,6 +1,6 @@
 """The list of models: what each reads, how it is computed and where it is kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,3 +75,12 @@ MODELS = {
 
 # What a build makes unless told otherwise. With their inputs, these are twelve models.
 DEFAULT_TARGETS = ("dim_creature", "dim_effort_value")
+
+
+def with_inputs(targets: Sequence[str]) -> list[Model]:
+    """The named models and all that they depend on, each after its inputs."""
+    unknown = [name for name in targets if name not in MODELS]
+    if unknown:
+        raise ValueError(f"Unknown models {unknown}; choose from {list(MODELS)}")
+    needed = set(targets).union(*(MODELS[name].upstream for name in targets))
+    return [model for model in MODELS.values() if model.name in needed]

@@ -1,22 +1,24 @@
 """The marts: the tables that analysts read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.tiers import stat_tier
 from bestiary.operators.joins import balanced_join
 from bestiary.plans.models import rollups
-from bestiary.plans.models.rollups import ABILITY_SLOTS, CORE_STATS, TYPE_SLOTS
+from bestiary.plans.models.rollups import ABILITY_SLOTS, CORE_STATS, STAT_SUMS, TYPE_SLOTS
 from bestiary.sources.inputs import Tables
 
-_SPECIES_COLUMNS = ("national_dex", "generation_id", "is_legendary", "is_mythical", "is_baby")
+_SPECIES = ("national_dex", "generation_id", "is_legendary", "is_mythical", "is_baby")
 
 DIM_CREATURE_COLUMNS = (
     "creature_id",
     "creature_name",
     "is_default_form",
     "forms_list",
-    *_SPECIES_COLUMNS,
+    *_SPECIES,
     *TYPE_SLOTS,
     *ABILITY_SLOTS,
     *CORE_STATS,
@@ -31,24 +33,43 @@ def mart_rows(staging: Tables, *details: DataFrame) -> DataFrame:
     There is one row for each creature row and matching species row, so a creature without a
     species has none. Each of ``details`` has at most one row for a creature and changes no count.
     """
-    creatures = staging["stg_creature"].select(
-        "creature_id", "creature_name", "is_default_form", "national_dex"
-    )
-    species = staging["stg_creature_species"].select(*_SPECIES_COLUMNS)
-    rows = balanced_join(creatures, species, on="national_dex")
-    return balanced_join(rows, *details, on="creature_id", how="left", keys_like=creatures)
+    return _join_creatures(staging, staging["stg_creature_species"].select(*_SPECIES), details)
 
 
-def rated_rows(staging: Tables, *details: DataFrame) -> DataFrame:
+def rated_rows(staging: Tables) -> DataFrame:
     """``mart_rows`` with the six stats, their total and the tier."""
-    rows = mart_rows(staging, rollups.core_stats(staging), *details)
+    return with_tier(mart_rows(staging, rollups.core_stats(staging)))
+
+
+def counted_rows(staging: Tables, species_columns: Sequence[str], *details: DataFrame) -> DataFrame:
+    """``rated_rows`` for reports: each row stands for as many mart rows as its ``copies`` says.
+
+    Species rows that agree in ``species_columns`` are counted instead of being joined one by one.
+    A much repeated species therefore does not multiply its creatures.
+    """
+    alike = staging["stg_creature_species"].groupBy("national_dex", *species_columns)
+    species = alike.agg(F.count("*").alias("copies"))
+    return with_tier(_join_creatures(staging, species, [rollups.core_stats(staging), *details]))
+
+
+def with_tier(rows: DataFrame) -> DataFrame:
+    """Set ``stat_tier`` from the rows' ``stat_total``."""
     return rows.withColumn("stat_tier", stat_tier(F.col("stat_total")))
 
 
-def dim_creature(staging: Tables) -> DataFrame:
-    """The main mart: each creature with its species, forms, types, abilities, stats and tier."""
-    slots = rollups.type_slots(staging), rollups.ability_slots(staging)
-    return rated_rows(staging, *slots, rollups.form_lists(staging)).select(*DIM_CREATURE_COLUMNS)
+def dim_creature(staging: Tables, with_sums: bool = False) -> DataFrame:
+    """The main mart: each creature with its species, forms, types, abilities, stats and tier.
+
+    ``with_sums`` adds each stat's part of the total, for a mart that is to follow edits.
+    """
+    rows = mart_rows(
+        staging,
+        rollups.core_stats(staging, with_sums),
+        rollups.type_slots(staging),
+        rollups.ability_slots(staging),
+        rollups.form_lists(staging),
+    )
+    return with_tier(rows).select(*DIM_CREATURE_COLUMNS, *(STAT_SUMS.values() if with_sums else ()))
 
 
 def dim_effort_value(staging: Tables) -> DataFrame:
@@ -70,7 +91,7 @@ def distinct_variants(staging: Tables) -> DataFrame:
 
     A creature is a default of the species if any of its rows says so.
     """
-    rows = rated_rows(staging, rollups.type_slots(staging)).where(F.isnotnull("creature_id"))
+    rows = counted_rows(staging, (), rollups.type_slots(staging)).where(F.isnotnull("creature_id"))
     # The rows are still partitioned by creature, so this needs no further shuffle.
     variants = rows.groupBy("national_dex", "creature_id", "stat_total", "stat_tier", *TYPE_SLOTS)
     return variants.agg(F.bool_or("is_default_form").alias("is_default_form"))
@@ -102,6 +123,14 @@ def dim_species(staging: Tables) -> DataFrame:
     )
 
 
+def _join_creatures(staging: Tables, species: DataFrame, details: Sequence[DataFrame]) -> DataFrame:
+    creatures = staging["stg_creature"].select(
+        "creature_id", "creature_name", "is_default_form", "national_dex"
+    )
+    rows = balanced_join(creatures, species, on="national_dex")
+    return balanced_join(rows, *details, on="creature_id", how="left", keys_like=creatures)
+
+
 def _form_counts(staging: Tables) -> DataFrame:
     forms = staging["stg_creature_forms"].select("creature_id", "form_id")
     members = staging["stg_creature"].select("creature_id", "national_dex").distinct()

@@ -1,20 +1,17 @@
 """Wide tables whose columns follow a lookup: a new stat or ability needs no change of code."""
 
 from collections import Counter
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bestiary.functions.aggregates import weighted_mean
 from bestiary.functions.names import slug_to_column_name
 from bestiary.operators.frames import union_all
 from bestiary.operators.joins import balanced_join
-from bestiary.operators.pivot import (
-    Aggregate,
-    collect_lookup,
-    pivot_by_lookup,
-    pivot_query,
-    sparse_pivot,
-)
+from bestiary.operators.lookups import collect_lookup
+from bestiary.operators.pivot import Aggregate, pivot_by_lookup, pivot_query, sparse_pivot
 from bestiary.plans.models.rollups import stat_ids
 from bestiary.sources.inputs import Tables
 from bestiary.sources.warehouse import STAGING
@@ -56,16 +53,13 @@ def stat_means(staging: Tables) -> DataFrame:
     weights = (
         balanced_join(creatures, species, on="national_dex")
         .groupBy("creature_id", *groups)
-        .agg(F.sum("count").cast("double").alias("weight"))
+        .agg(F.sum("count").alias("weight"))
     )
     values = staging["stg_creature_stats"].select("creature_id", "stat_id", "base_stat")
-
-    def weighted_mean(cell: Column) -> Column:
-        return F.sum(cell * F.col("weight")) / F.sum(F.when(cell.isNotNull(), F.col("weight")))
-
+    mean = partial(weighted_mean, weight=F.col("weight"))
     rows, lookup = balanced_join(values, weights, on="creature_id"), staging["stg_stats"]
     return pivot_by_lookup(
-        rows, groups, "stat_id", "base_stat", lookup, "stat_id", "stat_name", weighted_mean, "avg_"
+        rows, groups, "stat_id", "base_stat", lookup, "stat_id", "stat_name", mean, "avg_"
     )
 
 

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from bestiary.operators.joins import balanced_join
 from bestiary.operators.lists import ordered_list
-from bestiary.operators.pivot import lookup_columns, pivot, pivot_cells
+from bestiary.operators.lookups import lookup_columns
+from bestiary.operators.pivot import pivot_cells, pivot_names
 from bestiary.sources.inputs import Tables
 
 # The six stats that make up a creature's total, by their column names.
 CORE_STATS = ("hp", "attack", "defense", "special_attack", "special_defense", "speed")
 
+# The column of ``core_stats`` that holds each stat's part of the total.
+STAT_SUMS = {stat: f"{stat}_sum" for stat in CORE_STATS}
+
 # The mart column that each slot of a bridge table fills.
 TYPE_SLOTS = {"primary_type": 1, "secondary_type": 2}
 ABILITY_SLOTS = {"ability_1": 1, "ability_2": 2, "hidden_ability": 3}
@@ -31,24 +35,22 @@ def core_stat_ids(stat_lookup: DataFrame) -> dict[str, int | None]:
     return {name: ids.get(name) for name in CORE_STATS}
 
 
-def core_stats(staging: Tables) -> DataFrame:
+def core_stats(staging: Tables, with_sums: bool = False) -> DataFrame:
     """The greatest value of each core stat, and ``stat_total``. The stat rows may be a stream.
 
     The total adds up the long rows, not the six columns: a repeated stat counts each time.
+    ``with_sums`` adds the columns ``STAT_SUMS``, from which the total can be made anew.
     """
     ids = core_stat_ids(staging["stg_stats"])
+    sums = {STAT_SUMS[stat]: ids[stat] for stat in CORE_STATS} if with_sums else {}
     rows = staging["stg_creature_stats"].where(F.col("stat_id").isin(*ids.values()))
     return rows.groupBy("creature_id").agg(
-        *pivot_cells("stat_id", "base_stat", ids), F.sum("base_stat").alias("stat_total")
+        *pivot_cells("stat_id", "base_stat", ids),
+        F.sum("base_stat").alias("stat_total"),
+        *pivot_cells("stat_id", "base_stat", sums, "sum"),
     )
 
 
-def named_types(staging: Tables) -> DataFrame:
-    """The type bridge with type names. Rows with an unknown type are left out."""
-    names = staging["stg_types"].select("type_id", "type_name")
-    return balanced_join(staging["stg_creature_types"], names, on="type_id")
-
-
 def named_abilities(staging: Tables) -> DataFrame:
     """The ability bridge with ability names. Rows with an unknown ability are left out."""
     names = staging["stg_abilities"].select("ability_id", "ability_name")
@@ -57,13 +59,16 @@ def named_abilities(staging: Tables) -> DataFrame:
 
 def type_slots(staging: Tables) -> DataFrame:
     """The name in each type slot; the greatest one where a slot is filled twice."""
-    return pivot(named_types(staging), "creature_id", "type_slot", "type_name", TYPE_SLOTS)
+    rows, types = staging["stg_creature_types"], staging["stg_types"]
+    return pivot_names(rows, "creature_id", "type_slot", types, "type_id", "type_name", TYPE_SLOTS)
 
 
 def ability_slots(staging: Tables) -> DataFrame:
     """The name in each ability slot. The slot alone makes an ability hidden, not its flag."""
-    named = named_abilities(staging)
-    return pivot(named, "creature_id", "ability_slot", "ability_name", ABILITY_SLOTS)
+    rows, abilities = staging["stg_creature_abilities"], staging["stg_abilities"]
+    return pivot_names(
+        rows, "creature_id", "ability_slot", abilities, "ability_id", "ability_name", ABILITY_SLOTS
+    )
 
 
 def form_lists(staging: Tables) -> DataFrame:

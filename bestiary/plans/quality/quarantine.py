@@ -1,4 +1,9 @@
-"""Splitting the raw tables into a consistent remainder and the rows that would spoil it."""
+"""Splitting the raw tables into a consistent remainder and the rows that would spoil it.
+
+Faults are rare, so the faulty keys are found first, by shuffling key columns alone, and are written
+out. Their number is then known: a short list is broadcast, and sound rows go straight from the scan
+to the output. A long one is joined like any other table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +11,12 @@ from pyspark.sql import functions as F
 from bestiary.functions.logic import any_of
 from bestiary.operators.checks import Check, NotNull, Relationships, UniqueCombination
 from bestiary.operators.frames import repeat_rows, union_all
-from bestiary.operators.joins import flag_matches
+from bestiary.operators.joins import balanced_join, flag_matches, flag_misses
+from bestiary.operators.merge import without_keys
 from bestiary.operators.violations import repeated_combinations
 from bestiary.plans.job_result import JobResult
-from bestiary.plans.quality.suite import check_tables, verdict
-from bestiary.session import concurrently
+from bestiary.plans.quality.report import collect_results, verdict
+from bestiary.session import concurrently, job_pool
 from bestiary.sources.inputs import Tables
 from bestiary.sources.schemas import (
     GROWING_TABLES,
@@ -33,74 +39,76 @@ def split_raw_layer(warehouse: Warehouse, raw: Tables) -> JobResult:
     The report counts the stored rows by table and outcome. The job fails if the kept rows, checked
     once more after they are stored, have a repeated key or an orphan.
     """
-    spark = warehouse.spark
-    kept = dict(warehouse.replace_all(CLEAN, {name: raw[name] for name in LOOKUP_TABLES}))
-    quarantined = {}
+    spark, kept, quarantined = warehouse.spark, {}, {}
+    with job_pool(spark) as submit:
+        # Repeats do not depend on parents, so all tables are searched for them from the start.
+        counted = {name: submit(_count_copies, raw, RAW_TABLES[name]) for name in GROWING_TABLES}
 
-    def split(name: str) -> None:
-        sound, rejected = split_table(RAW_TABLES[name], raw[name], kept)
-        parts = {CLEAN: sound, QUARANTINE: rejected}
-        stored = concurrently(spark, lambda to: warehouse.replace(to, name, parts[to]), parts)
-        kept[name], quarantined[name] = stored[CLEAN], stored[QUARANTINE]
+        def split(name: str) -> None:
+            judged = _with_outcome(counted[name].result(), raw[name], RAW_TABLES[name], kept)
+            parts = {CLEAN: _kept_rows(judged), QUARANTINE: _quarantined_rows(judged)}
+            stored = concurrently(spark, lambda to: warehouse.replace(to, name, parts[to]), parts)
+            kept[name], quarantined[name] = stored[CLEAN], stored[QUARANTINE]
 
-    for generation in PARENTS_FIRST:
-        concurrently(spark, split, generation)
+        kept |= warehouse.replace_all(CLEAN, {name: raw[name] for name in LOOKUP_TABLES})
+        for generation in PARENTS_FIRST:
+            concurrently(spark, split, generation)
 
-    outcomes = union_all(
-        rows.select(F.lit(name).alias("table_name"), "outcome")
-        for name in GROWING_TABLES
-        for rows in (kept[name].withColumn("outcome", F.lit("kept")), quarantined[name])
-    )
-    report = outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
-    return JobResult(report, verdict(spark, check_tables(kept, _key_checks()).collect()).problems)
+    verified = verdict(spark, collect_results(kept, _key_checks()).values())
+    return JobResult(_outcome_counts(kept, quarantined), verified.problems)
 
 
-def split_table(table: RawTable, rows: DataFrame, parents: Tables) -> tuple[DataFrame, DataFrame]:
-    """The rows to keep, and all others with the first ``outcome`` that applies.
+def _count_copies(raw: Tables, table: RawTable) -> DataFrame:
+    """The table with identical rows merged into ``copies``, and whether a key's rows ``differ``.
+
+    Rows with a null in their key are all quarantined, so they are left unmerged.
+    """
+    rows, key = raw[table.name], table.key
+    repeated = materialize(repeated_combinations(rows.dropna(subset=key), key).select(*key))
+    suspects = balanced_join(rows, repeated, on=key, how="left_semi")
+    versions = materialize(suspects.groupBy(rows.columns).agg(F.count("*").alias("copies")))
+    compared = flag_matches(versions, repeated_combinations(versions, key), key, "differ")
+    alone = {"copies": F.lit(1), "differ": F.lit(False)}
+    return without_keys(rows, repeated, key).withColumns(alone).unionByName(compared)
 
-    That is ``null_key`` for a null in a key or foreign key, ``conflict`` if a different row has the
-    same key, ``orphan`` for a foreign key that is no id in ``parents``, and ``repeat`` for all but
-    one of identical rows.
 
-    Faults are rare, so the faulty keys are found first, by shuffling key columns alone. Only the
-    rows with such keys are then compared in full; all others go straight from scan to output.
+def _with_outcome(
+    counted: DataFrame, rows: DataFrame, table: RawTable, parents: Tables
+) -> DataFrame:
+    """The counted rows with the first ``outcome`` that applies to them.
+
+    That is ``null_key`` for a null in a key or foreign key, ``conflict`` if a different row has the
+    same key, and ``orphan`` for a foreign key that is no id in ``parents``. Of any other row one
+    copy is kept, and the outcome of the rest is ``repeat``.
     """
-    flagged = _flag_suspects(table, rows, parents)
-    is_suspect = F.col("has_null") | F.col("is_repeated") | F.col("is_orphan")
-    suspects = flagged.where(is_suspect).groupBy(*rows.columns, "has_null", "is_orphan").count()
-    suspects = materialize(suspects)
-    conflicts = repeated_combinations(suspects, table.key)
-    judged = flag_matches(suspects, conflicts, table.key, "differs")
+    for column, parent in table.parents.items():
+        ids = parents[parent].select(F.col("id").alias(column))
+        counted = flag_misses(counted, ids, column, f"lacks_{parent}", keys_like=rows)
     outcome = (
-        F.when(F.col("has_null"), "null_key")
-        .when(F.col("differs"), "conflict")
-        .when(F.col("is_orphan"), "orphan")
+        F.when(any_of(map(F.isnull, [*table.key, *table.parents])), "null_key")
+        .when(F.col("differ"), "conflict")
+        .when(any_of(F.col(f"lacks_{parent}") for parent in table.parents.values()), "orphan")
         .otherwise("repeat")
     )
-    keeps_one = outcome == "repeat"
-    sound = [flagged.where(~is_suspect), judged.where(keeps_one)]
-    surplus = (F.col("count") - keeps_one.cast("int")).alias("surplus")
-    rejected = judged.select(*rows.columns, outcome.alias("outcome"), surplus)
-    return union_all(part.select(rows.columns) for part in sound), repeat_rows(rejected, "surplus")
+    return counted.select(*rows.columns, "copies", outcome.alias("outcome"))
 
 
-def _flag_suspects(table: RawTable, rows: DataFrame, parents: Tables) -> DataFrame:
-    """Add ``has_null``, ``is_repeated`` and ``is_orphan``."""
-    faulty = {"is_repeated": repeated_combinations(rows, table.key).select(*table.key)}
-    for column, parent in table.parents.items():
-        ids = parents[parent].select(F.col("id").alias(column))
-        faulty[f"lacks_{parent}"] = rows.select(column).distinct().join(ids, column, "left_anti")
-    # Once written, the lists have a known size, and short ones are broadcast.
-    faulty = concurrently(rows.sparkSession, lambda flag: materialize(faulty[flag]), faulty)
-    flagged = rows
-    for flag, keys in faulty.items():
-        flagged = flag_matches(flagged, keys, keys.columns, flag, keys_like=rows)
-    return flagged.select(
-        *rows.columns,
-        any_of(map(F.isnull, [*table.key, *table.parents])).alias("has_null"),
-        "is_repeated",
-        any_of(F.col(f"lacks_{parent}") for parent in table.parents.values()).alias("is_orphan"),
+def _kept_rows(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("outcome") == "repeat").drop("copies", "outcome")
+
+
+def _quarantined_rows(judged: DataFrame) -> DataFrame:
+    surplus = F.col("copies") - (F.col("outcome") == "repeat").cast("int")
+    return repeat_rows(judged.withColumn("copies", surplus), "copies")
+
+
+def _outcome_counts(kept: Tables, quarantined: Tables) -> DataFrame:
+    outcomes = union_all(
+        rows.select(F.lit(name).alias("table_name"), "outcome")
+        for name in GROWING_TABLES
+        for rows in (kept[name].withColumn("outcome", F.lit("kept")), quarantined[name])
     )
+    return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
 def _key_checks() -> list[Check]:

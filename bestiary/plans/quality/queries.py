@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
+from bestiary.operators.check_report import failing_values
 from bestiary.operators.checks import Check
 from bestiary.operators.frames import union_all
 from bestiary.operators.profile import column_profile
@@ -12,10 +13,11 @@ from bestiary.operators.sketches import distinct_estimates, heavy_values
 from bestiary.plans.models.staging import staged_input
 from bestiary.plans.quality import listings, reconciliation, suite
 from bestiary.plans.quality.quarantine import split_raw_layer
+from bestiary.plans.quality.report import check_tables, unbuilt_tables
 from bestiary.plans.quality.sampling import draw_sample, rows_per_chain
 from bestiary.sources.inputs import raw_tables
 from bestiary.sources.schemas import GROWING_TABLES, RAW_TABLES
-from bestiary.sources.warehouse import Warehouse
+from bestiary.sources.warehouse import AUDIT, Warehouse
 
 # The foreign keys on which placeholder ids and runaway fan-out would show.
 WATCHED_KEYS = {
@@ -29,7 +31,14 @@ WATCHED_KEYS = {
 
 def check_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 78 checks over every layer, with their severities."""
-    return suite.check_without_building(spark, raw_tables(spark, data_dir))
+    return _report(spark, data_dir, suite.ALL_CHECKS)
+
+
+def check_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the values behind the failures of all 78 checks: the work list for repairs."""
+    tables = unbuilt_tables(spark, raw_tables(spark, data_dir), suite.ALL_CHECKS)
+    values = failing_values(tables, suite.ALL_CHECKS)
+    return Warehouse.fresh(spark).replace(AUDIT, "failing_values", values)
 
 
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +150,12 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
     return union_all(heavy_values(t, raw[t], columns, share) for t, columns in WATCHED_KEYS.items())
 
 
+def _report(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> DataFrame:
+    return check_tables(unbuilt_tables(spark, raw_tables(spark, data_dir), checks), checks)
+
+
 def _layer_report(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> DataFrame:
-    report = suite.check_without_building(spark, raw_tables(spark, data_dir), checks)
-    return report.drop("layer", "severity")
+    return _report(spark, data_dir, checks).drop("layer", "severity")
 
 
 def _id_columns(table: str) -> list[str]:

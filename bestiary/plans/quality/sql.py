@@ -3,6 +3,8 @@
 The checks are listed afresh here, not taken from the suite, so that a slip in either list shows.
 """
 
+from typing import NamedTuple
+
 from bestiary.plans.models.sql import CORE_STAT_NAMES, NAMED_STAT_ROWS, WITH_MODELS
 from bestiary.sources.schemas import PARENTS_FIRST, RAW_TABLES, TEXT
 
@@ -42,33 +44,57 @@ def _absent(value: str, table: str, column: str = "id") -> str:
     return f"({value} IN (SELECT {column} FROM {table})) IS NOT TRUE"
 
 
-def _check(relation: str, kind: str, column: str, violations: str, other: str = "") -> str:
-    return f"""
-    SELECT '{relation}' AS relation, '{kind}' AS check_kind, '{column}' AS column_name,
-           count(*) AS failures, ['{relation}', '{other or relation}'] AS reads
-    FROM (SELECT 1 FROM {relation} {violations})"""
+class _Check(NamedTuple):
+    """``violations`` are the clauses that leave one row of the relation for each failure."""
+
+    relation: str
+    kind: str
+    column: str
+    violations: str
+    other: str = ""
+    value: str = ""
+
+    @property
+    def labels(self) -> str:
+        severity = "warn" if self.kind == "accepted_range" else "error"
+        return f"""'{self.relation}' AS relation, '{self.kind}' AS check_kind,
+                   '{self.column}' AS column_name, '{severity}' AS severity"""
+
+    def counted(self) -> str:
+        return f"""
+        SELECT {self.labels}, count(*) AS failures,
+               ['{self.relation}', '{self.other or self.relation}'] AS reads
+        FROM (SELECT 1 FROM {self.relation} {self.violations})"""
+
+    def by_value(self) -> str:
+        parts = [f"coalesce({name}::VARCHAR, 'null')" for name in self.column.split(",")]
+        value = " || ',' || ".join(parts) if len(parts) > 1 else self.value or self.column
+        return f"""
+        SELECT {self.labels}, value, count(*) AS failures
+        FROM (SELECT ({value})::VARCHAR AS value FROM {self.relation} {self.violations})
+        GROUP BY value"""
 
 
-def _not_null(relation: str, column: str) -> str:
-    return _check(relation, "not_null", column, f"WHERE {column} IS NULL")
+def _not_null(relation: str, column: str) -> _Check:
+    return _Check(relation, "not_null", column, f"WHERE {column} IS NULL")
 
 
-def _primary_key(relation: str, column: str) -> list[str]:
+def _primary_key(relation: str, column: str) -> list[_Check]:
     repeats = f"GROUP BY {column} HAVING count({column}) > 1"
-    return [_not_null(relation, column), _check(relation, "unique", column, repeats)]
+    return [_not_null(relation, column), _Check(relation, "unique", column, repeats)]
 
 
-def _combination(relation: str, columns: str) -> str:
+def _combination(relation: str, columns: str) -> _Check:
     repeats = f"GROUP BY {columns} HAVING count(*) > 1"
-    return _check(relation, "unique_combination", columns, repeats)
+    return _Check(relation, "unique_combination", columns, repeats)
 
 
-def _relationship(relation: str, column: str, parent: str, parent_id: str, value: str = "") -> str:
-    orphans = f"WHERE {column} IS NOT NULL AND {_absent(value or column, parent, parent_id)}"
-    return _check(relation, "relationships", column, orphans, parent)
+def _relationship(relation: str, column: str, parent: str, key: str, value: str = "") -> _Check:
+    orphans = f"WHERE {column} IS NOT NULL AND {_absent(value or column, parent, key)}"
+    return _Check(relation, "relationships", column, orphans, parent, value)
 
 
-def _key_checks(layer: str) -> list[str]:
+def _key_checks(layer: str) -> list[_Check]:
     ids = _IDS if layer == "stg" else dict.fromkeys(_IDS, "id")
     species, pointer = f"{layer}_creature_species", "evolves_from_species_id"
     checks = [_relationship(species, pointer, species, ids["creature_species"], POINTER_ID)]
@@ -87,7 +113,7 @@ _ON_STAGING = [
     *_key_checks("stg"),
     _not_null("stg_creature_species", "generation_id"),
     _not_null("stg_creature_stats", "base_stat"),
-    _check(
+    _Check(
         "stg_creature_types",
         "accepted_values",
         "type_slot",
@@ -107,40 +133,41 @@ _ON_MARTS = [
     *_primary_key("dim_creature", "creature_id"),
     _not_null("dim_creature", "primary_type"),
     _not_null("dim_creature", "stat_total"),
-    _check("dim_creature", "accepted_range", "stat_total", _IMPLAUSIBLE),
-    _check(
+    _Check("dim_creature", "accepted_range", "stat_total", _IMPLAUSIBLE),
+    _Check(
         "dim_creature",
         "accepted_values",
         "stat_tier",
         "WHERE stat_tier NOT SIMILAR TO '[SABCD] - .*' GROUP BY stat_tier",
     ),
-    _check("dim_creature", "reconciliation", "creature_id", _WITHOUT_EFFORT, "dim_effort_value"),
+    _Check("dim_creature", "reconciliation", "creature_id", _WITHOUT_EFFORT, "dim_effort_value"),
     *(_not_null("dim_effort_value", name) for name in ("creature_id", "stat", "effort_value")),
     _combination("dim_effort_value", "creature_id,stat"),
 ]
 
 
-def _report(checks: list[str], columns: str) -> str:
+def _report(checks: list[_Check], columns: str) -> str:
     return f"""
     {WITH_MODELS}
     SELECT {columns} FROM (
         SELECT CASE left(relation, 3) WHEN 'raw' THEN 'source' WHEN 'stg' THEN 'staging'
                     WHEN 'int' THEN 'intermediate' ELSE 'marts' END AS layer,
-               relation, check_kind, column_name,
-               if(check_kind = 'accepted_range', 'warn', 'error') AS severity, failures,
+               relation, check_kind, column_name, severity, failures,
                CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn'
                     ELSE 'fail' END AS status,
                reads
-        FROM ({union_all(checks)}))"""
+        FROM ({union_all(map(_Check.counted, checks))}))"""
 
 
+_ON_ALL = _ON_SOURCES + _ON_STAGING + _ON_MARTS
 _BRIEF = "relation, check_kind, column_name, failures, status"
 
 SOURCE_CHECKS = _report(_ON_SOURCES, _BRIEF)
 STAGING_CHECKS = _report(_ON_STAGING, _BRIEF)
 MART_CHECKS = _report(_ON_MARTS, _BRIEF)
-CHECKS_WITH_READS = _report(_ON_SOURCES + _ON_STAGING + _ON_MARTS, "*")
+CHECKS_WITH_READS = _report(_ON_ALL, "*")
 CHECK_SUITE_REPORT = f"SELECT * EXCLUDE (reads) FROM ({CHECKS_WITH_READS})"
+CHECK_FAILING_VALUES = f"{WITH_MODELS} FROM ({union_all(map(_Check.by_value, _ON_ALL))})"
 
 CHECK_NOT_NULL = union_all(
     f"""SELECT '{name}' AS column_name, * RENAME (effort AS effort_value)

@@ -1,13 +1,9 @@
-"""The 78 checks that every build runs, and their report."""
+"""The 78 checks that every build runs."""
 
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-
 from bestiary.functions.tiers import STAT_TIERS
-from bestiary.operators.check_report import run_checks
 from bestiary.operators.checks import (
     AcceptedRange,
     AcceptedValues,
@@ -18,20 +14,9 @@ from bestiary.operators.checks import (
     Unique,
     UniqueCombination,
 )
-from bestiary.operators.frames import literal_rows
-from bestiary.plans.job_result import JobResult
-from bestiary.plans.models.catalog import LAYER_BY_PREFIX, MODELS
 from bestiary.plans.models.rollups import TYPE_SLOTS
-from bestiary.plans.models.staging import STAGING_MODEL_OF, STAGING_MODELS, staged
-from bestiary.session import concurrently
-from bestiary.sources.inputs import Tables
+from bestiary.plans.models.staging import STAGING_MODEL_OF, STAGING_MODELS
 from bestiary.sources.schemas import RAW_TABLES
-from bestiary.sources.scratch import materialize
-
-REPORT_SCHEMA = (
-    "layer string, relation string, check_kind string, column_name string, severity string,"
-    " failures bigint, status string"
-)
 
 
 def _primary_key(relation: str, column: str) -> list[Check]:
@@ -93,45 +78,3 @@ MART_CHECKS = (
 )
 
 ALL_CHECKS = (*SOURCE_CHECKS, *STAGING_CHECKS, *MART_CHECKS)
-
-
-def check_tables(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """The report of ``checks`` on the given tables, with the layer of each checked table."""
-    layers = F.create_map(*[F.lit(text) for pair in LAYER_BY_PREFIX.items() for text in pair])
-    layer = F.try_element_at(layers, F.substring_index("relation", "_", 1))
-    return run_checks(tables, checks).select(layer.alias("layer"), "*")
-
-
-def check_without_building(
-    spark: SparkSession, raw: Tables, checks: Sequence[Check] = ALL_CHECKS
-) -> DataFrame:
-    """The report that a build from ``raw`` would give, without touching a warehouse."""
-    staging = staged(raw)
-    subjects = {subject for check in checks for subject in (check.subject, check.key)}
-
-    def checked_rows(relation: str) -> DataFrame:
-        if relation not in MODELS:
-            return raw[relation]
-        if relation in staging:
-            return staging[relation]
-        # Several tallies read each derived model, so its checked columns are computed only once.
-        columns = {name for s in subjects if s.relation == relation for name in s.columns}
-        return materialize(MODELS[relation].rows(staging).select(sorted(columns)))
-
-    relations = {subject.relation for subject in subjects}
-    return check_tables(concurrently(spark, checked_rows, relations), checks)
-
-
-def verdict(spark: SparkSession, lines: Sequence[Row]) -> JobResult:
-    """The lines of a report as a job's result. A failed check is a problem; a warning is not."""
-    problems = [
-        f"{line.relation}: {line.check_kind} on {line.column_name} has {line.failures} failures"
-        for line in lines
-        if line.status == "fail"
-    ]
-    return JobResult(literal_rows(spark, lines, REPORT_SCHEMA), problems)
-
-
-def run_suite(spark: SparkSession, raw: Tables, checks: Sequence[Check] = ALL_CHECKS) -> JobResult:
-    """Run ``checks`` on the raw tables and on the models that they would give."""
-    return verdict(spark, check_without_building(spark, raw, checks).collect())

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bestiary.functions.aggregates import weighted_count, weighted_mean
 from bestiary.operators.joins import balanced_join, join_groups
 from bestiary.operators.ordering import exact_medians, rank_descending, top_per_group
-from bestiary.plans.models.marts import distinct_variants, rated_rows
+from bestiary.plans.models.marts import counted_rows, distinct_variants, rated_rows
 from bestiary.plans.models.rollups import CORE_STATS, TYPE_SLOTS, core_stats, type_slots
 from bestiary.sources.inputs import Tables
 from bestiary.sources.scratch import materialize
@@ -21,11 +22,12 @@ QUANTILE_ACCURACY = 2000
 
 def tier_shares(staging: Tables) -> DataFrame:
     """The mart's rows by generation and tier, with each tier's share of its generation."""
-    by_tier = rated_rows(staging).groupBy("generation_id", "stat_tier")
-    counts = by_tier.agg(
-        F.count("*").alias("creatures"),
-        F.count_if(F.col("is_legendary") | F.col("is_mythical")).alias("rare_creatures"),
-        F.count_if(F.isnull("stat_total")).alias("without_total"),
+    rows = counted_rows(staging, ["generation_id", "is_legendary", "is_mythical"])
+    copies, is_rare = F.col("copies"), F.col("is_legendary") | F.col("is_mythical")
+    counts = rows.groupBy("generation_id", "stat_tier").agg(
+        F.sum(copies).alias("creatures"),
+        weighted_count(is_rare, copies).alias("rare_creatures"),
+        weighted_count(F.isnull("stat_total"), copies).alias("without_total"),
     )
     in_generation = F.sum("creatures").over(Window.partitionBy("generation_id"))
     return counts.withColumn("generation_share", F.col("creatures") / in_generation)
@@ -34,16 +36,16 @@ def tier_shares(staging: Tables) -> DataFrame:
 def type_pairs(staging: Tables) -> DataFrame:
     """For each primary and secondary type: how common, the exact median total, the mean stats."""
     pair = list(TYPE_SLOTS)
-    mart = rated_rows(staging, type_slots(staging))
-    rows = materialize(mart.select(*pair, "national_dex", "stat_total", *CORE_STATS))
-    means = {f"avg_{stat}": F.avg(stat) for stat in CORE_STATS}
+    mart = counted_rows(staging, (), type_slots(staging))
+    rows = materialize(mart.select(*pair, "national_dex", "copies", "stat_total", *CORE_STATS))
+    means = {f"avg_{stat}": weighted_mean(F.col(stat), F.col("copies")) for stat in CORE_STATS}
     summary = rows.groupBy(pair).agg(
-        F.count("*").alias("creatures"),
-        F.count_distinct("national_dex").alias("species"),
-        *[mean.alias(name) for name, mean in means.items()],
+        F.sum("copies").alias("creatures"), *[mean.alias(name) for name, mean in means.items()]
     )
-    medians = exact_medians(rows, pair, "stat_total", "median_total")
-    profile = join_groups(summary, medians, pair, "left")
+    # Beside the means, the distinct count would drag their partial sums through its shuffle.
+    species = rows.groupBy(pair).agg(F.count_distinct("national_dex").alias("species"))
+    medians = exact_medians(rows, pair, "stat_total", "median_total", "copies")
+    profile = join_groups(join_groups(summary, species, pair), medians, pair, "left")
     return profile.select(*pair, "creatures", "species", "median_total", *means)
 
 
@@ -51,7 +53,8 @@ def strongest_by_type(staging: Tables, count: int = 10) -> DataFrame:
     """The ``count`` greatest totals of each generation and primary type; ties go by creature id."""
     groups = ["generation_id", "primary_type"]
     shown = ["creature_id", "stat_total", "stat_tier"]
-    rows = rated_rows(staging, type_slots(staging)).select(*groups, *shown).dropna().distinct()
+    mart = counted_rows(staging, ["generation_id"], type_slots(staging))
+    rows = mart.select(*groups, *shown).dropna().distinct()
     top = top_per_group(rows, groups, [F.desc("stat_total"), "creature_id"], count)
     return top.select(*groups, "place", *shown)
 

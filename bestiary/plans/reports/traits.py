@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import balanced_join
-from bestiary.operators.pivot import collect_lookup
+from bestiary.operators.lookups import collect_lookup
 from bestiary.plans.models.rollups import ABILITY_SLOTS
 from bestiary.sources.inputs import Tables
 
@@ -47,12 +47,22 @@ def ability_holders(staging: Tables) -> DataFrame:
         .groupBy("ability_id")
         .agg(F.max("ability_name").alias("ability_name"))
     )
-    creatures = staging["stg_creature"].select("creature_id", "national_dex").distinct()
-    held = balanced_join(staging["stg_creature_abilities"], creatures, on="creature_id")
     is_hidden = F.col("ability_slot") == ABILITY_SLOTS["hidden_ability"]
+    # Only known abilities go on, so no creature brings more rows to the join than the lookup has.
+    links = (
+        balanced_join(staging["stg_creature_abilities"], names, on="ability_id", how="left_semi")
+        .dropna(subset="creature_id")
+        .groupBy("creature_id", "ability_id")
+        .agg(F.bool_or(is_hidden).alias("is_hidden"))
+    )
+    creatures = staging["stg_creature"].select("creature_id", "national_dex")
+    firsts = creatures.groupBy("creature_id").agg(F.min("national_dex").alias("first_species"))
+    held = balanced_join(creatures.distinct(), firsts, links, on="creature_id", keys_like=creatures)
+    # A creature that is listed under several species is counted under the first of them.
+    is_counted = F.col("national_dex").eqNullSafe(F.col("first_species"))
     counts = held.groupBy("ability_id").agg(
-        F.count_distinct("creature_id").alias("creatures"),
-        F.count_distinct(F.when(is_hidden, F.col("creature_id"))).alias("hidden_creatures"),
+        F.count_if(is_counted).alias("creatures"),
+        F.count_if(is_counted & F.col("is_hidden")).alias("hidden_creatures"),
         F.count_distinct("national_dex").alias("species"),
     )
     return names.join(counts, "ability_id", "left").fillna(0, counts.columns[1:])

@@ -1,8 +1,9 @@
 """The Spark session of the command line, and running independent jobs side by side in one."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -27,15 +28,25 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function ``submit(job, *arguments)`` that starts a job without waiting for it.
+
+    The jobs inherit the caller's job group and tags. The block is left once all have ended.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Submit ``job`` for all items at once, so that a small table never leaves the cluster idle.
+    """Run ``job`` for all items at once, so that a small table never leaves the cluster idle.
 
-    The jobs inherit the caller's job group and tags. A failure is raised once all have ended.
+    A failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    with job_pool(spark) as submit:
+        futures = {item: submit(job, item) for item in items}
     return {item: future.result() for item, future in futures.items()}
 
 

@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bestiary.functions import csv_text
+from bestiary.functions.aggregates import weighted_count
 from bestiary.operators.frames import literal_rows, union_all
 from bestiary.sources.csv_files import with_overrides
 from bestiary.sources.folders import path_exists
@@ -90,12 +92,17 @@ def typed_records(
         & csv_text.is_record(line, schema)
         & csv_text.is_well_formed(line, schema)
     )
+    return parse_records(records, schema, keep)
+
+
+def parse_records(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows from lines that are already known to be well-formed under ``schema``."""
     values = [
         csv_text.field_value(F.get("_fields", index), column.dataType).alias(column.name)
         for index, column in enumerate(schema)
     ]
     # As a plain column, the split would be copied into every later filter on one of the values.
-    split_once = F.explode(F.array(csv_text.split_fields(line)))
+    split_once = F.explode(F.array(csv_text.split_fields(F.col("line_text"))))
     return records.withColumn("_fields", split_once).select(*values, *keep)
 
 
@@ -106,24 +113,19 @@ def inspect_columns(lines: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
     overrides it. ``null_count`` counts empty fields. Both go by the records that are not broken;
     ``broken_records`` counts the file's other records.
     """
-    line, file_name = F.col("line_text"), F.col("file_name")
-    judged = lines.where(file_name.isin([table.file_name for table in tables])).select(
-        file_name,
-        line,
-        _by_file(tables, lambda t: csv_text.is_record(line, t.schema)).alias("is_record"),
-        _by_file(tables, lambda t: csv_text.has_shape(line, t.schema)).alias("has_shape"),
-    )
-    is_sound = F.col("is_record") & F.col("has_shape")
+    is_sound, copies = F.col("is_record") & F.col("has_shape"), F.col("count")
     # Other lines stand in as empty fields, so that a file without records keeps its columns.
     no_fields = _by_file(tables, lambda t: F.array_repeat(F.lit(""), len(t.schema)))
-    fields = F.when(is_sound, csv_text.split_fields(line)).otherwise(no_fields)
-    cells = judged.select("*", F.posexplode(fields).alias("index", "field")).withColumn(
-        "value", csv_text.field_text(F.col("field"))
+    fields = F.when(is_sound, csv_text.split_fields(F.col("outline"))).otherwise(no_fields)
+    cells = (
+        _counted_outlines(lines, tables)
+        .select("*", F.posexplode(fields).alias("index", "field"))
+        .withColumn("value", csv_text.field_text(F.col("field")))
     )
-    columns = cells.groupBy(file_name, "index").agg(
+    columns = cells.groupBy("file_name", "index").agg(
         F.max(csv_text.narrowest_type(F.col("value"))).alias("widest"),
-        F.count_if(is_sound & F.isnull("value")).alias("null_count"),
-        F.count_if(F.col("is_record") & ~F.col("has_shape")).alias("broken_records"),
+        weighted_count(is_sound & F.isnull("value"), copies).alias("null_count"),
+        weighted_count(F.col("is_record") & ~F.col("has_shape"), copies).alias("broken_records"),
     )
     declared = literal_rows(
         lines.sparkSession,
@@ -151,6 +153,18 @@ def inferred_records(lines: DataFrame, table: RawTable) -> DataFrame:
     return typed_records(lines, table, {c.column_name: c.data_type for c in columns})
 
 
+def _counted_outlines(lines: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
+    """The distinct outlines in the files of ``tables``, each with its ``count`` of lines."""
+    line, outline = F.col("line_text"), F.col("outline")
+    alike = lines.where(F.col("file_name").isin([table.file_name for table in tables])).groupBy(
+        "file_name",
+        csv_text.outline(line).alias("outline"),
+        _by_file(tables, lambda table: csv_text.is_record(line, table.schema)).alias("is_record"),
+    )
+    has_shape = _by_file(tables, lambda table: csv_text.has_shape(outline, table.schema))
+    return alike.count().withColumn("has_shape", has_shape)
+
+
 def _by_file(tables: Iterable[RawTable], value: Callable[[RawTable], Column]) -> Column:
     """For each line, the ``value`` of its own file's table; null for any other file."""
     return F.coalesce(*[F.when(F.col("file_name") == t.file_name, value(t)) for t in tables])

@@ -1,5 +1,6 @@
 """A Parquet table whose writes take effect completely or not at all."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from bestiary.operators.frames import literal_rows
 from bestiary.operators.merge import overlay
 from bestiary.sources.folders import finished_writes, marking_writer, next_write
 
+logger = logging.getLogger(__name__)
+
 MAX_PENDING_UPSERTS = 16
 
 _FULL = ".full"
@@ -45,7 +48,7 @@ class StoredTable:
         return bool(self._writes)
 
     def has_batch(self, batch: int | str) -> bool:
-        return any(path.endswith(self._batch_suffix(batch)) for path in self._writes)
+        return bool(self._folders_of(batch))
 
     def live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first."""
@@ -64,6 +67,10 @@ class StoredTable:
         """The rows before the pending batches: a plain scan, for columns that they leave alone."""
         return self._read([folder for folder in self.live_folders() if folder.endswith(_FULL)])
 
+    def read_batch(self, batch: int | str) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._read(self._folders_of(batch))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return the stored copy."""
         self._write(rows, _FULL)
@@ -78,8 +85,16 @@ class StoredTable:
         if not self.has_batch(batch):
             self._write(rows, self._batch_suffix(batch))
         if self._key and len(self.live_folders()) > MAX_PENDING_UPSERTS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending batches into one full write. The table's rows stay the same."""
+        if len(self.live_folders()) > 1:
             self.replace(self.read())
 
+    def _folders_of(self, batch: int | str) -> list[str]:
+        return [path for path in self._writes if path.endswith(self._batch_suffix(batch))]
+
     def _batch_suffix(self, batch: int | str) -> str:
         return f".{batch}{_UPSERT if self._key else _APPEND}"
 
@@ -98,5 +113,6 @@ class StoredTable:
     def _write(self, rows: DataFrame, suffix: str) -> None:
         folder = next_write(self._folder, self._writes, suffix)
         marking_writer(rows).parquet(folder)
+        logger.info("Wrote %s", folder)
         self._writes.append(folder)
         self._schema = rows.schema

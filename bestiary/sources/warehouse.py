@@ -19,6 +19,7 @@ RAW = "raw"
 STAGING = "stg"
 DEFAULT = "default"
 QUARANTINE = "quarantine"
+AUDIT = "audit"
 
 
 class Warehouse:

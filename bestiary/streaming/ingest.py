@@ -11,8 +11,8 @@ from bestiary.sources.delivery import (
     SKIPPED,
     delivered_files,
     line_outcome,
+    parse_records,
     rejected_lines,
-    typed_records,
 )
 from bestiary.sources.schemas import DECLARED_FILES
 from bestiary.sources.warehouse import QUARANTINE, RAW, Warehouse
@@ -44,7 +44,8 @@ def start_ingest(
                 skipped: judged.where(reason == SKIPPED).drop("reason"),
             }
             for file_name in delivered_files(records):
-                parts[raw[file_name]] = typed_records(records, DECLARED_FILES[file_name])
+                of_file = records.where(F.col("file_name") == file_name)
+                parts[raw[file_name]] = parse_records(of_file, DECLARED_FILES[file_name].schema)
             concurrently(batch.sparkSession, lambda to: to.add_batch(parts[to], number), parts)
         finally:
             judged.unpersist()
