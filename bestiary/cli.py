@@ -1,31 +1,34 @@
 """The jobs as commands for a scheduler. A command prints its report and exits with 1 on failure."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.operators.frames import row_counts
 from bestiary.operators.profile import control_totals
 from bestiary.plans.build.layers import BuildResult, build
 from bestiary.plans.changes.deliveries import upsert_delivery
 from bestiary.plans.changes.incremental import MART, IncrementalMart
+from bestiary.plans.changes.preview import mart_impact, measure_drift
 from bestiary.plans.changes.revisions import merge_revisions
 from bestiary.plans.ingest.full_export import export_raw_layer, reload_raw_layer
 from bestiary.plans.ingest.loader import audit_raw_layer, load_raw_layer
 from bestiary.plans.ingest.tolerant import build_from_delivery, load_with_quarantine
 from bestiary.plans.job_result import JobResult
-from bestiary.plans.models.catalog import DEFAULT_TARGETS, MODELS
+from bestiary.plans.models.catalog import DEFAULT_TARGETS, MODELS, stored_models
+from bestiary.plans.quality.dictionary import describe_models
 from bestiary.plans.quality.quarantine import split_raw_layer
-from bestiary.plans.quality.report import run_suite
+from bestiary.plans.quality.report import run_suite, store_failing_values
 from bestiary.plans.quality.sampling import draw_sample
 from bestiary.queries import all_queries
 from bestiary.session import create_session
-from bestiary.sources.delivery import read_delivery
+from bestiary.sources.delivery_folder import read_delivery
 from bestiary.sources.inputs import Tables, raw_tables, read_input, stream_input
 from bestiary.sources.schemas import DECLARED_FILES, LOOKUP_TABLES, tables_of_files
-from bestiary.sources.warehouse import RAW, Warehouse
+from bestiary.sources.warehouse import AUDIT, RAW, Warehouse
 from bestiary.streaming.ingest import start_ingest
 from bestiary.streaming.revisions import start_daily_counts, start_latest_stats
 from bestiary.streaming.stats import start_effort_mart, start_stat_checks, start_stat_tiers
@@ -46,13 +49,13 @@ _STAT_STREAMS = {
 
 def _load(spark: SparkSession, args: Namespace) -> JobResult:
     """Load a CSV delivery with inferred types. Fails unless every file is loaded."""
-    warehouse, lines = Warehouse(spark, args.warehouse), read_delivery(spark, args.delivery)
+    warehouse, lines = Warehouse(spark, args.warehouse), _delivery(spark, args, args.files)
     return load_raw_layer(warehouse, lines, args.files, args.refresh)
 
 
 def _load_tolerant(spark: SparkSession, args: Namespace) -> JobResult:
     """Load a CSV delivery with declared types, and quarantine its bad lines."""
-    warehouse, lines = Warehouse(spark, args.warehouse), read_delivery(spark, args.delivery)
+    warehouse, lines = Warehouse(spark, args.warehouse), _delivery(spark, args, args.files)
     return _sizes(load_with_quarantine(warehouse, lines, args.files))
 
 
@@ -84,6 +87,16 @@ def _check(spark: SparkSession, args: Namespace) -> JobResult:
     return run_suite(spark, _raw(spark, args))
 
 
+def _failing_values(spark: SparkSession, args: Namespace) -> JobResult:
+    """Store the values that make the checks fail as audit.failing_values."""
+    return JobResult(store_failing_values(Warehouse(spark, args.warehouse), _raw(spark, args)))
+
+
+def _describe(spark: SparkSession, args: Namespace) -> JobResult:
+    """List each column of the built models with its meaning, checks and nulls."""
+    return JobResult(describe_models(stored_models(Warehouse(spark, args.warehouse))))
+
+
 def _build(spark: SparkSession, args: Namespace) -> JobResult:
     """Store and check the models. Fails on a failed check, not on a warning."""
     return build(Warehouse(spark, args.warehouse), _raw(spark, args), args.models, args.gated)
@@ -93,7 +106,7 @@ def _load_and_build(spark: SparkSession, args: Namespace) -> JobResult:
     """Load the six growing tables from a delivery, keep the stored lookups, and build."""
     warehouse = Warehouse(spark, args.warehouse)
     lookups = {name: warehouse.read(RAW, name) for name in LOOKUP_TABLES}
-    return build_from_delivery(warehouse, read_delivery(spark, args.delivery), lookups)
+    return build_from_delivery(warehouse, _delivery(spark, args), lookups)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> JobResult:
@@ -107,6 +120,17 @@ def _sample(spark: SparkSession, args: Namespace) -> JobResult:
     return _sizes(draw_sample(warehouse, _raw(spark, args), args.fraction, args.seed))
 
 
+def _drift(spark: SparkSession, args: Namespace) -> JobResult:
+    """Compare the spread of each delivered measure with that in the stored raw table."""
+    return JobResult(measure_drift(_delivery(spark, args), _raw(spark, args)))
+
+
+def _impact(spark: SparkSession, args: Namespace) -> JobResult:
+    """Store what an upsert would change in the main mart as audit.mart_impact."""
+    changes = mart_impact(read_input(spark, args.input, "export_lines"), _raw(spark, args))
+    return JobResult(Warehouse(spark, args.warehouse).replace(AUDIT, "mart_impact", changes))
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> JobResult:
     """Merge a partial delivery into the stored raw tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -141,6 +165,12 @@ def _stream(spark: SparkSession, args: Namespace) -> JobResult:
     return JobResult(running.finish())
 
 
+def _compact(spark: SparkSession, args: Namespace) -> JobResult:
+    """Fold a table's batches into one write and enter it in the catalog. Stop its stream first."""
+    warehouse, (schema, name) = Warehouse(spark, args.warehouse), args.table
+    return _sizes({name: warehouse.replace(schema, name, warehouse.read(schema, name))})
+
+
 def _query(spark: SparkSession, args: Namespace) -> JobResult:
     """Run a named query on an input folder."""
     rows = all_queries()[args.query](spark, args.input)
@@ -154,6 +184,13 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--input": {"required": True, "help": "folder with one <table>.parquet for each table"},
     "--delivery": {"required": True, "help": "folder with CSV files or export_lines.parquet"},
+    "--rename": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("DECLARED", "SENT"),
+        "help": "the sender's word for a word in the names of files and columns",
+    },
+    "--table": {"required": True, "nargs": 2, "metavar": ("SCHEMA", "NAME")},
     "--folder": {"required": True, "help": "folder of the CSV export"},
     "--files": {"nargs": "+", "choices": DECLARED_FILES, "metavar": "FILE", "help": "default: all"},
     "--refresh": {"action": "store_true", "help": "land files anew that have landed before"},
@@ -169,27 +206,34 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], JobResult], str]] = {
-    "load": (_load, "--warehouse --delivery --files --refresh"),
-    "load-tolerant": (_load_tolerant, "--warehouse --delivery --files"),
+    "load": (_load, "--warehouse --delivery --rename --files --refresh"),
+    "load-tolerant": (_load_tolerant, "--warehouse --delivery --rename --files"),
     "import-parquet": (_import_parquet, "--warehouse --input --files"),
     "export": (_export, "--warehouse --schema --folder"),
     "reload": (_reload, "--warehouse --folder"),
     "audit": (_audit, "--warehouse --files"),
     "check": (_check, "--warehouse --schema"),
+    "failing-values": (_failing_values, "--warehouse --schema"),
+    "describe": (_describe, "--warehouse"),
     "build": (_build, "--warehouse --schema --models --gated"),
-    "load-and-build": (_load_and_build, "--warehouse --delivery"),
+    "load-and-build": (_load_and_build, "--warehouse --delivery --rename"),
     "quarantine": (_quarantine, "--warehouse --schema"),
     "sample": (_sample, "--warehouse --schema --fraction --seed"),
+    "drift": (_drift, "--warehouse --schema --delivery --rename"),
+    "impact": (_impact, "--warehouse --schema --input"),
     "upsert": (_upsert, "--warehouse --input --files"),
     "merge-revisions": (_merge_revisions, "--warehouse --input"),
     "refresh-mart": (_refresh_mart, "--warehouse --schema --input"),
     "stream": (_stream, "stream --warehouse --schema --input --interval"),
+    "compact": (_compact, "--warehouse --table"),
     "query": (_query, "query --input --output"),
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("bestiary").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or create_session(), args)
     if isinstance(result, BuildResult):
         result.checks.show(SHOWN_ROWS, truncate=False)
@@ -210,6 +254,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _delivery(
+    spark: SparkSession, args: Namespace, file_names: Sequence[str] | None = None
+) -> DataFrame:
+    return read_delivery(spark, args.delivery, file_names, dict(args.rename or ()))
+
+
 def _raw(spark: SparkSession, args: Namespace) -> Tables:
     return Warehouse(spark, args.warehouse).raw_tables(args.schema)
 

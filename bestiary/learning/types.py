@@ -4,14 +4,15 @@ A creature's traits stay as rows rather than being gathered into a vector. Train
 are then two aggregations, and neither minds a creature with very many abilities.
 """
 
+from collections.abc import Mapping
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.learning.features import is_held_out
 from bestiary.operators.joins import balanced_join
-from bestiary.operators.lookups import collect_lookup
+from bestiary.operators.lookups import collect_lookup, text_array
 from bestiary.plans.models.rollups import type_slots
 from bestiary.plans.models.staging import staged
 from bestiary.sources.inputs import Tables
@@ -24,51 +25,61 @@ SMOOTHING = 10
 
 # Scores are whole millionths, so that their sum is the same in any order.
 _SCORE_UNIT = 1e-6
+
+_CREATURE = ["creature_id", "primary_type", "is_test"]
 _TRAIT = ["trait", "value"]
 
 
 def suggested_types(raw: Tables) -> DataFrame:
     """Each creature's recorded ``primary_type`` and the ``suggested_type`` that fits it best."""
-    creatures = materialize(
-        raw["raw_creature"]
-        .select(F.col("id").alias("creature_id"))
-        .dropna()
-        .distinct()
-        .join(type_slots(staged(raw)), "creature_id", "left")
-        .select("creature_id", "primary_type", is_held_out(F.col("creature_id")).alias("is_test"))
-    )
-    training = creatures.where(~F.col("is_test") & F.isnotnull("primary_type"))
-    sizes = dict(sorted(collect_lookup(training.groupBy("primary_type").count())))
+    # The join leaves a creature's rows side by side, so scoring adds them up before its shuffle.
+    rows = materialize(_labelled_traits(raw))
+    training = rows.where(~F.col("is_test") & F.isnotnull("primary_type"))
+    sizes = sorted(collect_lookup(training.where(F.isnull("trait")).groupBy("primary_type").count()))
     if not sizes:
-        return creatures.withColumn("suggested_type", F.lit(None).cast("string"))
-    shares = {name: size / sum(sizes.values()) for name, size in sizes.items()}
-    scores = {name: f"score_{index}" for index, name in enumerate(shares)}
-
-    def support(name: str) -> Column:
-        seen = F.count_if(F.col("primary_type") == name)
-        return (F.log1p(seen / (SMOOTHING * shares[name])) / _SCORE_UNIT).cast("bigint")
+        unknown = F.lit(None).cast("string").alias("suggested_type")
+        return rows.where(F.isnull("trait")).select(*_CREATURE, unknown)
 
-    traits = materialize(_traits(raw))
-    weights = balanced_join(traits, training, on="creature_id").groupBy(_TRAIT)
-    weights = materialize(weights.agg(*[support(name).alias(scores[name]) for name in shares]))
-    evidence = balanced_join(traits, weights, on=_TRAIT).groupBy("creature_id")
-    evidence = evidence.agg(*[F.sum(score).alias(score) for score in scores.values()])
-    totals = F.array(
-        *[F.coalesce(scores[n], F.lit(0)) + int(log(shares[n]) / _SCORE_UNIT) for n in shares]
-    )
-    best = F.array_position("totals", F.array_max("totals")).cast("int")
-    scored = creatures.join(evidence, "creature_id", "left").withColumn("totals", totals)
-    return scored.select(
-        *creatures.columns, F.element_at(F.lit(list(shares)), best).alias("suggested_type")
+    trained_on = sum(size for _, size in sizes)
+    shares = {name: size / trained_on for name, size in sizes}
+    weights = materialize(_trait_weights(training, shares))
+    scores = [
+        F.zeroifnull(F.sum(f"weight_{number}")) + int(log(share) / _SCORE_UNIT)
+        for number, share in enumerate(shares.values())
+    ]
+    scored = (
+        balanced_join(rows, weights, on=_TRAIT, how="left")
+        .groupBy(_CREATURE)
+        .agg(F.array(*scores).alias("scores"))
     )
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    suggestion = F.element_at(text_array(list(shares)), best)
+    return scored.select(*_CREATURE, suggestion.alias("suggested_type"))
 
 
-def _traits(raw: Tables) -> DataFrame:
-    """The distinct ``trait`` and ``value`` pairs of each creature."""
+def _trait_weights(training: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """How much each trait speaks for each type, in columns numbered like ``shares``."""
+    weights = []
+    for number, (name, share) in enumerate(shares.items()):
+        support = F.log1p(F.count_if(F.col("primary_type") == name) / (SMOOTHING * share))
+        weights.append((support / _SCORE_UNIT).cast("bigint").alias(f"weight_{number}"))
+    return training.where(F.isnotnull("trait")).groupBy(_TRAIT).agg(*weights)
+
+
+def _labelled_traits(raw: Tables) -> DataFrame:
+    """Each creature with its type: once for each of its distinct traits, and once without any."""
     creatures = raw["raw_creature"].select(F.col("id").alias("creature_id"), "species_id")
     species = raw["raw_creature_species"].select(F.col("id").alias("species_id"), *SPECIES_TRAITS)
+    abilities, ids = raw["raw_creature_abilities"], creatures.select("creature_id").dropna()
     # Without the distinct, each repeat of a species would multiply its creatures.
-    looks = species.unpivot("species_id", list(SPECIES_TRAITS), *_TRAIT).dropna().distinct()
-    looks = balanced_join(creatures, looks, on="species_id").drop("species_id")
-    abilities = raw["raw_creature_abilities"].unpivot("creature_id", "ability_id", *_TRAIT)
-    return looks.unionByName(abilities).dropna().distinct()
+    looks = balanced_join(creatures, species.distinct(), on="species_id")
+    traits = (
+        looks.unpivot("creature_id", list(SPECIES_TRAITS), *_TRAIT)
+        .unionByName(abilities.unpivot("creature_id", "ability_id", *_TRAIT))
+        .dropna()
+        .unionByName(ids, allowMissingColumns=True)
+        .distinct()
+    )
+    labels = ids.distinct().join(type_slots(staged(raw)), "creature_id", "left")
+    labels = labels.withColumn("is_test", is_held_out(F.col("creature_id"))).select(_CREATURE)
+    return balanced_join(traits, labels, on="creature_id", keys_like=abilities)

@@ -107,17 +107,17 @@ def components(links: DataFrame) -> DataFrame:
         ends = edges.select(F.col("parent").alias("node"))
         hooks = edges.unionByName(ends, allowMissingColumns=True).groupBy("node")
         roots = trace_roots(hooks.agg(F.min("parent").alias("parent"))).select("node", "root")
-        steps.append(roots.where(F.col("node") != F.col("root")))
+        steps.append(roots)
         upper = _follow(edges, "node", roots).select(F.col("next.root").alias("upper"), "parent")
         between_roots = _pointing_down(_follow(upper, "parent", roots, edges), "upper", "next.root")
         edges, count, _ = materialize_counting(between_roots)
 
-    merged = edges.withColumnRenamed("parent", "root")
+    # From the last and smallest step backwards, each node takes over the final root of its root.
+    merged = steps.pop() if steps else edges.toDF("node", "root")
     for step in reversed(steps):
         moved = _follow(step, "root", merged, how="left")
-        moved = moved.select("node", F.coalesce("next.root", "root").alias("root"))
-        merged, _, _ = materialize_counting(moved.unionByName(merged))
-    return merged.withColumnRenamed("root", "component")
+        merged = moved.select("node", F.coalesce("next.root", "root").alias("root"))
+    return merged.where(F.col("node") != F.col("root")).toDF("node", "component")
 
 
 def _pointing_down(rows: DataFrame, one: str, other: str) -> DataFrame:

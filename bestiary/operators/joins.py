@@ -75,9 +75,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
-    per_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    per_piece = max(MIN_SAMPLED_ROWS, per_task / PIECES_PER_TASK)
-    return {key: ceil(count / per_piece) for key, count in heaviest.items() if count > per_piece}
+    per_piece = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession) / PIECES_PER_TASK
+    least = max(MIN_SAMPLED_ROWS, per_piece)
+    return {key: ceil(count / per_piece) for key, count in heaviest.items() if count >= least}
 
 
 def flag_matches(

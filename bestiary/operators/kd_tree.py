@@ -49,12 +49,14 @@ class KdTree:
 
         The caller may lower ``reach`` in place while iterating.
         """
+        # NumPy is much faster on a few long rows than on many short ones.
+        by_axis = np.ascontiguousarray(points.T)
         pending = [(1, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
-            near = points[rows]
-            gaps = np.maximum(np.maximum(self._low[node] - near, near - self._high[node]), 0)
-            rows = rows[np.einsum("ij,ij->i", gaps, gaps) < reach[rows]]
+            near = by_axis.take(rows, axis=1)
+            near -= near.clip(self._low[node, :, None], self._high[node, :, None])
+            rows = rows[np.einsum("ij,ij->j", near, near) < reach[rows]]
             if len(rows) and node >= self.leaves:
                 yield node - self.leaves, rows
             elif len(rows):
@@ -78,15 +80,19 @@ def nearest(
     best = np.full((len(queries), count), np.inf)
 
     def visit(leaf: int, rows: np.ndarray) -> None:
+        """Each query takes points from the leaf, nearest first, for as long as they are a gain."""
         block = members[leaf]
-        rows, places, distances = _closest_in_block(points[block], queries, rows, reach, count)
-        distances[distances >= reach[rows, None]] = np.inf
-        all_ids = np.hstack([best_ids[rows], ids[block][places]])
-        distances = np.hstack([best[rows], distances])
-        order = np.argsort(distances, axis=1, kind="stable")[:, :count]
-        best_ids[rows] = np.take_along_axis(all_ids, order, axis=1)
-        best[rows] = np.take_along_axis(distances, order, axis=1)
-        reach[rows] = np.minimum(reach[rows], best[rows, -1])
+        ranking = _ranking(points[block], queries[rows])
+        for _ in range(min(count, len(block))):
+            places = ranking.argmin(axis=1)
+            ranking[np.arange(len(rows)), places] = np.inf
+            offsets = queries[rows] - points[block[places]]
+            squared = np.einsum("ij,ij->i", offsets, offsets)
+            gains = squared < reach[rows]
+            rows, ranking = rows[gains], ranking[gains]
+            worst = best[rows].argmax(axis=1)
+            best[rows, worst], best_ids[rows, worst] = squared[gains], ids[block[places[gains]]]
+            reach[rows] = np.minimum(reach[rows], best[rows].max(axis=1))
 
     # A query's own leaf gives a first bound, which rules out most of the other leaves.
     home = tree.leaf_of(np.zeros(len(queries), dtype=np.int64), queries)
@@ -94,22 +100,16 @@ def nearest(
         visit(leaf, rows)
     for leaf, rows in tree.leaves_within(queries, reach):
         visit(leaf, rows[home[rows] != leaf])
-    return best_ids, best
+    order = np.argsort(best, axis=1)
+    return np.take_along_axis(best_ids, order, axis=1), np.take_along_axis(best, order, axis=1)
 
 
-def _closest_in_block(
-    block: np.ndarray, queries: np.ndarray, rows: np.ndarray, reach: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``rows`` that reach into ``block``, with their closest points and the distances."""
+def _ranking(block: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """For each query, numbers that order the block's points by distance, from one matrix product."""
     middle = np.median(block, axis=0)
-    near, centred = queries[rows] - middle, block - middle
-    # One matrix product ranks the block; the distances of the chosen are then computed directly.
-    ranking = near @ (-2 * centred.T)
-    ranking += (centred**2).sum(axis=1)
-    reaching = ranking.min(axis=1) + (near**2).sum(axis=1) < reach[rows]
-    rows = rows[reaching]
-    places = np.argpartition(ranking[reaching], min(count, len(block)) - 1, axis=1)[:, :count]
-    return rows, places, ((queries[rows, None] - block[places]) ** 2).sum(axis=2)
+    centred = block - middle
+    weights = np.vstack([-2 * centred.T, (centred**2).sum(axis=1)])
+    return np.column_stack([queries - middle, np.ones(len(queries))]) @ weights
 
 
 def _rows_by_leaf(leaf_of_row: np.ndarray, leaves: int) -> list[np.ndarray]:

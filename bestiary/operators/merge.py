@@ -20,13 +20,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*").select(rows.columns)
 
 
-def without_keys(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None
-) -> DataFrame:
-    """The rows whose key is not in ``changes``. Rows with a null in their key always stay."""
-    changed = changes.select(*keys)
-    untouched = balanced_join(rows, changed, on=keys, how="left_anti", keys_like=keys_like)
-    return untouched.select(rows.columns)
+def with_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``chosen``. A null in a key matches nothing."""
+    return balanced_join(rows, chosen.select(*keys), on=keys, how="left_semi").select(rows.columns)
+
+
+def without_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``chosen``. Rows with a null in their key always stay."""
+    return balanced_join(rows, chosen.select(*keys), on=keys, how="left_anti").select(rows.columns)
+
+
+def upserted(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table after ``changes`` have taken the place of all rows with their keys."""
+    return without_keys(rows, changes, keys).unionByName(changes.select(rows.columns))
 
 
 def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.logic import any_of
 from bestiary.operators.joins import balanced_join, flag_matches
-from bestiary.operators.merge import latest_per_key, without_keys
+from bestiary.operators.merge import latest_per_key, with_keys, without_keys
 from bestiary.sources.delivery import rejected_lines, typed_records
 from bestiary.sources.schemas import RawTable
 from bestiary.sources.scratch import materialize
@@ -27,14 +27,13 @@ def delivery_changes(lines: DataFrame, table: RawTable, current: DataFrame) -> D
     A record changes nothing if it equals any of its key's current rows. Keys that the delivery
     lacks are not reported, since it is partial.
     """
-    records, row = final_records(lines, table), F.struct(*table.schema.names)
+    records = final_records(lines, table)
+    renamed = {name: f"delivered_{name}" for name in table.schema.names if name not in table.key}
     pairs = balanced_join(
-        current.select(*table.key, row.alias("current")),
-        records.select(*table.key, "line_id", row.alias("delivered")),
-        on=table.key,
+        current.select(table.schema.names), records.withColumnsRenamed(renamed), on=table.key
     )
-    is_same = F.bool_or(F.col("current") == F.col("delivered"))
-    compared = pairs.groupBy("line_id").agg(is_same.alias("is_same"))
+    differs = any_of(~F.equal_null(name, delivered) for name, delivered in renamed.items())
+    compared = pairs.groupBy("line_id").agg(F.bool_or(~differs).alias("is_same"))
     kind = F.when(F.isnull("is_same"), "new").when(~F.col("is_same"), "changed")
     changes = records.join(compared, "line_id", "left").withColumn("change_kind", kind)
     return changes.where(F.isnotnull("change_kind")).select(*table.key, "change_kind", "line_id")
@@ -55,7 +54,7 @@ def upsert_delivery(
     target = warehouse.read(RAW, table.name, initial).select(table.schema.names)
     records = final_records(lines, table).drop("line_id")
     outcome = F.when(F.col("is_known"), "replaced").otherwise("inserted")
-    known = balanced_join(target.select(*table.key), records, on=table.key, how="left_semi")
+    known = with_keys(target.select(*table.key), records, table.key)
     delivered = flag_matches(records, known, table.key, "is_known").withColumn("outcome", outcome)
     kept = without_keys(target, records, table.key).withColumn("outcome", F.lit("kept"))
     return warehouse.replace(RAW, table.name, kept.unionByName(delivered.drop("is_known")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bestiary.operators.frames import union_all
 from bestiary.plans.changes.deliveries import delivery_changes, upsert_delivery
 from bestiary.plans.changes.incremental import IncrementalMart
+from bestiary.plans.changes.preview import mart_impact, measure_drift
 from bestiary.plans.changes.revisions import merge_revisions, stat_versions, valid_at
 from bestiary.plans.models.marts import dim_creature
 from bestiary.plans.models.staging import staged
@@ -33,6 +34,16 @@ def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, changes, GROWING_TABLES).values())
 
 
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivered measure is spread unlike the stored one, as after a change of unit."""
+    return measure_drift(read_input(spark, data_dir, "export_lines"), raw_tables(spark, data_dir))
+
+
+def export_mart_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that upserting the delivery would add to the main mart and take from it."""
+    return mart_impact(read_input(spark, data_dir, "export_lines"), raw_tables(spark, data_dir))
+
+
 def export_upsert_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored creature table after the delivered creatures have been merged into it."""
     lines = read_input(spark, data_dir, "export_lines")

@@ -3,7 +3,7 @@
 from bestiary.plans.ingest.sql import delivered_records
 from bestiary.plans.models.sql import DIM_CREATURE
 from bestiary.plans.quality.sql import union_all
-from bestiary.sources.schemas import GROWING_TABLES, RAW_TABLES
+from bestiary.sources.schemas import GROWING_TABLES, RAW_TABLES, TEXT
 
 
 def _final_records(name: str) -> str:
@@ -24,8 +24,53 @@ def _changes(name: str) -> str:
     FROM ({_final_records(name)}) d ANTI JOIN {name} r ON {same_row}"""
 
 
+def _upserted(name: str) -> str:
+    return f"""
+    WITH winners AS MATERIALIZED (SELECT * EXCLUDE (line_id) FROM ({_final_records(name)}))
+    FROM winners
+    UNION ALL
+    FROM {name} ANTI JOIN winners USING ({", ".join(RAW_TABLES[name].key)})"""
+
+
+def _drift(name: str) -> str:
+    skipped = {"id", "species_id", "creature_id", "evolution_chain_id"}
+    numbers = [f.name for f in RAW_TABLES[name].schema if f.dataType != TEXT]
+    columns = ", ".join(c for c in numbers if c not in skipped and not c.endswith("_order"))
+    return f"""
+    WITH cells AS (
+        FROM (SELECT {columns}, 0 AS side FROM {name}
+              UNION ALL SELECT {columns}, 1 FROM ({delivered_records(name)}))
+        UNPIVOT INCLUDE NULLS (v FOR column_name IN ({columns}))),
+    classes AS (
+        SELECT column_name, CASE WHEN v > 31 THEN 'high' || length(bin(v))
+                                 WHEN v < -32 THEN 'low' || length(bin(-(v + 1)))
+                                 ELSE v::VARCHAR END AS class,
+               count(*) FILTER (side = 0) AS n0, count(*) FILTER (side = 1) AS n1,
+               n0 / nullif(sum(n0) OVER (PARTITION BY column_name), 0) AS p0,
+               n1 / nullif(sum(n1) OVER (PARTITION BY column_name), 0) AS p1
+        FROM cells GROUP BY column_name, class)
+    SELECT '{name}' AS table_name, column_name,
+           sum(n0)::BIGINT AS rows_before, sum(n1)::BIGINT AS rows_after,
+           sum(p0 * (class IS NULL)::INT) AS null_share_before,
+           sum(p1 * (class IS NULL)::INT) AS null_share_after,
+           sum(abs(p1 - p0)) / 2 AS drift
+    FROM classes GROUP BY column_name"""
+
+
 EXPORT_DIFF = union_all(map(_changes, GROWING_TABLES))
 
+EXPORT_DRIFT = union_all(map(_drift, GROWING_TABLES))
+
+EXPORT_MART_IMPACT = f"""
+WITH {", ".join(f"new_{name} AS MATERIALIZED ({_upserted(name)})" for name in GROWING_TABLES)},
+earlier AS MATERIALIZED ({DIM_CREATURE}),
+later AS MATERIALIZED (
+    WITH {", ".join(f"{name} AS (FROM new_{name})" for name in GROWING_TABLES)} {DIM_CREATURE})
+SELECT *, count(*) AS row_change FROM (FROM later EXCEPT ALL FROM earlier) GROUP BY ALL
+UNION ALL
+SELECT *, -count(*) FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY ALL
+"""
+
 EXPORT_UPSERT_CREATURES = f"""
 WITH winners AS ({_final_records("raw_creature")})
 SELECT * EXCLUDE (line_id), if(id IN (SELECT id FROM raw_creature), 'replaced', 'inserted') outcome

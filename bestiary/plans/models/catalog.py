@@ -1,5 +1,6 @@
 """The list of models: what each reads, how it is computed and where it is kept."""
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from bestiary.plans.models import marts, pivots
 from bestiary.plans.models.descriptions import DESCRIPTIONS
-from bestiary.plans.models.staging import STAGING_MODELS
-from bestiary.sources.inputs import Tables
+from bestiary.plans.models.staging import STAGING_MODELS, staged
+from bestiary.sources.inputs import LazyTables, Tables
 from bestiary.sources.warehouse import DEFAULT, STAGING, Warehouse
 
 LAYER_BY_PREFIX = {"raw": "source", "stg": "staging", "int": "intermediate", "dim": "marts"}
@@ -84,3 +85,19 @@ def with_inputs(targets: Sequence[str]) -> list[Model]:
         raise ValueError(f"Unknown models {unknown}; choose from {list(MODELS)}")
     needed = set(targets).union(*(MODELS[name].upstream for name in targets))
     return [model for model in MODELS.values() if model.name in needed]
+
+
+def unstored_models(raw: Tables) -> Tables:
+    """Every model as a query over the raw tables, planned on first use."""
+    inputs = ChainMap(staged(raw), raw)
+    return LazyTables(MODELS, lambda name: MODELS[name].rows(inputs))
+
+
+def stored_models(warehouse: Warehouse) -> Tables:
+    """The models that a warehouse holds, and the views that can be made from those."""
+    stored = ChainMap(*(warehouse.tables(schema) for schema in (STAGING, DEFAULT)))
+    return {
+        name: model.rows(stored) if model.view else stored[name]
+        for name, model in MODELS.items()
+        if all(table in stored for table in (model.inputs if model.view else [name]))
+    }

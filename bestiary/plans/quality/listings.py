@@ -1,5 +1,7 @@
 """The rows behind failed checks, for whoever has to repair the source."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from bestiary.plans.models.rollups import ABILITY_SLOTS
 from bestiary.plans.quality.suite import PLAUSIBLE_TOTAL, SOURCE_CHECKS, STAGING_CHECKS
 from bestiary.sources.inputs import Tables
 from bestiary.sources.schemas import RAW_TABLES
+from bestiary.sources.scratch import materialize_counting
+
+logger = logging.getLogger(__name__)
 
 
 def incomplete_stat_rows(staging: Tables) -> DataFrame:
@@ -70,10 +75,18 @@ def odd_type_slots(staging: Tables) -> DataFrame:
 
 
 def implausible_totals(staging: Tables) -> DataFrame:
-    """The rows of the main mart whose total is ``below`` or ``above`` the plausible range."""
+    """The rows of the main mart whose total is ``below`` or ``above`` the plausible range.
+
+    Such a total can be right, so these rows are only cause for a warning in the log.
+    """
     rows = PLAUSIBLE_TOTAL.violations({"dim_creature": rated_rows(staging)})
     side = F.when(F.col("stat_total") < PLAUSIBLE_TOTAL.least, "below").otherwise("above")
-    return rows.select("creature_id", "creature_name", "stat_total", side.alias("side"))
+    listed, count, _ = materialize_counting(
+        rows.select("creature_id", "creature_name", "stat_total", side.alias("side"))
+    )
+    if count:
+        logger.warning("%d rows of the main mart have an implausible stat total", count)
+    return listed
 
 
 def contradicted_hidden_flags(staging: Tables) -> DataFrame:

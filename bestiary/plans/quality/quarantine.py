@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from bestiary.functions.logic import any_of
 from bestiary.operators.checks import Check, NotNull, Relationships, UniqueCombination
 from bestiary.operators.frames import repeat_rows, union_all
-from bestiary.operators.joins import balanced_join, flag_matches, flag_misses
-from bestiary.operators.merge import without_keys
+from bestiary.operators.joins import flag_matches, flag_misses
+from bestiary.operators.merge import with_keys, without_keys
 from bestiary.operators.violations import repeated_combinations
 from bestiary.plans.job_result import JobResult
 from bestiary.plans.quality.report import collect_results, verdict
@@ -65,7 +65,7 @@ def _count_copies(raw: Tables, table: RawTable) -> DataFrame:
     """
     rows, key = raw[table.name], table.key
     repeated = materialize(repeated_combinations(rows.dropna(subset=key), key).select(*key))
-    suspects = balanced_join(rows, repeated, on=key, how="left_semi")
+    suspects = with_keys(rows, repeated, key)
     versions = materialize(suspects.groupBy(rows.columns).agg(F.count("*").alias("copies")))
     compared = flag_matches(versions, repeated_combinations(versions, key), key, "differ")
     alone = {"copies": F.lit(1), "differ": F.lit(False)}

@@ -5,19 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
-from bestiary.operators.check_report import failing_values
 from bestiary.operators.checks import Check
 from bestiary.operators.frames import union_all
 from bestiary.operators.profile import column_profile
 from bestiary.operators.sketches import distinct_estimates, heavy_values
+from bestiary.plans.models.catalog import unstored_models
 from bestiary.plans.models.staging import staged_input
 from bestiary.plans.quality import listings, reconciliation, suite
+from bestiary.plans.quality.dictionary import describe_models
 from bestiary.plans.quality.quarantine import split_raw_layer
-from bestiary.plans.quality.report import check_tables, unbuilt_tables
+from bestiary.plans.quality.report import check_tables, store_failing_values, unbuilt_tables
 from bestiary.plans.quality.sampling import draw_sample, rows_per_chain
 from bestiary.sources.inputs import raw_tables
 from bestiary.sources.schemas import GROWING_TABLES, RAW_TABLES
-from bestiary.sources.warehouse import AUDIT, Warehouse
+from bestiary.sources.warehouse import Warehouse
 
 # The foreign keys on which placeholder ids and runaway fan-out would show.
 WATCHED_KEYS = {
@@ -36,9 +37,7 @@ def check_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the values behind the failures of all 78 checks: the work list for repairs."""
-    tables = unbuilt_tables(spark, raw_tables(spark, data_dir), suite.ALL_CHECKS)
-    values = failing_values(tables, suite.ALL_CHECKS)
-    return Warehouse.fresh(spark).replace(AUDIT, "failing_values", values)
+    return store_failing_values(Warehouse.fresh(spark), raw_tables(spark, data_dir))
 
 
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The creatures with an implausible total. A build only warns about these."""
+    """The creatures with an implausible total. They give a warning and fail nothing."""
     return listings.implausible_totals(staged_input(spark, data_dir))
 
 
@@ -138,6 +137,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(raw_tables(spark, data_dir))
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every model, with its meaning, lineage, checks and number of nulls."""
+    return describe_models(unstored_models(raw_tables(spark, data_dir)))
+
+
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many distinct values each id column has: a cheap first look after a load."""
     raw = raw_tables(spark, data_dir)

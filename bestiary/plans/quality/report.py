@@ -7,16 +7,16 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.operators.check_report import run_checks
+from bestiary.operators.check_report import failing_values, run_checks
 from bestiary.operators.checks import Check
 from bestiary.operators.frames import literal_rows
 from bestiary.plans.job_result import JobResult
-from bestiary.plans.models.catalog import LAYER_BY_PREFIX, MODELS, layer_of
-from bestiary.plans.models.staging import staged
+from bestiary.plans.models.catalog import LAYER_BY_PREFIX, layer_of, unstored_models
 from bestiary.plans.quality.suite import ALL_CHECKS
 from bestiary.session import concurrently
 from bestiary.sources.inputs import Tables
 from bestiary.sources.scratch import materialize
+from bestiary.sources.warehouse import AUDIT, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -70,14 +70,14 @@ def checked_columns(relation: str, rows: DataFrame, checks: Sequence[Check]) ->
 
 def unbuilt_tables(spark: SparkSession, raw: Tables, checks: Sequence[Check]) -> Tables:
     """What ``checks`` would read after a build from ``raw``, without touching a warehouse."""
-    staging = staged(raw)
+    models = unstored_models(raw)
 
     def rows_of(relation: str) -> DataFrame:
-        if relation not in MODELS:
+        if relation not in models:
             return raw[relation]
-        if relation in staging:
-            return staging[relation]
-        return checked_columns(relation, MODELS[relation].rows(staging), checks)
+        if layer_of(relation) == "staging":
+            return models[relation]
+        return checked_columns(relation, models[relation], checks)
 
     return concurrently(spark, rows_of, set().union(*(check.reads for check in checks)))
 
@@ -95,3 +95,11 @@ def verdict(spark: SparkSession, results: Iterable[CheckResult]) -> JobResult:
 def run_suite(spark: SparkSession, raw: Tables, checks: Sequence[Check] = ALL_CHECKS) -> JobResult:
     """Run ``checks`` on the raw tables and on the models that they would give."""
     return verdict(spark, collect_results(unbuilt_tables(spark, raw, checks), checks).values())
+
+
+def store_failing_values(
+    warehouse: Warehouse, raw: Tables, checks: Sequence[Check] = ALL_CHECKS
+) -> DataFrame:
+    """Store the values that make ``checks`` fail as ``audit.failing_values``, and return them."""
+    values = failing_values(unbuilt_tables(warehouse.spark, raw, checks), checks)
+    return warehouse.replace(AUDIT, "failing_values", values)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bestiary.functions.draws import is_drawn
 from bestiary.operators.frames import union_all
 from bestiary.operators.joins import balanced_join
+from bestiary.operators.merge import with_keys
 from bestiary.operators.pivot import pivot
 from bestiary.session import concurrently
 from bestiary.sources.inputs import Tables
@@ -33,8 +34,7 @@ def draw_sample(warehouse: Warehouse, raw: Tables, fraction: float = 0.1, seed:
 
     def keep(name: str, foreign_key: str, parent: str) -> DataFrame:
         ids = kept[parent].select(F.col("id").alias(foreign_key))
-        rows = balanced_join(raw[name], ids, on=foreign_key, how="left_semi")
-        return warehouse.replace(SAMPLE, name, rows.select(raw[name].columns))
+        return warehouse.replace(SAMPLE, name, with_keys(raw[name], ids, [foreign_key]))
 
     kept["raw_creature"] = keep("raw_creature", "species_id", "raw_creature_species")
     return kept | concurrently(

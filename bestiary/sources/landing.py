@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.sources.delivery import read_lines
+from bestiary.sources.delivery_folder import read_lines
 from bestiary.sources.folders import finished_writes, marking_writer, matching_paths, next_write
 
 _LINE_END = "\n"

@@ -40,6 +40,10 @@ class RawTable:
     def file_name(self) -> str:
         return self.name.removeprefix("raw_") + ".csv"
 
+    @property
+    def header(self) -> str:
+        return ",".join(self.schema.names)
+
 
 _IN_LOAD_ORDER = (
     RawTable(

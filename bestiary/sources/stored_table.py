@@ -16,7 +16,7 @@ MAX_PENDING_UPSERTS = 16
 
 _FULL = ".full"
 _APPEND = ".append"
-_UPSERT = ".upsert"
+_UPSERT_BY = ".upsert-by-"
 
 
 class StoredTable:
@@ -27,7 +27,8 @@ class StoredTable:
     job leaves the table as it was, a table can be replaced by a query that reads it, and running
     readers are not disturbed. The table's rows are its last full write and the batches after it.
 
-    With a ``key``, a batch replaces the earlier rows of its keys; without one, it is appended.
+    With a ``key``, a batch replaces the earlier rows of its keys; without one, it is appended. The
+    key becomes part of the batch's folder name, so that readers need not know it.
     With a ``schema``, the table can be read, as empty, before its first write.
     """
 
@@ -56,8 +57,13 @@ class StoredTable:
         return self._writes[max(full, default=0) :]
 
     def superseded_folders(self) -> list[str]:
-        """The subfolders that a retention job may remove once their last reader has ended."""
-        return self._writes[: len(self._writes) - len(self.live_folders())]
+        """The subfolders that a retention job may remove once their last reader has ended.
+
+        The newest batch is never among them: its name tells a resumed stream not to add it again.
+        """
+        batches = [folder for folder in self._writes if not folder.endswith(_FULL)]
+        needed = {*self.live_folders(), *batches[-1:]}
+        return [folder for folder in self._writes if folder not in needed]
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the DataFrame that is returned."""
@@ -85,18 +91,13 @@ class StoredTable:
         if not self.has_batch(batch):
             self._write(rows, self._batch_suffix(batch))
         if self._key and len(self.live_folders()) > MAX_PENDING_UPSERTS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the pending batches into one full write. The table's rows stay the same."""
-        if len(self.live_folders()) > 1:
             self.replace(self.read())
 
     def _folders_of(self, batch: int | str) -> list[str]:
         return [path for path in self._writes if path.endswith(self._batch_suffix(batch))]
 
     def _batch_suffix(self, batch: int | str) -> str:
-        return f".{batch}{_UPSERT if self._key else _APPEND}"
+        return f".{batch}{_UPSERT_BY + '+'.join(self._key) if self._key else _APPEND}"
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -104,11 +105,12 @@ class StoredTable:
                 raise LookupError(f"No table has been written to {self._folder}")
             return literal_rows(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        if self._key:
-            return overlay([reader.parquet(folder) for folder in folders], self._key)
-        if any(folder.endswith(_UPSERT) for folder in folders):
-            raise ValueError(f"{self._folder} holds upserts and can only be read with its key")
-        return reader.parquet(*folders)
+        keys = [folder.rpartition("/")[2].partition(_UPSERT_BY)[2] for folder in folders]
+        if not any(keys):
+            return reader.parquet(*folders)
+        if len({key for key, folder in zip(keys, folders) if not folder.endswith(_FULL)}) > 1:
+            raise ValueError(f"The batches in {self._folder} were not all written with one key")
+        return overlay([reader.parquet(folder) for folder in folders], keys[-1].split("+"))
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         folder = next_write(self._folder, self._writes, suffix)

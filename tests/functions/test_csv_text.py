@@ -68,3 +68,17 @@ def test_the_narrowest_type_of_a_value(spark):
     expected = {"0": 0, "-007": 0, str(2**63): 1, "1.5": 1, "-.5E+3": 1, "1e3": 1, None: None}
     expected |= dict.fromkeys(["NaN", "1,200", " 1", "1d", ".", "0x10"], 2)
     assert evaluate(spark, expected, csv_text.narrowest_type) == expected
+
+
+def test_an_outline_has_the_shape_and_the_types_of_its_line(spark):
+    pieces = ["7", "9" * 18, "e", "-", ".", "é b", ",", '"']
+    lines = {"".join(chosen) for size in range(6) for chosen in product(pieces, repeat=size)}
+    schema = StructType.fromDDL("first string, second string")
+
+    def types(line):
+        texts = F.transform(csv_text.split_fields(line), csv_text.field_text)
+        return F.when(csv_text.has_shape(line, schema), F.transform(texts, csv_text.narrowest_type))
+
+    of_outlines = evaluate(spark, lines, lambda line: types(csv_text.outline(line)))
+    assert of_outlines == evaluate(spark, lines, types)
+    assert set(evaluate(spark, ["1,ab-c,", "905,zy,"], csv_text.outline).values()) == {"0,x,"}

@@ -1,6 +1,8 @@
+from collections import defaultdict
+
 import pytest
 
-from bestiary.operators.check_report import run_checks
+from bestiary.operators.check_report import failing_values, run_checks
 from bestiary.operators.checks import (
     AcceptedRange,
     AcceptedValues,
@@ -69,3 +71,19 @@ def test_every_check_passes_on_empty_tables(tables):
 def test_an_unknown_severity_is_refused():
     with pytest.raises(ValueError, match="Severity"):
         NotNull("child", "amount", severity="fatal")
+
+
+def test_checks_that_a_report_cannot_tell_apart_are_refused(tables):
+    ranges = [AcceptedRange("child", "amount", least) for least in (0, 100)]
+    with pytest.raises(ValueError, match="cannot tell apart"):
+        run_checks(tables, ranges)
+
+
+def test_the_failing_values_account_for_every_failure(tables):
+    found = defaultdict(dict)
+    for *label, _, value, failures in failing_values(tables, list(FAILURES)).collect():
+        found[tuple(label)][value] = failures
+    assert {check: sum(found[check.label].values()) for check in FAILURES} == FAILURES
+    assert found["child", "accepted_range", "amount"] == {"99": 1, "801": 2}
+    assert found["child", "relationships", "pointer"] == {"9": 1, None: 2}
+    assert found["child", "unique_combination", "parent_id,amount"] == {"1,100": 1, "null,801": 1}

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bestiary.operators.frames import literal_rows
-from bestiary.operators.joins import balanced_join, flag_matches, join_groups
+from bestiary.operators.joins import balanced_join, flag_matches, flag_misses, hot_keys, join_groups
 from tests.support import bag, physical_plan, settings
 
 
@@ -51,6 +51,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(sizes) < 1.8 * 90_000 / 8
 
 
+def test_a_key_is_cut_into_pieces_by_its_size(spark, as_if_large):
+    rows = spark.range(3200).selectExpr("if(id < 1000, 0, if(id < 1200, 1, id)) AS key")
+    assert sorted(hot_keys(rows, ["key"]).values()) == [2, 10]
+
+
 def test_a_small_right_side_is_broadcast_without_salt(left, right):
     plan = physical_plan(balanced_join(left, right, on="key", how="left"))
     assert "BroadcastHashJoin" in plan
@@ -67,5 +72,12 @@ def test_flagging_neither_drops_nor_multiplies_rows(as_if_large, left, right):
     assert flagged == {(key, key in (1, 2)): count for (key,), count in bag(left, "key").items()}
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_a_null_key_is_no_miss_whatever_the_size_of_the_other_table(spark, left, right, threshold):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        flagged = bag(flag_misses(left, right, "key", "lost"), "key", "lost")
+    assert flagged == {(key, key not in (1, 2, None)): n for (key,), n in bag(left, "key").items()}
+
+
 def test_null_groups_meet(left, right):
     assert bag(join_groups(left, right, ["key"]))[None, "same", "n"] == 20

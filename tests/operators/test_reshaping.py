@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bestiary.operators import frames
 from bestiary.operators.frames import literal_rows, repeat_rows, row_counts
 from bestiary.operators.lists import ordered_list
-from bestiary.operators.pivot import pivot, pivot_by_lookup, sparse_pivot
+from bestiary.operators.pivot import pivot, pivot_by_lookup, pivot_names, sparse_pivot
 from bestiary.operators.projection import stage
 from tests.catalogues import ODD_TEXTS
 from tests.support import bag, physical_plan, settings
@@ -73,6 +73,24 @@ def test_the_sparse_pivot_equals_the_plain_one(long_rows, columns):
     assert bag(sparse_pivot(*arguments)) == bag(pivot(*arguments))
 
 
+@pytest.mark.parametrize(("limit", "is_sorted"), [("10000", False), ("3", True)])
+def test_a_cell_shows_its_greatest_name_whatever_the_size_of_the_lookup(spark, limit, is_sorted):
+    random = Random(0)
+    entries = [(n % 12, name) for n, name in enumerate([*ODD_TEXTS, "nul\0"])] + [(12, None)]
+    links = [(random.randrange(60), random.randrange(3), random.randrange(14)) for _ in range(200)]
+    lookup = literal_rows(spark, [*entries, (None, "lost")], "id bigint, name string")
+    rows = literal_rows(spark, links, "key bigint, slot bigint, id bigint")
+    with settings(spark, {"spark.sql.pivotMaxValues": limit}):
+        wide = pivot_names(rows, "key", "slot", lookup, "id", "name", {"first": 1, "second": 2})
+
+    def greatest(key, slot):
+        return max((n for i, n in entries if (key, slot, i) in links and i < 12), default=None)
+
+    known = {key for key, _, identifier in links if identifier <= 12}
+    assert bag(wide) == {(key, greatest(key, 1), greatest(key, 2)): 1 for key in known}
+    assert ("SortAggregate" in physical_plan(wide)) == is_sorted
+
+
 def test_lists_are_in_order_across_their_pieces(spark):
     random = Random(0)
     positions = [None, -(2**63), -1, 0, 0, 1, 2**14 - 1, 2**14, 2**40, 2**63 - 1]

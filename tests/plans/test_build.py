@@ -9,10 +9,12 @@ from tests.support import bag, raw_layer, stop_at_write
 PIVOT = "int_creature_stats_pivoted"
 
 
-def test_an_ungated_build_stores_everything_and_reports_each_failure(spark, warehouse):
+def test_an_ungated_build_stores_everything_and_reports_each_failure(spark, warehouse, caplog):
     result = build(warehouse, raw_layer(spark, worked_example()))
     assert bag(result.checks, "status") == {("pass",): 68, ("warn",): 1, ("fail",): 9}
     assert len(result.problems) == 9
+    assert bag(spark.table("audit.check_report")) == bag(result.checks)
+    assert "accepted_range on stat_total has 1 failures" in caplog.text
     assert len(warehouse.tables(STAGING)) == 9
     assert spark.table("stg.stg_creature").count() == 6
     assert spark.table("dim_creature").count() == 5

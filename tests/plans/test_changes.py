@@ -2,11 +2,15 @@
 
 from bestiary.plans.changes.deliveries import upsert_delivery
 from bestiary.plans.changes.incremental import MART, IncrementalMart
+from bestiary.plans.changes.preview import mart_impact
 from bestiary.plans.changes.revisions import merge_revisions
+from bestiary.plans.changes.sql import DIM_CREATURE_INCREMENTAL
+from bestiary.sources import stored_table
+from bestiary.sources.inputs import raw_tables, read_input
 from bestiary.sources.schemas import RAW_TABLES
 from bestiary.sources.warehouse import DEFAULT, QUARANTINE
 from tests.catalogues import revision, rows, sound_tables, stat_rows
-from tests.support import bag, delivery, raw_layer, stop_at_write, table
+from tests.support import assert_matches_sql, bag, delivery, raw_layer, stop_at_write, table
 
 
 def test_upserting_a_delivery_again_leaves_the_same_creatures(spark, warehouse):
@@ -62,3 +66,34 @@ def test_the_incremental_mart_resumes_and_writes_only_touched_creatures(spark, w
             (2, None, None, "D - Weak", "D - Weak"): 1,
         }
         assert written() == [2, 1, 1, 2]
+
+
+def test_batches_in_any_order_need_no_stat_rows(spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
+    raw, feed = raw_tables(spark, awkward_dir), read_input(spark, awkward_dir, "stat_revisions")
+    IncrementalMart(warehouse, raw).catch_up(feed.limit(0))
+    mart = IncrementalMart(warehouse, {"raw_stats": raw["raw_stats"]})
+    for part in (2, 0, 2, 1):
+        mart.apply(feed.where(feed.revision_id % 3 == part), f"part-{part}")
+    assert_matches_sql(mart.read(), awkward_dir, DIM_CREATURE_INCREMENTAL)
+
+
+def test_a_month_ends_at_midnight_utc_also_at_the_turn_of_a_year(spark, warehouse):
+    feed = [revision(1, 1, 1, 7, day=-1e-9), revision(2, 2, 1, 8, day=0)]
+    mart = IncrementalMart(warehouse, raw_layer(spark, sound_tables()))
+    mart.catch_up(table(spark, "stat_revisions", feed))
+    stored = warehouse.table(DEFAULT, MART, key=["creature_id"])
+    assert bag(stored.read_batch("2024-12-1"), "hp") == {(7,): 1}
+    assert bag(stored.read_batch("2025-01-1"), "hp") == {(8,): 1}
+
+
+def test_the_impact_of_a_moved_form_reaches_its_old_owner(spark):
+    forms = rows("id form_identifier creature_id", (1, "winter", 1))
+    raw = raw_layer(spark, {**sound_tables(), "raw_creature_forms": forms})
+    lines = delivery(spark, creature_forms=["1,,winter,2,,,,,,"], creature_types=["2,1,1"])
+    assert set(bag(mart_impact(lines, raw), "creature_id", "forms_list", "row_change")) == {
+        (1, "winter", -1),
+        (1, None, 1),
+        (2, None, -1),
+        (2, "winter", 1),
+    }

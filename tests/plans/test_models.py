@@ -41,7 +41,9 @@ def test_every_model_and_column_is_described(spark, staging):
 def test_the_main_mart_scans_each_table_once_and_joins_its_rollups_in_place(spark, small_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(marts.dim_creature(staged_input(spark, small_dir)))
-    assert plan.count("FileScan") == 8
+    # The six growing tables. The lookups are read beforehand and are constants of the plan.
+    assert plan.count("FileScan") == 6
+    assert "SortAggregate" not in plan
     # Creatures, and the rollups of stats, types and abilities; two steps for the lists of forms.
     assert plan.count("Exchange hashpartitioning(creature_id") == 6
     assert "In(stat_id, [1,2,3,4,5,6])" in plan

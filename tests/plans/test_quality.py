@@ -2,6 +2,8 @@ from collections import Counter
 
 import pytest
 
+from bestiary.plans.models import sql as models_sql
+from bestiary.plans.models.catalog import MODELS
 from bestiary.plans.models.sql import DIM_CREATURE
 from bestiary.plans.quality import queries
 from bestiary.plans.quality.quarantine import CLEAN, split_raw_layer
@@ -53,6 +55,25 @@ def test_about_a_tenth_of_the_chains_is_drawn(spark, medium_dir):
     assert drawn == pytest.approx(chains / 10, abs=1.5 * chains**0.5)
 
 
+def test_the_dictionary_counts_the_nulls_of_every_column_of_every_model(spark, awkward_dir):
+    lines = {line[:2]: line for line in queries.data_dictionary(spark, awkward_dir).collect()}
+    expected = {}
+    for model in MODELS:
+        rows = run_sql(awkward_dir, getattr(models_sql, model.upper()))
+        for ordinal, column in enumerate(rows.column_names, start=1):
+            expected[model, column] = ordinal, rows.num_rows, rows[column].null_count
+    assert {key: (v.ordinal, v.row_count, v.null_count) for key, v in lines.items()} == expected
+    assert all(line.description for line in lines.values())
+    assert lines["dim_effort_value", "stat"].checks == "not_null, unique_combination"
+    assert lines["stg_types", "type_name"].checks is None
+    assert lines["stg_types", "type_name"].built_from == "raw_types"
+
+
+def test_implausible_totals_give_a_warning(spark, awkward_dir, caplog):
+    count = queries.check_accepted_range(spark, awkward_dir).count()
+    assert f"{count} rows of the main mart have an implausible stat total" in caplog.messages
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 class TestEstimates:
     def test_key_cardinality(self, spark, request, folder):

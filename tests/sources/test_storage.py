@@ -70,8 +70,24 @@ def test_upserts_survive_being_folded(spark, warehouse, monkeypatch):
         table.add_batch(pairs(spark, *batches[number]), number)
     assert len(table.live_folders()) == 2
     assert dict(table.read().collect()) == {1: "a", 2: "b", 3: "c", None: "d"}
-    with pytest.raises(ValueError, match="its key"):
-        warehouse.read("trial", "state")
+    assert bag(warehouse.read("trial", "state")) == bag(table.read())
+
+
+def test_appends_and_upserts_in_one_table_are_not_read_as_either(spark, warehouse):
+    warehouse.table("trial", "mixed", key=["key"]).add_batch(pairs(spark, (1, "a")), 0)
+    warehouse.table("trial", "mixed").add_batch(pairs(spark, (1, "b")), 1)
+    with pytest.raises(ValueError, match="one key"):
+        warehouse.read("trial", "mixed")
+
+
+def test_the_newest_batch_is_never_offered_for_removal(spark, warehouse):
+    table = warehouse.table("trial", "log")
+    for batch in (0, 1):
+        table.add_batch(pairs(spark, (batch, "a")), batch)
+    assert bag(table.read_batch(1)) == {(1, "a"): 1}
+    oldest = table.live_folders()[0]
+    table.replace(table.read())
+    assert table.superseded_folders() == [oldest]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

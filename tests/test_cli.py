@@ -3,7 +3,7 @@
 import pytest
 
 from bestiary.cli import main
-from bestiary.sources.warehouse import DEFAULT, RAW
+from bestiary.sources.warehouse import AUDIT, DEFAULT, RAW
 from tests.catalogues import revision, rows, sound_tables
 from tests.support import bag, write_folder
 
@@ -25,13 +25,28 @@ def test_loading_and_auditing_signal_what_is_missing(run, warehouse, tmp_path, c
     assert run("load-tolerant", "--delivery", tmp_path) == 0
 
 
+def test_files_may_use_the_senders_words_but_no_other_header(run, warehouse, tmp_path):
+    (tmp_path / "monster_types.csv").write_text('"monster_id","type_id","place"\n7,2,1\n')
+    load = "load", "--delivery", tmp_path, "--files", "creature_types.csv"
+    with pytest.raises(ValueError, match="instead of 'monster_id,type_id,slot'"):
+        run(*load, "--rename", "creature", "monster")
+    assert run(*load, "--rename", "creature", "monster", "--rename", "slot", "place") == 0
+    assert bag(warehouse.read(RAW, "raw_creature_types"), "creature_id", "slot") == {(7, 1): 1}
+
+
 def test_checks_signal_a_failure_but_not_a_warning(run, warehouse, tmp_path):
     orphan = rows("line_id file_name line_text", (1, "creature.csv", "3,orphan,99,,,,,"))
     folder = write_folder(tmp_path / "input", {**sound_tables(), "export_lines": orphan})
     assert run("import-parquet", "--input", folder) == 0
     assert run("check") == 0
+    assert run("drift", "--delivery", folder) == 0
+    assert run("impact", "--input", folder) == 0
+    assert warehouse.read(AUDIT, "mart_impact").count() == 0
     assert run("upsert", "--input", folder, "--files", "creature.csv") == 0
     assert run("build", "--models", "stg_creature", "stg_creature_species") == 1
+    assert run("failing-values") == 0
+    assert bag(warehouse.read(AUDIT, "failing_values"), "value") == {("99",): 2, ("60",): 1}
+    assert run("describe") == 0
     assert run("sample", "--fraction", 1) == 0
     assert run("build", "--schema", "sample", "--models", "stg_creature") == 0
 
@@ -45,6 +60,8 @@ def test_edits_reach_the_stored_tables_and_survive_an_export(run, warehouse, tmp
         assert run(command, "--folder", tmp_path / "export") == 0
     assert warehouse.read(RAW, "raw_creature_stats").where("base_stat = 300").count() == 1
     assert {"latest_stats", "dim_creature_incremental"} <= warehouse.tables(DEFAULT).keys()
+    assert run("compact", "--table", DEFAULT, "dim_creature_incremental") == 0
+    assert bag(warehouse.spark.table("dim_creature_incremental"), "hp") == {(300,): 1, (10,): 1}
 
 
 def test_a_query_writes_its_whole_result(spark, small_dir, tmp_path):

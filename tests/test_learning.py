@@ -77,7 +77,7 @@ def test_every_awkward_row_is_scored_and_held_out_labels_play_no_part(spark, tmp
     other_labels = {
         ("raw_creature_species", "id"): {"is_legendary": 0, "is_mythical": None},
         ("raw_creature", "id"): {"base_experience": 5000},
-        ("raw_creature_types", "creature_id"): {"type_id": 2, "slot": 1},
+        ("raw_creature_types", "creature_id"): {"type_id": 1, "slot": 1},
     }
     for (table, key), changes in other_labels.items():
         for row in tables[table]:
