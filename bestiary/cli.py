@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.operators.frames import row_counts
+from bestiary.operators.frames import literal_rows, row_counts
 from bestiary.operators.profile import control_totals
 from bestiary.plans.build.layers import BuildResult, build
 from bestiary.plans.changes.deliveries import upsert_delivery
@@ -34,6 +34,7 @@ from bestiary.streaming.revisions import start_daily_counts, start_latest_stats
 from bestiary.streaming.stats import start_effort_mart, start_stat_checks, start_stat_tiers
 
 SHOWN_ROWS = 100
+SHOWN_CHARACTERS = 120
 
 _FEED_STREAMS = {
     "ingest": (start_ingest, "export_lines"),
@@ -171,13 +172,15 @@ def _compact(spark: SparkSession, args: Namespace) -> JobResult:
     return _sizes({name: warehouse.replace(schema, name, warehouse.read(schema, name))})
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> JobResult:
+    """List the folders of a table that a retention job may remove. Nothing is removed here."""
+    folders = Warehouse(spark, args.warehouse).table(*args.table).superseded_folders()
+    return JobResult(literal_rows(spark, zip(folders), "folder string"))
+
+
 def _query(spark: SparkSession, args: Namespace) -> JobResult:
     """Run a named query on an input folder."""
-    rows = all_queries()[args.query](spark, args.input)
-    if args.output:
-        rows.write.parquet(args.output)
-        rows = spark.read.parquet(args.output)
-    return JobResult(rows)
+    return JobResult(all_queries()[args.query](spark, args.input))
 
 
 _ARGUMENTS = {
@@ -200,7 +203,7 @@ _ARGUMENTS = {
     "--fraction": {"type": float, "default": 0.1},
     "--seed": {"type": int, "default": 42},
     "--interval": {"help": "keep polling this often, such as '1 minute', instead of ending"},
-    "--output": {"help": "new folder for the whole result as Parquet"},
+    "--output": {"help": "new folder for the whole report as Parquet"},
     "stream": {"choices": [*_FEED_STREAMS, *_STAT_STREAMS]},
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "%(choices)s"},
 }
@@ -226,7 +229,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], JobResult], str]]
     "refresh-mart": (_refresh_mart, "--warehouse --schema --input"),
     "stream": (_stream, "stream --warehouse --schema --input --interval"),
     "compact": (_compact, "--warehouse --table"),
-    "query": (_query, "query --input --output"),
+    "superseded": (_superseded, "--warehouse --table"),
+    "query": (_query, "query --input"),
 }
 
 
@@ -237,7 +241,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     result = args.run(SparkSession.getActiveSession() or create_session(), args)
     if isinstance(result, BuildResult):
         result.checks.show(SHOWN_ROWS, truncate=False)
-    result.report.show(SHOWN_ROWS, truncate=60)
+    report = result.report
+    if args.output:
+        report.write.parquet(args.output)
+        report = report.sparkSession.read.parquet(args.output)
+    report.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)
     for problem in result.problems:
         print(f"FAILED {problem}", file=sys.stderr)
     return 1 if result.problems else 0
@@ -249,7 +257,7 @@ def _parser() -> ArgumentParser:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments.split():
+        for argument in (*arguments.split(), "--output"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 

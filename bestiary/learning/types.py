@@ -35,10 +35,11 @@ def suggested_types(raw: Tables) -> DataFrame:
     # The join leaves a creature's rows side by side, so scoring adds them up before its shuffle.
     rows = materialize(_labelled_traits(raw))
     training = rows.where(~F.col("is_test") & F.isnotnull("primary_type"))
-    sizes = sorted(collect_lookup(training.where(F.isnull("trait")).groupBy("primary_type").count()))
+    once = F.isnull("trait")
+    sizes = sorted(collect_lookup(training.where(once).groupBy("primary_type").count()))
     if not sizes:
         unknown = F.lit(None).cast("string").alias("suggested_type")
-        return rows.where(F.isnull("trait")).select(*_CREATURE, unknown)
+        return rows.where(once).select(*_CREATURE, unknown)
 
     trained_on = sum(size for _, size in sizes)
     shares = {name: size / trained_on for name, size in sizes}

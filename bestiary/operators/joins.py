@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import chain
 from math import ceil
 
@@ -32,11 +33,14 @@ def balanced_join(
     """Join ``left`` to each of ``rights`` on equally named columns, splitting its hot keys.
 
     The rows are exactly those of ``left.join(right, on, how)``, applied for each right side in
-    turn. That plain join is also the plan if ``left``, or every right side, is under the session's
-    broadcast threshold. Otherwise a sample finds the keys that would overload a task. Their left
-    rows are cut into pieces, and only their partners are copied to each piece. Adaptive execution
-    cannot do this where a right side ends in an aggregation or where several joins share one
-    shuffle, and most joins in this library are of those kinds.
+    turn. The plan depends on what is under the session's broadcast threshold:
+
+    - If every right side is, Spark broadcasts them and ``left`` is not shuffled.
+    - If ``left`` is, the right sides are cut down to its keys before they are shuffled.
+    - Otherwise a sample finds the keys that would overload a task. Their left rows are cut into
+      pieces, and only their partners are copied to each piece. Adaptive execution cannot do this
+      where a right side ends in an aggregation or where several joins share one shuffle, and most
+      joins in this library are of those kinds.
 
     ``keys_like`` is sampled instead of ``left``. Pass it when ``left`` is costly to compute and
     takes its keys from a plain table.
@@ -44,21 +48,25 @@ def balanced_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"Cannot balance a {how!r} join; choose from {_JOIN_TYPES}")
     keys, sampled = as_list(on), left if keys_like is None else keys_like
-    if not all(fits_broadcast(right) for right in rights):
-        if how in _FILTERING_JOINS:
-            rights = [right.select(keys).distinct() for right in rights]
-        # Equal values of different types have different hashes, so they could not be paired.
-        same_types = all(right.select(keys).dtypes == left.select(keys).dtypes for right in rights)
-        if same_types and not fits_broadcast(sampled) and (hot := hot_keys(sampled, keys)):
-            pieces = _pieces_of(keys, hot)
-            # The input partition tells identical rows apart, and is the same when a task is retried.
-            left = left.withColumn(_SALT, F.spark_partition_id() % pieces)
-            every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-            rights = [right.withColumn(_SALT, every_salt) for right in rights]
-            keys = [*keys, _SALT]
-    for right in rights:
-        left = left.join(right, keys, how)
-    return left.drop(_SALT)
+    if all(fits_broadcast(right) for right in rights):
+        return _join_each(left, rights, keys, how)
+    if fits_broadcast(left) and how != "inner":
+        # Only in an inner join can Spark broadcast the left side itself.
+        rights = [right.join(F.broadcast(left.select(keys)), keys, "left_semi") for right in rights]
+    if how in _FILTERING_JOINS:
+        rights = [right.select(keys).distinct() for right in rights]
+    # Equal values of different types have different hashes, so they could not be paired.
+    same_types = all(right.select(keys).dtypes == left.select(keys).dtypes for right in rights)
+    hot = hot_keys(sampled, keys) if same_types and not fits_broadcast(sampled) else {}
+    if not hot:
+        return _join_each(left, rights, keys, how)
+
+    pieces = _pieces_of(keys, hot)
+    # The input partition tells identical rows apart, and stays the same when a task is retried.
+    salted = left.withColumn(_SALT, F.spark_partition_id() % pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    copied = [right.withColumn(_SALT, every_salt) for right in rights]
+    return _join_each(salted, copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -122,8 +130,12 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _join_each(left: DataFrame, rights: Sequence[DataFrame], on: list[str], how: str) -> DataFrame:
+    return reduce(lambda joined, right: joined.join(right, on, how), rights, left)
+
+
 def _pieces_of(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
-    """The number of pieces of a row's key. A map is searched entry by entry, so a set comes first."""
+    """The number of pieces of a row's key. A map is slow to search, so a set is asked first."""
     key_hash = F.xxhash64(*keys)
     pieces = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     return F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)

@@ -105,7 +105,7 @@ def nearest(
 
 
 def _ranking(block: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """For each query, numbers that order the block's points by distance, from one matrix product."""
+    """Numbers that order the block's points by distance from each query: one matrix product."""
     middle = np.median(block, axis=0)
     centred = block - middle
     weights = np.vstack([-2 * centred.T, (centred**2).sum(axis=1)])

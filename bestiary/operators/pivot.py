@@ -123,17 +123,26 @@ def sparse_pivot(
     """A pivot over hundreds of integer ids, of which each key uses few. Empty cells are null.
 
     Only the filled cells are shuffled, as one small map for each key, and the wide row is made
-    afterwards. The map cannot have more entries than there are ``columns``.
+    afterwards. The map cannot have more entries than there are ``columns``. A bit mask of its ids
+    spares searching it for nearly all the empty cells.
     """
     keys = as_list(keys)
-    ids = ", ".join(str(int(selected)) for selected in columns.values()) or "NULL"
+    numbers = [str(int(selected)) for selected in columns.values()]
+    ids = ", ".join(numbers) or "NULL"
     known = F.expr(f"if({quoted(on)} IN ({ids}), {quoted(on)}, NULL)").alias("_id")
     cells = rows.groupBy(*keys, known).agg(F.call_function(aggregate, F.col(value)).alias("_cell"))
     entries = F.collect_list(F.when(F.col("_id").isNotNull(), F.struct("_id", "_cell")))
     # Left alone, Spark would size the tasks by the few shuffled bytes, not by the wide rows.
     spread = cells.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    filled = spread.groupBy(keys).agg(F.map_from_entries(entries).alias("_cells"))
-    return filled.selectExpr(
-        *map(quoted, keys),
-        *(f"_cells[{int(selected)}] AS {quoted(name)}" for name, selected in columns.items()),
+    filled = spread.groupBy(keys).agg(
+        F.map_from_entries(entries).alias("_cells"), F.expr(f"bit_or({_bit_of('_id')}) AS _mask")
     )
+    wide = [
+        f"if(_mask & {_bit_of(number)} = 0, NULL, _cells[{number}]) AS {quoted(name)}"
+        for name, number in zip(columns, numbers)
+    ]
+    return filled.selectExpr(*map(quoted, keys), *wide)
+
+
+def _bit_of(number: str) -> str:
+    return f"shiftleft(1L, int(pmod({number}, 64)))"

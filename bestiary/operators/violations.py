@@ -35,13 +35,6 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Collection) -> Dat
     return others.groupBy(column).agg(F.count("*").alias("n_records"))
 
 
-def out_of_range_rows(
-    rows: DataFrame, column: str, least: float | None = None, greatest: float | None = None
-) -> DataFrame:
-    """The rows outside the inclusive bounds. Null passes, and either bound may be left open."""
-    return rows.where(is_out_of_range(F.col(column), least, greatest))
-
-
 def unmatched_rows(rows: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
     """The rows whose value is in no row of ``others``. A null matches nothing and is listed."""
     keyed = rows.withColumn("_key", comparable_key(rows, column, others, other_column))

@@ -84,7 +84,7 @@ class IncrementalMart:
 
 
 def _edited(rows: DataFrame) -> DataFrame:
-    """Mart rows after their edits. An edit replaces all values of its stat, hence also their sum."""
+    """Mart rows after their edits. An edit replaces all values of its stat, and so their sum."""
     replaced = {
         column: F.expr(f"if({_EDITS[stat]} IS NULL, {column}, {_EDITS[stat]}.value)")
         for stat in CORE_STATS

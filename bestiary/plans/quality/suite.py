@@ -1,6 +1,5 @@
 """The 78 checks that every build runs."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from bestiary.functions.tiers import STAT_TIERS

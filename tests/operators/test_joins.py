@@ -62,6 +62,15 @@ def test_a_small_right_side_is_broadcast_without_salt(left, right):
     assert "_salt" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_large_right_side_is_cut_down_to_a_small_left_one_before_its_shuffle(spark, left, how):
+    large = spark.range(2_000_000).selectExpr("id + 5 AS key")
+    joined = balanced_join(left, large, on="key", how=how)
+    plan = physical_plan(joined)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert bag(joined) == bag(left.join(large, "key", how))
+
+
 def test_joins_that_keep_right_rows_are_refused(left, right):
     with pytest.raises(ValueError, match="full"):
         balanced_join(left, right, on="key", how="full")

@@ -30,3 +30,6 @@ class TestStatedQueries:
         assert_matches_sql(result, awkward_dir, sql)
         for unwanted in ("Python", "CartesianProduct", "NestedLoop"):
             assert unwanted not in physical_plan(result)
+
+    def test_with_the_plans_of_large_data(self, spark, as_if_large, awkward_dir, query, sql):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)

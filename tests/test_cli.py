@@ -62,6 +62,8 @@ def test_edits_reach_the_stored_tables_and_survive_an_export(run, warehouse, tmp
     assert {"latest_stats", "dim_creature_incremental"} <= warehouse.tables(DEFAULT).keys()
     assert run("compact", "--table", DEFAULT, "dim_creature_incremental") == 0
     assert bag(warehouse.spark.table("dim_creature_incremental"), "hp") == {(300,): 1, (10,): 1}
+    assert run("superseded", "--table", RAW, "raw_types", "--output", tmp_path / "old") == 0
+    assert warehouse.spark.read.parquet(str(tmp_path / "old")).count() == 1
 
 
 def test_a_query_writes_its_whole_result(spark, small_dir, tmp_path):
