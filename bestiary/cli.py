@@ -18,7 +18,7 @@ from bestiary.plans.ingest.full_export import export_raw_layer, reload_raw_layer
 from bestiary.plans.ingest.loader import audit_raw_layer, load_raw_layer
 from bestiary.plans.ingest.tolerant import build_from_delivery, load_with_quarantine
 from bestiary.plans.job_result import JobResult
-from bestiary.plans.models.catalog import DEFAULT_TARGETS, MODELS, stored_models
+from bestiary.plans.models.catalog import DEFAULT_TARGETS, MODELS, attach_warehouse, stored_models
 from bestiary.plans.quality.dictionary import describe_models
 from bestiary.plans.quality.quarantine import split_raw_layer
 from bestiary.plans.quality.report import run_suite, store_failing_values
@@ -178,6 +178,12 @@ def _superseded(spark: SparkSession, args: Namespace) -> JobResult:
     return JobResult(literal_rows(spark, zip(folders), "folder string"))
 
 
+def _sql(spark: SparkSession, args: Namespace) -> JobResult:
+    """Run a Spark SQL query over the tables and views of the warehouse."""
+    attach_warehouse(Warehouse(spark, args.warehouse))
+    return JobResult(spark.sql(args.text))
+
+
 def _query(spark: SparkSession, args: Namespace) -> JobResult:
     """Run a named query on an input folder."""
     return JobResult(all_queries()[args.query](spark, args.input))
@@ -205,6 +211,7 @@ _ARGUMENTS = {
     "--interval": {"help": "keep polling this often, such as '1 minute', instead of ending"},
     "--output": {"help": "new folder for the whole report as Parquet"},
     "stream": {"choices": [*_FEED_STREAMS, *_STAT_STREAMS]},
+    "text": {"help": "such as 'SELECT stat_tier, count(*) FROM dim_creature GROUP BY ALL'"},
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "%(choices)s"},
 }
 
@@ -230,6 +237,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], JobResult], str]]
     "stream": (_stream, "stream --warehouse --schema --input --interval"),
     "compact": (_compact, "--warehouse --table"),
     "superseded": (_superseded, "--warehouse --table"),
+    "sql": (_sql, "text --warehouse"),
     "query": (_query, "query --input"),
 }
 

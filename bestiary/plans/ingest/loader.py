@@ -4,11 +4,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from bestiary.functions.csv_text import is_record
 from bestiary.operators.frames import literal_rows
 from bestiary.plans.job_result import JobResult
 from bestiary.session import concurrently
-from bestiary.sources.delivery import inspect_columns, typed_records
+from bestiary.sources.csv_files import with_overrides
+from bestiary.sources.delivery import inspect_columns, parse_records
 from bestiary.sources.landing import LandingZone
 from bestiary.sources.schemas import RawTable, tables_of_files
 from bestiary.sources.warehouse import RAW, Warehouse
@@ -47,8 +50,10 @@ def load_raw_layer(
 
     def store(table: RawTable) -> int:
         landed = landing.read({table.file_name: paths[table.file_name]})
-        records = typed_records(landed, table, types[table.file_name])
-        return warehouse.replace(RAW, table.name, records).count()
+        # The inspection has shown that every record fits these types.
+        records = landed.where(is_record(F.col("line_text"), table.schema))
+        rows = parse_records(records, with_overrides(table.schema, types[table.file_name]))
+        return warehouse.replace(RAW, table.name, rows).count()
 
     counts = concurrently(warehouse.spark, store, [t for t in tables if statuses[t] == "loaded"])
     report = [(t.file_name, t.name, statuses[t], counts.get(t)) for t in tables]

@@ -10,7 +10,7 @@ from bestiary.plans.models import marts, pivots
 from bestiary.plans.models.descriptions import DESCRIPTIONS
 from bestiary.plans.models.staging import STAGING_MODELS, staged
 from bestiary.sources.inputs import LazyTables, Tables
-from bestiary.sources.warehouse import DEFAULT, STAGING, Warehouse
+from bestiary.sources.warehouse import DEFAULT, SCHEMAS, STAGING, Warehouse
 
 LAYER_BY_PREFIX = {"raw": "source", "stg": "staging", "int": "intermediate", "dim": "marts"}
 
@@ -101,3 +101,13 @@ def stored_models(warehouse: Warehouse) -> Tables:
         for name, model in MODELS.items()
         if all(table in stored for table in (model.inputs if model.view else [name]))
     }
+
+
+def attach_warehouse(warehouse: Warehouse) -> None:
+    """Let a new session query all of a warehouse in SQL, its views included."""
+    for schema in SCHEMAS:
+        warehouse.attach(schema, DESCRIPTIONS)
+    models = stored_models(warehouse)
+    for name in models:
+        if MODELS[name].view:
+            MODELS[name].store(warehouse, models)

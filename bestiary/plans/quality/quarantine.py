@@ -26,9 +26,7 @@ from bestiary.sources.schemas import (
     RawTable,
 )
 from bestiary.sources.scratch import materialize
-from bestiary.sources.warehouse import QUARANTINE, Warehouse
-
-CLEAN = "clean"
+from bestiary.sources.warehouse import CLEAN, QUARANTINE, Warehouse
 
 
 def split_raw_layer(warehouse: Warehouse, raw: Tables) -> JobResult:

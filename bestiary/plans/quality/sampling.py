@@ -11,9 +11,7 @@ from bestiary.operators.pivot import pivot
 from bestiary.session import concurrently
 from bestiary.sources.inputs import Tables
 from bestiary.sources.schemas import CHILD_TABLES, LOOKUP_TABLES
-from bestiary.sources.warehouse import Warehouse
-
-SAMPLE = "sample"
+from bestiary.sources.warehouse import SAMPLE, Warehouse
 
 _CHAIN = "evolution_chain_id"
 _COUNT_COLUMNS = {

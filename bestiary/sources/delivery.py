@@ -43,7 +43,7 @@ def line_outcome() -> Column:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that no raw table takes, unchanged, with the ``reason``."""
-    judged = lines.withColumn("reason", line_outcome())
+    judged = lines.withColumn("reason", _computed_once(line_outcome()))
     return judged.where(~F.col("reason").isin(LOADED, SKIPPED))
 
 
@@ -73,9 +73,8 @@ def parse_records(records: DataFrame, schema: StructType, keep: Sequence[str] =
         csv_text.field_value(F.get("_fields", index), column.dataType).alias(column.name)
         for index, column in enumerate(schema)
     ]
-    # As a plain column, the split would be copied into every later filter on one of the values.
-    split_once = F.explode(F.array(csv_text.split_fields(F.col("line_text"))))
-    return records.withColumn("_fields", split_once).select(*values, *keep)
+    fields = _computed_once(csv_text.split_fields(F.col("line_text")))
+    return records.withColumn("_fields", fields).select(*values, *keep)
 
 
 def inspect_columns(lines: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
@@ -137,6 +136,11 @@ def _counted_outlines(lines: DataFrame, tables: Sequence[RawTable]) -> DataFrame
     return alike.count().withColumn("has_shape", has_shape)
 
 
+def _computed_once(value: Column) -> Column:
+    """Spark copies a plain column's expression into each later filter on it, but no generator."""
+    return F.explode(F.array(value))
+
+
 def _by_file(tables: Iterable[RawTable], value: Callable[[RawTable], Column]) -> Column:
     """For each line, the ``value`` of its own file's table; null for any other file."""
     return F.coalesce(*[F.when(F.col("file_name") == t.file_name, value(t)) for t in tables])

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.sources.delivery_folder import read_lines
 from bestiary.sources.folders import finished_writes, marking_writer, matching_paths, next_write
 
 _LINE_END = "\n"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class LandingZone:
@@ -41,7 +42,7 @@ class LandingZone:
         wanted = [name for name in file_names if name not in paths]
         if wanted:
             landing = next_write(self._folder, finished_writes(self._spark, self._folder))
-            text = lines.where(F.col("file_name").isin(wanted)).select("file_name", "line_text")
+            text = lines.where(F.col("file_name").isin(wanted)).select("file_name", _landed_text())
             marking_writer(text).partitionBy("file_name").text(landing, lineSep=_LINE_END)
             paths |= self._files_of(landing)
         return {name: paths[name] for name in file_names if name in paths}
@@ -53,3 +54,10 @@ class LandingZone:
     def _files_of(self, landing: str) -> dict[str, str]:
         folders = matching_paths(self._spark, f"{landing}/file_name=*")
         return {folder.rpartition("=")[2]: folder for folder in folders}
+
+
+def _landed_text() -> Column:
+    """Readers drop a byte order mark that starts a part file, so a blank line is put before it."""
+    line = F.col("line_text")
+    after_blank = F.concat(F.lit(_LINE_END), line)
+    return F.when(line.startswith(_BYTE_ORDER_MARK), after_blank).otherwise(line).alias("line_text")

@@ -51,6 +51,10 @@ class StoredTable:
     def has_batch(self, batch: int | str) -> bool:
         return bool(self._folders_of(batch))
 
+    def has_pending_batches(self) -> bool:
+        """Whether batches have been added since the last full write."""
+        return self.exists() and not self._writes[-1].endswith(_FULL)
+
     def live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first."""
         full = [number for number, path in enumerate(self._writes) if path.endswith(_FULL)]

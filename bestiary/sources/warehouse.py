@@ -20,6 +20,9 @@ STAGING = "stg"
 DEFAULT = "default"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
+CLEAN = "clean"
+SAMPLE = "sample"
+SCHEMAS = (RAW, STAGING, DEFAULT, QUARANTINE, AUDIT, CLEAN, SAMPLE)
 
 
 class Warehouse:
@@ -51,11 +54,8 @@ class Warehouse:
 
     def tables(self, schema: str) -> Tables:
         """The tables that a schema holds; none if the schema itself is absent."""
-        folders = matching_paths(self.spark, f"{self.root}/{schema}/*")
-        names = [folder.rpartition("/")[2] for folder in folders]
-        stored = {name: self.table(schema, name) for name in names}
-        present = [name for name in names if stored[name].exists()]
-        return LazyTables(present, lambda name: stored[name].read())
+        stored = self._stored_in(schema)
+        return LazyTables(stored, lambda name: stored[name].read())
 
     def raw_tables(self, schema: str = RAW) -> Tables:
         """The nine raw tables as a job's input. Using one that was never stored is an error."""
@@ -92,6 +92,24 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {query}")
         return self.spark.table(view)
 
+    def attach(self, schema: str, descriptions: Mapping[str, str] | None = None) -> None:
+        """Make a schema's tables known to SQL in a session that did not write them.
+
+        A table with pending batches is more than a folder, and becomes a temporary view instead.
+        """
+        for name, table in self._stored_in(schema).items():
+            rows = table.read()
+            if table.has_pending_batches():
+                rows.createOrReplaceTempView(quoted(name))
+            else:
+                [folder] = table.live_folders()
+                self._register(schema, name, folder, rows.schema, descriptions or {})
+
+    def _stored_in(self, schema: str) -> dict[str, StoredTable]:
+        folders = matching_paths(self.spark, f"{self.root}/{schema}/*")
+        names = [folder.rpartition("/")[2] for folder in folders]
+        return {name: table for name in names if (table := self.table(schema, name)).exists()}
+
     def _create_schema(self, schema: str) -> None:
         location = _string_literal(f"{self.root}/{schema}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {location}")

@@ -14,7 +14,8 @@ from tests.support import settings, write_folder
 def spark(tmp_path_factory):
     session = create_session(
         {
-            "spark.master": "local[*]",
+            # Each task gets two attempts, as the tests of lost tasks need.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",

@@ -56,6 +56,11 @@ def test_a_landed_file_is_reused_until_a_refresh_is_forced(spark, warehouse):
     assert load([], refresh=True) == (["unavailable"], {("second",): 1})
 
 
+def test_landing_keeps_a_mark_that_starts_the_first_line(spark, warehouse):
+    load_raw_layer(warehouse, delivery(spark, types=["\ufeff1,a,1,1"]), ["types.csv"])
+    assert bag(warehouse.read(RAW, "raw_types"), "id") == {("\ufeff1",): 1}
+
+
 def test_a_rerun_after_a_stop_doubles_no_row(spark, warehouse):
     lines = delivery(spark, types=["1,a,1,1"] * 2, abilities=["1,b,1,1"])
     with stop_at_write("raw_abilities"):

@@ -6,12 +6,12 @@ from bestiary.plans.models import sql as models_sql
 from bestiary.plans.models.catalog import MODELS
 from bestiary.plans.models.sql import DIM_CREATURE
 from bestiary.plans.quality import queries
-from bestiary.plans.quality.quarantine import CLEAN, split_raw_layer
-from bestiary.plans.quality.sampling import SAMPLE, draw_sample, rows_per_chain
+from bestiary.plans.quality.quarantine import split_raw_layer
+from bestiary.plans.quality.sampling import draw_sample, rows_per_chain
 from bestiary.plans.reports.queries import approx_stat_quantiles
 from bestiary.sources.inputs import raw_tables
 from bestiary.sources.schemas import CHILD_TABLES, GROWING_TABLES, LOOKUP_TABLES
-from bestiary.sources.warehouse import QUARANTINE
+from bestiary.sources.warehouse import CLEAN, QUARANTINE, SAMPLE
 from tests.support import bag, run_sql
 
 

@@ -66,6 +66,18 @@ def test_edits_reach_the_stored_tables_and_survive_an_export(run, warehouse, tmp
     assert warehouse.spark.read.parquet(str(tmp_path / "old")).count() == 1
 
 
+def test_sql_finds_tables_views_and_batches_that_the_catalog_has_lost(run, warehouse, tmp_path):
+    spark, folder = warehouse.spark, write_folder(tmp_path / "input", sound_tables())
+    assert run("import-parquet", "--input", folder) == 0
+    assert run("build", "--models", "int_creature_stats_pivoted") == 0
+    warehouse.table(DEFAULT, "chosen").add_batch(spark.range(2), 0)
+    spark.sql("DROP VIEW int_creature_stats_pivoted")
+    spark.sql("DROP TABLE stg.stg_creature_stats")
+    text = "SELECT hp FROM int_creature_stats_pivoted JOIN chosen ON id = creature_id"
+    assert run("sql", text, "--output", tmp_path / "result") == 0
+    assert bag(spark.read.parquet(str(tmp_path / "result"))) == {(60,): 1}
+
+
 def test_a_query_writes_its_whole_result(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "stg_stats", "--input", small_dir, "--output", output]) == 0
