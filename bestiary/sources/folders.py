@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The location in full, with its file system, so that it means the same wherever it is used."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

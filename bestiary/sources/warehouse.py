@@ -1,6 +1,7 @@
 """The warehouse: stored tables under one root folder, with their names in Spark's catalog."""
 
 from collections.abc import Mapping, Sequence
+from threading import Lock
 from typing import Self
 from uuid import uuid4
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from bestiary.functions.names import quoted
 from bestiary.session import concurrently
-from bestiary.sources.folders import matching_paths
+from bestiary.sources.folders import absolute_path, matching_paths
 from bestiary.sources.inputs import LazyTables, Tables
 from bestiary.sources.schemas import RAW_TABLES
 from bestiary.sources.scratch import shared_folder
@@ -35,7 +36,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        # The catalog would resolve a relative path against another folder than the writer does.
+        self.root = absolute_path(spark, root).rstrip("/")
+        self._schema_lock = Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Self:
@@ -112,7 +115,9 @@ class Warehouse:
 
     def _create_schema(self, schema: str) -> None:
         location = _string_literal(f"{self.root}/{schema}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {location}")
+        # The tables of a schema are written side by side, and all would create it at once.
+        with self._schema_lock:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {location}")
 
     def _register(
         self,

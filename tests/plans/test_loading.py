@@ -1,7 +1,5 @@
 """All delivered lines here, the broken ones included, are made up for the tests."""
 
-from pathlib import Path
-
 import pytest
 
 from bestiary.plans.ingest.full_export import export_raw_layer, reload_raw_layer
@@ -70,15 +68,15 @@ def test_a_rerun_after_a_stop_doubles_no_row(spark, warehouse):
     assert sizes == {"raw_types": 2, "raw_abilities": 1}
 
 
-def test_an_undeclared_name_rejects_the_request_before_any_write(spark, warehouse):
+def test_an_undeclared_name_rejects_the_request_before_any_write(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="Types.csv"):
         load_raw_layer(warehouse, delivery(spark, types=["1,a,1,1"]), ["types.csv", "Types.csv"])
-    assert not Path(warehouse.root).exists()
+    assert not any(tmp_path.iterdir())
 
 
-def test_the_audit_writes_nothing_and_fails_only_on_a_missing_table(spark, warehouse):
+def test_the_audit_writes_nothing_and_fails_only_on_a_missing_table(spark, warehouse, tmp_path):
     assert len(audit_raw_layer(warehouse).problems) == 9
-    assert not Path(warehouse.root).exists()
+    assert not any(tmp_path.iterdir())
     warehouse.replace(RAW, "raw_types", spark.range(0))
     result = audit_raw_layer(warehouse, ["types.csv"])
     assert not result.problems

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,14 @@ def test_tables_are_found_from_their_folders_alone(spark, warehouse):
         warehouse.read("trial", "absent")
 
 
+@pytest.mark.parametrize("name", ["plain", "with space, é and 'quotes'"])
+def test_a_relative_root_means_the_same_to_the_catalog(spark, tmp_path, name):
+    root = os.path.relpath(tmp_path / name)
+    Warehouse(spark, root).replace("trial", "numbers", spark.range(3))
+    assert spark.table("trial.numbers").count() == 3
+    assert Warehouse(spark, root).read("trial", "numbers").count() == 3
+
+
 def test_descriptions_become_catalog_comments(spark, warehouse):
     descriptions = {"numbers": "The table's rows", "id": "A \\ number"}
     warehouse.replace("trial", "numbers", spark.range(1), descriptions)
