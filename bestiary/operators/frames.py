@@ -46,15 +46,18 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     A large number is first cut into portions that are spread over the cluster, so one row with a
     billion copies is not left to one task.
     """
-    wanted, start = F.col(copies), F.col("_start")
-    starts = F.sequence(F.lit(0), wanted - 1, F.lit(COPIES_PER_TASK))
-    portions = rows.where(wanted > 0).withColumn("_start", F.explode(starts))
-    portion_size = F.least(wanted - start, F.lit(COPIES_PER_TASK))
-    return (
-        portions.repartition(shuffle_partitions(rows.sparkSession), *portions.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), portion_size)))
-        .drop(copies, "_start", "_copy")
+    wanted = F.col(copies)
+    few = rows.where(wanted.between(1, COPIES_PER_TASK))
+    starts = F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(COPIES_PER_TASK)))
+    portions = (
+        rows.where(wanted > COPIES_PER_TASK)
+        .withColumn("_start", starts)
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
+        .withColumn(copies, F.least(wanted - F.col("_start"), F.lit(COPIES_PER_TASK)))
+        .drop("_start")
     )
+    every_copy = F.explode(F.sequence(F.lit(1), wanted))
+    return few.unionByName(portions).withColumn("_copy", every_copy).drop(copies, "_copy")
 
 
 def stable_sample(rows: DataFrame, key: str, size: int, wanted: int) -> DataFrame:

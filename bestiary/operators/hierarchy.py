@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bestiary.operators.frames import union_all
 from bestiary.operators.joins import balanced_join
-from bestiary.sources.scratch import materialize_counting
+from bestiary.sources.scratch import materialize, materialize_counting
 
 
 def trace_roots(parents: DataFrame, separator: str | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def components(links: DataFrame) -> DataFrame:
     # From the last and smallest step backwards, each node takes over the final root of its root.
     merged = steps.pop() if steps else edges.toDF("node", "root")
     for step in reversed(steps):
-        moved = _follow(step, "root", merged, how="left")
+        moved = _follow(step, "root", materialize(merged), how="left")
         merged = moved.select("node", F.coalesce("next.root", "root").alias("root"))
     return merged.where(F.col("node") != F.col("root")).toDF("node", "component")
 

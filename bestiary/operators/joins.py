@@ -109,16 +109,15 @@ def flag_misses(
 ) -> DataFrame:
     """Add the boolean ``flag``: whether the row has a key that ``others`` lacks. Null is no key.
 
-    Against a large table, the keys alone are compared first, and the rows are then joined to the
-    missing ones. As a rule those are few, so that ``rows`` is never shuffled. ``keys_like`` is
+    The keys alone are compared first, and the rows are then joined to the missing ones. As a rule
+    those are few, so that ``rows`` is not shuffled however large ``others`` is. ``keys_like`` is
     read for the keys instead of ``rows``, and must hold them all.
     """
-    known = others.select(on).distinct()
-    if fits_broadcast(known):
-        flagged = flag_matches(rows, known, on, flag)
-        return flagged.withColumn(flag, F.isnotnull(on) & ~F.col(flag))
-    keys = (rows if keys_like is None else keys_like).select(on).distinct()
-    return flag_matches(rows, materialize(keys.join(known, on, "left_anti")), on, flag, keys_like)
+    keys, known = (rows if keys_like is None else keys_like).select(on), others.select(on)
+    if not fits_broadcast(known):
+        keys, known = keys.distinct(), known.distinct()
+    missing = materialize(keys.join(known, on, "left_anti").distinct())
+    return flag_matches(rows, missing, on, flag, keys_like)
 
 
 def join_groups(

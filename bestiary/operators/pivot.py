@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bestiary.functions.names import quoted
-from bestiary.operators.frames import as_list, literal_rows, shuffle_partitions
+from bestiary.operators.frames import as_list, literal_rows
 from bestiary.operators.joins import balanced_join
 from bestiary.operators.lookups import collect_if_small, lookup_columns, text_array
 
@@ -132,9 +132,7 @@ def sparse_pivot(
     known = F.expr(f"if({quoted(on)} IN ({ids}), {quoted(on)}, NULL)").alias("_id")
     cells = rows.groupBy(*keys, known).agg(F.call_function(aggregate, F.col(value)).alias("_cell"))
     entries = F.collect_list(F.when(F.col("_id").isNotNull(), F.struct("_id", "_cell")))
-    # Left alone, Spark would size the tasks by the few shuffled bytes, not by the wide rows.
-    spread = cells.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    filled = spread.groupBy(keys).agg(
+    filled = cells.groupBy(keys).agg(
         F.map_from_entries(entries).alias("_cells"), F.expr(f"bit_or({_bit_of('_id')}) AS _mask")
     )
     wide = [

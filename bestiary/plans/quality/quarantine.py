@@ -79,13 +79,19 @@ def _with_outcome(
     same key, and ``orphan`` for a foreign key that is no id in ``parents``. Of any other row one
     copy is kept, and the outcome of the rest is ``repeat``.
     """
+    lacks_parent = []
     for column, parent in table.parents.items():
         ids = parents[parent].select(F.col("id").alias(column))
-        counted = flag_misses(counted, ids, column, f"lacks_{parent}", keys_like=rows)
+        if RAW_TABLES[parent].is_lookup:
+            counted = flag_matches(counted, ids, column, f"has_{parent}", keys_like=rows)
+            lacks_parent.append(~F.col(f"has_{parent}"))
+        else:
+            counted = flag_misses(counted, ids, column, f"lacks_{parent}", keys_like=rows)
+            lacks_parent.append(F.col(f"lacks_{parent}"))
     outcome = (
         F.when(any_of(map(F.isnull, [*table.key, *table.parents])), "null_key")
         .when(F.col("differ"), "conflict")
-        .when(any_of(F.col(f"lacks_{parent}") for parent in table.parents.values()), "orphan")
+        .when(any_of(lacks_parent), "orphan")
         .otherwise("repeat")
     )
     return counted.select(*rows.columns, "copies", outcome.alias("outcome"))
@@ -96,8 +102,11 @@ def _kept_rows(judged: DataFrame) -> DataFrame:
 
 
 def _quarantined_rows(judged: DataFrame) -> DataFrame:
-    surplus = F.col("copies") - (F.col("outcome") == "repeat").cast("int")
-    return repeat_rows(judged.withColumn("copies", surplus), "copies")
+    copies, keeps_one = F.col("copies"), F.col("outcome") == "repeat"
+    single = judged.where((copies == 1) & ~keeps_one).drop("copies")
+    surplus = judged.where(copies > 1).withColumn("copies", copies - keeps_one.cast("int"))
+    # Each input split has few faulty rows, and would leave a tiny file without the rebalancing.
+    return single.unionByName(repeat_rows(surplus, "copies")).hint("rebalance")
 
 
 def _outcome_counts(kept: Tables, quarantined: Tables) -> DataFrame:

@@ -5,6 +5,7 @@ Each table here holds one row many times over. Pairing the copies would give bil
 
 import pytest
 
+from bestiary.operators import frames
 from bestiary.queries import all_queries
 from bestiary.sources.schemas import GROWING_TABLES
 from tests.catalogues import sound_tables
@@ -37,3 +38,9 @@ def copies_dir(tmp_path_factory):
 def test_copies_are_counted_rather_than_paired(spark, copies_dir, name):
     column, value = EXPECTED[name]
     assert bag(all_queries()[name](spark, copies_dir), column) == {(value,): 1}
+
+
+def test_all_copies_but_one_reach_the_quarantine(spark, copies_dir, monkeypatch):
+    monkeypatch.setattr(frames, "COPIES_PER_TASK", 7_000)
+    report = all_queries()["raw_quarantine"](spark, copies_dir)
+    assert bag(report, "outcome", "row_count") == {("kept", 1): 6, ("repeat", COPIES - 1): 6}
