@@ -7,10 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 MAX_BATCH_BYTES = 4 << 20
 
 

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from bestiary.llm.batches import from_lists, map_batches, to_lists
 from bestiary.llm.columns import text_or_empty, with_fields
-from bestiary.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # The split pattern of GPT-2 and of the vocabularies that follow it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -17,13 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bestiary.llm.batches import ranges, scramble
-from bestiary.llm.columns import SPACE, WORD, document_key, let, match_count, text_or_empty
+from bestiary.llm.columns import SPACE, WORD, document_key, let, match_count, text_or_empty, words
 from bestiary.operators.frames import literal_rows
-from bestiary.session import ship_with_tasks
+from bestiary.operators.ordering import top_per_group
 from bestiary.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
 MAX_EPOCHS = 3
@@ -62,12 +60,11 @@ class Mix:
         piece = F.struct("first_word", "n_words", "shard", "slot", "offset")
         wanted = self.pieces.groupBy("document").agg(F.collect_list(piece).alias("pieces"))
 
-        def cut(words: Column) -> Column:
-            return F.transform("pieces", lambda p: p.withField("words", _words_of(words, p)))
+        def cut(tokens: Column) -> Column:
+            return F.transform("pieces", lambda p: p.withField("words", _words_of(tokens, p)))
 
-        texts = self.docs.select(_document().alias("document"), "text").join(wanted, "document")
-        words = F.regexp_extract_all("text", F.lit(WORD), 0)
-        parts = texts.select("document.source", F.inline(let(words, cut)))
+        cuts = F.inline(let(words(F.col("row.text")), cut))
+        parts = self._rows().join(wanted, "document").select("document.source", cuts)
         in_order = F.sort_array(F.collect_list(F.struct("offset", "words")))["words"]
         return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order).alias("words"))
 
@@ -83,16 +80,19 @@ class Mix:
             (F.sum("n_words") == F.max("size")).alias("is_whole"),
         )
 
-        def cut(words: Column) -> Column:
-            return F.array_join(F.flatten(F.transform("pieces", lambda p: _words_of(words, p))), "")
+        def cut(tokens: Column) -> Column:
+            return F.array_join(F.flatten(F.transform("pieces", lambda p: _words_of(tokens, p))), "")
 
-        rows = self.docs.select(_document().alias("document"), F.struct("*").alias("row"))
-        first = F.row_number().over(Window.partitionBy("document").orderBy("document")) == 1
-        rows = rows.withColumn("is_first", first).where("is_first").join(wanted, "document")
+        rows = self._rows().join(wanted, "document")
         excerpt = let(F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0), cut)
         text = F.when(F.col("is_whole"), F.col("row.text")).otherwise(excerpt)
         return rows.select(F.inline(F.array(F.col("row").withField("text", text))))
 
+    def _rows(self) -> DataFrame:
+        """One ``row`` of ``docs`` for each ``document``. Repeats go before the shuffle."""
+        rows = self.docs.select(_document().alias("document"), F.struct("*").alias("row"))
+        return top_per_group(rows, ["document"], ["document"], 1)
+
 
 def mix_sources(
     docs: DataFrame,
@@ -200,8 +200,8 @@ def _document() -> Column:
     return document_key().withField("source", F.col("source").cast("string"))
 
 
-def _words_of(words: Column, piece: Column) -> Column:
-    return F.slice(words, piece["first_word"] + 1, piece["n_words"])
+def _words_of(tokens: Column, piece: Column) -> Column:
+    return F.slice(tokens, piece["first_word"] + 1, piece["n_words"])
 
 
 def _lay_end_to_end(sized: DataFrame, sources: DataFrame) -> DataFrame:

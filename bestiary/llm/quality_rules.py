@@ -133,6 +133,12 @@ def judge_quality(
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
+def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with their columns unchanged."""
+    judged = judge_quality(docs.select("text", F.struct("*").alias("row")), rules)
+    return judged.where("kept").select("row.*")
+
+
 def estimate_rules(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,

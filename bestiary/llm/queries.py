@@ -10,10 +10,15 @@ from bestiary.functions.logic import any_of
 from bestiary.llm import byte_bpe
 from bestiary.llm.chat_format import format_conversations, parse_turns, unescape
 from bestiary.llm.columns import text_or_empty
+from bestiary.llm.hamming_search import nearest_codes, sign_codes
+from bestiary.llm.jaccard_join import jaccard_join
+from bestiary.llm.language_id import train_languages
 from bestiary.llm.mixing import mix_sources
 from bestiary.llm.quality_rules import BASE_RULES, judge_quality
 from bestiary.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from bestiary.llm.token_counts import count_tokens
+from bestiary.llm.toxicity import train_toxicity
+from bestiary.sources.scratch import materialize
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -37,6 +42,38 @@ def rotating_weights(sources: list[str | None]) -> list[int]:
     return [index % 3 + 1 for index in range(len(sources))]
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model of the ``labels`` that are not held out."""
+    docs = read_table(spark, data_dir)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at 90% of the three-word shingles."""
+    return jaccard_join(read_table(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the ten whose signs differ from its own the least."""
+    codes = sign_codes(read_table(spark, data_dir, "embeddings"), "embedding")
+    codes = materialize(codes.select("vec_id", "code"))
+    return nearest_codes(codes, codes.where(F.col("vec_id") % 20 == 0), key="vec_id", k=10)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model of the documents that are not held out."""
+    docs = read_table(spark, data_dir).withColumn("held_out", is_held_out())
+    predictions = train_languages(docs.where("NOT held_out")).predict(docs)
+    return predictions.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document. A document stands for a repository, owned by its source."""
 

@@ -108,6 +108,15 @@ def scan_secrets(
     return joined.select("docs.*", secrets).drop(keyed["secrets"])
 
 
+def redact_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
+    """Mask in ``text`` what ``scan_secrets`` finds, except examples. Nothing else changes."""
+    holders = F.col(repository).alias("repository"), F.col(owner).alias("owner")
+    rows = docs.select("doc_id", "text", *holders, F.struct("*").alias("row"))
+    sensitive = F.filter("secrets", lambda span: span["verdict"] != "example")
+    masked = F.col("row").withField("text", redact(F.col("text"), sensitive))
+    return scan_secrets(rows, "repository", "owner").select(masked.alias("row")).select("row.*")
+
+
 def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """``text`` with a ``mask`` in place of each stretch that ``spans``, ordered by start, cover."""
 

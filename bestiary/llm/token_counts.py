@@ -14,9 +14,6 @@ from tokenizers import Tokenizer
 
 from bestiary.llm.batches import map_batches
 from bestiary.llm.columns import text_or_empty
-from bestiary.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 CACHED_WORDS = 1 << 19
 LONGEST_CACHED_WORD = 64
