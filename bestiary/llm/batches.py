@@ -1,13 +1,16 @@
 """Running NumPy and Arrow code over a column, in batches of a bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from queue import SimpleQueue
+from threading import Semaphore, Thread
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BATCH_BYTES = 4 << 20
+STALL_SECONDS = 3.0
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
@@ -28,12 +31,49 @@ def map_batches(
     """Apply to each batch of ``values`` a function that is set up once for each task."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(make_function(), batches)
+        yield from map(make_function(), keep_reading(batches))
 
     limit_batch_bytes(spark)
     return F.arrow_udf(apply, result_type)(values)
 
 
+def map_rows(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` with the bounded batches and the guard against stalls of ``map_batches``."""
+    limit_batch_bytes(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(keep_reading(batches)), schema)
+
+
+def keep_reading[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Pass a worker's input on, and read one batch ahead for each ``STALL_SECONDS`` that it rests.
+
+    A worker and its JVM share one socket. When the worker's receive buffer overflows, some Linux
+    kernels also drop the acknowledgements of what it sends, until it reads again. A worker that is
+    in the middle of writing a large result would then wait forever.
+    """
+    ready, wanted = SimpleQueue(), Semaphore(0)
+
+    def read() -> None:
+        try:
+            for batch in batches:
+                ready.put(batch)
+                wanted.acquire(timeout=STALL_SECONDS)
+            ready.put(None)
+        except Exception as error:
+            ready.put(error)
+
+    Thread(target=read, daemon=True).start()
+    while (batch := ready.get()) is not None:
+        if isinstance(batch, Exception):
+            raise batch
+        yield batch
+        if ready.empty():
+            wanted.release()
+
+
 def struct_of(**fields: Sequence) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
 

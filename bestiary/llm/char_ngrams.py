@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.draws import is_drawn
-from bestiary.llm.batches import limit_batch_bytes, map_batches, to_lists
+from bestiary.llm.batches import map_batches, map_rows, to_lists
 from bestiary.llm.columns import text_or_empty
 from bestiary.sources.scratch import materialize
 
@@ -123,9 +123,8 @@ def ngram_evidence(examples: DataFrame, sizes: Mapping, orders: Sequence[int]) -
     ``evidence`` says by how many standard deviations the label has more than its share of them.
     ``sizes`` are the ``label_counts``.
     """
-    limit_batch_bytes(examples.sparkSession)
     schema = f"label {dict(examples.dtypes)['label']}, bucket bigint, inside bigint"
-    holders = examples.select("label", "text").mapInArrow(partial(_count_holders, orders), schema)
+    holders = map_rows(examples.select("label", "text"), partial(_count_holders, orders), schema)
     counts = holders.groupBy("label", "bucket").agg(F.sum("inside").alias("inside"))
 
     inside, total = F.col("inside"), F.sum("inside").over(Window.partitionBy("bucket"))
@@ -149,7 +148,7 @@ def feature_matrix(examples: DataFrame, features: NgramFeatures) -> tuple[np.nda
             yield described.append_column("values", values)
 
     keys = examples.select("doc_id", "label").schema.toDDL()
-    rows = examples.mapInArrow(sparse_rows, f"{keys}, columns array<int>, values array<float>")
+    rows = map_rows(examples, sparse_rows, f"{keys}, columns array<int>, values array<float>")
     table = rows.toArrow()
     # A fixed order of rows makes the sums of the fit, and so the model, the same on every run.
     order = pc.sort_indices(table, [("doc_id", "ascending"), ("label", "ascending")])

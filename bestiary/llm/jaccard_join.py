@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestiary.llm.batches import map_rows
 from bestiary.llm.neighborhoods import isolated_ids, neighborhoods
 from bestiary.llm.shingles import shingle_sets
 from bestiary.llm.voronoi import REGION_DOCS, JoinSettings, link_regions
@@ -118,7 +119,7 @@ def _shingle(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     marked = unique.join(isolated.withColumn("is_isolated", F.lit(True)), "doc_id", "left")
     is_alone = (F.col("is_isolated") & (F.col("n_rows") == 1)).alias("is_alone")
     schema = "doc_id bigint, n_shingles bigint, fingerprint binary, shingles binary"
-    return marked.select("doc_id", "text", is_alone).mapInArrow(shingle_batches, schema)
+    return map_rows(marked.select("doc_id", "text", is_alone), shingle_batches, schema)
 
 
 @contextmanager

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bestiary.llm.batches import limit_batch_bytes
-from bestiary.llm.shingles import shingle_sets
+from bestiary.llm.batches import map_rows
+from bestiary.llm.shingles import shingle_sets, unpack
 from bestiary.operators.hierarchy import components
 from bestiary.operators.joins import balanced_join
 from bestiary.sources.scratch import materialize
@@ -47,10 +47,6 @@ def neighborhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Each set picks its quota of parts, the rarest first, so that common passages go unused. Since
     all follow one order, similar sets pick a part in common.
     """
-
-    def unpack(packed: pa.Array) -> list[np.ndarray]:
-        return [np.frombuffer(each, np.uint64) for each in packed.to_pylist()]
-
     parts = materialize(_parts(sets.select("doc_id", "shingles"), unpack, threshold).drop("n_cuts"))
     holders = parts.groupBy("part").agg(F.count("*").alias("n"), F.min("doc_id").alias("parent"))
     cut = Window.partitionBy("doc_id", "quota")
@@ -103,5 +99,4 @@ def _parts(
                 columns = [np.concatenate(hashes), *(np.repeat(c, counts[1]) for c in described)]
                 yield pa.record_batch(columns, ["part", "doc_id", "quota", "n_parts", "n_cuts"])
 
-    limit_batch_bytes(rows.sparkSession)
-    return rows.mapInArrow(cut_batches, _PART_COLUMNS)
+    return map_rows(rows, cut_batches, _PART_COLUMNS)

@@ -35,6 +35,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def unpack(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The sets in a binary column, each stored as the bytes of its hashes."""
+    return [np.frombuffer(each, np.uint64) for each in packed.to_pylist()]
+
+
 def difference_sizes(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The size of the symmetric difference of each left set and each right one.
 

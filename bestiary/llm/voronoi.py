@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.batches import limit_batch_bytes
-from bestiary.llm.shingles import difference_sizes, jaccard_distances
+from bestiary.llm.batches import map_rows
+from bestiary.llm.shingles import difference_sizes, jaccard_distances, unpack
 from bestiary.operators.frames import union_all
 from bestiary.operators.joins import balanced_join
 from bestiary.operators.ordering import top_per_group
@@ -120,8 +120,8 @@ def _load(settings: JoinSettings) -> Column:
     return F.least(F.greatest(by_length, F.lit(1 / settings.region_docs)), F.lit(0.5))
 
 
-def _gathered() -> Column:
-    return F.collect_list(F.struct(*_MEMBER)).alias("members")
+def _gathered(*more_columns: str) -> Column:
+    return F.collect_list(F.struct(*_MEMBER, *more_columns)).alias("members")
 
 
 def _divide(crowds: DataFrame, depth: int, settings: JoinSettings) -> DataFrame:
@@ -133,16 +133,21 @@ def _divide(crowds: DataFrame, depth: int, settings: JoinSettings) -> DataFrame:
     pieces = crowds.withColumn("piece", F.pmod(draw, "n_pieces")).unionByName(
         sample.where(is_small).withColumn("piece", every_piece), allowMissingColumns=True
     )
+    gathered = pieces.groupBy("region", "piece").agg(_gathered("region", "place"))
+
+    def divide_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in batch["members"]):
+            rows = pa.Table.from_struct_array(piece.values)
+            yield from _divide_piece(rows, depth, settings).to_batches()
+
     schema = "doc_id long, copies long, size long, guest long, shingles binary, region string"
-    return pieces.groupBy("region", "piece").applyInArrow(
-        lambda rows: _divide_piece(rows, depth, settings), f"{schema}, ring long"
-    )
+    return map_rows(gathered.select("members"), divide_batches, f"{schema}, ring long")
 
 
 def _divide_piece(rows: pa.Table, depth: int, settings: JoinSettings) -> pa.Table:
-    sample = _unpack(rows.filter(pc.is_valid(rows["place"])).sort_by("place")["shingles"])
+    sample = unpack(rows.filter(pc.is_valid(rows["place"])).sort_by("place")["shingles"])
     members = rows.filter(pc.is_null(rows["place"]))
-    sets = _unpack(members["shingles"])
+    sets = unpack(members["shingles"])
     pivots = choose_pivots(sample, settings.radius) if depth < MAX_DEPTH else []
     if not sets:
         changes = {"ring": pa.nulls(0, pa.int64())}
@@ -229,7 +234,7 @@ def _join_tiles(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
         for batch in batches:
             members = batch["members"].flatten()
             numbers = [members.field(name).to_numpy() for name in _MEMBER[:-1]]
-            columns = [*numbers, _unpack(members.field("shingles"))]
+            columns = [*numbers, unpack(members.field("shingles"))]
             bounds = np.cumsum([0, *batch["members"].value_lengths().to_pylist()])
             found = [
                 _join_tile(settings.threshold, *(column[start:end] for column in columns))
@@ -237,8 +242,7 @@ def _join_tiles(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
             ]
             yield pa.record_batch(list(np.hstack(found)), ["node", "parent", "n_links"])
 
-    limit_batch_bytes(tiles.sparkSession)
-    return tiles.mapInArrow(join_batches, "node bigint, parent bigint, n_links bigint")
+    return map_rows(tiles, join_batches, "node bigint, parent bigint, n_links bigint")
 
 
 def _join_tile(
@@ -260,7 +264,3 @@ def _join_tile(
     while not np.array_equal(least, before):
         least, before = np.where(links, least, least[:, None]).min(axis=1), least
     return np.array([ids, least, links @ copies])[:, links.any(axis=1)]
-
-
-def _unpack(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(each, np.uint64) for each in packed.to_pylist()]
