@@ -9,16 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.frames import as_list, shuffle_partitions
-from bestiary.sources.scratch import materialize
+from bestiary.sources.scratch import materialize, materialize_counting
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
 MAX_HOT_KEYS = 256
+MAX_BROADCAST_KEYS = 1_000_000
 
 # A hot key is cut so finely that an average task could take this many of its pieces.
 PIECES_PER_TASK = 4
 
 _SALT = "_salt"
+_RIGHT_SALT = "_right_salt"
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
 
@@ -36,11 +38,13 @@ def balanced_join(
     turn. The plan depends on what is under the session's broadcast threshold:
 
     - If every right side is, Spark broadcasts them and ``left`` is not shuffled.
-    - If ``left`` is, the right sides are cut down to its keys before they are shuffled.
+    - If ``left`` is, and a count shows at most ``MAX_BROADCAST_KEYS`` keys, the right sides are cut
+      down to those before they are shuffled.
     - Otherwise a sample finds the keys that would overload a task. Their left rows are cut into
       pieces, and only their partners are copied to each piece. Adaptive execution cannot do this
       where a right side ends in an aggregation or where several joins share one shuffle, and most
-      joins in this library are of those kinds.
+      joins in this library are of those kinds. A single right side that may repeat its keys is
+      treated likewise. Several are taken to be details, with few rows for a key.
 
     ``keys_like`` is sampled instead of ``left``. Pass it when ``left`` is costly to compute and
     takes its keys from a plain table.
@@ -52,21 +56,34 @@ def balanced_join(
         return _join_each(left, rights, keys, how)
     if fits_broadcast(left) and how != "inner":
         # Only in an inner join can Spark broadcast the left side itself.
-        rights = [right.join(F.broadcast(left.select(keys)), keys, "left_semi") for right in rights]
+        wanted, n_keys, _ = materialize_counting(left.select(keys).distinct())
+        if n_keys <= MAX_BROADCAST_KEYS:
+            rights = [right.join(F.broadcast(wanted), keys, "left_semi") for right in rights]
     if how in _FILTERING_JOINS:
         rights = [right.select(keys).distinct() for right in rights]
     # Equal values of different types have different hashes, so they could not be paired.
     same_types = all(right.select(keys).dtypes == left.select(keys).dtypes for right in rights)
     hot = hot_keys(sampled, keys) if same_types and not fits_broadcast(sampled) else {}
-    if not hot:
-        return _join_each(left, rights, keys, how)
-
-    pieces = _pieces_of(keys, hot)
-    # The input partition tells identical rows apart, and stays the same when a task is retried.
-    salted = left.withColumn(_SALT, F.spark_partition_id() % pieces)
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    copied = [right.withColumn(_SALT, every_salt) for right in rights]
-    return _join_each(salted, copied, [*keys, _SALT], how).drop(_SALT)
+    may_fan_out = same_types and len(rights) == 1 and not _is_unique(rights[0], keys)
+    hot_right = hot_keys(rights[0].dropna(subset=keys), keys) if may_fan_out else {}
+
+    salts = []
+    if hot:
+        left = _dealt_out(left, _pieces_of(keys, hot), _SALT)
+        salts.append(_SALT)
+    if hot_right:
+        rights = [_dealt_out(rights[0], _pieces_of(keys, hot_right), _RIGHT_SALT)]
+        left = _copied(left, _pieces_of(keys, hot_right), _RIGHT_SALT)
+        salts.append(_RIGHT_SALT)
+    if hot:
+        rights = [_copied(right, _pieces_of(keys, hot), _SALT) for right in rights]
+    if not hot_right or how == "inner":
+        return _join_each(left, rights, [*keys, *salts], how).drop(*salts)
+
+    # A sampled key has partners, so a copy that has met an empty piece is no unmatched row.
+    joined = left.join(rights[0].withColumn("_matched", F.lit(True)), [*keys, *salts], how)
+    is_real = F.col("_matched") | (_pieces_of(keys, hot_right) == 1)
+    return joined.where(is_real).drop(*salts, "_matched")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -133,6 +150,26 @@ def _join_each(left: DataFrame, rights: Sequence[DataFrame], on: list[str], how:
     return reduce(lambda joined, right: joined.join(right, on, how), rights, left)
 
 
+def _is_unique(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the plan alone shows that no key repeats, as after an aggregation by the keys."""
+    return rows.select(keys)._jdf.queryExecution().optimizedPlan().distinctKeys().nonEmpty()
+
+
+def _dealt_out(rows: DataFrame, pieces: Column, salt: str) -> DataFrame:
+    """Deal the rows of each hot key to its pieces in turn, wherever in the input they lie.
+
+    Each task first sorts its hot rows by content. If it is retried and gets its rows in another
+    order, every piece therefore still receives the same ones.
+    """
+    content = F.when(pieces > 1, F.xxhash64(F.struct("*").cast("string")))
+    ordered = rows.withColumn(salt, content).sortWithinPartitions(salt)
+    return ordered.withColumn(salt, (F.monotonically_increasing_id() % pieces).cast("int"))
+
+
+def _copied(rows: DataFrame, pieces: Column, salt: str) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
 def _pieces_of(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
     """The number of pieces of a row's key. A map is slow to search, so a set is asked first."""
     key_hash = F.xxhash64(*keys)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bestiary.operators import joins
 from bestiary.operators.frames import literal_rows
 from bestiary.operators.joins import balanced_join, flag_matches, flag_misses, hot_keys, join_groups
 from tests.support import bag, physical_plan, settings
@@ -37,18 +38,38 @@ def test_keys_of_different_types_still_meet(as_if_large, left, right):
     assert bag(balanced_join(left, narrow, on="key")) == bag(left.join(right, "key"))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    partners = spark.range(90_000).toDF("key").groupBy("key").count()
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+@pytest.mark.parametrize("is_hot", ["id % 3 = 0", "id < 100000"])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_side, is_hot):
+    """The hot rows are identical, and lie either everywhere or all in one input partition."""
+    rows = spark.range(300_000, numPartitions=3).selectExpr(f"if({is_hot}, 0, id) AS key")
+    partners = spark.range(300_000).toDF("key").groupBy("key").count()
+    sides = (rows, partners) if hot_side == "left" else (partners, rows)
     plain = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
     }
     with settings(spark, plain):
-        joined = balanced_join(rows, partners, on="key").withColumn("task", F.spark_partition_id())
-        sizes = bag(joined, "task").values()
-    assert sum(sizes) == 90_000
-    assert max(sizes) < 1.8 * 90_000 / 8
+        joined = balanced_join(*sides, on="key").withColumn("task", F.spark_partition_id())
+        sizes = dict(joined.groupBy("task").count().collect()).values()
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 1.8 * 300_000 / 32
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_splitting_a_hot_right_side_changes_no_row(as_if_large, left, right, how):
+    joined = balanced_join(right, left, on="key", how=how)
+    assert "_right_salt" in physical_plan(joined)
+    assert bag(joined) == bag(right.join(left, "key", how))
+
+
+def test_the_keys_of_a_small_left_side_are_broadcast_once_each_and_if_few(spark, left, monkeypatch):
+    large = spark.range(2_000_000).toDF("key")
+    for most, is_broadcast in ((10, True), (9, False)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most)
+        plan = physical_plan(balanced_join(left, large, on="key", how="left"))
+        assert ("Broadcast" in plan) == is_broadcast
 
 
 def test_a_key_is_cut_into_pieces_by_its_size(spark, as_if_large):
