@@ -1,23 +1,27 @@
 """Grouping creatures by the shape of their stats, with k-means.
 
 k-means can settle on a poor grouping, and starting over on the whole table would be costly. So
-many starts are tried on a small sample, and the best is refined on all rows, one aggregation per
-step, until the centres stand still.
+a few passes over all rows draw weighted candidates (k-means||, Bahmani et al., 2012), many starts
+are tried on those, and the best is refined on all rows until the centres stand still.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.functions.draws import is_drawn
 from bestiary.learning.features import complete_stats
-from bestiary.operators.frames import stable_sample
 from bestiary.plans.models.rollups import CORE_STATS
 from bestiary.sources.inputs import Tables
-from bestiary.sources.scratch import materialize_counting
+from bestiary.sources.scratch import materialize
 
-SAMPLE_SIZE = 2_000
+logger = logging.getLogger(__name__)
+
+SEEDING_PASSES = 4
+CANDIDATES_PER_GROUP = 4
 STARTS = 12
 MAX_STEPS = 50
 TOLERANCE = 1e-4
@@ -27,50 +31,76 @@ def archetypes(staging: Tables, groups: int = 6) -> DataFrame:
     """The ``archetype`` of each creature with six positive stats, and its ``distance`` from it.
 
     A profile is the six stats as shares of their sum, so overall strength plays no part. The
-    distance is measured to the mean profile of the group's members.
+    distance is measured to the mean profile of the group's members. If the centres still move
+    after ``MAX_STEPS``, the grouping so far is returned with a warning in the log.
     """
     total = sum(F.col(stat).cast("double") for stat in CORE_STATS)
     positive = complete_stats(staging).where(F.least(*CORE_STATS) > 0)
     shares = [(F.col(stat) / total).alias(stat) for stat in CORE_STATS]
-    profiles, size, _ = materialize_counting(positive.select("creature_id", *shares))
-    sample = stable_sample(profiles, "creature_id", size, SAMPLE_SIZE).select(*CORE_STATS).collect()
-    means = _best_start(np.array(sorted(sample) or [[0.0] * len(CORE_STATS)]), groups)
+    profiles = materialize(positive.select("creature_id", *shares))
+    means = _best_start(*_weighted_candidates(profiles, groups), groups)
 
     for _ in range(MAX_STEPS):
         centres, means = means, means.copy()
-        grouped = profiles.withColumn("to_centres", _squared_distances(centres)).withColumn(
-            "archetype", F.array_position("to_centres", F.array_min("to_centres")) - 1
-        )
+        grouped = _assigned(profiles, centres)
         for archetype, *mean in grouped.groupBy("archetype").avg(*CORE_STATS).collect():
             means[archetype] = mean
         if np.abs(means - centres).max() < TOLERANCE:
             break
+    else:
+        logger.warning("The archetypes have not converged in %d steps", MAX_STEPS)
     distance = F.sqrt(_squared_distances(means)[F.col("archetype")])
     return grouped.select("creature_id", "archetype", distance.alias("distance"))
 
 
+def _weighted_candidates(profiles: DataFrame, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Profiles drawn by their squared distance from earlier ones, and the rows nearest to each."""
+    first = profiles.orderBy(F.xxhash64("creature_id")).select(*CORE_STATS).take(1)
+    candidates = first or [[0.0] * len(CORE_STATS)]
+    for seed in range(SEEDING_PASSES):
+        gaps = profiles.withColumn("gap", F.array_min(_squared_distances(candidates)))
+        total = gaps.agg(F.sum("gap")).first()[0]
+        if not total:
+            break
+        chance = F.col("gap") * (CANDIDATES_PER_GROUP * groups / total)
+        drawn = gaps.where(is_drawn(F.col("creature_id"), chance, seed))
+        candidates += sorted(drawn.select(*CORE_STATS).collect())
+    weights = dict(sorted(_assigned(profiles, candidates).groupBy("archetype").count().collect()))
+    return np.array(candidates)[list(weights) or [0]], np.array(list(weights.values()) or [1])
+
+
+def _assigned(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    measured = profiles.withColumn("to_centres", _squared_distances(centres))
+    nearest = F.array_position("to_centres", F.array_min("to_centres")) - 1
+    return measured.withColumn("archetype", nearest)
+
+
 def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
     sums = [
-        " + ".join(f"({stat} - {x:.12f}D) * ({stat} - {x:.12f}D)" for stat, x in zip(CORE_STATS, c))
+        " + ".join(f"({stat} - {x:.17e}D) * ({stat} - {x:.17e}D)" for stat, x in zip(CORE_STATS, c))
         for c in centres
     ]
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _best_start(sample: np.ndarray, groups: int) -> np.ndarray:
-    """The centres of the tightest of several k-means++ runs; fewer if the sample has too few."""
+def _best_start(points: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
+    """The centres of the tightest of several k-means++ runs; fewer if there are too few points."""
     random = np.random.default_rng(0)
 
     def to_centres(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * to_centres(centres).min(axis=1)
 
     def one_run() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < groups and (gaps := to_centres(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
+        centres = random.choice(points, 1, p=weights / weights.sum())
+        while len(centres) < groups and (gaps := costs(centres)).any():
+            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
         for _ in range(10):
             nearest = to_centres(centres).argmin(axis=1)
-            centres = np.array([sample[nearest == n].mean(axis=0) for n in np.unique(nearest)])
+            members = (nearest == np.unique(nearest)[:, None]) * weights
+            centres = members @ points / members.sum(axis=1, keepdims=True)
         return centres
 
-    return min((one_run() for _ in range(STARTS)), key=lambda c: to_centres(c).min(axis=1).sum())
+    return min((one_run() for _ in range(STARTS)), key=lambda centres: costs(centres).sum())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.learning.features import is_held_out, log_scaled, stat_levels
+from bestiary.learning.features import PLAUSIBLE, Bounds, is_held_out, log_scaled, stat_levels
 from bestiary.learning.linear import fitted_value
 from bestiary.sources.inputs import Tables
 from bestiary.sources.scratch import materialize
@@ -11,14 +11,14 @@ from bestiary.sources.scratch import materialize
 _SIZES = ("height_decimetres", "weight_hectograms")
 
 
-def imputed_experience(staging: Tables) -> DataFrame:
+def imputed_experience(staging: Tables, bounds: Bounds = PLAUSIBLE) -> DataFrame:
     """Each creature's ``predicted`` base experience, which is ``filled`` in where none is known."""
     creatures = materialize(
         staging["stg_creature"]
         .where(F.isnotnull("creature_id"))
         .groupBy("creature_id")
         .agg(*[F.max(name).alias(name) for name in ("base_experience", *_SIZES)])
-        .join(stat_levels(staging), "creature_id", "left")
+        .join(stat_levels(staging, bounds), "creature_id", "left")
         .withColumn("is_test", is_held_out(F.col("creature_id")))
     )
     stat, effort = F.col("mean_stat"), F.col("mean_effort")

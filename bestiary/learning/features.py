@@ -1,6 +1,6 @@
 """What the models learn from, and which rows they must not learn from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from bestiary.sources.inputs import Tables
 
 HELD_OUT_ONE_IN = 5
 
+Bounds = Mapping[str, tuple[int, int]]
+
 # Values outside these bounds are placeholders or typing errors, and would drag a linear model.
-PLAUSIBLE_STAT = (1, 255)
-PLAUSIBLE_EFFORT = (0, 3)
+PLAUSIBLE = {"base_stat": (1, 255), "effort_value": (0, 3)}
 
 
 def is_held_out(identifier: Column) -> Column:
@@ -25,21 +26,22 @@ def complete_stats(staging: Tables) -> DataFrame:
     return core_stats(staging).select("creature_id", *CORE_STATS).dropna()
 
 
-def stat_levels(staging: Tables) -> DataFrame:
+def stat_levels(staging: Tables, bounds: Bounds = PLAUSIBLE) -> DataFrame:
     """The typical core stat and effort of each creature.
 
-    These are means of the plausible values, so unlike totals they hardly move when a row is
-    missing or repeated.
+    These are means, so unlike totals they hardly move when a row is missing or repeated. Where a
+    column has ``bounds``, values outside them do not count.
     """
 
-    def plausible(column: str, bounds: Sequence[int]) -> Column:
-        return F.when(F.col(column).between(*bounds), F.col(column))
+    def plausible(column: str) -> Column:
+        value = F.col(column)
+        return F.when(value.between(*bounds[column]), value) if column in bounds else value
 
     is_core = F.col("stat_id").isin(*core_stat_ids(staging["stg_stats"]).values())
     by_creature = staging["stg_creature_stats"].where(is_core).groupBy("creature_id")
     return by_creature.agg(
-        F.avg(plausible("base_stat", PLAUSIBLE_STAT)).alias("mean_stat"),
-        F.avg(plausible("effort_value", PLAUSIBLE_EFFORT)).alias("mean_effort"),
+        F.avg(plausible("base_stat")).alias("mean_stat"),
+        F.avg(plausible("effort_value")).alias("mean_effort"),
     )
 
 

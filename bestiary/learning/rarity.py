@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.casts import as_flag
-from bestiary.learning.features import is_held_out, log_scaled, stat_levels
+from bestiary.learning.features import PLAUSIBLE, Bounds, is_held_out, log_scaled, stat_levels
 from bestiary.learning.linear import fitted_probability
 from bestiary.operators.joins import balanced_join
 from bestiary.plans.models.staging import staged
@@ -13,29 +13,39 @@ from bestiary.sources.scratch import materialize
 
 MEASURES = ("capture_rate", "base_happiness", "gender_rate", "hatch_counter")
 GENDERLESS = -1
-GROWTH_RATES_TOLD_APART = 16
+# A growth rate is judged as if it also had this many species of the usual rarity.
+PRIOR_SPECIES = 10
 
 
-def rarity_scores(raw: Tables) -> DataFrame:
+def rarity_scores(raw: Tables, bounds: Bounds = PLAUSIBLE) -> DataFrame:
     """Each species with its flag ``is_rare``, and the ``score`` from 0 to 1 of its measures."""
-    species = materialize(_species_measures(raw))
+    species = materialize(_with_growth_odds(materialize(_species_measures(raw, bounds))))
     training = species.where(~F.col("is_test"))
-    # Growth rate is a code, so each common one gets a weight; the others share the intercept.
-    rates = training.dropna(subset="growth_rate_id").groupBy("growth_rate_id").count()
-    common = rates.orderBy(F.desc("count"), "growth_rate_id").take(GROWTH_RATES_TOLD_APART)
     features = [
         *map(log_scaled, MEASURES),
         log_scaled("base_happiness") ** 2,
         F.col("gender_rate") == GENDERLESS,
         F.col("weakest"),
         F.col("strongest"),
-        *(F.col("growth_rate_id").eqNullSafe(row.growth_rate_id) for row in common),
+        F.col("growth_odds"),
     ]
     score = fitted_probability(training, features, "is_rare")
     return species.select("species_id", "is_rare", "is_test", score.alias("score"))
 
 
-def _species_measures(raw: Tables) -> DataFrame:
+def _with_growth_odds(species: DataFrame) -> DataFrame:
+    """Stand in for each growth rate, which is a code, by its log-odds of rarity in training.
+
+    That is one feature however many codes there are. It is null for a code that training lacks.
+    """
+    training, rare, count = species.where(~F.col("is_test")), F.count_if("is_rare"), F.count("*")
+    usual = training.agg((rare + 1) / (count + 2)).first()[0]
+    share = (rare + usual * PRIOR_SPECIES) / (count + PRIOR_SPECIES)
+    odds = training.groupBy("growth_rate_id").agg(F.log(share / (1 - share)).alias("growth_odds"))
+    return balanced_join(species, odds, on="growth_rate_id", how="left")
+
+
+def _species_measures(raw: Tables, bounds: Bounds) -> DataFrame:
     """One row for each species id. Of repeated rows, the greatest value of each measure counts."""
     is_rare = as_flag(F.col("is_legendary")) | as_flag(F.col("is_mythical"))
     species = (
@@ -49,7 +59,7 @@ def _species_measures(raw: Tables) -> DataFrame:
     )
     creatures = raw["raw_creature"].select(F.col("id").alias("creature_id"), "species_id")
     strength = (
-        balanced_join(creatures, stat_levels(staged(raw)), on="creature_id")
+        balanced_join(creatures, stat_levels(staged(raw), bounds), on="creature_id")
         .groupBy("species_id")
         .agg(F.min("mean_stat").alias("weakest"), F.max("mean_stat").alias("strongest"))
     )

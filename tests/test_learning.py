@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from bestiary.learning import queries
+from bestiary.learning import archetypes, queries
 from bestiary.plans.models.rollups import CORE_STATS
 from bestiary.plans.models.sql import CORE_STAT_ROLLUP
 from tests.catalogues import awkward_tables, rows, stat_rows
@@ -113,6 +113,20 @@ def test_archetypes_are_settled_around_the_means_of_their_members(spark, request
     assert (distances.argmin(axis=1) == result.archetype).mean() >= 0.99
 
 
+def test_archetypes_that_have_not_converged_are_reported(spark, small_dir, monkeypatch, caplog):
+    monkeypatch.setattr(archetypes, "MAX_STEPS", 1)
+    queries.stat_archetypes(spark, small_dir)
+    assert "have not converged" in caplog.text
+
+
+def test_the_rarest_of_many_growth_rates_still_move_the_score(spark, tmp_path):
+    rates = [rate for rate in range(18) for _ in range(20 if rate >= 16 else 30)]
+    values = [(n, rate, int(rate == 17)) for n, rate in enumerate(rates)]
+    species = {"raw_creature_species": rows("id growth_rate_id is_legendary", *values)}
+    scored = queries.legendary_classifier(spark, write_folder(tmp_path, species)).collect()
+    assert all((row.score > 0.5) == row.is_rare for row in scored)
+
+
 def test_archetypes_explain_most_of_the_catalogues_spread(spark, medium_dir):
     spread = ((profiles_of(medium_dir) - profiles_of(medium_dir).mean()) ** 2).to_numpy().sum()
     distances = queries.stat_archetypes(spark, medium_dir).toPandas().distance
