@@ -10,25 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from bestiary.operators.frames import literal_rows, row_counts
 from bestiary.operators.profile import control_totals
 from bestiary.plans.build.layers import BuildResult, build
+from bestiary.plans.build.trial import compare_trial
 from bestiary.plans.changes.deliveries import upsert_delivery
 from bestiary.plans.changes.incremental import MART, IncrementalMart
 from bestiary.plans.changes.preview import mart_impact, measure_drift
 from bestiary.plans.changes.revisions import merge_revisions
+from bestiary.plans.ingest.by_header import load_by_header
 from bestiary.plans.ingest.full_export import export_raw_layer, reload_raw_layer
-from bestiary.plans.ingest.loader import audit_raw_layer, load_raw_layer
+from bestiary.plans.ingest.loader import audit_raw_layer, load_raw_layer, sync_delivery
 from bestiary.plans.ingest.tolerant import build_from_delivery, load_with_quarantine
 from bestiary.plans.job_result import JobResult
 from bestiary.plans.models.catalog import DEFAULT_TARGETS, MODELS, attach_warehouse, stored_models
-from bestiary.plans.quality.dictionary import describe_models
+from bestiary.plans.quality.dictionary import describe_models, describe_sources
 from bestiary.plans.quality.quarantine import split_raw_layer
 from bestiary.plans.quality.report import run_suite, store_failing_values
 from bestiary.plans.quality.sampling import draw_sample
 from bestiary.queries import all_queries
 from bestiary.session import create_session
-from bestiary.sources.delivery_folder import read_delivery
+from bestiary.sources.delivery_folder import holds_lines, read_delivery
 from bestiary.sources.inputs import Tables, raw_tables, read_input, stream_input
-from bestiary.sources.schemas import DECLARED_FILES, LOOKUP_TABLES, tables_of_files
-from bestiary.sources.warehouse import AUDIT, RAW, Warehouse
+from bestiary.sources.schemas import DECLARED_FILES, LOOKUP_TABLES, UnusableInput, tables_of_files
+from bestiary.sources.warehouse import AUDIT, DEFAULT, RAW, STAGING, Warehouse
 from bestiary.streaming.ingest import start_ingest
 from bestiary.streaming.revisions import start_daily_counts, start_latest_stats
 from bestiary.streaming.stats import start_effort_mart, start_stat_checks, start_stat_tiers
@@ -36,6 +38,7 @@ from bestiary.streaming.stats import start_effort_mart, start_stat_checks, start
 SHOWN_ROWS = 100
 SHOWN_CHARACTERS = 120
 
+_NAMED_SCHEMAS = (RAW, STAGING, DEFAULT)
 _FEED_STREAMS = {
     "ingest": (start_ingest, "export_lines"),
     "latest-stats": (start_latest_stats, "stat_revisions"),
@@ -50,20 +53,28 @@ _STAT_STREAMS = {
 
 def _load(spark: SparkSession, args: Namespace) -> JobResult:
     """Load a CSV delivery with inferred types. Fails unless every file is loaded."""
-    warehouse, lines = Warehouse(spark, args.warehouse), _delivery(spark, args, args.files)
-    return load_raw_layer(warehouse, lines, args.files, args.refresh)
+    warehouse = _warehouse(spark, args)
+    if holds_lines(spark, args.delivery):
+        return load_raw_layer(warehouse, _delivery(spark, args), args.files, args.refresh)
+    return load_by_header(warehouse, args.delivery, args.files, dict(args.rename or ()))
+
+
+def _sync(spark: SparkSession, args: Namespace) -> JobResult:
+    """Fetch the files that the landing zone lacks, without loading. Fails if one is unavailable."""
+    lines = _delivery(spark, args, args.files)
+    return sync_delivery(_warehouse(spark, args), lines, args.files, args.refresh)
 
 
 def _load_tolerant(spark: SparkSession, args: Namespace) -> JobResult:
     """Load a CSV delivery with declared types, and quarantine its bad lines."""
-    warehouse, lines = Warehouse(spark, args.warehouse), _delivery(spark, args, args.files)
+    warehouse, lines = _warehouse(spark, args), _delivery(spark, args, args.files)
     return _sizes(load_with_quarantine(warehouse, lines, args.files))
 
 
 def _import_parquet(spark: SparkSession, args: Namespace) -> JobResult:
     """Replace raw tables with the Parquet tables of an input folder."""
     raw = raw_tables(spark, args.input, [table.name for table in tables_of_files(args.files)])
-    return _sizes(Warehouse(spark, args.warehouse).replace_all(RAW, raw))
+    return _sizes(_warehouse(spark, args).replace_all(RAW, raw))
 
 
 def _export(spark: SparkSession, args: Namespace) -> JobResult:
@@ -74,13 +85,13 @@ def _export(spark: SparkSession, args: Namespace) -> JobResult:
 
 def _reload(spark: SparkSession, args: Namespace) -> JobResult:
     """Replace the whole raw layer from such an export."""
-    stored = reload_raw_layer(Warehouse(spark, args.warehouse), args.folder)
+    stored = reload_raw_layer(_warehouse(spark, args), args.folder)
     return JobResult(control_totals(stored))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> JobResult:
     """Report on landed files and raw tables without writing. Fails if a table is missing."""
-    return audit_raw_layer(Warehouse(spark, args.warehouse), args.files)
+    return audit_raw_layer(_warehouse(spark, args), args.files)
 
 
 def _check(spark: SparkSession, args: Namespace) -> JobResult:
@@ -90,34 +101,48 @@ def _check(spark: SparkSession, args: Namespace) -> JobResult:
 
 def _failing_values(spark: SparkSession, args: Namespace) -> JobResult:
     """Store the values that make the checks fail as audit.failing_values."""
-    return JobResult(store_failing_values(Warehouse(spark, args.warehouse), _raw(spark, args)))
+    return JobResult(store_failing_values(_warehouse(spark, args), _raw(spark, args)))
 
 
 def _describe(spark: SparkSession, args: Namespace) -> JobResult:
     """List each column of the built models with its meaning, checks and nulls."""
-    return JobResult(describe_models(stored_models(Warehouse(spark, args.warehouse))))
+    return JobResult(describe_models(stored_models(_warehouse(spark, args))))
+
+
+def _describe_sources(spark: SparkSession, args: Namespace) -> JobResult:
+    """List each column of the raw tables with its meaning, checks and parent table."""
+    warehouse = _warehouse(spark, args)
+    warehouse.attach(RAW)
+    return JobResult(describe_sources(warehouse))
+
+
+def _trial(spark: SparkSession, args: Namespace) -> JobResult:
+    """Build the warehouse and a second one with a delivery upserted, and compare their checks."""
+    trial = Warehouse(spark, args.trial, dict(zip(_NAMED_SCHEMAS, args.trial_schema_names)))
+    lines = read_input(spark, args.input, "export_lines")
+    return JobResult(compare_trial(_warehouse(spark, args), trial, lines))
 
 
 def _build(spark: SparkSession, args: Namespace) -> JobResult:
     """Store and check the models. Fails on a failed check, not on a warning."""
-    return build(Warehouse(spark, args.warehouse), _raw(spark, args), args.models, args.gated)
+    return build(_warehouse(spark, args), _raw(spark, args), args.models, args.gated)
 
 
 def _load_and_build(spark: SparkSession, args: Namespace) -> JobResult:
     """Load the six growing tables from a delivery, keep the stored lookups, and build."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     lookups = {name: warehouse.read(RAW, name) for name in LOOKUP_TABLES}
     return build_from_delivery(warehouse, _delivery(spark, args), lookups)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> JobResult:
     """Split the raw tables into the schemas clean and quarantine."""
-    return split_raw_layer(Warehouse(spark, args.warehouse), _raw(spark, args))
+    return split_raw_layer(_warehouse(spark, args), _raw(spark, args))
 
 
 def _sample(spark: SparkSession, args: Namespace) -> JobResult:
     """Copy a share of the evolution chains, with all their rows, to the schema sample."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     return _sizes(draw_sample(warehouse, _raw(spark, args), args.fraction, args.seed))
 
 
@@ -129,12 +154,12 @@ def _drift(spark: SparkSession, args: Namespace) -> JobResult:
 def _impact(spark: SparkSession, args: Namespace) -> JobResult:
     """Store what an upsert would change in the main mart as audit.mart_impact."""
     changes = mart_impact(read_input(spark, args.input, "export_lines"), _raw(spark, args))
-    return JobResult(Warehouse(spark, args.warehouse).replace(AUDIT, "mart_impact", changes))
+    return JobResult(_warehouse(spark, args).replace(AUDIT, "mart_impact", changes))
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> JobResult:
     """Merge a partial delivery into the stored raw tables."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     lines = read_input(spark, args.input, "export_lines")
     tables = tables_of_files(args.files)
     return _sizes({table.name: upsert_delivery(warehouse, lines, table) for table in tables})
@@ -143,20 +168,20 @@ def _upsert(spark: SparkSession, args: Namespace) -> JobResult:
 def _merge_revisions(spark: SparkSession, args: Namespace) -> JobResult:
     """Merge the feed of edits into the stored stat table."""
     revisions = read_input(spark, args.input, "stat_revisions")
-    merged = merge_revisions(Warehouse(spark, args.warehouse), revisions)
+    merged = merge_revisions(_warehouse(spark, args), revisions)
     return _sizes({"raw_creature_stats": merged})
 
 
 def _refresh_mart(spark: SparkSession, args: Namespace) -> JobResult:
     """Bring the incremental main mart up to date with the feed of edits."""
-    mart = IncrementalMart(Warehouse(spark, args.warehouse), _raw(spark, args))
+    mart = IncrementalMart(_warehouse(spark, args), _raw(spark, args))
     mart.catch_up(read_input(spark, args.input, "stat_revisions"))
     return _sizes({MART: mart.read()})
 
 
 def _stream(spark: SparkSession, args: Namespace) -> JobResult:
     """Run a stream from where it last stopped."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     if args.stream in _FEED_STREAMS:
         start, feed = _FEED_STREAMS[args.stream]
         running = start(warehouse, stream_input(spark, args.input, feed), args.interval)
@@ -167,20 +192,20 @@ def _stream(spark: SparkSession, args: Namespace) -> JobResult:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> JobResult:
-    """Fold a table's batches into one write and enter it in the catalog. Stop its stream first."""
-    warehouse, (schema, name) = Warehouse(spark, args.warehouse), args.table
+    """Fold a table's batches into one write. Stop its stream first."""
+    warehouse, (schema, name) = _warehouse(spark, args), args.table
     return _sizes({name: warehouse.replace(schema, name, warehouse.read(schema, name))})
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> JobResult:
     """List the folders of a table that a retention job may remove. Nothing is removed here."""
-    folders = Warehouse(spark, args.warehouse).table(*args.table).superseded_folders()
+    folders = _warehouse(spark, args).table(*args.table).superseded_folders()
     return JobResult(literal_rows(spark, zip(folders), "folder string"))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> JobResult:
     """Run a Spark SQL query over the tables and views of the warehouse."""
-    attach_warehouse(Warehouse(spark, args.warehouse))
+    attach_warehouse(_warehouse(spark, args))
     return JobResult(spark.sql(args.text))
 
 
@@ -191,6 +216,18 @@ def _query(spark: SparkSession, args: Namespace) -> JobResult:
 
 _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
+    "--schema-names": {
+        "nargs": 3,
+        "default": (),
+        "metavar": ("RAW", "STAGING", "DEFAULT"),
+        "help": "the names of the warehouse's schemas in the catalog",
+    },
+    "--trial": {"required": True, "help": "root folder of the trial warehouse"},
+    "--trial-schema-names": {
+        "nargs": 3,
+        "default": ("trial_raw", "trial_stg", "trial"),
+        "metavar": ("RAW", "STAGING", "DEFAULT"),
+    },
     "--input": {"required": True, "help": "folder with one <table>.parquet for each table"},
     "--delivery": {"required": True, "help": "folder with CSV files or export_lines.parquet"},
     "--rename": {
@@ -217,6 +254,7 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], JobResult], str]] = {
     "load": (_load, "--warehouse --delivery --rename --files --refresh"),
+    "sync": (_sync, "--warehouse --delivery --rename --files --refresh"),
     "load-tolerant": (_load_tolerant, "--warehouse --delivery --rename --files"),
     "import-parquet": (_import_parquet, "--warehouse --input --files"),
     "export": (_export, "--warehouse --schema --folder"),
@@ -225,6 +263,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], JobResult], str]]
     "check": (_check, "--warehouse --schema"),
     "failing-values": (_failing_values, "--warehouse --schema"),
     "describe": (_describe, "--warehouse"),
+    "describe-sources": (_describe_sources, "--warehouse"),
+    "trial": (_trial, "--warehouse --trial --trial-schema-names --input"),
     "build": (_build, "--warehouse --schema --models --gated"),
     "load-and-build": (_load_and_build, "--warehouse --delivery --rename"),
     "quarantine": (_quarantine, "--warehouse --schema"),
@@ -246,7 +286,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bestiary").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or create_session(), args)
+    try:
+        result = args.run(SparkSession.getActiveSession() or create_session(), args)
+    except UnusableInput as problem:
+        print(f"FAILED {problem}", file=sys.stderr)
+        return 1
     if isinstance(result, BuildResult):
         result.checks.show(SHOWN_ROWS, truncate=False)
     report = result.report
@@ -267,6 +311,8 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for argument in (*arguments.split(), "--output"):
             command.add_argument(argument, **_ARGUMENTS[argument])
+            if argument == "--warehouse":
+                command.add_argument("--schema-names", **_ARGUMENTS["--schema-names"])
     return parser
 
 
@@ -276,8 +322,12 @@ def _delivery(
     return read_delivery(spark, args.delivery, file_names, dict(args.rename or ()))
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, dict(zip(_NAMED_SCHEMAS, args.schema_names)))
+
+
 def _raw(spark: SparkSession, args: Namespace) -> Tables:
-    return Warehouse(spark, args.warehouse).raw_tables(args.schema)
+    return _warehouse(spark, args).raw_tables(args.schema)
 
 
 def _sizes(tables: Tables) -> JobResult:

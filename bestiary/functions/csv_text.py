@@ -25,9 +25,8 @@ def _sorts_at_most(digits: str) -> str:
 
 
 # Up to 18 digits always fit in 64 bits; 19 digits have to be compared with the limit.
-_INTEGER = (
-    rf"(?:[+-]?0*(?:[0-9]{{1,18}}+|(?={_sorts_at_most(str(2**63 - 1))})[0-9]{{19}})|-0*{2**63})"
-)
+_FITTING_DIGITS = rf"(?:[0-9]{{1,18}}+|(?={_sorts_at_most(str(2**63 - 1))})[0-9]{{19}})"
+_INTEGER = rf"(?:[+-]?0*{_FITTING_DIGITS}|-0*{2**63})"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PLAIN_FIELD = '[^",]*+'
 _ANY_FIELD = f'(?:"(?:[^"]++|"")*+"|{_PLAIN_FIELD})'
@@ -83,13 +82,15 @@ def field_value(field: Column, data_type: DataType) -> Column:
 
 
 def outline(line: Column) -> Column:
-    """The line with ``0`` for each short number and ``x`` for each stretch of plain text.
+    """The line with one number for all that fit, one for all that overflow, and ``x`` for text.
 
     Quoting, the number of fields and the type of each field stay as they were. So a file's types
     can be read from its distinct outlines, of which even a very large file has few.
     """
-    numbers_cut = F.regexp_replace(line, "(?<![0-9])[0-9]{1,18}+(?![0-9])", "0")
-    return F.regexp_replace(numbers_cut, f'[^-+.0-9eE",]{_PLAIN_FIELD}', "x")
+    numbers_cut = F.regexp_replace(line, f"(?<![0-9]){_FITTING_DIGITS}(?![0-9])", "0")
+    text_cut = F.regexp_replace(numbers_cut, f'[^-+.0-9eE",]{_PLAIN_FIELD}', "x")
+    overflowing = f"(?<![0-9])(?!{2**63}(?![0-9]))[1-9][0-9]{{18,}}"
+    return F.regexp_replace(text_cut, overflowing, "9" * 19)
 
 
 def narrowest_type(text: Column) -> Column:

@@ -4,6 +4,8 @@ Run one by one, the checks would shuffle a large table for its own key and again
 that points to it. Here all checks on one key share a *tally*: one aggregation that says, for each
 value of the key, how many rows of each table hold it. Nulls, repeats and orphans can all be read
 from those numbers. There is no join, and a hot value shrinks to one row before the shuffle.
+
+A table may have a column named by ``WEIGHT``. Each of its rows then counts that many times.
 """
 
 from collections import defaultdict
@@ -14,11 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.functions.aggregates import weighted_count
 from bestiary.functions.logic import any_of
 from bestiary.operators.checks import STATUS_BY_SEVERITY, Check, KeyCheck, RowCheck, Subject, Tally
 from bestiary.operators.frames import literal_rows, union_all
 from bestiary.operators.violations import comparable_key
 
+WEIGHT = "_weight"
+
 _LABELS = (
     "number int, relation string, check_kind string, column_name string, severity string,"
     " if_failed string"
@@ -29,12 +34,12 @@ class _Evidence(NamedTuple):
     """Rows that answer several checks: a tally, or a checked table itself.
 
     For each check, ``failures`` is the number that one row accounts for, null for none, and
-    ``values`` names the columns with that row's checked value.
+    ``values`` is that row's checked value as text.
     """
 
     rows: DataFrame
     failures: Mapping[Check, Column]
-    values: Mapping[Check, Sequence[str]]
+    values: Mapping[Check, Column]
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -57,8 +62,8 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The failures of ``run_checks`` by the ``value`` that they are due to, at about the same cost.
 
-    The value is given as text, and a combination with commas. It is null for a null, and for a
-    foreign key whose text spells no number.
+    The value is given as text, and a combination with commas. It is null for a null. A
+    foreign key whose text spells no number is given as it was written.
     """
     numbers = _numbered(checks)
 
@@ -66,7 +71,7 @@ def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
         lines = [
             F.struct(
                 F.lit(numbers[check]).alias("number"),
-                _as_text(evidence.values[check]).alias("value"),
+                evidence.values[check].alias("value"),
                 count.cast("bigint").alias("failures"),
             )
             for check, count in evidence.failures.items()
@@ -118,8 +123,8 @@ def _gather(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[_E
 
 
 def _scan(rows: DataFrame, checks: Sequence[RowCheck]) -> _Evidence:
-    failures = {check: F.when(check.is_broken(), 1) for check in checks}
-    return _Evidence(rows, failures, {check: check.subject.columns for check in checks})
+    failures = {check: F.when(check.is_broken(), _weight(rows)) for check in checks}
+    return _Evidence(rows, failures, {check: _as_text(check.subject.columns) for check in checks})
 
 
 def _tally(tables: Mapping[str, DataFrame], key: Subject, checks: Sequence[KeyCheck]) -> _Evidence:
@@ -132,15 +137,29 @@ def _tally(tables: Mapping[str, DataFrame], key: Subject, checks: Sequence[KeyCh
             comparable_key(rows, column, tables[key.relation], key_column)
             for column, key_column in zip(subject.columns, key.columns)
         ]
-        seen = rows.select(*values, F.isnull(subject.columns[0]), F.lit(subjects.index(subject)))
-        return seen.toDF(*value_names, "is_null", "subject")
-
-    counts = [F.expr(f"count_if(subject = {n}) AS rows_{n}") for n in range(len(subjects))]
-    tally = union_all(map(sightings, subjects)).groupBy(*value_names, "is_null").agg(*counts)
+        written = F.col(subject.columns[0])
+        seen = [*values, written.isNull(), F.lit(subjects.index(subject)), _weight(rows)]
+        malformed = F.when(values[0].isNull(), written.cast("string"))
+        names = *value_names, "is_null", "subject", "weight", "malformed"
+        return rows.select(*seen, malformed).toDF(*names)
+
+    def rows_counted(n: int) -> Column:
+        return weighted_count(F.col("subject") == n, F.col("weight")).alias(f"rows_{n}")
+
+    # Only text can be malformed, and a tally without any keeps its narrow key.
+    has_text = any(dict(tables[s.relation].dtypes)[s.columns[0]] == "string" for s in subjects)
+    spelling = ["malformed"] if has_text else []
+    alike = union_all(map(sightings, subjects)).groupBy(*value_names, "is_null", *spelling)
+    tally = alike.agg(*map(rows_counted, range(len(subjects))))
     value, is_null = F.col("value_0"), F.col("is_null")
     rows_of = {subject: F.col(f"rows_{n}") for n, subject in enumerate(subjects)}
     failures = {
         check: check.failures(Tally(value, is_null, rows_of[check.subject], rows_of[key]))
         for check in checks
     }
-    return _Evidence(tally, failures, dict.fromkeys(checks, value_names))
+    shown = F.coalesce(*spelling, _as_text(value_names))
+    return _Evidence(tally, failures, dict.fromkeys(checks, shown))
+
+
+def _weight(rows: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1).cast("bigint")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Integers with up to this many bits are told apart exactly, and larger ones by their bit length.
-EXACT_BITS = 5
+from bestiary.functions.aggregates import weighted_count
+from bestiary.operators.ordering import cumulative_counts
+from bestiary.sources.scratch import materialize
 
 
 def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -20,40 +21,40 @@ def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return changes.where(F.col("row_change") != 0)
 
 
-def column_drift(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How far the spread of each integer column has moved, from one scan of each table.
+def column_drift(
+    before: DataFrame, after: DataFrame, columns: Sequence[str], codes: Sequence[str] = ()
+) -> DataFrame:
+    """How far the spread of each integer column has moved, from 0 to 1, by exact counts of values.
 
-    Values are put into classes by their size, with null as a class of its own. ``drift`` is the
-    total variation distance: the share of rows that would have to change class for both tables to
-    look alike, from 0 to 1. It is null if one table is empty, and two empty tables give no rows.
+    For a measure, ``drift`` is the greatest gap between the tables in the share of rows up to some
+    value. ``codes`` are the columns whose values have no order. For them it is the share of rows
+    that would have to change their value for both tables to look alike. Either way, nulls count
+    as a value beyond all others. It is null if one table is empty; two empty tables give no rows.
     """
     both = before.select(*columns, F.lit(False).alias("is_after")).unionByName(
         after.select(*columns, F.lit(True).alias("is_after"))
     )
-    classes = (
+    counts = materialize(
         both.unpivot("is_after", list(columns), "column_name", "value")
-        .groupBy("column_name", _size_class(F.col("value")).alias("size_class"))
+        .groupBy("column_name", "value")
         .agg(F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after"))
     )
-    # A column has fewer than two hundred classes.
-    column = Window.partitionBy("column_name")
-    shares = classes.withColumns(
-        {f"share_{s}": F.try_divide(s, F.sum(s).over(column)) for s in ("before", "after")}
-    )
-    is_null = F.isnull("size_class").cast("int")
-    return shares.groupBy("column_name").agg(
-        F.sum("before").alias("rows_before"),
-        F.sum("after").alias("rows_after"),
-        F.sum(is_null * F.col("share_before")).alias("null_share_before"),
-        F.sum(is_null * F.col("share_after")).alias("null_share_after"),
-        (F.sum(F.abs(F.col("share_after") - F.col("share_before"))) / 2).alias("drift"),
-    )
 
+    def null_share(side: str) -> Column:
+        return F.try_divide(weighted_count(F.isnull("value"), F.col(side)), F.sum(side))
 
-def _size_class(value: Column) -> Column:
-    small = 2**EXACT_BITS
-    return (
-        F.when(value >= small, small + F.length(F.bin(value)))
-        .when(value < -small, -small - F.length(F.bin(F.bitwise_not(value))))
-        .otherwise(value)
+    sides = "before", "after"
+    totals = counts.groupBy("column_name").agg(
+        *(F.sum(side).alias(f"rows_{side}") for side in sides),
+        *(null_share(side).alias(f"null_share_{side}") for side in sides),
     )
+    gap = F.try_divide("after", "rows_after") - F.try_divide("before", "rows_before")
+    # There is one row of totals for each column.
+    gaps = counts.join(F.broadcast(totals), "column_name").withColumn("gap", gap)
+    moved = gaps.groupBy("column_name").agg((F.sum(F.abs("gap")) / 2).alias("moved"))
+    running = cumulative_counts(gaps, ["column_name"], "value", copies="gap")
+    widest = running.groupBy("column_name").agg(F.expr("max(abs(below + `at`)) AS widest"))
+    is_measure = ~F.col("column_name").isin(*codes)
+    drift = F.coalesce(F.when(is_measure, F.col("widest")), "moved").alias("drift")
+    compared = totals.join(moved, "column_name").join(widest, "column_name", "left")
+    return compared.select(*totals.columns, drift)

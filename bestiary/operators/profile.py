@@ -25,16 +25,18 @@ def per_column(
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count, null count and exact sum of each column, to compare with the sender's figures.
 
-    Text is summed by its length in code points.
+    Text is summed by its length in code points. Fractions have no exact sum, and get null.
     """
 
     def totals_of(table: str, rows: DataFrame) -> DataFrame:
         def measures(column: str) -> dict[str, Column]:
-            amount = F.length(column) if _is_text(rows, column) else F.col(column)
+            value, data_type = F.col(quoted(column)), dict(rows.dtypes)[column]
+            amount = {"string": F.length(value), "bigint": value}.get(data_type, F.lit(None))
             return {
-                "data_type": F.lit(dict(rows.dtypes)[column]),
+                "ordinal": F.lit(rows.columns.index(column) + 1).cast("bigint"),
+                "data_type": F.lit(data_type),
                 "row_count": F.count("*"),
-                "null_count": F.count("*") - F.count(column),
+                "null_count": F.count("*") - F.count(value),
                 "control_total": F.sum(amount.cast("decimal(38,0)")),
             }
 

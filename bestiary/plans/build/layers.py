@@ -11,11 +11,12 @@ from bestiary.operators.checks import Check
 from bestiary.operators.frames import literal_rows, row_counts
 from bestiary.plans.job_result import JobResult
 from bestiary.plans.models.catalog import DEFAULT_TARGETS, MODELS, Model, with_inputs
+from bestiary.plans.models.staging import STAGING_MODEL_OF, STAGING_MODELS
 from bestiary.plans.quality.report import CheckResult, checked_columns, collect_results, verdict
 from bestiary.plans.quality.suite import ALL_CHECKS
 from bestiary.session import concurrently, job_pool
 from bestiary.sources.inputs import Tables
-from bestiary.sources.schemas import RAW_TABLES
+from bestiary.sources.schemas import RAW_TABLES, UnusableInput
 from bestiary.sources.warehouse import AUDIT, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -57,14 +58,15 @@ def build(
     depends on all the tables it reads. A blocked model is skipped, any earlier version of it stays,
     and the checks that would read it are skipped too.
 
-    The results of the checks are also stored, as table ``audit.check_report``.
+    The results of the checks are also stored, as table ``audit.check_report``. A raw column that
+    staging needs, but that is missing or has drifted to another type, stops the build at its start.
     """
     spark, models = warehouse.spark, with_inputs(targets)
     sources = set().union(*(model.upstream for model in models)) & set(RAW_TABLES)
     in_scope = sources | {model.name for model in models}
     checks = [check for check in checks if check.reads <= in_scope]
 
-    tables = {name: raw[name] for name in sources}
+    tables = {name: _as_declared(name, raw[name]) for name in sources}
     results = collect_results(tables, [check for check in checks if check.reads <= sources])
     blockers, inspections = {}, []
     with job_pool(spark) as submit:
@@ -89,6 +91,23 @@ def build(
     return BuildResult(report=report, problems=checked.problems, checks=checked.report)
 
 
+def _as_declared(name: str, rows: DataFrame) -> DataFrame:
+    """A raw table whose staged columns have their declared types.
+
+    A loader cannot infer a type for a column without values, so such a column is just cast.
+    """
+    stored = dict(rows.dtypes)
+    for column in STAGING_MODELS[STAGING_MODEL_OF[name]].columns.values():
+        declared = RAW_TABLES[name].schema[column].dataType.simpleString()
+        if column not in stored:
+            raise UnusableInput(f"{name} has no column {column}")
+        if stored[column] != declared:
+            if not rows.dropna(subset=column).isEmpty():
+                raise UnusableInput(f"{name}.{column} is {stored[column]} instead of {declared}")
+            rows = rows.withColumn(column, rows[column].cast(declared))
+    return rows
+
+
 def _blocking_checks(model: Model, results: dict[Check, CheckResult]) -> int:
     failed = [check for check, result in results.items() if result.status == "fail"]
     count = sum(check.reads <= model.upstream for check in failed)

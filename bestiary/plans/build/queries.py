@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.plans.build.layers import build
-from bestiary.sources.inputs import raw_tables
-from bestiary.sources.warehouse import Warehouse
+from bestiary.plans.build.trial import compare_trial
+from bestiary.sources.inputs import raw_tables, read_input
+from bestiary.sources.warehouse import DEFAULT, RAW, STAGING, Warehouse
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +26,13 @@ def model_chain_build(
     """Build one model with only what it depends on, and report the checks of that chain."""
     result = build(Warehouse.fresh(spark), raw_tables(spark, data_dir), targets=[model])
     return result.checks.drop("layer", "severity")
+
+
+def warehouse_trial_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build two warehouses side by side, one with the delivery upserted, and compare all checks."""
+    current, trial = (
+        Warehouse.fresh(spark, {RAW: f"{name}_raw", STAGING: f"{name}_stg", DEFAULT: name})
+        for name in ("current", "trial")
+    )
+    current.replace_all(RAW, raw_tables(spark, data_dir))
+    return compare_trial(current, trial, read_input(spark, data_dir, "export_lines"))

@@ -1,7 +1,8 @@
 """The build's reports stated in plain DuckDB SQL. The tests compare Spark with these."""
 
+from bestiary.plans.changes.sql import after_upsert
 from bestiary.plans.models.sql import BUILT_MODELS, WITH_MODELS
-from bestiary.plans.quality.sql import CHECKS_WITH_READS, union_all
+from bestiary.plans.quality.sql import CHECK_SUITE_REPORT, CHECKS_WITH_READS, union_all
 
 _STAGING = [name for name in BUILT_MODELS if name.startswith("stg_")]
 
@@ -62,3 +63,11 @@ MODEL_CHAIN_BUILD = f"""
 SELECT relation, check_kind, column_name, failures, status FROM ({CHECKS_WITH_READS})
 WHERE list_has_all({["dim_effort_value", *_UPSTREAM["dim_effort_value"]]}, reads)
 """
+
+WAREHOUSE_TRIAL_COMPARE = f"""
+SELECT relation, check_kind, column_name, severity,
+       a.failures AS current_failures, b.failures AS trial_failures,
+       ['better', 'same', 'worse'][2 + sign(b.failures - a.failures)] AS trend
+FROM ({CHECK_SUITE_REPORT}) a JOIN ({after_upsert(CHECK_SUITE_REPORT)}) b
+USING (relation, check_kind, column_name, severity)
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.logic import any_of
 from bestiary.operators.joins import balanced_join, flag_matches
-from bestiary.operators.merge import latest_per_key, with_keys, without_keys
+from bestiary.operators.merge import latest_per_key, upserted, with_keys
 from bestiary.sources.delivery import rejected_lines, typed_records
 from bestiary.sources.schemas import RawTable
 from bestiary.sources.scratch import materialize
@@ -45,19 +45,23 @@ def upsert_delivery(
     """Merge one file of a delivery into its stored raw table, or at first into ``initial``.
 
     A key's last record replaces all its rows. Other rows stay, with their repeats and null keys.
-    The stored ``outcome`` says what this delivery did to each row: ``inserted``, ``replaced`` or
-    ``kept``. Records that are malformed or lack a key go to the quarantine.
+    Records that are malformed or lack a key go to the quarantine.
+
+    The table keeps its declared columns. Its rows are returned with the ``outcome`` of this
+    delivery for each: ``inserted``, ``replaced`` or ``kept``.
     """
     lines = lines.where(F.col("file_name") == table.file_name)
     warehouse.replace(QUARANTINE, f"{table.name}_lines", _unusable_lines(lines, table))
 
     target = warehouse.read(RAW, table.name, initial).select(table.schema.names)
     records = final_records(lines, table).drop("line_id")
-    outcome = F.when(F.col("is_known"), "replaced").otherwise("inserted")
+    stored = warehouse.replace(RAW, table.name, upserted(target, records, table.key))
+
     known = with_keys(target.select(*table.key), records, table.key)
-    delivered = flag_matches(records, known, table.key, "is_known").withColumn("outcome", outcome)
-    kept = without_keys(target, records, table.key).withColumn("outcome", F.lit("kept"))
-    return warehouse.replace(RAW, table.name, kept.unionByName(delivered.drop("is_known")))
+    delivered = flag_matches(records.select(*table.key), known, table.key, "is_known")
+    outcome = F.when(F.col("is_known"), "replaced").when(~F.col("is_known"), "inserted")
+    marked = balanced_join(stored, delivered, on=table.key, how="left")
+    return marked.select(*stored.columns, outcome.otherwise("kept").alias("outcome"))
 
 
 def _unusable_lines(lines: DataFrame, table: RawTable) -> DataFrame:

@@ -45,12 +45,15 @@ class IncrementalMart:
     def catch_up(self, revisions: DataFrame) -> None:
         """Apply the feed month by month of arrival, skipping what an earlier run has applied.
 
-        A batch is named by its month and size, so a month that has grown is applied again.
+        A batch is named by its month and a digest of its revisions. A month is therefore applied
+        again whenever the feed has other revisions for it than before, however many.
         """
         self._store_starting_mart()
         month = F.trunc(utc_date(F.col("received_at")), "month")
-        for first_day, size in sorted(revisions.groupBy(month).count().collect()):
-            self.apply(revisions.where(_received_in(first_day)), f"{first_day:%Y-%m}-{size}")
+        hashes = F.sum(F.xxhash64("revision_id").cast("decimal(38,0)"))
+        for first_day, total in sorted(revisions.groupBy(month).agg(hashes).collect()):
+            batch = f"{first_day:%Y-%m}-{int(total) % 2**64:016x}"
+            self.apply(revisions.where(_received_in(first_day)), batch)
 
     def apply(self, revisions: DataFrame, batch: str) -> None:
         """Upsert the rows of the creatures that ``revisions`` touch, unless already done."""

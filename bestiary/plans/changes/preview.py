@@ -37,10 +37,11 @@ def measure_drift(lines: DataFrame, raw: Tables) -> DataFrame:
         table = RAW_TABLES[name]
         numbers = [field.name for field in table.schema if field.dataType != TEXT]
         measures = [column for column in numbers if column not in RUNNING_NUMBERS]
-        drift = column_drift(raw[name], typed_records(lines, table), measures)
+        codes = [column for column in measures if column.endswith("_id")]
+        drift = column_drift(raw[name], typed_records(lines, table), measures, codes)
         return drift.select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(map(of_table, GROWING_TABLES))
+    return union_all(concurrently(lines.sparkSession, of_table, GROWING_TABLES).values())
 
 
 def mart_impact(lines: DataFrame, raw: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from bestiary.operators.frames import union_all
 from bestiary.plans.changes.deliveries import delivery_changes, upsert_delivery
 from bestiary.plans.changes.incremental import IncrementalMart
 from bestiary.plans.changes.preview import mart_impact, measure_drift
-from bestiary.plans.changes.revisions import merge_revisions, stat_versions, valid_at
+from bestiary.plans.changes.revisions import merge_revisions, stat_versions, stats_as_of
 from bestiary.plans.models.marts import dim_creature
 from bestiary.plans.models.staging import staged
 from bestiary.session import concurrently
@@ -68,10 +68,9 @@ def stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_creature_as_of(
     spark: SparkSession, data_dir: str, instant: str = "2025-02-15T00:00:00Z"
 ) -> DataFrame:
-    """The main mart with the stats that were valid at ``instant``, one version for each stat."""
+    """The main mart as it stood at ``instant``, by the revisions that had then taken effect."""
     raw, revisions = raw_tables(spark, data_dir), read_input(spark, data_dir, "stat_revisions")
-    versions = stat_versions(raw["raw_creature_stats"], revisions)
-    stats = valid_at(versions, F.to_timestamp(F.lit(instant)))
+    stats = stats_as_of(raw["raw_creature_stats"], revisions, F.to_timestamp(F.lit(instant)))
     return dim_creature(staged(raw, raw_creature_stats=stats))
 
 

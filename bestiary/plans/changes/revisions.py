@@ -7,6 +7,7 @@ redelivered revisions need no special handling, and applying one twice changes n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.operators.joins import balanced_join
 from bestiary.operators.merge import latest_per_key, without_keys
 from bestiary.operators.ordering import with_successor
 from bestiary.sources.warehouse import QUARANTINE, RAW, Warehouse
@@ -42,6 +43,8 @@ def merge_revisions(
     The winners so far are stored beside the table. A deleted pair leaves no row to compare with,
     and without them a late, older edit would bring it back. Revisions with a null in their pair
     are added, once each, to the quarantine.
+
+    The table keeps its declared columns. Its rows are returned with their ``revision_id``.
     """
     keyless = revisions.where(F.isnull("creature_id") | F.isnull("stat_id"))
     earlier = warehouse.read(QUARANTINE, "stat_revisions", keyless.limit(0))
@@ -51,7 +54,10 @@ def merge_revisions(
     candidates = candidates.unionByName(warehouse.read(RAW, _WINNERS, candidates.limit(0)))
     winners = warehouse.replace(RAW, _WINNERS, winning_revisions(candidates))
     target = warehouse.read(RAW, "raw_creature_stats", initial)
-    return warehouse.replace(RAW, "raw_creature_stats", revised_stats(target, winners))
+    revised = revised_stats(target, winners).drop("revision_id")
+    stored = warehouse.replace(RAW, "raw_creature_stats", revised)
+    origins = winners.groupBy(PAIR).agg(F.max("revision_id").alias("revision_id"))
+    return balanced_join(stored, origins, on=PAIR, how="left")
 
 
 def stat_versions(stats: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -77,8 +83,7 @@ def stat_versions(stats: DataFrame, revisions: DataFrame) -> DataFrame:
     return edits.unionByName(originals, allowMissingColumns=True)
 
 
-def valid_at(versions: DataFrame, instant: Column) -> DataFrame:
-    """The stat table as it stood at ``instant``, from the rows of ``stat_versions``."""
-    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= instant)
-    has_ended = F.isnotnull("valid_to") & (F.col("valid_to") <= instant)
-    return versions.where(has_begun & ~has_ended).select(*PAIR, "base_stat", "effort")
+def stats_as_of(stats: DataFrame, revisions: DataFrame, instant: Column) -> DataFrame:
+    """The stat rows after the revisions that had taken effect by ``instant``, repeats kept."""
+    winners = winning_revisions(revisions.where(F.col("revised_at") <= instant))
+    return revised_stats(stats, winners)

@@ -32,6 +32,13 @@ def _upserted(name: str) -> str:
     FROM {name} ANTI JOIN winners USING ({", ".join(RAW_TABLES[name].key)})"""
 
 
+def after_upsert(query: str) -> str:
+    """A query over the raw tables as they would be with the whole delivery upserted."""
+    return f"""
+    WITH {", ".join(f"new_{t} AS MATERIALIZED ({_upserted(t)})" for t in GROWING_TABLES)}
+    FROM (WITH {", ".join(f"{t} AS (FROM new_{t})" for t in GROWING_TABLES)} FROM ({query}))"""
+
+
 def _drift(name: str) -> str:
     skipped = {"id", "species_id", "creature_id", "evolution_chain_id"}
     numbers = [f.name for f in RAW_TABLES[name].schema if f.dataType != TEXT]
@@ -41,20 +48,18 @@ def _drift(name: str) -> str:
         FROM (SELECT {columns}, 0 AS side FROM {name}
               UNION ALL SELECT {columns}, 1 FROM ({delivered_records(name)}))
         UNPIVOT INCLUDE NULLS (v FOR column_name IN ({columns}))),
-    classes AS (
-        SELECT column_name, CASE WHEN v > 31 THEN 'high' || length(bin(v))
-                                 WHEN v < -32 THEN 'low' || length(bin(-(v + 1)))
-                                 ELSE v::VARCHAR END AS class,
-               count(*) FILTER (side = 0) AS n0, count(*) FILTER (side = 1) AS n1,
+    shares AS (
+        SELECT column_name, v, count(*) FILTER (side = 0) AS n0, count(*) FILTER (side = 1) AS n1,
                n0 / nullif(sum(n0) OVER (PARTITION BY column_name), 0) AS p0,
                n1 / nullif(sum(n1) OVER (PARTITION BY column_name), 0) AS p1
-        FROM cells GROUP BY column_name, class)
+        FROM cells GROUP BY column_name, v)
     SELECT '{name}' AS table_name, column_name,
            sum(n0)::BIGINT AS rows_before, sum(n1)::BIGINT AS rows_after,
-           sum(p0 * (class IS NULL)::INT) AS null_share_before,
-           sum(p1 * (class IS NULL)::INT) AS null_share_after,
-           sum(abs(p1 - p0)) / 2 AS drift
-    FROM classes GROUP BY column_name"""
+           sum(p0 * (v IS NULL)::INT) AS null_share_before,
+           sum(p1 * (v IS NULL)::INT) AS null_share_after,
+           if(suffix(column_name, '_id'), sum(abs(p1 - p0)) / 2, max(abs(so_far))) AS drift
+    FROM (SELECT *, sum(p1 - p0) OVER (PARTITION BY column_name ORDER BY v) AS so_far FROM shares)
+    GROUP BY column_name"""
 
 
 EXPORT_DIFF = union_all(map(_changes, GROWING_TABLES))
@@ -62,10 +67,8 @@ EXPORT_DIFF = union_all(map(_changes, GROWING_TABLES))
 EXPORT_DRIFT = union_all(map(_drift, GROWING_TABLES))
 
 EXPORT_MART_IMPACT = f"""
-WITH {", ".join(f"new_{name} AS MATERIALIZED ({_upserted(name)})" for name in GROWING_TABLES)},
-earlier AS MATERIALIZED ({DIM_CREATURE}),
-later AS MATERIALIZED (
-    WITH {", ".join(f"{name} AS (FROM new_{name})" for name in GROWING_TABLES)} {DIM_CREATURE})
+WITH earlier AS MATERIALIZED ({DIM_CREATURE}),
+later AS MATERIALIZED ({after_upsert(DIM_CREATURE)})
 SELECT *, count(*) AS row_change FROM (FROM later EXCEPT ALL FROM earlier) GROUP BY ALL
 UNION ALL
 SELECT *, -count(*) FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY ALL
@@ -110,11 +113,9 @@ FROM events WHERE creature_id IS NOT NULL AND stat_id IS NOT NULL QUALIFY NOT is
 """
 
 DIM_CREATURE_AS_OF = f"""
-WITH valid AS (
-    FROM ({STAT_HISTORY})
-    WHERE coalesce(valid_from <= TIMESTAMPTZ '2025-02-15 00:00:00+00', true)
-      AND coalesce(valid_to > TIMESTAMPTZ '2025-02-15 00:00:00+00', true))
-FROM (WITH raw_creature_stats AS (FROM valid) {DIM_CREATURE})
+WITH in_effect AS (FROM stat_revisions WHERE revised_at <= TIMESTAMPTZ '2025-02-15 00:00:00+00'),
+merged AS (WITH stat_revisions AS (FROM in_effect) {STAT_REVISIONS_MERGE})
+FROM (WITH raw_creature_stats AS (FROM merged) {DIM_CREATURE})
 """
 
 DIM_CREATURE_INCREMENTAL = f"""

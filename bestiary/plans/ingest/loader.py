@@ -12,11 +12,13 @@ from bestiary.plans.job_result import JobResult
 from bestiary.session import concurrently
 from bestiary.sources.csv_files import with_overrides
 from bestiary.sources.delivery import inspect_columns, parse_records
-from bestiary.sources.landing import LandingZone
+from bestiary.sources.landing import UNAVAILABLE, LandingZone
 from bestiary.sources.schemas import RawTable, tables_of_files
 from bestiary.sources.warehouse import RAW, Warehouse
 
-_LOAD_REPORT = "file_name string, table_name string, status string, row_count bigint"
+LOAD_REPORT = "file_name string, table_name string, status string, row_count bigint, outcome string"
+
+_SYNC_REPORT = "file_name string, outcome string, record_count bigint"
 _AUDIT_REPORT = (
     "file_name string, table_name string, file_present boolean, table_present boolean,"
     " row_count bigint, audit_passed boolean"
@@ -27,6 +29,32 @@ def landing_zone(warehouse: Warehouse) -> LandingZone:
     return LandingZone(warehouse.spark, f"{warehouse.root}/landing")
 
 
+def sync_delivery(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    file_names: Sequence[str] | None = None,
+    refresh: bool = False,
+) -> JobResult:
+    """Bring the landing zone up to date without loading a table.
+
+    The report has each file's ``outcome``, that of ``LandingZone.sync``, and the ``record_count``
+    of its copy, if there is one. An unavailable file holds up no other, and is a problem.
+    """
+    tables, landing = tables_of_files(file_names), landing_zone(warehouse)
+    outcomes = landing.sync(lines, [table.file_name for table in tables], refresh)
+    cached = landing.files()
+
+    def count_records(table: RawTable) -> int:
+        landed = landing.read({table.file_name: cached[table.file_name]})
+        return landed.where(is_record(F.col("line_text"), table.schema)).count()
+
+    present = [table for table in tables if table.file_name in cached]
+    counts = concurrently(warehouse.spark, count_records, present)
+    report = [(t.file_name, outcomes[t.file_name], counts.get(t)) for t in tables]
+    problems = [f"{name}: {outcome}" for name, outcome, _ in report if outcome == UNAVAILABLE]
+    return JobResult(literal_rows(warehouse.spark, report, _SYNC_REPORT), problems)
+
+
 def load_raw_layer(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -38,10 +66,14 @@ def load_raw_layer(
     A file without a line is ``unavailable``, and loading goes on. The first file with a broken
     record has ``failed``, and the files after it are ``not_run``. Only the tables of ``loaded``
     files change. All files are inspected before any is stored, so they can be stored side by side
-    and still end as if they had been loaded one after another.
+    and still end as if they had been loaded one after another. ``outcome`` says whether a file was
+    reused or fetched anew, as in ``sync_delivery``.
     """
     tables, landing = tables_of_files(file_names), landing_zone(warehouse)
-    paths = landing.land(lines, [table.file_name for table in tables], refresh)
+    outcomes = landing.sync(lines, [table.file_name for table in tables], refresh)
+    # Whoever asks for a new copy must not be given the old one in its place.
+    cached = landing.files()
+    paths = {name: cached[name] for name, outcome in outcomes.items() if outcome != UNAVAILABLE}
     columns = inspect_columns(landing.read(paths), tables).collect() if paths else []
     types = defaultdict(dict)
     for column in columns:
@@ -56,9 +88,11 @@ def load_raw_layer(
         return warehouse.replace(RAW, table.name, rows).count()
 
     counts = concurrently(warehouse.spark, store, [t for t in tables if statuses[t] == "loaded"])
-    report = [(t.file_name, t.name, statuses[t], counts.get(t)) for t in tables]
+    report = [
+        (t.file_name, t.name, statuses[t], counts.get(t), outcomes[t.file_name]) for t in tables
+    ]
     problems = [f"{t.file_name}: {statuses[t]}" for t in tables if t not in counts]
-    return JobResult(literal_rows(warehouse.spark, report, _LOAD_REPORT), problems)
+    return JobResult(literal_rows(warehouse.spark, report, LOAD_REPORT), problems)
 
 
 def audit_raw_layer(warehouse: Warehouse, file_names: Sequence[str] | None = None) -> JobResult:
@@ -86,5 +120,5 @@ def _statuses(tables: list[RawTable], available: set[str], broken: set[str]) ->
         elif table.file_name in broken:
             statuses[table] = "failed"
         else:
-            statuses[table] = "loaded" if table.file_name in available else "unavailable"
+            statuses[table] = "loaded" if table.file_name in available else UNAVAILABLE
     return statuses

@@ -18,7 +18,8 @@ from bestiary.sources.warehouse import DEFAULT, RAW, Warehouse
 
 def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a delivery into an empty raw layer and report what became of each declared file."""
-    return load_raw_layer(Warehouse.fresh(spark), _delivery(spark, data_dir)).report
+    result = load_raw_layer(Warehouse.fresh(spark), _delivery(spark, data_dir))
+    return result.report.drop("outcome")
 
 
 def raw_load_selected(
@@ -56,7 +57,7 @@ def raw_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     export = f"{warehouse.root}/export"
     export_raw_layer(spark, warehouse.replace_all(RAW, raw_tables(spark, data_dir)), export)
-    return control_totals(reload_raw_layer(warehouse, export))
+    return control_totals(reload_raw_layer(warehouse, export)).drop("ordinal")
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ class Model:
     inputs: tuple[str, ...]
     rows: Callable[[Tables], DataFrame]
     schema: str = DEFAULT
-    view: Callable[[Tables], str] | None = None
+    view: Callable[[Warehouse, Tables], str] | None = None
+    counted: Callable[[Tables, Sequence[str] | None], DataFrame] | None = None
 
     @property
     def layer(self) -> str:
@@ -49,7 +50,8 @@ class Model:
     def store(self, warehouse: Warehouse, tables: Tables) -> DataFrame:
         """Replace the model's table or view from its inputs in ``tables``, and return it."""
         if self.view:
-            return warehouse.replace_view(self.schema, self.name, self.view(tables), DESCRIPTIONS)
+            query = self.view(warehouse, tables)
+            return warehouse.replace_view(self.schema, self.name, query, DESCRIPTIONS)
         return warehouse.replace(self.schema, self.name, self.rows(tables), DESCRIPTIONS)
 
 
@@ -64,8 +66,18 @@ MODELS = {
         Model(_PIVOT, _STATS, pivots.stats_pivoted, view=pivots.stats_pivoted_view),
         # The main mart shows the pivot's values, so the pivot's checks guard it. It recomputes
         # them beside the total, because reading the view would shuffle the largest table twice.
-        Model("dim_creature", (*STAGING_MODELS, _PIVOT), marts.dim_creature),
-        Model("dim_effort_value", ("stg_creature", *_STATS), marts.dim_effort_value),
+        Model(
+            "dim_creature",
+            (*STAGING_MODELS, _PIVOT),
+            marts.dim_creature,
+            counted=marts.counted_creatures,
+        ),
+        Model(
+            "dim_effort_value",
+            ("stg_creature", *_STATS),
+            marts.dim_effort_value,
+            counted=marts.counted_effort_values,
+        ),
         Model(
             "dim_species",
             ("stg_creature", "stg_creature_species", "stg_creature_forms", *_STATS, *_TYPES),
@@ -93,6 +105,17 @@ def unstored_models(raw: Tables) -> Tables:
     return LazyTables(MODELS, lambda name: MODELS[name].rows(inputs))
 
 
+def counted_model(raw: Tables, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Some columns of an unstored model, by default all, for a job that only counts its rows.
+
+    A mart then joins counts of repeated rows instead of pairing them, and has a column ``copies``
+    that says how many of its rows each one stands for.
+    """
+    if MODELS[name].counted:
+        return MODELS[name].counted(staged(raw), columns)
+    return unstored_models(raw)[name].select(columns or "*")
+
+
 def stored_models(warehouse: Warehouse) -> Tables:
     """The models that a warehouse holds, and the views that can be made from those."""
     stored = ChainMap(*(warehouse.tables(schema) for schema in (STAGING, DEFAULT)))

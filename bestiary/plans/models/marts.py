@@ -25,6 +25,7 @@ DIM_CREATURE_COLUMNS = (
     "stat_total",
     "stat_tier",
 )
+DIM_EFFORT_VALUE_COLUMNS = ("creature_id", "creature_name", "national_dex", "stat", "effort_value")
 
 
 def mart_rows(staging: Tables, *details: DataFrame) -> DataFrame:
@@ -36,13 +37,8 @@ def mart_rows(staging: Tables, *details: DataFrame) -> DataFrame:
     return _join_creatures(staging, staging["stg_creature_species"].select(*_SPECIES), details)
 
 
-def rated_rows(staging: Tables) -> DataFrame:
-    """``mart_rows`` with the six stats, their total and the tier."""
-    return with_tier(mart_rows(staging, rollups.core_stats(staging)))
-
-
 def counted_rows(staging: Tables, species_columns: Sequence[str], *details: DataFrame) -> DataFrame:
-    """``rated_rows`` for reports: each row stands for as many mart rows as its ``copies`` says.
+    """``mart_rows`` with stats, total and tier. Each stands for as many as its ``copies`` says.
 
     Species rows that agree in ``species_columns`` are counted instead of being joined one by one.
     A much repeated species therefore does not multiply its creatures.
@@ -83,7 +79,32 @@ def dim_effort_value(staging: Tables) -> DataFrame:
     # Stat names are added last, so that the shuffle on the creature carries numbers only.
     rows = balanced_join(yields, creatures, on="creature_id")
     rows = balanced_join(rows, stats, on="stat_id", keys_like=yields)
-    return rows.select("creature_id", "creature_name", "national_dex", "stat", "effort_value")
+    return rows.select(*DIM_EFFORT_VALUE_COLUMNS)
+
+
+def counted_creatures(staging: Tables, columns: Sequence[str] | None = None) -> DataFrame:
+    """The main mart's ``columns``, with the ``copies`` that each row stands for."""
+    columns = columns or DIM_CREATURE_COLUMNS
+    parts = {
+        rollups.type_slots: TYPE_SLOTS,
+        rollups.ability_slots: ABILITY_SLOTS,
+        rollups.form_lists: ["forms_list"],
+    }
+    details = [rollup(staging) for rollup, names in parts.items() if set(names) & set(columns)]
+    of_species = [name for name in _SPECIES[1:] if name in columns]
+    return counted_rows(staging, of_species, *details).select(*columns, "copies")
+
+
+def counted_effort_values(staging: Tables, columns: Sequence[str] | None = None) -> DataFrame:
+    """The effort mart's ``columns``, with ``copies``. Both sides are counted before they meet."""
+    columns = columns or DIM_EFFORT_VALUE_COLUMNS
+    of_creature = [name for name in ("creature_name", "national_dex") if name in columns]
+    creatures = staging["stg_creature"].groupBy("creature_id", *of_creature).count()
+    stats = staging["stg_stats"].select("stat_id", F.col("stat_name").alias("stat"))
+    rows = staging["stg_creature_stats"]
+    yields = rows.groupBy("creature_id", "stat_id", "effort_value").agg(F.count("*").alias("n"))
+    named = balanced_join(yields.join(creatures, "creature_id"), stats, on="stat_id", keys_like=rows)
+    return named.select(*columns, (F.col("n") * F.col("count")).alias("copies"))
 
 
 def distinct_variants(staging: Tables) -> DataFrame:

@@ -14,7 +14,7 @@ from bestiary.operators.lookups import collect_lookup
 from bestiary.operators.pivot import Aggregate, pivot_by_lookup, pivot_query, sparse_pivot
 from bestiary.plans.models.rollups import stat_ids
 from bestiary.sources.inputs import Tables
-from bestiary.sources.warehouse import STAGING
+from bestiary.sources.warehouse import STAGING, Warehouse
 
 COLUMN_PREFIXES = {"raw_stats": "", "raw_types": "type_", "raw_abilities": "ability_"}
 
@@ -24,10 +24,10 @@ def stats_pivoted(staging: Tables) -> DataFrame:
     return _by_creature(staging, "base_stat", "max")
 
 
-def stats_pivoted_view(staging: Tables) -> str:
+def stats_pivoted_view(warehouse: Warehouse, staging: Tables) -> str:
     """``stats_pivoted`` as a query over the stored staging table."""
     columns = stat_ids(staging["stg_stats"])
-    table = f"{STAGING}.stg_creature_stats"
+    table = warehouse.sql_name(STAGING, "stg_creature_stats")
     return pivot_query(table, "creature_id", "stat_id", "base_stat", columns)
 
 

@@ -7,6 +7,7 @@ lets each task shrink the rows of a very large creature before anything is shuff
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.functions.names import slug_to_column_name
 from bestiary.operators.joins import balanced_join
 from bestiary.operators.lists import ordered_list
 from bestiary.operators.lookups import lookup_columns
@@ -31,7 +32,7 @@ def stat_ids(stat_lookup: DataFrame) -> dict[str, int]:
 
 def core_stat_ids(stat_lookup: DataFrame) -> dict[str, int | None]:
     """The id of each core stat. One that the lookup lacks has None, which matches no row."""
-    ids = stat_ids(stat_lookup)
+    ids = stat_ids(stat_lookup.where(slug_to_column_name(F.col("stat_name")).isin(*CORE_STATS)))
     return {name: ids.get(name) for name in CORE_STATS}
 
 

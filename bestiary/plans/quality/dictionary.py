@@ -1,22 +1,46 @@
-"""The data dictionary: the models' documentation as a table, with figures from their rows."""
+"""The data dictionaries: the documentation of the raw sources and of the models, as tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.operators.checks import Check
+from bestiary.functions.aggregates import weighted_count
+from bestiary.operators.checks import Check, Relationships
 from bestiary.operators.frames import literal_rows, union_all
 from bestiary.operators.profile import per_column
 from bestiary.plans.models.catalog import MODELS
 from bestiary.plans.models.descriptions import COLUMN_DESCRIPTIONS
 from bestiary.plans.quality.suite import ALL_CHECKS
 from bestiary.sources.inputs import Tables
+from bestiary.sources.schemas import RAW_TABLES
+from bestiary.sources.warehouse import RAW, Warehouse
 
 _DECLARED = (
     "model_name string, column_name string, ordinal bigint, data_type string, description string,"
     " checks string, layer string, built_from string"
 )
+_SOURCES = (
+    "table_name string, column_name string, ordinal bigint, data_type string,"
+    " table_description string, column_description string, checks string, refers_to string"
+)
+
+
+def describe_sources(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
+    """One row for each column of each stored raw table, as the session's catalog describes it.
+
+    ``checks`` lists the kinds of check on the column, and ``refers_to`` names its parent table.
+    """
+    spark, stored, lines = warehouse.spark, warehouse.tables(RAW), []
+    parents = {(c.relation, c.column): c.parent for c in checks if isinstance(c, Relationships)}
+    for table in (name for name in RAW_TABLES if name in stored):
+        entry = warehouse.sql_name(RAW, table)
+        meaning = spark.catalog.getTable(entry).description
+        for ordinal, column in enumerate(spark.table(entry).schema, start=1):
+            place = table, column.name, ordinal, column.dataType.simpleString()
+            rules = _kinds_on(table, column.name, checks), parents.get((table, column.name))
+            lines.append((*place, meaning, column.metadata.get("comment"), *rules))
+    return literal_rows(spark, lines, _SOURCES)
 
 
 def describe_models(models: Tables, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
@@ -24,17 +48,11 @@ def describe_models(models: Tables, checks: Sequence[Check] = ALL_CHECKS) -> Dat
 
     ``checks`` lists the kinds of check on the column, and is null if nothing guards it.
     ``built_from`` lists the model's direct inputs, so the lineage can be followed from row to row.
+    A model may be given in counted form, with a column ``copies``.
     """
     if not models:
         raise LookupError("There is no model to describe; build one first")
 
-    def measures(column: str) -> dict[str, Column]:
-        return {"row_count": F.count("*"), "null_count": F.count_if(F.isnull(column))}
-
-    def kinds_on(name: str, column: str) -> str | None:
-        kinds = {c.kind for c in checks if c.relation == name and column in c.subject.columns}
-        return ", ".join(sorted(kinds)) or None
-
     declared = [
         (
             name,
@@ -42,14 +60,31 @@ def describe_models(models: Tables, checks: Sequence[Check] = ALL_CHECKS) -> Dat
             ordinal,
             data_type,
             COLUMN_DESCRIPTIONS.get(column),
-            kinds_on(name, column),
+            _kinds_on(name, column, checks),
             MODELS[name].layer,
             ", ".join(MODELS[name].inputs),
         )
         for name, rows in models.items()
-        for ordinal, (column, data_type) in enumerate(rows.dtypes, start=1)
+        for ordinal, (column, data_type) in enumerate(rows.drop("copies").dtypes, start=1)
     ]
-    figures = union_all(per_column(n, rows, rows.columns, measures) for n, rows in models.items())
+    figures = union_all(_figures(name, rows) for name, rows in models.items())
     return F.broadcast(literal_rows(figures.sparkSession, declared, _DECLARED)).join(
         figures.withColumnRenamed("table_name", "model_name"), ["model_name", "column_name"]
     )
+
+
+def _figures(name: str, rows: DataFrame) -> DataFrame:
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+
+    def measures(column: str) -> dict[str, Column]:
+        return {
+            "row_count": weighted_count(F.lit(True), copies),
+            "null_count": weighted_count(F.isnull(column), copies),
+        }
+
+    return per_column(name, rows, rows.drop("copies").columns, measures)
+
+
+def _kinds_on(relation: str, column: str, checks: Sequence[Check]) -> str | None:
+    kinds = {c.kind for c in checks if c.relation == relation and column in c.subject.columns}
+    return ", ".join(sorted(kinds)) or None

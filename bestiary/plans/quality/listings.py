@@ -1,6 +1,7 @@
 """The rows behind failed checks, for whoever has to repair the source."""
 
 import logging
+from collections import ChainMap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from bestiary.functions.casts import as_flag, spelled_integer
 from bestiary.operators import violations
 from bestiary.operators.checks import AcceptedValues, NotNull, Unique, UniqueCombination
 from bestiary.operators.frames import union_all
-from bestiary.plans.models.marts import rated_rows
-from bestiary.plans.models.rollups import ABILITY_SLOTS
+from bestiary.operators.merge import with_keys
+from bestiary.plans.models.marts import mart_rows
+from bestiary.plans.models.rollups import ABILITY_SLOTS, core_stats
 from bestiary.plans.quality.suite import PLAUSIBLE_TOTAL, SOURCE_CHECKS, STAGING_CHECKS
 from bestiary.sources.inputs import Tables
 from bestiary.sources.schemas import RAW_TABLES
-from bestiary.sources.scratch import materialize_counting
+from bestiary.sources.scratch import materialize, materialize_counting
 
 logger = logging.getLogger(__name__)
 
@@ -77,9 +79,13 @@ def odd_type_slots(staging: Tables) -> DataFrame:
 def implausible_totals(staging: Tables) -> DataFrame:
     """The rows of the main mart whose total is ``below`` or ``above`` the plausible range.
 
-    Such a total can be right, so these rows are only cause for a warning in the log.
+    Such a total can be right, so these rows are only cause for a warning in the log. The totals are
+    judged first, and only the few creatures that they name are joined to their species.
     """
-    rows = PLAUSIBLE_TOTAL.violations({"dim_creature": rated_rows(staging)})
+    totals = core_stats(staging).select("creature_id", "stat_total")
+    totals = materialize(totals.where(PLAUSIBLE_TOTAL.is_broken()))
+    creatures = materialize(with_keys(staging["stg_creature"], totals, ["creature_id"]))
+    rows = mart_rows(ChainMap({"stg_creature": creatures}, staging), totals)
     side = F.when(F.col("stat_total") < PLAUSIBLE_TOTAL.least, "below").otherwise("above")
     listed, count, _ = materialize_counting(
         rows.select("creature_id", "creature_name", "stat_total", side.alias("side"))

@@ -9,16 +9,16 @@ from bestiary.operators.checks import Check
 from bestiary.operators.frames import union_all
 from bestiary.operators.profile import column_profile
 from bestiary.operators.sketches import distinct_estimates, heavy_values
-from bestiary.plans.models.catalog import unstored_models
+from bestiary.plans.models.catalog import MODELS, counted_model
 from bestiary.plans.models.staging import staged_input
 from bestiary.plans.quality import listings, reconciliation, suite
-from bestiary.plans.quality.dictionary import describe_models
+from bestiary.plans.quality.dictionary import describe_models, describe_sources
 from bestiary.plans.quality.quarantine import split_raw_layer
 from bestiary.plans.quality.report import check_tables, store_failing_values, unbuilt_tables
 from bestiary.plans.quality.sampling import draw_sample, rows_per_chain
 from bestiary.sources.inputs import raw_tables
 from bestiary.sources.schemas import GROWING_TABLES, RAW_TABLES
-from bestiary.sources.warehouse import Warehouse
+from bestiary.sources.warehouse import RAW, Warehouse
 
 # The foreign keys on which placeholder ids and runaway fan-out would show.
 WATCHED_KEYS = {
@@ -139,7 +139,16 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of every model, with its meaning, lineage, checks and number of nulls."""
-    return describe_models(unstored_models(raw_tables(spark, data_dir)))
+    raw = raw_tables(spark, data_dir)
+    return describe_models({name: counted_model(raw, name) for name in MODELS})
+
+
+def source_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw tables, and list each column with its meaning, checks and parent table."""
+    # The answer is read from the catalog, where the usual names may be another warehouse's.
+    warehouse = Warehouse.fresh(spark, {RAW: "described_raw"})
+    warehouse.replace_all(RAW, raw_tables(spark, data_dir))
+    return describe_sources(warehouse)
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

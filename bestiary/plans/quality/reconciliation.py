@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.frames import union_all
-from bestiary.operators.joins import flag_matches
+from bestiary.operators.joins import balanced_join, flag_matches
 from bestiary.operators.violations import unmatched_rows
-from bestiary.plans.models.marts import mart_rows
 from bestiary.plans.models.rollups import ABILITY_SLOTS, TYPE_SLOTS, core_stat_ids, stat_ids
 from bestiary.plans.models.staging import STAGING_MODELS
 from bestiary.sources.inputs import Tables
@@ -16,11 +15,15 @@ def creatures_without_effort(staging: Tables) -> DataFrame:
     """The rows of the main mart that have no row at all in the effort mart.
 
     A creature of the main mart exists, so it is in the effort mart exactly if it has a row of a
-    known stat. That spares joining the largest table to the creatures.
+    known stat. That spares joining the largest table to the creatures. Species are joined last, to
+    the few creatures that remain.
     """
     with_effort = _rows_of_known_stats(staging).select("creature_id").distinct()
-    rows = mart_rows(staging).select("creature_id", "creature_name")
-    return unmatched_rows(rows, "creature_id", with_effort, "creature_id")
+    creatures = staging["stg_creature"].select("creature_id", "creature_name", "national_dex")
+    missing = unmatched_rows(creatures, "creature_id", with_effort, "creature_id")
+    species = staging["stg_creature_species"].select("national_dex")
+    rows = balanced_join(missing, species, on="national_dex", keys_like=creatures)
+    return rows.select("creature_id", "creature_name")
 
 
 def effort_problems(staging: Tables) -> DataFrame:

@@ -7,11 +7,11 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.operators.check_report import failing_values, run_checks
+from bestiary.operators.check_report import WEIGHT, failing_values, run_checks
 from bestiary.operators.checks import Check
 from bestiary.operators.frames import literal_rows
 from bestiary.plans.job_result import JobResult
-from bestiary.plans.models.catalog import LAYER_BY_PREFIX, layer_of, unstored_models
+from bestiary.plans.models.catalog import LAYER_BY_PREFIX, counted_model, layer_of, unstored_models
 from bestiary.plans.quality.suite import ALL_CHECKS
 from bestiary.session import concurrently
 from bestiary.sources.inputs import Tables
@@ -63,9 +63,8 @@ def collect_results(tables: Tables, checks: Sequence[Check]) -> dict[Check, Chec
 
 def checked_columns(relation: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Compute once those columns of an unstored model that ``checks`` read, if they read any."""
-    subjects = [subject for check in checks for subject in (check.subject, check.key)]
-    columns = {name for s in subjects if s.relation == relation for name in s.columns}
-    return materialize(rows.select(sorted(columns))) if columns else rows
+    columns = _columns_read(relation, checks)
+    return materialize(rows.select(columns)) if columns else rows
 
 
 def unbuilt_tables(spark: SparkSession, raw: Tables, checks: Sequence[Check]) -> Tables:
@@ -77,7 +76,8 @@ def unbuilt_tables(spark: SparkSession, raw: Tables, checks: Sequence[Check]) ->
             return raw[relation]
         if layer_of(relation) == "staging":
             return models[relation]
-        return checked_columns(relation, models[relation], checks)
+        counted = counted_model(raw, relation, _columns_read(relation, checks))
+        return materialize(counted.withColumnRenamed("copies", WEIGHT))
 
     return concurrently(spark, rows_of, set().union(*(check.reads for check in checks)))
 
@@ -103,3 +103,8 @@ def store_failing_values(
     """Store the values that make ``checks`` fail as ``audit.failing_values``, and return them."""
     values = failing_values(unbuilt_tables(warehouse.spark, raw, checks), checks)
     return warehouse.replace(AUDIT, "failing_values", values)
+
+
+def _columns_read(relation: str, checks: Sequence[Check]) -> list[str]:
+    subjects = [subject for check in checks for subject in (check.subject, check.key)]
+    return sorted({name for s in subjects if s.relation == relation for name in s.columns})

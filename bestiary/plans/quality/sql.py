@@ -91,7 +91,8 @@ def _combination(relation: str, columns: str) -> _Check:
 
 def _relationship(relation: str, column: str, parent: str, key: str, value: str = "") -> _Check:
     orphans = f"WHERE {column} IS NOT NULL AND {_absent(value or column, parent, key)}"
-    return _Check(relation, "relationships", column, orphans, parent, value)
+    shown = value and f"coalesce(({value})::VARCHAR, {column})"
+    return _Check(relation, "relationships", column, orphans, parent, shown)
 
 
 def _key_checks(layer: str) -> list[_Check]:

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.aggregates import weighted_count, weighted_mean
 from bestiary.operators.joins import balanced_join, join_groups
-from bestiary.operators.ordering import exact_medians, rank_descending, top_per_group
-from bestiary.plans.models.marts import counted_rows, distinct_variants, rated_rows
+from bestiary.operators.ordering import (
+    cumulative_counts,
+    exact_medians,
+    rank_descending,
+    top_per_group,
+)
+from bestiary.plans.models.marts import counted_rows, distinct_variants
 from bestiary.plans.models.rollups import CORE_STATS, TYPE_SLOTS, core_stats, type_slots
 from bestiary.sources.inputs import Tables
 from bestiary.sources.scratch import materialize
 
-# An estimated quantile is off by at most one part in this many of its group's values.
-QUANTILE_ACCURACY = 2000
-
 
 def tier_shares(staging: Tables) -> DataFrame:
     """The mart's rows by generation and tier, with each tier's share of its generation."""
@@ -91,22 +93,18 @@ def variant_gains(staging: Tables) -> DataFrame:
 
 
 def stat_quantiles(staging: Tables, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
-    """Estimated percentiles of each stat and of the total in each generation, from sketches."""
-    fractions = [percent / 100 for percent in percents]
-    measures = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, fractions, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for measure in (*CORE_STATS, "stat_total")
-    ]
-    by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), "estimates")
+    """Percentiles of each stat and of the total in each generation.
+
+    They are read from histograms, which unlike Spark's sketch can take a row's number of copies.
+    Stats have few distinct values, so little is shuffled and the estimates are in fact exact.
+    """
+    keys, measures = ["generation_id", "measure"], [*CORE_STATS, "stat_total"]
+    rows = counted_rows(staging, ["generation_id"])
+    values = rows.unpivot(["generation_id", "copies"], measures, "measure", "estimate")
+    wanted = F.col("pct") * F.col("total")
     return (
-        rated_rows(staging)
-        .groupBy("generation_id")
-        .agg(F.array(*measures).alias("measures"))
-        .select("generation_id", F.inline("measures"))
-        .select("*", F.explode(by_percent).alias("pct", "estimate"))
-        .select("generation_id", "measure", "pct", "value_count", "estimate")
+        cumulative_counts(values, keys, "estimate", "copies")
+        .withColumn("pct", F.explode(F.lit(list(percents)).cast("array<bigint>")))
+        .where((100 * F.col("below") < wanted) & (wanted <= 100 * (F.col("below") + F.col("at"))))
+        .select(*keys, "pct", F.col("total").alias("value_count"), "estimate")
     )

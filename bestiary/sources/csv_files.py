@@ -3,8 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
+from bestiary.functions.csv_text import INFERRED_TYPES, narrowest_type
+from bestiary.functions.names import quoted
+from bestiary.sources.schemas import UnusableInput
+
 # RFC 4180. Spark's defaults would take backslashes and NULs as escapes, and trim written values.
 _DIALECT = {
     "header": True,
@@ -13,6 +18,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
 
 # A file with line breaks inside its fields cannot be split, so none may outgrow one task.
 RECORDS_PER_FILE = 2_000_000
@@ -32,7 +38,7 @@ def read_csv(
     Empty fields are null. ``options`` go to Spark's reader, for other dialects; pass
     ``multiLine=True`` if fields may hold line breaks.
     """
-    settings = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False, **options}
+    settings = {**_DIALECT, **_STRICT, **options}
     if schema is None:
         found = spark.read.options(**settings, inferSchema=True).csv(path).schema
         narrow = [field.name for field in found if field.dataType == IntegerType()]
@@ -40,6 +46,32 @@ def read_csv(
     return spark.read.options(**settings).schema(with_overrides(schema, overrides or {})).csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A file or folder of parts as text under its header's names, exactly as it was written.
+
+    Fields may hold line breaks, so each part is read by one task. A record that does not fit the
+    header, or a part with another header, fails the job that reads all columns.
+    """
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None:
+        raise UnusableInput(f"{path} has no header")
+    # Left to detect the line end, Spark would also rewrite those inside fields.
+    line_end = "\r\n" if header.value.endswith("\r") else "\n"
+    return spark.read.options(**_DIALECT, **_STRICT, multiLine=True, lineSep=line_end).csv(path)
+
+
+def with_inferred_types(texts: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
+    """Cast each column to the narrowest type that holds all its values, found in one pass.
+
+    A column without a value stays text. ``overrides`` sets the types of the columns that it names.
+    """
+    columns = {name: F.col(quoted(name)) for name in texts.columns}
+    widest = texts.agg(*(F.max(narrowest_type(text)) for text in columns.values())).first()
+    types = ["string" if index is None else INFERRED_TYPES[index] for index in widest]
+    types = dict(zip(columns, types)) | overrides
+    return texts.select(*(text.cast(types[name]).alias(name) for name, text in columns.items()))
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder, in a form that ``read_exported_csv`` gives back unchanged.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bestiary.operators.frames import literal_rows, union_all
 from bestiary.sources.folders import path_exists
 from bestiary.sources.inputs import read_input
-from bestiary.sources.schemas import RawTable, tables_of_files
+from bestiary.sources.schemas import RawTable, UnusableInput, tables_of_files
 
 
 def read_delivery(
@@ -22,17 +22,39 @@ def read_delivery(
     ``renames`` gives the sender's own words for words in the declared file and column names, such
     as ``{"creature": "monster", "sort_order": "order"}``. Lines from files have no ``line_id``.
 
-    Fields are read by position, so a file that starts with any other header is refused. Loading it
-    would put values into the wrong columns, and take the header for a record.
+    Fields are read by position, so a file or part that starts with any other header is refused.
+    Loading it would put values into the wrong columns, and take the header for a record.
     """
-    if path_exists(spark, f"{folder}/export_lines.parquet"):
+    if holds_lines(spark, folder):
         return read_input(spark, folder, "export_lines")
-    files = [read_lines(spark, {})]
-    for table in tables_of_files(file_names):
-        path = f"{folder}/{_as_sent(table.file_name, renames)}"
-        if path_exists(spark, path):
-            files.append(_read_file(spark, path, table, _as_sent(table.header, renames)))
-    return union_all(files)
+    paths = delivered_paths(spark, folder, tables_of_files(file_names), renames)
+    return union_all(
+        _read_file(spark, path, table, as_sent(table.header, renames))
+        for table, path in paths.items()
+    )
+
+
+def holds_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether a delivery is a table of lines rather than CSV files."""
+    return path_exists(spark, f"{folder}/export_lines.parquet")
+
+
+def delivered_paths(
+    spark: SparkSession, folder: str, tables: Sequence[RawTable], renames: Mapping[str, str] | None
+) -> dict[RawTable, str]:
+    """The path of each table's file that the folder holds. To hold none of them is an error."""
+    paths = {table: f"{folder}/{as_sent(table.file_name, renames)}" for table in tables}
+    found = {table: path for table, path in paths.items() if path_exists(spark, path)}
+    if not found:
+        raise UnusableInput(f"There is no delivery in {folder}")
+    return found
+
+
+def as_sent(names: str, renames: Mapping[str, str] | None) -> str:
+    """Declared names in the sender's words."""
+    for declared, sent in (renames or {}).items():
+        names = names.replace(declared, sent)
+    return names
 
 
 def read_lines(
@@ -49,16 +71,13 @@ def read_lines(
 
 
 def _read_file(spark: SparkSession, path: str, table: RawTable, header: str) -> DataFrame:
+    starts = spark.read.text(path).where("_metadata.file_block_start = 0")
+    numbered = starts.select("value", "_metadata.file_path", F.monotonically_increasing_id())
+    first_lines = numbered.toDF("line", "part", "n").groupBy("part").agg(F.min_by("line", "n"))
+    spellings = {table.header}
+    for part, line in first_lines.toLocalIterator():
+        if line.replace('"', "") != header:
+            raise UnusableInput(f"{part} starts with {line!r} instead of {header!r}")
+        spellings.add(line)
     lines = read_lines(spark, {table.file_name: path})
-    first = lines.first()
-    if first is None:
-        return lines
-    if first.line_text.replace('"', "") != header:
-        raise ValueError(f"{path} starts with {first.line_text!r} instead of {header!r}")
-    return lines.replace(first.line_text, table.header, "line_text")
-
-
-def _as_sent(names: str, renames: Mapping[str, str] | None) -> str:
-    for declared, sent in (renames or {}).items():
-        names = names.replace(declared, sent)
-    return names
+    return lines.replace(list(spellings), table.header, "line_text")

@@ -44,9 +44,13 @@ def finished_writes(spark: SparkSession, parent: str) -> list[str]:
     return [marker.removesuffix(_SUCCESS_MARKER) for marker in markers]
 
 
+def write_number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
 def next_write(parent: str, finished: list[str], suffix: str = "") -> str:
     """A new folder that sorts after the ``finished`` ones and differs from any abandoned one."""
-    number = int(finished[-1].rpartition("/")[2].partition("-")[0]) + 1 if finished else 1
+    number = write_number(finished[-1]) + 1 if finished else 1
     return f"{parent}/{number:09d}-{uuid4().hex[:8]}{suffix}"
 
 

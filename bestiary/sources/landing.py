@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from bestiary.sources.delivery_folder import read_lines
 from bestiary.sources.folders import finished_writes, marking_writer, matching_paths, next_write
 
+UNAVAILABLE = "unavailable"
+
 _LINE_END = "\n"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -29,23 +31,29 @@ class LandingZone:
             paths |= self._files_of(landing)
         return paths
 
-    def land(
+    def sync(
         self, lines: DataFrame, file_names: Sequence[str], refresh: bool = False
     ) -> dict[str, str]:
-        """Land the named files and return the paths of those that are available.
+        """Land those of the named files that are missing, or with ``refresh`` all of them.
 
-        A file that has landed before is reused without reading ``lines``, unless ``refresh`` is
-        set. A refresh that finds no line of a file reports it as unavailable: the caller asked
-        for a new copy, and must not be given the old one in its place.
+        Each file's outcome is ``cached`` if its copy was reused without reading ``lines``, or else
+        ``downloaded``, ``refreshed``, or ``unavailable`` if ``lines`` has none of it. In that case
+        any earlier copy stays.
         """
-        paths = {} if refresh else self.files()
-        wanted = [name for name in file_names if name not in paths]
+        cached, fetched = self.files(), {}
+        wanted = [name for name in file_names if refresh or name not in cached]
         if wanted:
             landing = next_write(self._folder, finished_writes(self._spark, self._folder))
             text = lines.where(F.col("file_name").isin(wanted)).select("file_name", _landed_text())
             marking_writer(text).partitionBy("file_name").text(landing, lineSep=_LINE_END)
-            paths |= self._files_of(landing)
-        return {name: paths[name] for name in file_names if name in paths}
+            fetched = self._files_of(landing)
+
+        def outcome(name: str) -> str:
+            if name in fetched:
+                return "refreshed" if name in cached else "downloaded"
+            return UNAVAILABLE if name in wanted else "cached"
+
+        return {name: outcome(name) for name in file_names}
 
     def read(self, paths: dict[str, str]) -> DataFrame:
         """The lines of landed files."""

@@ -16,6 +16,10 @@ from pyspark.sql.types import (
 TEXT = StringType()
 
 
+class UnusableInput(ValueError):
+    """An input is absent or not as declared, which a job has found before it wrote anything."""
+
+
 def _schema(columns: str, **types: DataType) -> StructType:
     """Nullable columns in the given order; bigint unless ``types`` says otherwise."""
     return StructType([StructField(name, types.get(name, LongType())) for name in columns.split()])

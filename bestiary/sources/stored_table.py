@@ -1,22 +1,25 @@
 """A Parquet table whose writes take effect completely or not at all."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bestiary.functions.names import quoted
 from bestiary.operators.frames import literal_rows
 from bestiary.operators.merge import overlay
-from bestiary.sources.folders import finished_writes, marking_writer, next_write
+from bestiary.sources.folders import finished_writes, marking_writer, next_write, write_number
 
 logger = logging.getLogger(__name__)
 
-MAX_PENDING_UPSERTS = 16
+MAX_LIVE_FOLDERS = 16
 
 _FULL = ".full"
 _APPEND = ".append"
 _UPSERT_BY = ".upsert-by-"
+_FOLDED_FROM = ".folded-from-"
 
 
 class StoredTable:
@@ -29,7 +32,8 @@ class StoredTable:
 
     With a ``key``, a batch replaces the earlier rows of its keys; without one, it is appended. The
     key becomes part of the batch's folder name, so that readers need not know it.
-    With a ``schema``, the table can be read, as empty, before its first write.
+    With a ``schema``, the table can be read, as empty, before its first write. ``on_batch``
+    is called with the table after each batch.
     """
 
     def __init__(
@@ -38,11 +42,13 @@ class StoredTable:
         folder: str,
         key: Sequence[str] = (),
         schema: StructType | None = None,
+        on_batch: Callable[[Self], None] = lambda table: None,
     ):
         self._spark = spark
         self._folder = folder
         self._key = key
         self._schema = schema
+        self._on_batch = on_batch
         self._writes = finished_writes(spark, folder)
 
     def exists(self) -> bool:
@@ -57,15 +63,19 @@ class StoredTable:
 
     def live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first."""
-        full = [number for number, path in enumerate(self._writes) if path.endswith(_FULL)]
-        return self._writes[max(full, default=0) :]
+        live = []
+        for folder in self._writes:
+            while live and write_number(live[-1]) >= _first_covered(folder):
+                live.pop()
+            live.append(folder)
+        return live
 
     def superseded_folders(self) -> list[str]:
         """The subfolders that a retention job may remove once their last reader has ended.
 
         The newest batch is never among them: its name tells a resumed stream not to add it again.
         """
-        batches = [folder for folder in self._writes if not folder.endswith(_FULL)]
+        batches = [path for path in self._writes if _first_covered(path) == write_number(path)]
         needed = {*self.live_folders(), *batches[-1:]}
         return [folder for folder in self._writes if folder not in needed]
 
@@ -73,6 +83,23 @@ class StoredTable:
         """The rows as of now. Later writes do not change the DataFrame that is returned."""
         return self._read(self.live_folders())
 
+    def columns(self) -> StructType:
+        return self._read(self.live_folders()[-1:]).schema
+
+    def query(self) -> str:
+        """The rows of ``read`` as Spark SQL over the files, for a view."""
+        columns, live = ", ".join(map(quoted, self.columns().names)), self.live_folders()
+        if not _upsert_key(live[-1]):
+            names = ",".join(folder.rpartition("/")[2] for folder in live)
+            return f"SELECT {columns} FROM parquet.{quoted(f'{self._folder}/{{{names}}}')}"
+        key = ", ".join(map(quoted, _upsert_key(live[-1]).split("+")))
+        layers = " UNION ALL ".join(
+            f"SELECT {columns}, {number} AS _layer FROM parquet.{quoted(folder)}"
+            for number, folder in enumerate(live)
+        )
+        marked = f"SELECT *, max(_layer) OVER (PARTITION BY {key}) AS _last FROM ({layers})"
+        return f"SELECT {columns} FROM ({marked}) WHERE _layer = _last"
+
     def read_last_full_write(self) -> DataFrame:
         """The rows before the pending batches: a plain scan, for columns that they leave alone."""
         return self._read([folder for folder in self.live_folders() if folder.endswith(_FULL)])
@@ -89,13 +116,32 @@ class StoredTable:
     def add_batch(self, rows: DataFrame, batch: int | str) -> None:
         """Append or upsert ``rows``, unless a batch of this name is already in the table.
 
-        Only the batch is written. Upserts are resolved on reading, and are folded into a full
-        write now and then to keep reading cheap.
+        As a rule only the batch is written, and upserts are resolved on reading. Batches are folded
+        together whenever a read would otherwise open more than ``MAX_LIVE_FOLDERS``.
         """
         if not self.has_batch(batch):
             self._write(rows, self._batch_suffix(batch))
-        if self._key and len(self.live_folders()) > MAX_PENDING_UPSERTS:
+        if len(self.live_folders()) > MAX_LIVE_FOLDERS:
+            self._fold()
+        self._on_batch(self)
+
+    def _fold(self) -> None:
+        """Upserts become a full write. Of appends only the newest, smallest folders are joined.
+
+        A folder is rewritten only together with as many batches as it holds, so a row is rewritten
+        a logarithmic number of times, and the last full write never.
+        """
+        live = self.live_folders()
+        if self._key:
             self.replace(self.read())
+            return
+        newest, folded = write_number(live[-1]), live[-2:]
+        for folder in reversed(live[:-2]):
+            first, last = _first_covered(folder), write_number(folder)
+            if folder.endswith(_FULL) or last - first >= newest - last:
+                break
+            folded.insert(0, folder)
+        self._write(self._read(folded), f"{_FOLDED_FROM}{_first_covered(folded[0])}")
 
     def _folders_of(self, batch: int | str) -> list[str]:
         return [path for path in self._writes if path.endswith(self._batch_suffix(batch))]
@@ -109,7 +155,7 @@ class StoredTable:
                 raise LookupError(f"No table has been written to {self._folder}")
             return literal_rows(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        keys = [folder.rpartition("/")[2].partition(_UPSERT_BY)[2] for folder in folders]
+        keys = list(map(_upsert_key, folders))
         if not any(keys):
             return reader.parquet(*folders)
         if len({key for key, folder in zip(keys, folders) if not folder.endswith(_FULL)}) > 1:
@@ -122,3 +168,13 @@ class StoredTable:
         logger.info("Wrote %s", folder)
         self._writes.append(folder)
         self._schema = rows.schema
+
+
+def _upsert_key(folder: str) -> str:
+    return folder.rpartition("/")[2].partition(_UPSERT_BY)[2]
+
+
+def _first_covered(folder: str) -> int:
+    """The number of the first write whose rows a folder holds or replaces."""
+    folded_from = folder.rpartition("/")[2].partition(_FOLDED_FROM)[2]
+    return 0 if folder.endswith(_FULL) else int(folded_from or write_number(folder))

@@ -1,15 +1,16 @@
 """The warehouse: stored tables under one root folder, with their names in Spark's catalog."""
 
 from collections.abc import Mapping, Sequence
-from threading import Lock
+from functools import partial
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bestiary.functions.names import quoted
 from bestiary.session import concurrently
+from bestiary.sources.catalog_entries import CatalogEntries, qualified
+from bestiary.sources.descriptions import SOURCE_DESCRIPTIONS
 from bestiary.sources.folders import absolute_path, matching_paths
 from bestiary.sources.inputs import LazyTables, Tables
 from bestiary.sources.schemas import RAW_TABLES
@@ -29,26 +30,52 @@ SCHEMAS = (RAW, STAGING, DEFAULT, QUARANTINE, AUDIT, CLEAN, SAMPLE)
 class Warehouse:
     """Tables in ``<root>/<schema>/<table>``.
 
-    The folders are the record of what exists, so a warehouse works without a metastore. Each
-    replaced table is also entered in the session's catalog as the external table
-    ``<schema>.<table>``, for those who query it in SQL.
+    The folders are the record of what exists, so a warehouse works without a metastore. Each write
+    also brings ``<schema>.<table>`` in the session's catalog up to date, for those who use SQL.
+
+    ``schema_names`` gives schemas other names there, so that several warehouses can share a
+    catalog. A name is trimmed and used as it is; a blank one is ignored.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema_names: Mapping[str, str] | None = None,
+        is_scratch: bool = False,
+    ):
         self.spark = spark
         # The catalog would resolve a relative path against another folder than the writer does.
         self.root = absolute_path(spark, root).rstrip("/")
-        self._schema_lock = Lock()
+        self._names = {s: name.strip() for s, name in (schema_names or {}).items() if name.strip()}
+        self._catalog = CatalogEntries(spark, self.root, is_scratch)
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Self:
-        """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, f"{shared_folder(spark)}/bestiary-warehouse-{uuid4().hex}")
+    def fresh(cls, spark: SparkSession, schema_names: Mapping[str, str] | None = None) -> Self:
+        """A new scratch warehouse in the session's shared folder. It takes no one else's names."""
+        root = f"{shared_folder(spark)}/bestiary-warehouse-{uuid4().hex}"
+        return cls(spark, root, schema_names, is_scratch=True)
+
+    def schema_name(self, schema: str) -> str:
+        """A schema's name in the catalog.
+
+        Once the default schema is renamed, reports go into it and the side schemas start with it.
+        """
+        if schema in (*self._names, RAW, STAGING) or DEFAULT not in self._names:
+            return self._names.get(schema, schema)
+        return self._names[DEFAULT] + ("" if schema == AUDIT else f"_{schema}")
+
+    def sql_name(self, schema: str, name: str) -> str:
+        """How SQL reaches a stored table: by its name, or by its files if another has that name."""
+        if self._may_name(schema, name):
+            return qualified(self.schema_name(schema), name)
+        return f"({self.table(schema, name).query()})"
 
     def table(
         self, schema: str, name: str, key: Sequence[str] = (), columns: StructType | None = None
     ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{schema}/{name}", key, columns)
+        folder = f"{self.root}/{schema}/{name}"
+        return StoredTable(self.spark, folder, key, columns, partial(self._publish, schema, name))
 
     def read(self, schema: str, name: str, initial: DataFrame | None = None) -> DataFrame:
         """A stored table. Before its first write that is ``initial``, or an error without one."""
@@ -75,9 +102,10 @@ class Warehouse:
 
         ``descriptions`` holds catalog comments, under the names of the table and of its columns.
         """
-        table = self.table(schema, name)
+        table, may_name = self.table(schema, name), self._may_name(schema, name)
         stored = table.replace(rows)
-        self._register(schema, name, table.live_folders()[0], stored.schema, descriptions or {})
+        if may_name:
+            self._register(schema, name, table, stored.schema, descriptions)
         return stored
 
     def replace_all(self, schema: str, tables: Tables) -> Tables:
@@ -88,69 +116,48 @@ class Warehouse:
         self, schema: str, name: str, query: str, descriptions: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Name a SQL query over catalog tables without storing its rows."""
-        view, described = _qualified(schema, name), descriptions or {}
-        columns = [quoted(c) + _comment(c, described) for c in self.spark.sql(query).columns]
-        heading = f"{view} ({', '.join(columns)}){_comment(name, described)}"
-        self._create_schema(schema)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {query}")
-        return self.spark.table(view)
+        rows = self.spark.sql(query)
+        if not self._may_name(schema, name):
+            return rows
+        in_catalog = self.schema_name(schema), name
+        self._catalog.set_view(*in_catalog, query, rows.columns, descriptions or {})
+        return self.spark.table(qualified(*in_catalog))
 
     def attach(self, schema: str, descriptions: Mapping[str, str] | None = None) -> None:
-        """Make a schema's tables known to SQL in a session that did not write them.
-
-        A table with pending batches is more than a folder, and becomes a temporary view instead.
-        """
+        """Make a schema's tables known to SQL in a session that did not write them."""
         for name, table in self._stored_in(schema).items():
-            rows = table.read()
-            if table.has_pending_batches():
-                rows.createOrReplaceTempView(quoted(name))
-            else:
-                [folder] = table.live_folders()
-                self._register(schema, name, folder, rows.schema, descriptions or {})
+            self._publish(schema, name, table, descriptions)
 
     def _stored_in(self, schema: str) -> dict[str, StoredTable]:
         folders = matching_paths(self.spark, f"{self.root}/{schema}/*")
         names = [folder.rpartition("/")[2] for folder in folders]
         return {name: table for name in names if (table := self.table(schema, name)).exists()}
 
-    def _create_schema(self, schema: str) -> None:
-        location = _string_literal(f"{self.root}/{schema}")
-        # The tables of a schema are written side by side, and all would create it at once.
-        with self._schema_lock:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {location}")
+    def _may_name(self, schema: str, name: str) -> bool:
+        return self._catalog.may_replace(self.schema_name(schema), name)
+
+    def _publish(
+        self,
+        schema: str,
+        name: str,
+        table: StoredTable,
+        descriptions: Mapping[str, str] | None = None,
+    ) -> None:
+        if self._may_name(schema, name):
+            self._register(schema, name, table, table.columns(), descriptions)
 
     def _register(
         self,
         schema: str,
         name: str,
-        folder: str,
+        table: StoredTable,
         columns: StructType,
-        descriptions: Mapping[str, str],
+        descriptions: Mapping[str, str] | None,
     ) -> None:
-        catalog, table = self.spark.catalog, _qualified(schema, name)
-        self._create_schema(schema)
-        if catalog.tableExists(table):
-            # Dropping an external table only forgets its name. Any other kind would lose data.
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{schema}.{name} exists and does not belong to a warehouse")
-            self.spark.sql(f"DROP TABLE {table}")
-        fields = [
-            f"{quoted(f.name)} {f.dataType.simpleString()}{_comment(f.name, descriptions)}"
-            for f in columns
-        ]
-        self.spark.sql(
-            f"CREATE TABLE {table} ({', '.join(fields)}) USING parquet"
-            f" LOCATION {_string_literal(folder)}{_comment(name, descriptions)}"
-        )
-
-
-def _comment(name: str, descriptions: Mapping[str, str]) -> str:
-    return f" COMMENT {_string_literal(descriptions[name])}" if name in descriptions else ""
-
-
-def _qualified(schema: str, name: str) -> str:
-    return f"{quoted(schema)}.{quoted(name)}"
-
-
-def _string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        """A table with pending batches is more than one folder, and is entered as a view."""
+        in_catalog = self.schema_name(schema), name
+        described = SOURCE_DESCRIPTIONS.get(name) or descriptions or {}
+        if table.has_pending_batches():
+            self._catalog.set_view(*in_catalog, table.query(), columns.names, described)
+        else:
+            self._catalog.set_table(*in_catalog, table.live_folders()[0], columns, described)

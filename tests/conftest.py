@@ -10,6 +10,12 @@ from tests.catalogues import awkward_tables
 from tests.support import settings, write_folder
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = create_session(
@@ -27,17 +33,22 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """A new warehouse. Its names leave the catalog afterwards, so that the next can have them."""
+    yield Warehouse(spark, str(tmp_path / "warehouse"))
+    for (schema,) in spark.sql("SHOW SCHEMAS").collect():
+        views = {row.viewName for row in spark.sql(f"SHOW VIEWS IN `{schema}`").collect()}
+        for _, name, _ in spark.sql(f"SHOW TABLES IN `{schema}`").collect():
+            spark.sql(f"DROP {'VIEW' if name in views else 'TABLE'} IF EXISTS `{schema}`.`{name}`")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -85,5 +85,5 @@ def test_the_failing_values_account_for_every_failure(tables):
         found[tuple(label)][value] = failures
     assert {check: sum(found[check.label].values()) for check in FAILURES} == FAILURES
     assert found["child", "accepted_range", "amount"] == {"99": 1, "801": 2}
-    assert found["child", "relationships", "pointer"] == {"9": 1, None: 2}
+    assert found["child", "relationships", "pointer"] == {"9": 1, "1.0": 1, "n/a": 1}
     assert found["child", "unique_combination", "parent_id,amount"] == {"1,100": 1, "null,801": 1}

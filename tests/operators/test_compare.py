@@ -9,8 +9,9 @@ def numbers(spark, *rows):
     return literal_rows(spark, rows, "a bigint, b bigint")
 
 
-def drift_of(before, after):
-    return dict(column_drift(before, after, ["a", "b"]).select("column_name", "drift").collect())
+def drift_of(before, after, codes=()):
+    drift = column_drift(before, after, ["a", "b"], codes)
+    return dict(drift.select("column_name", "drift").collect())
 
 
 def test_rows_are_compared_with_their_repeats_and_nulls(spark):
@@ -25,7 +26,16 @@ def test_a_changed_unit_is_drift_but_a_smaller_table_is_not(spark):
     assert drift_of(before, after) == pytest.approx({"a": 0, "b": 1})
 
 
-def test_nulls_and_the_extremes_have_classes_of_their_own(spark):
+def test_a_shift_within_one_order_of_magnitude_is_drift(spark):
+    assert drift_of(numbers(spark, (70, 130)), numbers(spark, (120, 250))) == {"a": 1, "b": 1}
+
+
+def test_neighbouring_values_are_alike_as_measures_but_not_as_codes(spark):
+    before, after = (numbers(spark, *[(n, n) for n in range(first, 120, 2)]) for first in (100, 101))
+    assert drift_of(before, after, codes=["b"]) == pytest.approx({"a": 0.1, "b": 1})
+
+
+def test_nulls_and_the_extremes_count_as_values_of_their_own(spark):
     before = numbers(spark, (1, -(2**63)), (1, 2**63 - 1))
     after = numbers(spark, (None, -(2**62) - 1), (1, -(2**63)))
     assert drift_of(before, after) == {"a": 0.5, "b": 0.5}

@@ -2,9 +2,10 @@ import pytest
 
 from bestiary.operators.checks import NotNull
 from bestiary.plans.build.layers import build
-from bestiary.sources.warehouse import DEFAULT, STAGING
+from bestiary.plans.build.trial import compare_trial
+from bestiary.sources.warehouse import DEFAULT, RAW, STAGING, Warehouse
 from tests.catalogues import sound_tables, worked_example
-from tests.support import bag, raw_layer, stop_at_write
+from tests.support import bag, delivery, raw_layer, stop_at_write
 
 PIVOT = "int_creature_stats_pivoted"
 
@@ -66,3 +67,18 @@ def test_the_view_follows_the_lookup_and_takes_custom_checks(spark, warehouse):
 def test_an_unknown_model_is_refused(warehouse):
     with pytest.raises(ValueError, match="dim_typo"):
         build(warehouse, {}, targets=["dim_typo"])
+
+
+def test_a_trial_stands_beside_the_current_warehouse(spark, warehouse, tmp_path):
+    warehouse.replace_all(RAW, raw_layer(spark, sound_tables()))
+    trial = Warehouse(spark, str(tmp_path / "trial"), {RAW: "t_raw", STAGING: "t_stg", DEFAULT: "t"})
+    lines = delivery(spark, creature_stats=["2,1,90,"])
+    changed = compare_trial(warehouse, trial, lines).where("trend <> 'same'")
+    assert set(bag(changed, "column_name", "trend")) == {
+        ("stat_total", "better"),
+        ("effort_value", "worse"),
+    }
+    for schema, hp in (("default", 10), ("t", 90)):
+        assert set(bag(spark.table(f"{schema}.int_creature_stats_pivoted"), "hp")) == {(60,), (hp,)}
+    with pytest.raises(ValueError, match="of its own"):
+        compare_trial(warehouse, Warehouse(spark, trial.root, {DEFAULT: "t"}), lines)

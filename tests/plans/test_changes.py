@@ -8,7 +8,7 @@ from bestiary.plans.changes.sql import DIM_CREATURE_INCREMENTAL
 from bestiary.sources import stored_table
 from bestiary.sources.inputs import raw_tables, read_input
 from bestiary.sources.schemas import RAW_TABLES
-from bestiary.sources.warehouse import DEFAULT, QUARANTINE
+from bestiary.sources.warehouse import DEFAULT, QUARANTINE, RAW
 from tests.catalogues import revision, rows, sound_tables, stat_rows
 from tests.support import assert_matches_sql, bag, delivery, raw_layer, stop_at_write, table
 
@@ -22,6 +22,7 @@ def test_upserting_a_delivery_again_leaves_the_same_creatures(spark, warehouse):
         merged = upsert_delivery(warehouse, lines, RAW_TABLES["raw_creature"], creatures)
         expected = [(1, "new"), (2, None), (3, "kept"), (None, "kept")]
         assert bag(merged, "id", "identifier") == dict.fromkeys(expected, 1)
+    assert warehouse.read(RAW, "raw_creature").schema == creatures.schema
     quarantine = warehouse.read(QUARANTINE, "raw_creature_lines")
     assert bag(quarantine, "line_id", "reason") == {(4, "null_key"): 1, (5, "broken"): 1}
 
@@ -39,6 +40,7 @@ def test_a_late_older_edit_undoes_neither_a_delete_nor_an_edit(spark, warehouse)
         merge(newer)
     assert merge(newer) == merge(older) == {(2, 22, 6): 1, (3, 30, None): 1}
     assert warehouse.read(QUARANTINE, "stat_revisions").count() == 1
+    assert warehouse.read(RAW, "raw_creature_stats").schema == stats.schema
 
 
 def test_the_incremental_mart_resumes_and_writes_only_touched_creatures(spark, warehouse):
@@ -69,7 +71,7 @@ def test_the_incremental_mart_resumes_and_writes_only_touched_creatures(spark, w
 
 
 def test_batches_in_any_order_need_no_stat_rows(spark, warehouse, awkward_dir, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(stored_table, "MAX_LIVE_FOLDERS", 2)
     raw, feed = raw_tables(spark, awkward_dir), read_input(spark, awkward_dir, "stat_revisions")
     IncrementalMart(warehouse, raw).catch_up(feed.limit(0))
     mart = IncrementalMart(warehouse, {"raw_stats": raw["raw_stats"]})
@@ -82,9 +84,17 @@ def test_a_month_ends_at_midnight_utc_also_at_the_turn_of_a_year(spark, warehous
     feed = [revision(1, 1, 1, 7, day=-1e-9), revision(2, 2, 1, 8, day=0)]
     mart = IncrementalMart(warehouse, raw_layer(spark, sound_tables()))
     mart.catch_up(table(spark, "stat_revisions", feed))
-    stored = warehouse.table(DEFAULT, MART, key=["creature_id"])
-    assert bag(stored.read_batch("2024-12-1"), "hp") == {(7,): 1}
-    assert bag(stored.read_batch("2025-01-1"), "hp") == {(8,): 1}
+    batches = warehouse.table(DEFAULT, MART).live_folders()[1:]
+    assert [bag(spark.read.parquet(batch), "hp") for batch in batches] == [{(7,): 1}, {(8,): 1}]
+
+
+def test_feeds_of_one_month_and_size_both_apply_and_a_replay_changes_nothing(spark, warehouse):
+    first, second = revision(1, 1, 1, 300, day=3), revision(2, 2, 1, 500, day=4)
+    mart = IncrementalMart(warehouse, raw_layer(spark, sound_tables()))
+    for edit in (first, second, first, second):
+        mart.catch_up(table(spark, "stat_revisions", [edit]))
+    assert bag(mart.read(), "creature_id", "hp") == {(1, 300): 1, (2, 500): 1}
+    assert len(warehouse.table(DEFAULT, MART).live_folders()) == 3
 
 
 def test_the_impact_of_a_moved_form_reaches_its_old_owner(spark):

@@ -78,3 +78,9 @@ def test_the_ability_matrix_holds_each_slot_of_the_bridge(spark, request, folder
     for row in matrix:
         filled = {columns[name]: row[name] for name in columns if row[name] is not None}
         assert filled == expected[row["creature_id"]]
+
+
+def test_the_main_mart_needs_only_the_core_rows_of_a_large_stat_lookup(spark):
+    with settings(spark, {"spark.sql.pivotMaxValues": "6"}):
+        mart = marts.dim_creature(staged(raw_layer(spark, worked_example())))
+        assert bag(mart.where("creature_id = 3"), "stat_total") == {(580,): 1}

@@ -10,7 +10,7 @@ from bestiary.plans.quality.quarantine import split_raw_layer
 from bestiary.plans.quality.sampling import draw_sample, rows_per_chain
 from bestiary.plans.reports.queries import approx_stat_quantiles
 from bestiary.sources.inputs import raw_tables
-from bestiary.sources.schemas import CHILD_TABLES, GROWING_TABLES, LOOKUP_TABLES
+from bestiary.sources.schemas import CHILD_TABLES, GROWING_TABLES, LOOKUP_TABLES, RAW_TABLES
 from bestiary.sources.warehouse import CLEAN, QUARANTINE, SAMPLE
 from tests.support import bag, run_sql
 
@@ -109,3 +109,16 @@ class TestEstimates:
             assert estimate in true
             assert sum(value < estimate for value in true) <= (percent / 100 + 0.005) * count + 1
             assert sum(value <= estimate for value in true) >= (percent / 100 - 0.005) * count - 1
+
+
+def test_every_raw_column_is_described_also_without_rows(spark, empty_dir):
+    lines = {line[:2]: line for line in queries.source_dictionary(spark, empty_dir).collect()}
+    assert [line[:4] for line in lines.values()] == [
+        (name, column.name, ordinal, column.dataType.simpleString())
+        for name, table in RAW_TABLES.items()
+        for ordinal, column in enumerate(table.schema, start=1)
+    ]
+    assert all(line.table_description and line.column_description for line in lines.values())
+    assert lines["raw_creature", "id"][6:] == ("not_null, unique", None)
+    assert lines["raw_creature", "height"][6:] == (None, None)
+    assert lines["raw_creature_types", "type_id"][6:] == ("not_null, relationships", "raw_types")

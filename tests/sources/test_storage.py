@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bestiary.operators.frames import literal_rows
+from bestiary.plans.models.queries import int_creature_stats_pivoted
 from bestiary.sources import stored_table
 from bestiary.sources.scratch import materialize, materialize_counting, shared_folder
-from bestiary.sources.warehouse import Warehouse
+from bestiary.sources.warehouse import AUDIT, DEFAULT, QUARANTINE, RAW, STAGING, Warehouse
 from tests.support import bag
 
 
@@ -44,6 +45,7 @@ def test_tables_are_found_from_their_folders_alone(spark, warehouse):
 
 
 @pytest.mark.parametrize("name", ["plain", "with space, é and 'quotes'"])
+@pytest.mark.usefixtures("warehouse")
 def test_a_relative_root_means_the_same_to_the_catalog(spark, tmp_path, name):
     root = os.path.relpath(tmp_path / name)
     Warehouse(spark, root).replace("trial", "numbers", spark.range(3))
@@ -65,6 +67,41 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
     assert spark.table("kept_by_someone_else").count() == 2
 
 
+def test_a_query_leaves_the_tables_and_views_of_others_alone(spark, warehouse, small_dir, tmp_path):
+    expected = bag(int_creature_stats_pivoted(spark, small_dir))
+    spark.sql("DROP TABLE stg.stg_creature_stats")
+    spark.range(7).write.saveAsTable("stg.stg_creature_stats", path=str(tmp_path / "foreign"))
+    warehouse.replace_view(DEFAULT, "int_creature_stats_pivoted", "SELECT 1 AS one")
+    assert bag(int_creature_stats_pivoted(spark, small_dir)) == expected
+    assert spark.table("stg.stg_creature_stats").count() == 7
+    assert spark.table("int_creature_stats_pivoted").columns == ["one"]
+
+
+def test_two_warehouses_share_a_catalog_only_under_different_names(spark, warehouse, tmp_path):
+    warehouse.replace(RAW, "numbers", spark.range(1))
+    rival = Warehouse(spark, str(tmp_path / "other"))
+    with pytest.raises(ValueError, match="does not belong"):
+        rival.replace(RAW, "numbers", spark.range(2))
+    assert not rival.tables(RAW)
+    other = Warehouse(spark, rival.root, {RAW: " landed ", STAGING: " ", DEFAULT: "served"})
+    other.replace(RAW, "numbers", spark.range(2))
+    assert (spark.table("raw.numbers").count(), spark.table("landed.numbers").count()) == (1, 2)
+    names = [other.schema_name(schema) for schema in (STAGING, AUDIT, QUARANTINE)]
+    assert names == ["stg", "served", "served_quarantine"]
+
+
+def test_many_appends_stay_few_folders_and_visible_to_sql(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_LIVE_FOLDERS", 5)
+    warehouse.replace(RAW, "log", pairs(spark, (-1, "a")))
+    for batch in (*range(50), 49, 3):
+        table = warehouse.table(RAW, "log")
+        table.add_batch(pairs(spark, (batch, "a")), batch)
+        assert len(table.live_folders()) <= 5
+    expected = {(batch, "a"): 1 for batch in range(-1, 50)}
+    assert bag(spark.table("raw.log")) == bag(warehouse.read(RAW, "log")) == expected
+    assert table.read_last_full_write().count() == 1
+
+
 def test_an_appended_batch_counts_once(spark, warehouse):
     for batch in (1, 11, 1):
         warehouse.table("trial", "log").add_batch(pairs(spark, (1, "a")), batch)
@@ -72,7 +109,7 @@ def test_an_appended_batch_counts_once(spark, warehouse):
 
 
 def test_upserts_survive_being_folded(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(stored_table, "MAX_LIVE_FOLDERS", 2)
     batches = [[(1, "a"), (2, "a")], [(2, "b"), (None, "b")], [(3, "c")], [(None, "d")]]
     for number in (0, 1, 2, 3, 1):
         table = warehouse.table("trial", "state", key=["key"])
@@ -80,6 +117,7 @@ def test_upserts_survive_being_folded(spark, warehouse, monkeypatch):
     assert len(table.live_folders()) == 2
     assert dict(table.read().collect()) == {1: "a", 2: "b", 3: "c", None: "d"}
     assert bag(warehouse.read("trial", "state")) == bag(table.read())
+    assert bag(spark.table("trial.state")) == bag(table.read())
 
 
 def test_appends_and_upserts_in_one_table_are_not_read_as_either(spark, warehouse):

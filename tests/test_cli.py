@@ -25,15 +25,38 @@ def test_loading_and_auditing_signal_what_is_missing(run, warehouse, tmp_path, c
     assert run("load-tolerant", "--delivery", tmp_path) == 0
 
 
-def test_files_may_use_the_senders_words_but_no_other_header(run, warehouse, tmp_path):
+@pytest.mark.parametrize("command", ["load", "load-tolerant"])
+def test_files_may_use_the_senders_words(run, warehouse, tmp_path, command):
     (tmp_path / "monster_types.csv").write_text('"monster_id","type_id","place"\n7,2,1\n')
-    load = "load", "--delivery", tmp_path, "--files", "creature_types.csv"
-    with pytest.raises(ValueError, match="instead of 'monster_id,type_id,slot'"):
-        run(*load, "--rename", "creature", "monster")
+    load = command, "--delivery", tmp_path, "--files", "creature_types.csv"
     assert run(*load, "--rename", "creature", "monster", "--rename", "slot", "place") == 0
     assert bag(warehouse.read(RAW, "raw_creature_types"), "creature_id", "slot") == {(7, 1): 1}
 
 
+def test_loading_by_position_refuses_another_header(run, tmp_path, capsys):
+    (tmp_path / "monster_types.csv").write_text("monster_id,type_id,place\n7,2,1\n")
+    assert run("load-tolerant", "--delivery", tmp_path, "--rename", "creature", "monster") == 1
+    assert "instead of 'monster_id,type_id,slot'" in capsys.readouterr().err
+
+
+def test_an_absent_delivery_fails_and_changes_no_table(run, warehouse, tmp_path):
+    assert run("import-parquet", "--input", write_folder(tmp_path / "input", sound_tables())) == 0
+    for command in ("load", "load-tolerant", "load-and-build", "sync"):
+        assert run(command, "--delivery", tmp_path / "mistyped") == 1
+    assert warehouse.read(RAW, "raw_creature").count() == 2
+
+
+def test_loading_says_whether_a_file_was_reused(run, tmp_path, capsys):
+    lines = rows("line_id file_name line_text", (1, "types.csv", "1,a,1,1"))
+    delivery = "--delivery", write_folder(tmp_path / "input", {"export_lines": lines})
+    for outcome, *force in [["downloaded"], ["cached"], ["refreshed", "--refresh"]]:
+        assert run("load", *delivery, "--files", "types.csv", *force) == 0
+        assert outcome in capsys.readouterr().out
+    assert run("sync", *delivery) == 1
+    assert run("describe-sources", "--schema-names", "landed", "cleaned", "served") == 0
+    assert "The type's intended key." in capsys.readouterr().out
+
+
 def test_checks_signal_a_failure_but_not_a_warning(run, warehouse, tmp_path):
     orphan = rows("line_id file_name line_text", (1, "creature.csv", "3,orphan,99,,,,,"))
     folder = write_folder(tmp_path / "input", {**sound_tables(), "export_lines": orphan})

@@ -40,6 +40,31 @@ def test_copies_are_counted_rather_than_paired(spark, copies_dir, name):
     assert bag(all_queries()[name](spark, copies_dir), column) == {(value,): 1}
 
 
+@pytest.mark.parametrize("name", ["mart_checks", "check_suite_report", "check_failing_values"])
+def test_checks_weigh_the_rows_of_the_marts(spark, copies_dir, name):
+    report = all_queries()[name](spark, copies_dir).where("relation LIKE 'dim%' AND failures > 0")
+    failures = dict(report.select("check_kind", "failures").collect())
+    assert failures == {"accepted_range": COPIES**2, "unique": 1, "unique_combination": 1}
+
+
+def test_summaries_weigh_the_rows_of_the_marts(spark, copies_dir):
+    quantiles = all_queries()["approx_stat_quantiles"](spark, copies_dir)
+    assert bag(quantiles, "value_count", "estimate") == {
+        (COPIES**2, 60): 5,
+        (COPIES**2, 60 * COPIES): 5,
+    }
+    dictionary = all_queries()["data_dictionary"](spark, copies_dir)
+    shown = dictionary.where("column_name IN ('secondary_type', 'stat')")
+    assert set(bag(shown, "row_count", "null_count")) == {(COPIES**2, COPIES**2), (COPIES**2, 0)}
+
+
+@pytest.mark.parametrize("name", ["check_accepted_range", "reconcile_missing_effort"])
+def test_listings_do_not_pair_the_copies_that_pass(spark, tmp_path, name):
+    tables = sound_tables()
+    copied = {table: tables[table][:1] * COPIES for table in ("raw_creature", "raw_creature_species")}
+    assert all_queries()[name](spark, write_folder(tmp_path, tables | copied)).collect() == []
+
+
 def test_all_copies_but_one_reach_the_quarantine(spark, copies_dir, monkeypatch):
     monkeypatch.setattr(frames, "COPIES_PER_TASK", 7_000)
     report = all_queries()["raw_quarantine"](spark, copies_dir)
