@@ -82,7 +82,7 @@ def hashed_ngrams(texts: list[str], orders: Sequence[int]) -> Iterator[tuple[np.
     joined, bounds, longest = "".join(padded), np.cumsum([0, *map(len, padded)]), max(orders)
     for start in range(0, len(joined), WINDOW_CHARS):
         window = joined[start : start + WINDOW_CHARS + longest - 1]
-        codes = np.frombuffer(window.encode("utf-32-le"), np.uint32).clip(ord(" ")).astype(np.uint64)
+        codes = np.frombuffer(window.encode("utf-32-le"), np.uint32).clip(ord(" "))
         rows = np.repeat(np.arange(len(texts)), np.diff(bounds.clip(start, start + len(window))))
         hashes = np.ones(len(codes) + 1, np.uint64)
         for order in range(1, longest + 1):
@@ -132,7 +132,8 @@ def ngram_evidence(examples: DataFrame, sizes: Mapping, orders: Sequence[int]) -
     share = _by_label(sizes) / n_examples
     deviation = F.sqrt(total * (1 - total / n_examples) * share * (1 - share))
     evidence = F.try_divide(inside - total * share, deviation)
-    return counts.withColumns({"outside": total - inside, "evidence": evidence}).where("evidence > 0")
+    judged = counts.withColumns({"outside": total - inside, "evidence": evidence})
+    return judged.where("evidence > 0")
 
 
 def feature_matrix(examples: DataFrame, features: NgramFeatures) -> tuple[np.ndarray, list]:

@@ -57,7 +57,9 @@ INSTRUCT_TEMPLATE = Template(
     roles={
         "system": Role("<<SYS>>", "<</SYS>>", allowed_in=(START,), enters="briefed"),
         "user": Role("[INST]", "[/INST]", allowed_in=(START, "briefed", "replied"), enters="asked"),
-        "assistant": Role("<s>", "</s>", allowed_in=("asked",), enters="replied", loss_on_text=True),
+        "assistant": Role(
+            "<s>", "</s>", allowed_in=("asked",), enters="replied", loss_on_text=True
+        ),
     },
     final_states=("replied",),
 )
@@ -72,7 +74,7 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT_TEMPLATE) -> Da
 
     A null role or text is empty. Turns go by ``turn``, null last, then by role and text; repeated
     rows are all kept. Rows with a null ``conv_id`` are one conversation. A long conversation is
-    spread over tasks in stretches of turn numbers, each of which is told the state that it begins in.
+    spread over tasks in stretches of turn numbers, each told the state that it begins in.
     """
     number = F.floor(F.col("turn") / TURNS_PER_STRETCH).alias("number")
     rows = turns.select(
@@ -129,9 +131,8 @@ def parse_turns(formatted: Column, template: Template = INSTRUCT_TEMPLATE) -> Co
     before_role, before_text, after_text = map(re.escape, template.other_markers)
     roles = {role.opening: name for name, role in template.roles.items()}
     closings = _any_of(role.closing for role in template.roles.values())
-    turn = F.lit(
-        f"(?s)(?:({_any_of(roles)})|{before_role}(.*?){before_text})(.*?)(?:{closings}|{after_text})"
-    )
+    heading = f"({_any_of(roles)})|{before_role}(.*?){before_text}"
+    turn = F.lit(f"(?s)(?:{heading})(.*?)(?:{closings}|{after_text})")
     groups = enumerate(("opening", "role", "text"), start=1)
     parts = F.arrays_zip(*(F.regexp_extract_all(formatted, turn, n).alias(g) for n, g in groups))
     role_of = F.create_map(*map(F.lit, chain.from_iterable(roles.items())))

@@ -69,12 +69,12 @@ def nearest_codes(
         copies = rows.withColumn(own, place).withColumn(other, everywhere)
         return copies.groupBy("n_bytes", "shard", "block")
 
-    id_types = {**dict(codes.dtypes), **dict(asked.dtypes)}
-    schema = "query_id {query_id}, code binary, neighbor_id {neighbor_id}, distance bigint"
+    query_type, item_type = dict(queries.dtypes)[key], dict(items.dtypes)[key]
+    schema = f"query_id {query_type}, code binary, neighbor_id {item_type}, distance bigint"
     found = (
         on_grid(codes, "shard", n_shards, "block", n_blocks)
         .cogroup(on_grid(asked, "block", n_blocks, "shard", n_shards))
-        .applyInArrow(lambda shard, block: _search_shard(shard, block, k), schema.format(**id_types))
+        .applyInArrow(lambda shard, block: _search_shard(shard, block, k), schema)
     )
     best = top_per_group(found, ["query_id", "code"], ["distance", "neighbor_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "neighbor_id", "distance")

@@ -79,7 +79,8 @@ def train_languages(
     fit holds ``max_training_rows`` by ``max_features`` floats on the submitting machine.
     """
     labelled = docs.select("doc_id", F.col("lang").alias("label"))
-    examples = training_sample(docs, labelled, max_training_rows).where(F.col("text").rlike(_LETTER))
+    examples = training_sample(docs, labelled, max_training_rows)
+    examples = examples.where(F.col("text").rlike(_LETTER))
     sizes = label_counts(examples)
     languages, codewords = list(sizes), make_codewords(len(sizes))
     if len(languages) < 2:

@@ -81,7 +81,8 @@ class Mix:
         )
 
         def cut(tokens: Column) -> Column:
-            return F.array_join(F.flatten(F.transform("pieces", lambda p: _words_of(tokens, p))), "")
+            taken = F.transform("pieces", lambda p: _words_of(tokens, p))
+            return F.array_join(F.flatten(taken), "")
 
         rows = self._rows().join(wanted, "document")
         excerpt = let(F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0), cut)
@@ -117,23 +118,24 @@ def mix_sources(
     size = match_count(text_or_empty(), WORD).alias("size")
     sized = materialize(docs.select(_document().alias("document"), size).distinct())
     totals = sized.groupBy("document.source").sum("size").orderBy(F.asc_nulls_last("source"))
-    sizes = dict(totals.take(MAX_SOURCES + 1))
-    if len(sizes) > MAX_SOURCES:
+    size_of = dict(totals.take(MAX_SOURCES + 1))
+    if len(size_of) > MAX_SOURCES:
         raise ValueError(f"Cannot weigh more than {MAX_SOURCES} sources; group them first")
 
-    names, words = list(sizes), list(sizes.values())
-    targets = capped_targets(words, weigh(names), share, max_epochs)
+    names, sizes = list(size_of), list(size_of.values())
+    targets = capped_targets(sizes, weigh(names), share, max_epochs)
     sources = literal_rows(
         spark,
-        zip(names, range(len(names)), words, targets),
+        zip(names, range(len(names)), sizes, targets),
         "name string, source_index bigint, source_size bigint, target double",
     )
     placed = _lay_end_to_end(sized, sources)
 
-    quotas = [_block_quota(*each, block_words) for each in zip(words, targets)]
-    fill = partial(_fill_shards, np.array(words), np.array(quotas), block_words, shard_blocks, seed)
+    quotas = [_block_quota(*each, block_words) for each in zip(sizes, targets)]
+    fill = partial(_fill_shards, np.array(sizes), np.array(quotas), block_words, shard_blocks, seed)
     slots = spark.range(-(-sum(quotas) // shard_blocks)).mapInArrow(fill, _SLOT_COLUMNS)
-    return Mix(docs, placed, _cut_blocks(placed, block_words).join(slots, ["source_index", "block"]))
+    pieces = _cut_blocks(placed, block_words).join(slots, ["source_index", "block"])
+    return Mix(docs, placed, pieces)
 
 
 def capped_targets(
@@ -223,7 +225,8 @@ def _lay_end_to_end(sized: DataFrame, sources: DataFrame) -> DataFrame:
     starts = ranged.groupBy(keys).agg(F.sum("size").alias("size")).select(*keys, start)
     offset = F.col("start") + sum_before(Window.partitionBy(keys).orderBy(*order))
     # There is at most one start for each source and one more for each task.
-    return ranged.join(F.broadcast(starts), keys).withColumn("offset", offset).drop("range", "start")
+    placed = ranged.join(F.broadcast(starts), keys).withColumn("offset", offset)
+    return placed.drop("range", "start")
 
 
 def _cut_blocks(placed: DataFrame, block_words: int) -> DataFrame:

@@ -73,7 +73,7 @@ def cuts(size: int, threshold: Fraction) -> list[tuple[int, int]]:
 
 
 def part_hashes(shingles: np.ndarray, n_bits: int, quota: int) -> np.ndarray:
-    """A hash for each part that is not empty, and for the first empty ones if the quota needs it."""
+    """A hash for each part that is not empty, and for as many empty ones as the quota needs."""
     sums = np.zeros(1 << n_bits, np.uint64)
     np.add.at(sums, (shingles >> (64 - n_bits)).view(np.int64), shingles)
     chosen = np.argsort(sums == 0, kind="stable")[: max(quota, np.count_nonzero(sums))]

@@ -124,13 +124,13 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
         def between(start: Column, end: Column) -> Column:
             stretch = F.substring(wide, 4 * start + 1, 4 * (end - start))
             # The decoder swallows one byte order mark, which must not be the text's own.
-            return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), stretch), "UTF-32")
+            marked = F.concat(F.unhex(F.lit("0000FEFF")), stretch)
+            return F.when(start <= end, F.decode(marked, "UTF-32"))
 
         # With starts and ends sorted apart, text is uncovered from the nth end to the next start.
         ends = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
         starts = F.concat(spans["start"], F.array(F.length(text)))
-        gaps = F.zip_with(ends, starts, lambda end, start: F.when(end <= start, between(end, start)))
-        return F.array_join(gaps, mask)
+        return F.array_join(F.zip_with(ends, starts, between), mask)
 
     # In a fixed-width encoding a stretch is cut out without counting the characters before it.
     return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), rebuild)).otherwise(text)

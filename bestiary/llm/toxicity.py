@@ -26,8 +26,8 @@ ORDERS = (3, 4, 5, 6, 7)
 MAX_TRAINING_ROWS = 8000
 MAX_FEATURES = 2048
 # Among a million n-grams, chance alone puts thousands nearly this many deviations out.
-MIN_EVIDENCE = 4.0
-PENALTY = 0.003
+MIN_EVIDENCE = 4.5
+PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -70,14 +70,14 @@ def train_toxicity(
         return ToxicityModel(NgramFeatures(orders, np.empty(0, np.int64)), intercept)
 
     signs = ngram_evidence(examples, sizes, orders).where("label")
-    strongest = signs.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow().to_pandas()
+    strongest = signs.orderBy(F.desc("evidence"), "bucket").limit(max_features).toPandas()
     # A small sample cannot give strong evidence for anything, and then its best has to do.
     chosen = strongest[strongest.evidence >= min(MIN_EVIDENCE, strongest.evidence.max() / 2)]
-    toxic_share = (chosen.inside.to_numpy() + 1) / (sizes[True] + 2)
-    clean_share = (chosen.outside.to_numpy() + 1) / (sizes[False] + 2)
+    toxic_share = (chosen.inside.to_numpy(float) + 1) / (sizes[True] + 2)
+    clean_share = (chosen.outside.to_numpy(float) + 1) / (sizes[False] + 2)
     ratios = np.append(np.log(toxic_share / clean_share), 1.0)
 
-    features = NgramFeatures(orders, chosen.bucket.to_numpy())
+    features = NgramFeatures(orders, chosen.bucket.to_numpy(np.int64))
     matrix, is_toxic = feature_matrix(examples, features)
     matrix *= ratios
     weights = fit_logistic(matrix, np.array(is_toxic)[:, None], is_toxic, PENALTY)

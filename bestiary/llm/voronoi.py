@@ -170,7 +170,7 @@ def _place_on_rings(
 ) -> dict:
     """Each set's ring around the sample's majority set, and its difference from that centre.
 
-    Two sets differ exactly as their differences from a third do, and those of near copies are short.
+    Two sets differ exactly as their differences from a third do, and near copies have few.
     """
     shingles, holders = np.unique(np.concatenate(sample), return_counts=True)
     centre = shingles[2 * holders > len(sample)]
@@ -253,7 +253,7 @@ def _join_tile(
     guests: np.ndarray,
     sets: list[np.ndarray],
 ) -> np.ndarray:
-    """Each linked member, the least id that it reaches within the tile, and its partners' copies."""
+    """Each linked member, the least id that it reaches in the tile, and its partners' copies."""
     differences, totals = difference_sizes(sets, sets), sizes[:, None] + sizes
     twice_common, twice_union = totals - differences, totals + differences
     links = threshold.denominator * twice_common >= threshold.numerator * twice_union

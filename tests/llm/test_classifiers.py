@@ -51,7 +51,8 @@ def test_labels_that_contradict_each_other_leave_the_score_even(spark):
 def test_languages_are_learned_and_mixtures_are_ambiguous(spark):
     langs = [*ALPHABETS] * 40
     texts = [prose(n, 5 + n % 40, ALPHABETS[lang]) for n, lang in enumerate(langs)]
-    training = documents(spark, [*texts[:100], None, "12", "abc"], langs=[*langs[:100], *"xy", None])
+    unusable = documents(spark, [None, "12", "abc"], langs=["x", "y", None], ids=[200, 201, 202])
+    training = documents(spark, texts[:100], langs=langs).union(unusable)
     model = train_languages(training, max_training_rows=80)
     assert model.languages == list(ALPHABETS)
 

@@ -20,7 +20,8 @@ def distance(one, other):
 @settings(deadline=None, max_examples=60)
 @given(st.integers(1, 600), st.integers(1, 17), st.integers(1, 12), st.sampled_from([2, 256]))
 def test_an_index_finds_the_nearest_codes(n_codes, n_bytes, k, n_values):
-    codes = np.random.default_rng(n_codes).integers(n_values, size=(n_codes + 3, n_bytes), dtype="u1")
+    draw = np.random.default_rng(n_codes)
+    codes = draw.integers(n_values, size=(n_codes + 3, n_bytes), dtype="u1")
     queries, items = codes[:4], codes[3:]
     for query, distances, rows in zip(queries, *MultiIndex(items).search(queries, k)):
         expected = sorted((distance(query, item), row) for row, item in enumerate(items))

@@ -41,7 +41,8 @@ def encoding():
 def no_rows_dir(spark, small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     for name in ("documents", "labels", "embeddings", "conversations"):
-        queries.read_table(spark, small_dir, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+        no_rows = queries.read_table(spark, small_dir, name).limit(0)
+        no_rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

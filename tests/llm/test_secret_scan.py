@@ -17,7 +17,11 @@ SERVICE = "ghp_" + "Zy9Xw8Vu7Ts6Rq5Po4Nm3Lk"
 
 
 def plain_spans(text):
-    kinds = ("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+    kinds = [
+        ("assign", ASSIGNMENT, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in kinds
@@ -28,7 +32,8 @@ def plain_spans(text):
 
 
 def test_spans_equal_those_of_plain_regular_expressions(spark):
-    pieces = ["Token", "API_KEY", "secret", "=", ": ", '"', " ", "🙂", "AKIA", ACCESS, HEX, HEX[1:]]
+    pieces = ["Token", "API_KEY", "secret", "=", ": ", '"', " ", "🙂", "AKIA"]
+    pieces += [ACCESS, HEX, HEX[1:]]
     texts = [
         *ODD_TEXTS,
         *("".join(random.Random(seed).choices(pieces, k=25)) for seed in range(80)),
