@@ -34,8 +34,8 @@ def compare_trial(current: Warehouse, trial: Warehouse, lines: DataFrame) -> Dat
     with job_pool(spark) as submit:
         before = submit(build, current, raw)
         after = build(trial, concurrently(spark, store_tried, RAW_TABLES))
-    both = before.result().checks.select(*_CHECK, F.col("failures").alias("current_failures"))
-    both = both.join(after.checks.select(*_CHECK, F.col("failures").alias("trial_failures")), _CHECK)
+    old = before.result().checks.select(*_CHECK, F.col("failures").alias("current_failures"))
+    new = after.checks.select(*_CHECK, F.col("failures").alias("trial_failures"))
     change = F.col("trial_failures") - F.col("current_failures")
     trend = F.when(change > 0, "worse").when(change < 0, "better").otherwise("same")
-    return both.withColumn("trend", trend)
+    return old.join(new, _CHECK).withColumn("trend", trend)

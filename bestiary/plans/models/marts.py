@@ -103,7 +103,8 @@ def counted_effort_values(staging: Tables, columns: Sequence[str] | None = None)
     stats = staging["stg_stats"].select("stat_id", F.col("stat_name").alias("stat"))
     rows = staging["stg_creature_stats"]
     yields = rows.groupBy("creature_id", "stat_id", "effort_value").agg(F.count("*").alias("n"))
-    named = balanced_join(yields.join(creatures, "creature_id"), stats, on="stat_id", keys_like=rows)
+    known = yields.join(creatures, "creature_id")
+    named = balanced_join(known, stats, on="stat_id", keys_like=rows)
     return named.select(*columns, (F.col("n") * F.col("count")).alias("copies"))
 
 

@@ -70,7 +70,7 @@ SOURCE_DESCRIPTIONS = {
         "game_index": "The game's internal index of the stat, if it has one.",
     },
     "raw_creature_types": {
-        "raw_creature_types": "The bridge to types, meant as one row per creature and slot.",
+        "raw_creature_types": "Bridge to types, meant as one row per creature and slot.",
         "creature_id": _CREATURE,
         "type_id": "The type that fills the slot.",
         "slot": "1 for the primary type, 2 for the secondary one.",
@@ -83,7 +83,7 @@ SOURCE_DESCRIPTIONS = {
         "damage_class_id": _DAMAGE_CLASS,
     },
     "raw_creature_abilities": {
-        "raw_creature_abilities": "The bridge to abilities, meant as one row per creature and slot.",
+        "raw_creature_abilities": "Bridge to abilities, meant as one row per creature and slot.",
         "creature_id": _CREATURE,
         "ability_id": "The ability that fills the slot.",
         "is_hidden": "Flag for a hidden ability. It can contradict the slot.",

@@ -31,7 +31,7 @@ def test_a_shift_within_one_order_of_magnitude_is_drift(spark):
 
 
 def test_neighbouring_values_are_alike_as_measures_but_not_as_codes(spark):
-    before, after = (numbers(spark, *[(n, n) for n in range(first, 120, 2)]) for first in (100, 101))
+    before, after = (numbers(spark, *[(n, n) for n in range(low, 120, 2)]) for low in (100, 101))
     assert drift_of(before, after, codes=["b"]) == pytest.approx({"a": 0.1, "b": 1})
 
 

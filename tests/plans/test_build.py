@@ -71,7 +71,8 @@ def test_an_unknown_model_is_refused(warehouse):
 
 def test_a_trial_stands_beside_the_current_warehouse(spark, warehouse, tmp_path):
     warehouse.replace_all(RAW, raw_layer(spark, sound_tables()))
-    trial = Warehouse(spark, str(tmp_path / "trial"), {RAW: "t_raw", STAGING: "t_stg", DEFAULT: "t"})
+    names = {RAW: "t_raw", STAGING: "t_stg", DEFAULT: "t"}
+    trial = Warehouse(spark, str(tmp_path / "trial"), names)
     lines = delivery(spark, creature_stats=["2,1,90,"])
     changed = compare_trial(warehouse, trial, lines).where("trend <> 'same'")
     assert set(bag(changed, "column_name", "trend")) == {

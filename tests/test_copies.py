@@ -61,7 +61,7 @@ def test_summaries_weigh_the_rows_of_the_marts(spark, copies_dir):
 @pytest.mark.parametrize("name", ["check_accepted_range", "reconcile_missing_effort"])
 def test_listings_do_not_pair_the_copies_that_pass(spark, tmp_path, name):
     tables = sound_tables()
-    copied = {table: tables[table][:1] * COPIES for table in ("raw_creature", "raw_creature_species")}
+    copied = {t: tables[t][:1] * COPIES for t in ("raw_creature", "raw_creature_species")}
     assert all_queries()[name](spark, write_folder(tmp_path, tables | copied)).collect() == []
 
 
