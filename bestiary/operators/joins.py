@@ -52,10 +52,11 @@ def balanced_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"Cannot balance a {how!r} join; choose from {_JOIN_TYPES}")
     keys, sampled = as_list(on), left if keys_like is None else keys_like
-    if all(fits_broadcast(right) for right in rights):
+    # Only in an inner join can Spark broadcast the left side itself.
+    is_small = fits_broadcast(left)
+    if all(map(fits_broadcast, rights)) or (is_small and how == "inner"):
         return _join_each(left, rights, keys, how)
-    if fits_broadcast(left) and how != "inner":
-        # Only in an inner join can Spark broadcast the left side itself.
+    if is_small:
         wanted, n_keys, _ = materialize_counting(left.select(keys).distinct())
         if n_keys <= MAX_BROADCAST_KEYS:
             rights = [right.join(F.broadcast(wanted), keys, "left_semi") for right in rights]

@@ -35,7 +35,7 @@ class CatalogEntries:
         if not self._spark.catalog.tableExists(entry):
             return True
         properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {entry}").collect())
-        if properties.get(_OWNER_PROPERTY) in (self._owner, _SCRATCH):
+        if properties.get(_OWNER_PROPERTY) in (self._owner, _SCRATCH) or self._holds(entry):
             return True
         if self._owner != _SCRATCH:
             raise ValueError(f"{schema}.{name} exists and does not belong to {self._owner}")
@@ -75,6 +75,13 @@ class CatalogEntries:
             f"{self._labels(name, descriptions)} AS {query}"
         )
 
+    def _holds(self, entry: str) -> bool:
+        """Whether an entry is an external table whose files lie under the warehouse's root."""
+        details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {entry}").collect()
+        facts = {row.col_name: row.data_type for row in details}
+        is_under_root = facts.get("Location", "").startswith(f"{self._root}/")
+        return is_under_root and facts.get("Type") == "EXTERNAL"
+
     def _make_room(self, schema: str, name: str) -> None:
         """Dropping a view or an external table only forgets its name."""
         catalog, entry = self._spark.catalog, qualified(schema, name)

@@ -9,6 +9,7 @@ from bestiary.operators.frames import literal_rows, union_all
 from bestiary.sources.folders import path_exists
 from bestiary.sources.inputs import read_input
 from bestiary.sources.schemas import RawTable, UnusableInput, tables_of_files
+from bestiary.sources.scratch import materialize
 
 
 def read_delivery(
@@ -73,11 +74,12 @@ def read_lines(
 def _read_file(spark: SparkSession, path: str, table: RawTable, header: str) -> DataFrame:
     starts = spark.read.text(path).where("_metadata.file_block_start = 0")
     numbered = starts.select("value", "_metadata.file_path", F.monotonically_increasing_id())
-    first_lines = numbered.toDF("line", "part", "n").groupBy("part").agg(F.min_by("line", "n"))
-    spellings = {table.header}
-    for part, line in first_lines.toLocalIterator():
-        if line.replace('"', "") != header:
-            raise UnusableInput(f"{part} starts with {line!r} instead of {header!r}")
-        spellings.add(line)
+    by_part = numbered.toDF("line", "part", "number").groupBy("part")
+    first_lines = materialize(by_part.agg(F.min_by("line", "number").alias("line")))
+    foreign = first_lines.where(F.replace("line", F.lit('"')) != header).first()
+    if foreign:
+        raise UnusableInput(f"{foreign.part} starts with {foreign.line!r} instead of {header!r}")
+    # These differ only in which names they quote.
+    spellings = [row.line for row in first_lines.select("line").distinct().collect()]
     lines = read_lines(spark, {table.file_name: path})
-    return lines.replace(list(spellings), table.header, "line_text")
+    return lines.replace(spellings or [header], table.header, "line_text")

@@ -32,8 +32,8 @@ class StoredTable:
 
     With a ``key``, a batch replaces the earlier rows of its keys; without one, it is appended. The
     key becomes part of the batch's folder name, so that readers need not know it.
-    With a ``schema``, the table can be read, as empty, before its first write. ``on_batch``
-    is called with the table after each batch.
+    With a ``schema``, the table can be read, as empty, before its first write. ``on_change``
+    is called with the table after each replacement and each batch.
     """
 
     def __init__(
@@ -42,13 +42,13 @@ class StoredTable:
         folder: str,
         key: Sequence[str] = (),
         schema: StructType | None = None,
-        on_batch: Callable[[Self], None] = lambda table: None,
+        on_change: Callable[[Self], None] = lambda table: None,
     ):
         self._spark = spark
         self._folder = folder
         self._key = key
         self._schema = schema
-        self._on_batch = on_batch
+        self._on_change = on_change
         self._writes = finished_writes(spark, folder)
 
     def exists(self) -> bool:
@@ -111,6 +111,7 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return the stored copy."""
         self._write(rows, _FULL)
+        self._on_change(self)
         return self.read()
 
     def add_batch(self, rows: DataFrame, batch: int | str) -> None:
@@ -123,7 +124,7 @@ class StoredTable:
             self._write(rows, self._batch_suffix(batch))
         if len(self.live_folders()) > MAX_LIVE_FOLDERS:
             self._fold()
-        self._on_batch(self)
+        self._on_change(self)
 
     def _fold(self) -> None:
         """Upserts become a full write. Of appends only the newest, smallest folders are joined.
@@ -133,7 +134,7 @@ class StoredTable:
         """
         live = self.live_folders()
         if self._key:
-            self.replace(self.read())
+            self._write(self.read(), _FULL)
             return
         newest, folded = write_number(live[-1]), live[-2:]
         for folder in reversed(live[:-2]):

@@ -74,8 +74,8 @@ class Warehouse:
     def table(
         self, schema: str, name: str, key: Sequence[str] = (), columns: StructType | None = None
     ) -> StoredTable:
-        folder = f"{self.root}/{schema}/{name}"
-        return StoredTable(self.spark, folder, key, columns, partial(self._publish, schema, name))
+        publish = partial(self._publish, schema, name)
+        return StoredTable(self.spark, self._folder(schema, name), key, columns, publish)
 
     def read(self, schema: str, name: str, initial: DataFrame | None = None) -> DataFrame:
         """A stored table. Before its first write that is ``initial``, or an error without one."""
@@ -102,7 +102,8 @@ class Warehouse:
 
         ``descriptions`` holds catalog comments, under the names of the table and of its columns.
         """
-        table, may_name = self.table(schema, name), self._may_name(schema, name)
+        may_name = self._may_name(schema, name)
+        table = StoredTable(self.spark, self._folder(schema, name))
         stored = table.replace(rows)
         if may_name:
             self._register(schema, name, table, stored.schema, descriptions)
@@ -128,8 +129,11 @@ class Warehouse:
         for name, table in self._stored_in(schema).items():
             self._publish(schema, name, table, descriptions)
 
+    def _folder(self, schema: str, name: str) -> str:
+        return f"{self.root}/{schema}/{name}"
+
     def _stored_in(self, schema: str) -> dict[str, StoredTable]:
-        folders = matching_paths(self.spark, f"{self.root}/{schema}/*")
+        folders = matching_paths(self.spark, self._folder(schema, "*"))
         names = [folder.rpartition("/")[2] for folder in folders]
         return {name: table for name in names if (table := self.table(schema, name)).exists()}
 

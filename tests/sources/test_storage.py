@@ -77,6 +77,12 @@ def test_a_query_leaves_the_tables_and_views_of_others_alone(spark, warehouse, s
     assert spark.table("int_creature_stats_pivoted").columns == ["one"]
 
 
+def test_an_unmarked_name_for_the_warehouses_own_files_is_taken_over(spark, warehouse):
+    spark.range(7).write.saveAsTable("numbers", path=f"{warehouse.root}/default/older")
+    warehouse.replace(DEFAULT, "numbers", spark.range(2))
+    assert spark.table("numbers").count() == 2
+
+
 def test_two_warehouses_share_a_catalog_only_under_different_names(spark, warehouse, tmp_path):
     warehouse.replace(RAW, "numbers", spark.range(1))
     rival = Warehouse(spark, str(tmp_path / "other"))
