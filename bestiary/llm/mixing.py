@@ -134,7 +134,8 @@ def mix_sources(
     quotas = [_block_quota(*each, block_words) for each in zip(sizes, targets)]
     fill = partial(_fill_shards, np.array(sizes), np.array(quotas), block_words, shard_blocks, seed)
     slots = spark.range(-(-sum(quotas) // shard_blocks)).mapInArrow(fill, _SLOT_COLUMNS)
-    pieces = _cut_blocks(placed, block_words).join(slots, ["source_index", "block"])
+    # Spark takes the slots to be as few as the shards, and would broadcast them all.
+    pieces = _cut_blocks(placed, block_words).join(slots.hint("merge"), ["source_index", "block"])
     return Mix(docs, placed, pieces)
 
 
