@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from bestiary.llm import voronoi
 from bestiary.llm.batches import scramble
 from bestiary.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from bestiary.llm.neighborhoods import cuts, part_hashes
@@ -108,13 +110,16 @@ def hashed(numbers):
 
 
 @pytest.mark.parametrize("count_links", [True, False])
-def test_regions_divide_recursively_and_each_pair_meets_once(spark, count_links):
+def test_regions_divide_recursively_and_each_pair_meets_once(spark, monkeypatch, count_links):
+    divisions = Mock(wraps=voronoi._divide)
+    monkeypatch.setattr(voronoi, "_divide", divisions)
     sets, threshold = drifting_sets(0), Fraction(9, 10)
     rows = [("all", n, 1, len(each), hashed(each).tobytes()) for n, each in enumerate(sets)]
     members = literal_rows(
         spark, rows, "region string, doc_id long, copies long, size long, shingles binary"
     )
     links = link_regions(members, JoinSettings(threshold, count_links, region_docs=24)).collect()
+    assert divisions.call_count >= 3
     components, counts = brute_force(sets, threshold)
     assert smallest_reachable(len(sets), [(row.node, row.parent) for row in links]) == components
     if count_links:
