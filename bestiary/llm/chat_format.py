@@ -77,13 +77,7 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT_TEMPLATE) -> Da
     spread over tasks in stretches of turn numbers, each told the state that it begins in.
     """
     number = F.floor(F.col("turn") / TURNS_PER_STRETCH).alias("number")
-    rows = turns.select(
-        F.struct("conv_id", number).alias("stretch"),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    ).withColumn("state", _by_role(template, "enters", F.lit(LOST)))
-
+    rows = _with_states(turns, template).withColumn("stretch", F.struct("conv_id", number))
     last_state = F.max(F.struct("turn", "role", "state"))["state"].alias("state")
     stretches = rows.groupBy("stretch").agg(F.count("*").alias("length"), last_state)
     by_stretch = Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number"))
@@ -92,17 +86,7 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT_TEMPLATE) -> Da
         F.lag("state", default=START).over(by_stretch).alias("entry_state"),
         (F.sum("length").over(by_stretch) - F.col("length")).alias("first_position"),
     )
-
-    by_turn = Window.partitionBy("stretch").orderBy("turn", "role", "text")
-    state_before = F.coalesce(F.lag("state").over(by_turn), "entry_state")
-    allowed_in = _by_role(template, "allowed_in", F.array())
-    return rows.join(entries, "stretch").select(
-        "stretch.conv_id",
-        (F.col("first_position") + F.row_number().over(by_turn) - 1).alias("position"),
-        F.array_contains(allowed_in, state_before).alias("is_allowed"),
-        "state",
-        _segments(template).alias("segments"),
-    )
+    return _run_machine(rows.join(entries, "stretch"), "stretch", template)
 
 
 def format_conversations(turns: DataFrame, template: Template = INSTRUCT_TEMPLATE) -> DataFrame:
@@ -114,14 +98,15 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT_TEMPLAT
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "segments")))
     ends_well = F.max_by("state", "position").isin(*template.final_states)
-    conversations = (
-        format_turns(turns, template)
-        .groupBy("conv_id")
-        .agg(
-            F.flatten(in_order["segments"]).alias("segments"),
-            F.min(F.when(~F.col("is_allowed"), F.col("position"))).alias("first_fault"),
-            (F.every("is_allowed") & ends_well).alias("is_valid"),
-        )
+    rows = _with_states(turns, template).withColumns(
+        {"entry_state": F.lit(START), "first_position": F.lit(0).cast("bigint")}
+    )
+    # The turns of a row have to meet anyway, so the machine runs within that one shuffle.
+    by_conversation = _run_machine(rows, "conv_id", template).groupBy("conv_id")
+    conversations = by_conversation.agg(
+        F.flatten(in_order["segments"]).alias("segments"),
+        F.min(F.when(~F.col("is_allowed"), F.col("position"))).alias("first_fault"),
+        (F.every("is_allowed") & ends_well).alias("is_valid"),
     )
     return conversations.withColumn("formatted", F.array_join("segments.text", ""))
 
@@ -159,6 +144,26 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.?)", "$1")
 
 
+def _with_states(turns: DataFrame, template: Template) -> DataFrame:
+    texts = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", "turn", *texts)
+    return rows.withColumn("state", _by_role(template, "enters", F.lit(LOST)))
+
+
+def _run_machine(rows: DataFrame, stretch: str, template: Template) -> DataFrame:
+    """Go through the turns of each ``stretch`` from its ``entry_state`` and ``first_position``."""
+    by_turn = Window.partitionBy(stretch).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    state_before = F.coalesce(F.lag("state").over(by_turn), "entry_state")
+    allowed_in = _by_role(template, "allowed_in", F.array())
+    return rows.select(
+        "conv_id",
+        (F.col("first_position") + F.row_number().over(by_turn) - 1).alias("position"),
+        F.array_contains(allowed_in, state_before).alias("is_allowed"),
+        "state",
+        _segments(template).alias("segments"),
+    )
+
+
 def _segments(template: Template) -> Column:
     before_role, before_text, after_text = map(F.lit, template.other_markers)
     named = F.concat(before_role, escape(F.col("role"), template), before_text)

@@ -12,6 +12,7 @@ from bestiary.llm.chat_format import (
     Role,
     Template,
     format_conversations,
+    format_turns,
     parse_turns,
 )
 from bestiary.operators.frames import literal_rows
@@ -20,10 +21,20 @@ from tests.support import physical_plan
 
 
 def formatted(spark, rows, template=INSTRUCT_TEMPLATE):
+    """The formatted conversations, which must agree with their turns formatted one by one."""
     turns = literal_rows(spark, rows, "conv_id long, turn long, role string, text string")
-    result = format_conversations(turns.withColumn("state", F.lit("mine")), template)
-    assert "Python" not in physical_plan(result)
-    return by_id(result.withColumn("turns", parse_turns(F.col("formatted"), template)), "conv_id")
+    turns = turns.withColumn("state", F.lit("mine"))
+    whole = format_conversations(turns, template)
+    assert "Python" not in physical_plan(whole) and physical_plan(whole).count("Exchange") == 1
+    results = by_id(whole.withColumn("turns", parse_turns(whole.formatted, template)), "conv_id")
+
+    singly = format_turns(turns, template).orderBy("position").collect()
+    for conv_id, result in results.items():
+        own = [turn for turn in singly if turn.conv_id == conv_id]
+        assert [turn.position for turn in own] == list(range(len(own)))
+        assert [segment for turn in own for segment in turn.segments] == result.segments
+        assert next((t.position for t in own if not t.is_allowed), None) == result.first_fault
+    return results
 
 
 def test_only_the_assistants_text_is_under_the_loss(spark):
