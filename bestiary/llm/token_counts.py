@@ -2,26 +2,41 @@
 
 import json
 import re
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Callable, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from bestiary.llm.batches import map_batches
+from bestiary.llm.byte_bpe import SPLIT_PATTERN
 from bestiary.llm.columns import text_or_empty
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 650_000
 LONGEST_CACHED_WORD = 64
 
 # A word with the white space before it. It ends only where a space follows something else than
 # white space, since no normalizer or pre-tokenizer of a byte-level vocabulary joins those two.
 _SPACED_WORD = r"(?s).[^ ]*+(?:(?<=\s) [^ ]*+)*+"
 
+# Latin text without combining marks, which every Unicode version and regex engine treats alike.
+_PLAIN_WORD = r"[\t\n\r\x20-\x7e\xa1-\u024f]+"
+
+# In a byte-level vocabulary a visible Latin-1 character stands for its own byte, and the
+# characters from U+0100 on stand for the other bytes.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [chr(0x100 + _INVISIBLE.index(n) if n in _INVISIBLE else n) for n in range(256)]
+
+_SUPPORTED_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
@@ -36,9 +51,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _require_byte_level_bpe(json.loads(definition))
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
-    counts = map_batches(spark, text_or_empty(), lambda: _WordCounts(shared.value).totals, "bigint")
+
+    def make_counter() -> Callable[[pa.Array], pa.Array]:
+        return _TokenCounter(definition).batch_function()
+
+    counts = map_batches(docs.sparkSession, text_or_empty(), make_counter, "bigint")
     return docs.withColumn("n_tokens", counts)
 
 
@@ -49,35 +66,53 @@ def merge_count(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int
     whose pair has changed since is skipped when it surfaces, so n symbols take O(n log n) steps.
     """
     symbols = [None, *symbols, None]
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    heap = [(ranks[pair], left) for left, pair in enumerate(pairwise(symbols)) if pair in ranks]
+    size, merges = len(symbols), 0
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    rank_at = list(map(ranks.get, pairwise(symbols)))
+    heap = [rank * size + left for left, rank in enumerate(rank_at) if rank is not None]
     heapify(heap)
-    merges = 0
     while heap:
-        rank, left = heappop(heap)
-        right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        rank, left = divmod(heappop(heap), size)
+        if rank_at[left] != rank:
             continue
-        symbols[left] += symbols[right]
-        symbols[right] = None
-        after[left] = after[right]
-        before[after[right]] = left
+        previous, right = before[left], after[left]
+        following = after[left] = after[right]
+        before[following], rank_at[right] = left, None
+        merged = symbols[left] = symbols[left] + symbols[right]
         merges += 1
-        for first in (before[left], left):
-            rank = ranks.get((symbols[first], symbols[after[first]]))
-            if rank is not None:
-                heappush(heap, (rank, first))
+        rank = rank_at[previous] = ranks.get((symbols[previous], merged))
+        if rank is not None:
+            heappush(heap, rank * size + previous)
+        rank = rank_at[left] = ranks.get((merged, symbols[following]))
+        if rank is not None:
+            heappush(heap, rank * size + left)
     return merges
 
 
-class _WordCounts(dict):
-    """The token count of each word, worked out on first use and kept in a bounded cache."""
+class _Memo(dict):
+    """A bounded cache of a function of words, whose hits cost no more than a dictionary's."""
 
-    def __init__(self, definition: str):
+    def __init__(self, compute: Callable[[str], int]):
         super().__init__()
+        self._compute = compute
+
+    def __missing__(self, word: str) -> int:
+        count = self._compute(word)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if len(word) <= LONGEST_CACHED_WORD:
+            self[word] = count
+        return count
+
+
+class _TokenCounter:
+    """Counts a text word by word. Words, and the pieces that they split into, are remembered."""
+
+    def __init__(self, definition: str):
         tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._split_plain = _plain_splitter(settings)
         self._word_end = settings["model"].get("end_of_word_suffix") or ""
         self._ranks = {
             tuple(pair.split(" ") if isinstance(pair, str) else pair): rank
@@ -85,39 +120,74 @@ class _WordCounts(dict):
         }
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
-        self._words = re.compile(_SPACED_WORD)
-        self._cached_length = lru_cache(CACHED_WORDS // 2)(self._merged_length)
 
-    def totals(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._total, texts.to_pylist()), pa.int64())
+    def batch_function(self) -> Callable[[pa.Array], pa.Array]:
+        """The counts of a batch of texts. The caches live only as long as this function."""
+        words, is_plain = re.compile(_SPACED_WORD).findall, re.compile(_PLAIN_WORD).fullmatch
+        of_piece = _Memo(self._plain_length).__getitem__
 
-    def _total(self, text: str) -> int:
-        stretches = self._specials.split(text)
-        ordinary = sum(sum(map(self.__getitem__, self._words.findall(part))) for part in stretches)
-        return ordinary + len(stretches) - 1
+        def word_length(word: str) -> int:
+            if is_plain(word):
+                return sum(map(of_piece, self._split_plain(word)))
+            return self._any_length(word)
 
-    def __missing__(self, word: str) -> int:
-        pieces = [piece for piece, _ in self._pre_tokenize(self._normalize(word))]
-        if len(word) > LONGEST_CACHED_WORD:
-            return sum(map(self._merged_length, pieces))
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        count = self[word] = sum(map(self._cached_length, pieces))
-        return count
+        of_word = _Memo(word_length).__getitem__
+
+        def text_length(text: str) -> int:
+            stretches = self._specials.split(text)
+            return sum(sum(map(of_word, words(part))) for part in stretches) + len(stretches) - 1
+
+        return lambda texts: pa.array(map(text_length, texts.to_pylist()), pa.int64())
+
+    def _any_length(self, word: str) -> int:
+        pieces = self._pre_tokenize(self._normalize(word))
+        return sum(self._merged_length(list(piece)) for piece, _ in pieces)
 
-    def _merged_length(self, piece: str) -> int:
-        symbols = [*piece[:-1], piece[-1] + self._word_end]
+    def _plain_length(self, piece: str) -> int:
+        return self._merged_length([_BYTE_SYMBOLS[byte] for byte in piece.encode()])
+
+    def _merged_length(self, symbols: list[str]) -> int:
+        symbols[-1] += self._word_end
         return len(symbols) - merge_count(symbols, self._ranks)
 
 
+def _plain_splitter(settings: dict) -> Callable[[str], list[str]]:
+    """Normalize and split plain words as the library does, without its costly offset tracking."""
+    normalizers = [
+        str.lower
+        if step["type"] == "Lowercase"
+        else partial(re.compile(step["pattern"]["Regex"]).sub, step["content"])
+        for step in _steps(settings["normalizer"], "normalizers")
+        if step["type"] != "NFC"
+    ]
+    first = _steps(settings["pre_tokenizer"], "pretokenizers")[0]
+    pattern = regex.compile(first["pattern"]["Regex"] if "pattern" in first else SPLIT_PATTERN)
+
+    def split(word: str) -> list[str]:
+        for normalize in normalizers:
+            word = normalize(word)
+        return pattern.findall(word)
+
+    return split
+
+
+def _steps(component: dict | None, sequence: str) -> list[dict]:
+    return component.get(sequence, [component]) if component else []
+
+
 def _require_byte_level_bpe(settings: dict) -> None:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    steps = splitter.get("pretokenizers", [splitter])
-    if model.get("type") != "BPE" or all(step.get("type") != "ByteLevel" for step in steps):
-        raise ValueError("Only byte-level BPE vocabularies can be counted")
-    options = [name for name in _UNSUPPORTED_MODEL_OPTIONS if model.get(name)]
-    options += ["add_prefix_space" for step in steps if step.get("add_prefix_space")]
+    """Refuse a definition under which a text's count need not be the sum of its words' counts."""
+    match settings["model"].get("type"), _steps(settings["pre_tokenizer"], "pretokenizers"):
+        case "BPE", [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}] | [
+            {"type": "Split", "pattern": {"Regex": _}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            options = [name for name in _UNSUPPORTED_MODEL_OPTIONS if settings["model"].get(name)]
+        case _:
+            raise ValueError("Only byte-level BPE with one split pattern can be counted")
     for token in settings["added_tokens"]:
         options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if token.get(name)]
+    for step in _steps(settings["normalizer"], "normalizers"):
+        options += [] if step in _SUPPORTED_NORMALIZERS else [step["type"]]
     if options:
         raise ValueError(f"Cannot count tokens under the options {sorted(set(options))}")

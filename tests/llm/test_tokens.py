@@ -17,7 +17,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import bag
 
 JUMBLES = [prose(seed, 40, "ab'st1é.\n\t \xa0\x1f́　") for seed in range(60)]
-TEXTS = [*ODD_TEXTS, *ODD_TEXTS, *JUMBLES, prose(0, 20_000), "ab" * 20_000, "x" + " " * 5000 + "y"]
+EVERY_LATIN = [f"a{c}b {c}{c}1 .{c}'s" for c in map(chr, range(0x310))]
+LONG = [prose(0, 20_000), "ab" * 20_000, "x" + " " * 5000 + "y"]
+TEXTS = [*ODD_TEXTS, *ODD_TEXTS, *JUMBLES, *EVERY_LATIN, *LONG]
 
 
 @pytest.fixture(scope="module")
