@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bestiary.llm.columns import document_key, let
+from bestiary.functions.logic import any_of
+from bestiary.llm.columns import document_key, let, text_or_empty
 from bestiary.operators.joins import balanced_join
 from bestiary.sources.scratch import materialize
 
@@ -109,12 +110,18 @@ def scan_secrets(
 
 
 def redact_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """Mask in ``text`` what ``scan_secrets`` finds, except examples. Nothing else changes."""
+    """Mask in ``text`` what ``scan_secrets`` finds, except examples. Nothing else changes.
+
+    A text without any match has no bearing on a verdict, and passes without being shuffled.
+    """
+    is_suspect = any_of(text_or_empty().rlike(detector.pattern) for detector in DETECTORS)
+    suspects = materialize(docs.where(is_suspect))
     holders = F.col(repository).alias("repository"), F.col(owner).alias("owner")
-    rows = docs.select("doc_id", "text", *holders, F.struct("*").alias("row"))
+    rows = suspects.select("doc_id", "text", *holders, F.struct("*").alias("row"))
     sensitive = F.filter("secrets", lambda span: span["verdict"] != "example")
-    masked = F.col("row").withField("text", redact(F.col("text"), sensitive))
-    return scan_secrets(rows, "repository", "owner").select(masked.alias("row")).select("row.*")
+    masked = F.col("row").withField("text", redact(F.col("text"), sensitive)).alias("row")
+    redacted = scan_secrets(rows, "repository", "owner").select(masked).select("row.*")
+    return docs.where(~is_suspect).union(redacted)
 
 
 def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
