@@ -13,6 +13,7 @@ from bestiary.plans.models.marts import dim_creature, with_tier
 from bestiary.plans.models.rollups import CORE_STATS, STAT_SUMS, core_stat_ids
 from bestiary.plans.models.staging import staged
 from bestiary.sources.inputs import Tables
+from bestiary.sources.scratch import scratch_scope
 from bestiary.sources.warehouse import DEFAULT, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -69,8 +70,9 @@ class IncrementalMart:
         latest = logged.groupBy("creature_id").agg(*[F.max(e).alias(e) for e in _EDITS.values()])
         # The log holds every edit, so the upserts since the last full write need not be read.
         mart = self._mart.read_last_full_write()
-        rows = balanced_join(mart, touched, latest, on="creature_id")
-        self._mart.add_batch(_edited(rows).select(mart.columns), batch)
+        with scratch_scope():
+            rows = balanced_join(mart, touched, latest, on="creature_id")
+            self._mart.add_batch(_edited(rows).select(mart.columns), batch)
 
     def _edits_by_creature(self, revisions: DataFrame) -> DataFrame:
         """The latest edit of each core stat. For the mart, a delete just sets the value to null."""

@@ -1,5 +1,6 @@
 """Folders on any Hadoop file system, and numbered output folders that are never overwritten."""
 
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -29,12 +30,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent``. It alone is removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, lifetime: ExitStack | None) -> str:
+    """Make a new folder under ``parent``.
+
+    It alone is removed, when ``lifetime`` closes or else when the application ends.
+    """
     folder = f"{parent}/bestiary-temporary-{uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if lifetime is not None:
+        lifetime.callback(file_system.cancelDeleteOnExit, path)
+        lifetime.callback(file_system.delete, path, True)
     return folder
 
 

@@ -1,12 +1,17 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.sources.folders import make_temporary_folder
 
+_lifetime: ContextVar[ExitStack | None] = ContextVar("scratch_lifetime", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may go without the setting."""
@@ -24,12 +29,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and continue from the written copy.
 
     This cuts the lineage and survives the loss of any executor. Unlike an RDD checkpoint, Parquet
-    also gives later steps column pruning, filter pushdown and a true size to plan joins by.
+    also gives later steps column pruning, filter pushdown and a true size to plan joins by. The
+    copy lasts as long as the enclosing ``scratch_scope``, or else as long as the application.
     """
-    spark = rows.sparkSession
-    folder = f"{make_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, _new_folder(rows.sparkSession))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``job`` returns, and free all that it has materialized on the way."""
+    folder = _new_folder(spark)
+    with scratch_scope():
+        return _written(job(), folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what this thread materializes inside the block, however the block ends.
+
+    No DataFrame that rests on those copies may be read afterwards.
+    """
+    with ExitStack() as lifetime:
+        lifetime.callback(_lifetime.reset, _lifetime.set(lifetime))
+        yield
 
 
 def materialize_counting(
@@ -40,3 +61,12 @@ def materialize_counting(
     meeting = F.count_if(F.lit(True) if condition is None else condition)
     written = materialize(rows.observe(counts, F.count("*").alias("all"), meeting.alias("meeting")))
     return written, counts.get["all"], counts.get["meeting"]
+
+
+def _new_folder(spark: SparkSession) -> str:
+    return f"{make_temporary_folder(spark, shared_folder(spark), _lifetime.get())}/rows"
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

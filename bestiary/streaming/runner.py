@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bestiary.sources.scratch import scratch_scope
 from bestiary.sources.stored_table import StoredTable
 from bestiary.sources.warehouse import DEFAULT, Warehouse
 
@@ -48,13 +49,18 @@ def start_stream(
     """Pass the new or changed ``rows`` of each batch to ``write_batch``, resuming an earlier run.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps polling for input. Without one, it
-    ends once it has worked off the input that is there.
+    ends once it has worked off the input that is there. A batch's intermediate results go with it.
     """
+
+    def write_and_free(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            write_batch(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _session_defaults(rows.sparkSession, _STATE_SETTINGS):
         return (
             rows.writeStream.outputMode("update")
-            .foreachBatch(write_batch)
+            .foreachBatch(write_and_free)
             .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
             .trigger(**trigger)
             .start()

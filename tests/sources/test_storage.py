@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 from bestiary.operators.frames import literal_rows
 from bestiary.plans.models.queries import int_creature_stats_pivoted
 from bestiary.sources import stored_table
-from bestiary.sources.scratch import materialize, materialize_counting, shared_folder
+from bestiary.sources.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_job,
+    scratch_scope,
+    shared_folder,
+)
 from bestiary.sources.warehouse import AUDIT, DEFAULT, QUARANTINE, RAW, STAGING, Warehouse
-from tests.support import bag
+from tests.support import bag, scratch_folders
 
 
 def pairs(spark, *rows):
@@ -147,3 +153,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     [path] = materialize(spark.range(5, numPartitions=1)).inputFiles()
     assert Path(shared_folder(spark)).name in Path(path).parts
     assert materialize_counting(spark.range(5), F.col("id") > 2)[1:] == (5, 2)
+
+
+def test_a_scope_frees_only_its_own_intermediate_results_even_if_it_fails(spark):
+    earlier = materialize(spark.range(3))
+    before = scratch_folders(spark)
+    with pytest.raises(InterruptedError), scratch_scope():
+        outcome = materialize_job(spark, lambda: materialize(earlier).union(materialize(earlier)))
+        assert outcome.count() == 6 and len(scratch_folders(spark) - before) == 1
+        raise InterruptedError
+    assert scratch_folders(spark) == before
+    assert materialize(earlier).count() == 3

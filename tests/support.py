@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bestiary.operators.frames import literal_rows
+from bestiary.sources.folders import matching_paths
 from bestiary.sources.schemas import INPUT_SCHEMAS, RAW_TABLES
+from bestiary.sources.scratch import shared_folder
 from bestiary.sources.stored_table import StoredTable
 from tests.catalogues import STAT_LOOKUP
 
@@ -58,9 +60,9 @@ def write_folder(folder, tables):
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -74,6 +76,11 @@ def assert_matches_sql(frame, data_dir, sql):
     ]
 
 
+def scratch_folders(spark):
+    """The intermediate results that the session holds now."""
+    return set(matching_paths(spark, f"{shared_folder(spark)}/bestiary-temporary-*"))
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -5,12 +5,21 @@ from random import Random
 import pytest
 
 from bestiary.sources.inputs import raw_tables, stream_input
+from bestiary.sources.scratch import materialize
 from bestiary.streaming import sql
 from bestiary.streaming.ingest import start_ingest
 from bestiary.streaming.revisions import start_daily_counts, start_latest_stats
+from bestiary.streaming.runner import start_stream
 from bestiary.streaming.stats import start_effort_mart, start_stat_checks, start_stat_tiers
 from tests.catalogues import awkward_tables, stat_rows
-from tests.support import add_file, assert_matches_sql, bag, stop_at_write, write_folder
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    bag,
+    scratch_folders,
+    stop_at_write,
+    write_folder,
+)
 
 STATS = "raw_creature_stats"
 
@@ -59,3 +68,16 @@ def test_a_polling_stream_is_current_after_each_batch(spark, warehouse, tmp_path
     finally:
         running.query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_intermediate_results_do_not_pile_up_over_batches(spark, warehouse, tmp_path):
+    for creature in range(4):
+        add_file(tmp_path / "input", STATS, stat_rows(creature, 50))
+    before, held = scratch_folders(spark), []
+
+    def write_batch(batch, number):
+        held.append((materialize(batch).count(), len(scratch_folders(spark) - before)))
+
+    stats = stream_input(spark, str(tmp_path / "input"), STATS, 1)
+    start_stream(warehouse, "trial", stats, write_batch).awaitTermination()
+    assert held == [(1, 1)] * 4 and scratch_folders(spark) == before
