@@ -5,6 +5,8 @@ but the last return the columns that they were given. What a stage does with nul
 and repeated rows is stated by the operator that it calls; no rows in give no rows out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from bestiary.llm.mixing import mix_sources
 from bestiary.llm.quality_rules import keep_good_documents
 from bestiary.llm.queries import BYTE_VOCABULARY, read_table, rotating_weights, tokenizer_file
 from bestiary.llm.secret_scan import redact_secrets
-from bestiary.sources.scratch import materialize
+from bestiary.sources.scratch import materialize_job
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet and read again by the next."""
+    """Apply the stages to ``documents``. Each is written as Parquet and read again by the next.
+
+    What a stage needed on the way, such as shingle sets, is freed as soon as its output is written.
+    """
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_job(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
