@@ -22,7 +22,8 @@ class Detector:
     """A kind of candidate: the leftmost matches of a Java ``pattern`` that do not overlap.
 
     The span is the whole match and the value is its ``value_group``. A match whose value is
-    shorter than ``min_length`` is dropped. A ``speculative`` kind is reported only where live.
+    shorter than ``min_length`` is dropped. A ``speculative`` kind is not reported where it is an
+    example or a placeholder.
     """
 
     kind: str
@@ -98,7 +99,8 @@ def scan_secrets(
         .otherwise("live")
     )
     judged = balanced_join(_located(matches), _ownership(matches), on="value", keys_like=matches)
-    reported = judged.withColumn("verdict", verdict).where("NOT speculative OR verdict = 'live'")
+    is_reported = ~F.col("speculative") | F.col("verdict").isin("live", "shared")
+    reported = judged.withColumn("verdict", verdict).where(is_reported)
     span = F.struct("start", "rank", "end", "kind", "verdict", "n_repositories", "n_owners")
     in_order = F.transform(F.sort_array(F.collect_list(span)), lambda s: s.dropFields("rank"))
     spans = reported.groupBy("document").agg(in_order.alias("secrets")).alias("spans")

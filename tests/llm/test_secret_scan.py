@@ -80,3 +80,8 @@ def test_redaction_masks_overlaps_once_and_spares_examples(spark):
     redacted = redact_secrets(docs.withColumn("owner", F.lit("mine")), "doc_id", "source")
     assert redacted.columns == [*docs.columns, "owner"]
     assert bag(redacted, "text", "owner") == Counter((text, "mine") for text in expected)
+
+
+def test_a_token_that_has_leaked_to_a_second_owner_is_still_masked(spark):
+    docs = documents(spark, [f"use {SERVICE}"] * 2, ["author", "fork"])
+    assert bag(redact_secrets(docs, "doc_id", "source"), "text") == {("use [SECRET]",): 2}
