@@ -1,20 +1,25 @@
 """Exact nearest neighbours of binary codes by multi-index hashing (Norouzi et al., 2012)."""
 
+from collections.abc import Iterable
 from functools import partial
-from itertools import count
+from itertools import repeat
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.llm.batches import from_lists, map_batches, ranges
 from bestiary.operators.ordering import top_per_group
-from bestiary.sources.scratch import materialize_counting
+from bestiary.sources.scratch import materialize, materialize_counting
 
 CODES_PER_SHARD = 2_000_000
 QUERIES_PER_BLOCK = 200_000
+# Each wave of shards brings the number searched to this many times what it was.
+WAVE_GROWTH = 4
+
+_QUERY = ["query_id", "code"]
 
 
 def sign_codes(rows: DataFrame, vector: str) -> DataFrame:
@@ -48,6 +53,10 @@ def nearest_codes(
 
     The items are cut into shards that a task can index, and each block of queries searches each
     shard. Of identical codes only the first ``k`` can be in a result, so the rest is not indexed.
+
+    Shards are searched in growing waves, and a query looks no farther than its kth distance from
+    the waves before. Later shards so need smaller radii, and the candidates that a query shuffles
+    grow with the number of waves, not of shards.
     """
     if k < 1:
         raise ValueError("Ask for one neighbour or more")
@@ -61,22 +70,30 @@ def nearest_codes(
     asked, n_queries, _ = materialize_counting(usable(queries, "query_id"))
     n_shards = max(1, ceil(n_codes / codes_per_shard))
     n_tasks = 2 * items.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(ceil(n_queries / queries_per_block), ceil(n_tasks / n_shards))
-
-    def on_grid(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        place = F.pmod(F.hash(*rows.columns), F.lit(n_own))
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-        copies = rows.withColumn(own, place).withColumn(other, everywhere)
-        return copies.groupBy("n_bytes", "shard", "block")
-
     query_type, item_type = dict(queries.dtypes)[key], dict(items.dtypes)[key]
     schema = f"query_id {query_type}, code binary, neighbor_id {item_type}, distance bigint"
-    found = (
-        on_grid(codes, "shard", n_shards, "block", n_blocks)
-        .cogroup(on_grid(asked, "block", n_blocks, "shard", n_shards))
-        .applyInArrow(lambda shard, block: _search_shard(shard, block, k), schema)
-    )
-    best = top_per_group(found, ["query_id", "code"], ["distance", "neighbor_id"], k)
+
+    def search(shards: range, bounded: DataFrame) -> DataFrame:
+        blocks = range(max(ceil(n_queries / queries_per_block), ceil(n_tasks / len(shards))))
+        shard = F.pmod(F.hash("neighbor_id", "code"), F.lit(n_shards))
+        block = F.pmod(F.hash(*_QUERY), F.lit(len(blocks)))
+        in_wave = codes.where(shard.between(shards[0], shards[-1]))
+        indexed = in_wave.withColumn("shard", shard).withColumn("block", _each_of(blocks))
+        asking = bounded.withColumn("block", block).withColumn("shard", _each_of(shards))
+        cell = ["n_bytes", "shard", "block"]
+        cells = indexed.groupBy(cell).cogroup(asking.groupBy(cell))
+        return cells.applyInArrow(lambda shard, block: _search_shard(shard, block, k), schema)
+
+    def nearest(found: DataFrame) -> DataFrame:
+        return top_per_group(found, _QUERY, ["distance", "neighbor_id"], k)
+
+    wave, unbounded = range(1), 8 * F.col("n_bytes")
+    best = nearest(search(wave, asked.withColumn("bound", unbounded)))
+    while wave := range(wave.stop, min(WAVE_GROWTH * wave.stop, n_shards)):
+        best = materialize(best)
+        kth = asked.join(best.where(F.col("place") == k), _QUERY, "left")
+        bounded = kth.select(*asked.columns, F.coalesce("distance", unbounded).alias("bound"))
+        best = nearest(search(wave, bounded).unionByName(best.drop("place")))
     return best.select("query_id", F.col("place").alias("rank"), "neighbor_id", "distance")
 
 
@@ -93,29 +110,37 @@ class MultiIndex:
             starts = np.cumulative_sum(sizes, dtype=np.int32, include_initial=True)
             self._tables.append((np.argsort(keys).astype(np.int32), starts))
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query the distances and row numbers of the nearest codes, ties by row."""
-        search_one = partial(self._search_one, min(k, len(self._words)))
-        ranked = list(map(search_one, _as_words(queries), self._segment_keys(queries)))
-        return np.divmod(ranked, len(self._words))
+    def search(
+        self, queries: np.ndarray, k: int, bounds: Iterable[int] | None = None
+    ) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """For each query the distances and row numbers of the nearest codes, ties by row.
 
-    def _search_one(self, k: int, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        With ``bounds``, codes that are farther from a query than its bound are left out.
+        """
+        n_codes = len(self._words)
+        bounds = repeat(8 * queries.shape[1]) if bounds is None else bounds
+        search_one = partial(self._search_one, min(k, n_codes))
+        ranked = list(map(search_one, _as_words(queries), self._segment_keys(queries), bounds))
+        return [each // n_codes for each in ranked], [each % n_codes for each in ranked]
+
+    def _search_one(self, k: int, words: np.ndarray, keys: np.ndarray, bound: int) -> np.ndarray:
         """Widen one segment's radius by a bit at a time, until no unseen code can be among the k.
 
         A code that is still unseen differs in every segment by more than that segment's radius.
         Summed over the segments, that is more than ``covered`` bits.
         """
-        n_codes, best = len(self._words), np.empty(0, np.int64)
-        for covered in count():
+        n_codes, best, covered = len(self._words), np.empty(0, np.int64), -1
+        while covered < bound:
+            covered += 1
             radius, segment = divmod(covered, len(self._segments))
             rows, starts = self._tables[segment]
             buckets = keys[segment] ^ self._masks(len(self._segments[segment]), radius)
             found = rows[ranges(starts[buckets], starts[buckets + 1] - starts[buckets])]
             distances = np.bitwise_count(self._words[found] ^ words).sum(axis=1, dtype=np.int64)
-            ranked = distances * n_codes + found
-            best = np.union1d(best, ranked[ranked < best[-1]] if len(best) == k else ranked)[:k]
-            if len(best) == k and best[-1] // n_codes <= covered:
-                return best
+            best = np.union1d(best, (distances * n_codes + found)[distances <= bound])[:k]
+            if len(best) == k:
+                bound = best[-1] // n_codes
+        return best
 
     def _masks(self, width: int, radius: int) -> np.ndarray:
         """All numbers of ``width`` bits that have ``radius`` of them set."""
@@ -132,6 +157,10 @@ class MultiIndex:
         return keys.T
 
 
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+
 def _as_words(codes: np.ndarray) -> np.ndarray:
     return np.pad(codes, [(0, 0), (0, -codes.shape[1] % 8)]).view(np.uint64)
 
@@ -142,9 +171,12 @@ def _as_bytes(rows: pa.Table) -> np.ndarray:
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     shard = shard.sort_by("neighbor_id")
-    distances = rows = np.empty((0, 0), np.int64)
+    askers = distances = rows = np.empty(0, np.int64)
     if len(shard) and len(block):
-        distances, rows = MultiIndex(_as_bytes(shard)).search(_as_bytes(block), k)
-    askers = block.select(["query_id", "code"]).take(np.indices(rows.shape)[0].ravel())
-    found = askers.append_column("neighbor_id", shard["neighbor_id"].take(rows.ravel()))
-    return found.append_column("distance", pa.array(distances.ravel()))
+        index = MultiIndex(_as_bytes(shard))
+        distances, rows = index.search(_as_bytes(block), k, block["bound"].to_pylist())
+        askers = np.repeat(np.arange(len(block)), list(map(len, rows)))
+        distances, rows = np.concatenate(distances), np.concatenate(rows)
+    found = block.select(_QUERY).take(askers)
+    found = found.append_column("neighbor_id", shard["neighbor_id"].take(rows))
+    return found.append_column("distance", pa.array(distances))

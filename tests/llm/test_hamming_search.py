@@ -28,6 +28,17 @@ def test_an_index_finds_the_nearest_codes(n_codes, n_bytes, k, n_values):
         assert list(zip(distances, rows)) == expected[:k]
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.integers(1, 600), st.integers(1, 12), st.lists(st.integers(0, 24), min_size=1))
+def test_a_bound_leaves_out_only_the_codes_beyond_it(n_codes, k, bounds):
+    codes = np.random.default_rng(k).integers(256, size=(len(bounds) + n_codes, 3), dtype="u1")
+    queries, items = np.split(codes, [len(bounds)])
+    found = MultiIndex(items).search(queries, k, bounds)
+    for query, bound, distances, rows in zip(queries, bounds, *found):
+        nearest = sorted((distance(query, item), row) for row, item in enumerate(items))[:k]
+        assert list(zip(distances, rows)) == [each for each in nearest if each[0] <= bound]
+
+
 def test_shards_and_blocks_give_the_exact_result_with_ties_and_odd_rows(spark):
     draw = random.Random(0)
     usable = [(n, b"same" if n % 3 == 0 else draw.randbytes(4)) for n in range(300)]
