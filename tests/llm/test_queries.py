@@ -7,15 +7,18 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from bestiary.llm import queries
+from bestiary.llm import queries, sql
 from bestiary.llm.byte_bpe import Vocabulary
+from bestiary.llm.mixing import BLOCK_WORDS
+from bestiary.operators.frames import literal_rows
 from bestiary.sources.scratch import materialize
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, words_of
 from tests.llm.test_quality_rules import plain_measures
 from tests.llm.test_secret_scan import HEX, plain_spans
-from tests.support import bag
+from tests.support import assert_matches_sql, bag, scratch_folders
 
 
 def digest(content):
@@ -46,6 +49,52 @@ def no_rows_dir(spark, small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_rows_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd_corpus")
+    near_copies = [edited(prose(0, 120), seed, seed % 4) for seed in range(12)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *near_copies, "two WORDS", "a b c\n" * 40]
+    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    vectors = [[float(n % m - 1) for m in range(2, 12)] for n in range(40)]
+    vectors += [[None, float("nan"), 1.0], [1.0], [], None]
+    embeddings = literal_rows(spark, enumerate(vectors), "vec_id long, embedding array<float>")
+    embeddings.write.parquet(f"{folder}/embeddings.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_rows_dir"])
+@pytest.mark.parametrize("name", ["jaccard_components", "hamming_neighbors", "quality_verdicts"])
+def test_a_query_equals_its_brute_force_sql(spark, request, name, folder):
+    data_dir, query = request.getfixturevalue(folder), getattr(queries, name)
+    assert_matches_sql(query(spark, data_dir), data_dir, getattr(sql, name.upper()))
+
+
+def test_token_counts_equal_the_lengths_of_real_encodings(spark, medium_dir, docs):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_VOCABULARY))
+    counts = by_id(queries.token_counts(spark, medium_dir))
+    for doc_id, doc in docs.items():
+        n_tokens = len(tokenizer.encode(doc.text, add_special_tokens=False))
+        assert counts[doc_id][1:] == (len(doc.text.encode()), n_tokens, n_tokens > 2048)
+
+
+def test_the_mix_is_as_large_as_the_corpus_and_meets_each_target(spark, medium_dir, docs):
+    usage, taken = by_id(queries.source_mix(spark, medium_dir)), Counter()
+    for doc_id, doc in docs.items():
+        row = usage[doc_id]
+        assert row.size == len(words_of(doc.text)) and row.taken <= 3 * row.size
+        taken[doc.source, row.target] += row.taken
+    assert all(abs(n_words - target) <= BLOCK_WORDS / 2 for (_, target), n_words in taken.items())
+    corpus_words = sum(row.size for row in usage.values())
+    assert sum(target for _, target in taken) == pytest.approx(corpus_words)
+
+
+def test_the_pipeline_leaves_only_the_outputs_of_its_stages(spark, small_dir):
+    before = scratch_folders(spark)
+    encoded = corpus_pipeline.run(spark, small_dir)
+    assert len(scratch_folders(spark) - before) == len(corpus_pipeline.STAGES)
+    assert min(row.n_tokens for row in encoded.collect()) > 0
+
+
 def test_toxicity_on_held_out_documents(spark, medium_dir, docs, labels):
     scores = by_id(queries.toxicity_scores(spark, medium_dir))
     held_out = {n for n in docs if zlib.crc32(str(n).encode()) % 5 == 0}
