@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.casts import spelled_integer
 from bestiary.functions.logic import any_of
-from bestiary.operators.joins import balanced_join
+from bestiary.operators.joins import balanced_join, fits_broadcast, flag_misses
 
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,10 +36,17 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Collection) -> Dat
 
 
 def unmatched_rows(rows: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
-    """The rows whose value is in no row of ``others``. A null matches nothing and is listed."""
+    """The rows whose value is in no row of ``others``. A null matches nothing and is listed.
+
+    Against a large table only the distinct values are compared, so that no task has to sort the
+    many rows that do have a match.
+    """
     keyed = rows.withColumn("_key", comparable_key(rows, column, others, other_column))
     known = others.select(F.col(other_column).alias("_key"))
-    return balanced_join(keyed, known, on="_key", how="left_anti").drop("_key")
+    if fits_broadcast(known):
+        return balanced_join(keyed, known, on="_key", how="left_anti").drop("_key")
+    flagged = flag_misses(keyed, known, "_key", "_is_missing")
+    return flagged.where(F.col("_is_missing") | F.isnull("_key")).drop("_key", "_is_missing")
 
 
 def orphan_rows(rows: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:

@@ -13,7 +13,8 @@ from bestiary.operators.checks import (
     UniqueCombination,
 )
 from bestiary.operators.frames import literal_rows
-from tests.support import bag, physical_plan
+from bestiary.operators.violations import orphan_rows
+from tests.support import bag, physical_plan, settings
 
 FAILURES = {
     NotNull("child", "parent_id"): 2,
@@ -87,3 +88,18 @@ def test_the_failing_values_account_for_every_failure(tables):
     assert found["child", "accepted_range", "amount"] == {"99": 1, "801": 2}
     assert found["child", "relationships", "pointer"] == {"9": 1, "1.0": 1, "n/a": 1}
     assert found["child", "unique_combination", "parent_id,amount"] == {"1,100": 1, "null,801": 1}
+
+
+def test_orphans_of_a_large_parent_are_found_without_sorting_the_children(spark):
+    children = spark.range(40_000).selectExpr("id % 20002 AS parent_id", "id AS child_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        orphans = orphan_rows(children, "parent_id", spark.range(20_000), "id")
+        assert "Sort" not in physical_plan(orphans)
+        assert bag(orphans) == {(20_000, 20_000): 1, (20_001, 20_001): 1}
+
+
+def test_null_malformed_and_repeated_keys_are_listed_against_a_large_parent(as_if_large, tables):
+    for check in (check for check in FAILURES if isinstance(check, Relationships)):
+        listed = check.violations(tables)
+        assert listed.columns == tables["child"].columns
+        assert listed.count() == FAILURES[check]
