@@ -6,5 +6,9 @@ from pyspark.sql import functions as F
 
 def is_drawn(key: Column, probability: float, seed: int = 0) -> Column:
     """Draw each non-null key by its hash, whatever the row order, partitions or retries."""
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
-    return key.isNotNull() & (uniform < probability)
+    return key.isNotNull() & (lot_of(key, seed) < probability)
+
+
+def lot_of(key: Column, seed: int = 0) -> Column:
+    """A key's uniform number in [0, 1). The key is drawn with any probability above it."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)

@@ -3,18 +3,23 @@
 k-means can settle on a poor grouping, and starting over on the whole table would be costly. So
 a few passes over all rows draw weighted candidates (k-means||, Bahmani et al., 2012), many starts
 are tried on those, and the best is refined on all rows until the centres stand still.
+
+Distances to the candidates are measured with NumPy inside the tasks. Written out as one SQL
+expression, they would become a method too long for the JVM to compile.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.functions.draws import is_drawn
+from bestiary.functions.draws import lot_of
 from bestiary.learning.features import complete_stats
 from bestiary.plans.models.rollups import CORE_STATS
+from bestiary.session import ship_with_tasks
 from bestiary.sources.inputs import Tables
 from bestiary.sources.scratch import materialize
 
@@ -26,6 +31,8 @@ STARTS = 12
 MAX_STEPS = 50
 TOLERANCE = 1e-4
 
+ship_with_tasks(__name__)
+
 
 def archetypes(staging: Tables, groups: int = 6) -> DataFrame:
     """The ``archetype`` of each creature with six positive stats, and its ``distance`` from it.
@@ -49,7 +56,8 @@ def archetypes(staging: Tables, groups: int = 6) -> DataFrame:
             break
     else:
         logger.warning("The archetypes have not converged in %d steps", MAX_STEPS)
-    distance = F.sqrt(_squared_distances(means)[F.col("archetype")])
+    own_mean = [F.lit(values.tolist())[F.col("archetype")] for values in means.T]
+    distance = F.sqrt(sum((F.col(stat) - x) ** 2 for stat, x in zip(CORE_STATS, own_mean)))
     return grouped.select("creature_id", "archetype", distance.alias("distance"))
 
 
@@ -57,18 +65,57 @@ def _weighted_candidates(profiles: DataFrame, groups: int) -> tuple[np.ndarray,
     """Profiles drawn by their squared distance from earlier ones, and the rows nearest to each."""
     first = profiles.orderBy(F.xxhash64("creature_id")).select(*CORE_STATS).take(1)
     candidates = first or [[0.0] * len(CORE_STATS)]
+    weights, total = _attracted(profiles, np.array(candidates))
     for seed in range(SEEDING_PASSES):
-        gaps = profiles.withColumn("gap", F.array_min(_squared_distances(candidates)))
-        total = gaps.agg(F.sum("gap")).first()[0]
         if not total:
             break
-        chance = F.col("gap") * (CANDIDATES_PER_GROUP * groups / total)
-        drawn = gaps.where(is_drawn(F.col("creature_id"), chance, seed))
-        candidates += sorted(drawn.select(*CORE_STATS).collect())
-    weights = dict(sorted(_assigned(profiles, candidates).groupBy("archetype").count().collect()))
+        rate = CANDIDATES_PER_GROUP * groups / total
+        candidates += sorted(_drawn(profiles, np.array(candidates), rate, seed).collect())
+        weights, total = _attracted(profiles, np.array(candidates))
     return np.array(candidates)[list(weights) or [0]], np.array(list(weights.values()) or [1])
 
 
+def _attracted(profiles: DataFrame, candidates: np.ndarray) -> tuple[dict[int, int], float]:
+    """The number of rows nearest to each candidate that has any, and the sum of all their gaps."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, summed = np.zeros(len(candidates), np.int64), np.zeros(len(candidates))
+        for batch in batches:
+            nearest, gaps = _nearest(batch, candidates)
+            rows += np.bincount(nearest, minlength=len(candidates))
+            summed += np.bincount(nearest, gaps, minlength=len(candidates))
+        used = np.flatnonzero(rows)
+        yield pa.record_batch({"candidate": used, "rows": rows[used], "gaps": summed[used]})
+
+    parts = profiles.select(*CORE_STATS).mapInArrow(tally, "candidate long, rows long, gaps double")
+    totals = sorted(parts.groupBy("candidate").sum("rows", "gaps").collect())
+    return {candidate: rows for candidate, rows, _ in totals}, sum(gaps for *_, gaps in totals)
+
+
+def _drawn(profiles: DataFrame, candidates: np.ndarray, rate: float, seed: int) -> DataFrame:
+    """Each profile with a chance of ``rate`` times its gap."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, gaps = _nearest(batch, candidates)
+            if (is_drawn := batch["lot"].to_numpy() < gaps * rate).any():
+                yield batch.filter(is_drawn)
+
+    lots = profiles.select(*CORE_STATS, lot_of(F.col("creature_id"), seed).alias("lot"))
+    return lots.mapInArrow(draw, lots.schema).drop("lot")
+
+
+def _nearest(batch: pa.RecordBatch, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each profile's nearest candidate, the first of equals, and its gap: the squared distance."""
+    shares = [batch[stat].to_numpy() for stat in CORE_STATS]
+    nearest, gaps = np.zeros(len(batch), np.int64), np.full(len(batch), np.inf)
+    for number, candidate in enumerate(candidates):
+        squared = sum((share - x) ** 2 for share, x in zip(shares, candidate))
+        nearest[squared < gaps] = number
+        np.minimum(gaps, squared, out=gaps)
+    return nearest, gaps
+
+
 def _assigned(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     measured = profiles.withColumn("to_centres", _squared_distances(centres))
     nearest = F.array_position("to_centres", F.array_min("to_centres")) - 1
@@ -77,8 +124,8 @@ def _assigned(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFr
 
 def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
     sums = [
-        " + ".join(f"({stat} - {x:.17e}D) * ({stat} - {x:.17e}D)" for stat, x in zip(CORE_STATS, c))
-        for c in centres
+        " + ".join(f"pow({stat} - {x:.17e}D, 2)" for stat, x in zip(CORE_STATS, centre))
+        for centre in centres
     ]
     return F.expr(f"array({', '.join(sums)})")
 

@@ -174,3 +174,19 @@ def test_similar_creatures_are_the_truly_nearest(spark, medium_dir):
 @pytest.mark.parametrize("name", [*SUPERVISED, "stat_archetypes", "stat_anomalies"])
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert getattr(queries, name)(spark, empty_dir).collect() == []
+
+
+def test_no_distance_expression_grows_with_the_candidates(spark, tmp_path, monkeypatch):
+    widths, written_out = [], archetypes._squared_distances
+
+    def recorded(centres):
+        widths.append(len(centres))
+        return written_out(centres)
+
+    monkeypatch.setattr(archetypes, "_squared_distances", recorded)
+    shapes = np.random.default_rng(0).integers(20, 30, (120, 6)) + np.tile(np.eye(6), (20, 1)) * 200
+    stats = [row for n, values in enumerate(shapes) for row in stat_rows(n, *map(int, values))]
+    folder = write_folder(tmp_path, {"raw_creature_stats": stats})
+    groups = list(by_creature(queries.stat_archetypes(spark, folder)).archetype)
+    assert sorted(groups[:6]) == list(range(6)) and groups == groups[:6] * 20
+    assert max(widths) == 6
