@@ -24,6 +24,9 @@ from bestiary.operators.violations import comparable_key
 
 WEIGHT = "_weight"
 
+SAMPLE_FRACTION = 0.01
+MAX_COMMON_VALUES = 8
+
 _LABELS = (
     "number int, relation string, check_kind string, column_name string, severity string,"
     " if_failed string"
@@ -149,8 +152,11 @@ def _tally(tables: Mapping[str, DataFrame], key: Subject, checks: Sequence[KeyCh
     # Only text can be malformed, and a tally without any keeps its narrow key.
     has_text = any(dict(tables[s.relation].dtypes)[s.columns[0]] == "string" for s in subjects)
     spelling = ["malformed"] if has_text else []
-    alike = union_all(map(sightings, subjects)).groupBy(*value_names, "is_null", *spelling)
-    tally = alike.agg(*map(rows_counted, range(len(subjects))))
+    seen, groups = union_all(map(sightings, subjects)), [*value_names, "is_null", *spelling]
+    if len(value_names) > 1 and len(subjects) == 1:
+        tally = _combination_counts(seen, groups, value_names[-1], "rows_0")
+    else:
+        tally = seen.groupBy(groups).agg(*map(rows_counted, range(len(subjects))))
     value, is_null = F.col("value_0"), F.col("is_null")
     rows_of = {subject: F.col(f"rows_{n}") for n, subject in enumerate(subjects)}
     failures = {
@@ -161,5 +167,34 @@ def _tally(tables: Mapping[str, DataFrame], key: Subject, checks: Sequence[KeyCh
     return _Evidence(tally, failures, dict.fromkeys(checks, shown))
 
 
+def _combination_counts(seen: DataFrame, groups: Sequence[str], last: str, name: str) -> DataFrame:
+    """The summed ``weight`` of each combination of ``groups``, as column ``name``.
+
+    The ``last`` part of a combination is typically a slot with few values. Its common values are
+    counted side by side, so that they cross the shuffle in one row. Any other has a row of its own.
+    """
+    value, others = F.col(last), [column for column in groups if column != last]
+    common = _common_values(seen, last)
+    is_common = any_of([F.lit(False), *map(value.eqNullSafe, common)])
+    cells = [*((one, value == one) for one in common), (F.col("_rare"), ~is_common)]
+    wide = seen.groupBy(*others, F.when(~is_common, value).alias("_rare")).agg(
+        *[F.sum(F.when(fits, F.col("weight"))).alias(f"_{n}") for n, (_, fits) in enumerate(cells)]
+    )
+    counts = [
+        F.struct(one.alias(last), F.col(f"_{n}").alias(name)) for n, (one, _) in enumerate(cells)
+    ]
+    return wide.select(*others, F.inline(F.array(*counts))).where(F.isnotnull(name))
+
+
+def _common_values(rows: DataFrame, column: str) -> list[Column]:
+    """The most frequent numbers or texts in a sample of a column. They affect only speed."""
+    kind = dict(rows.dtypes)[column]
+    if kind not in ("int", "bigint", "string"):
+        return []
+    counts = rows.select(column).sample(SAMPLE_FRACTION, seed=0).dropna().groupBy(column).count()
+    frequent = counts.orderBy(F.desc("count"), column).take(MAX_COMMON_VALUES)
+    return [F.lit(value).cast(kind) for value, _ in frequent]
+
+
 def _weight(rows: DataFrame) -> Column:
     return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1).cast("bigint")

@@ -106,6 +106,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: ceil(count / per_piece) for key, count in heaviest.items() if count >= least}
 
 
+def clustered(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """The same rows, with those of each ``key`` side by side and sorted by ``order``.
+
+    Stored like this they compress well, and a later aggregation by the key shuffles about one row
+    for it instead of one from each task. The rows of a hot key stay spread as they are. ``rows``
+    is read more than once, so it should be cheap to compute.
+    """
+
+    def gathered(part: DataFrame) -> DataFrame:
+        return part.repartition(key).sortWithinPartitions(key, *order)
+
+    hot = hot_keys(rows, [key])
+    if not hot:
+        return gathered(rows)
+    is_hot = F.xxhash64(key).isin(*hot)
+    return gathered(rows.where(~is_hot)).unionByName(rows.where(is_hot))
+
+
 def flag_matches(
     rows: DataFrame,
     others: DataFrame,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.frames import union_all
-from bestiary.operators.joins import balanced_join
+from bestiary.operators.joins import balanced_join, fits_broadcast
+from bestiary.sources.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,7 +33,12 @@ def without_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> Dat
 
 def upserted(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after ``changes`` have taken the place of all rows with their keys."""
-    return without_keys(rows, changes, keys).unionByName(changes.select(rows.columns))
+    is_numbered = {dict(side.dtypes).get(keys[-1]) for side in (rows, changes)} == {"bigint"}
+    if len(keys) > 1 and is_numbered and not fits_broadcast(changes.select(*keys)):
+        kept = _without_numbered_keys(rows, changes, keys)
+    else:
+        kept = without_keys(rows, changes, keys)
+    return kept.unionByName(changes.select(rows.columns))
 
 
 def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -47,3 +53,18 @@ def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     last = union_all(numbered[1:]).groupBy("_key").agg(F.max("_layer").alias("_last"))
     joined = balanced_join(union_all(numbered), last, on="_key", how="left")
     return joined.where(F.col("_layer") == F.coalesce("_last", F.lit(0))).select(layers[0].columns)
+
+
+def _without_numbered_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``without_keys`` for keys that end in a number, such as a parent's id and a slot.
+
+    Up to 64 neighbouring numbers of one parent become one bit mask. The masks can often be
+    broadcast where the keys cannot, and a shuffle by them keeps a parent's rows together.
+    """
+    *parent, number = keys
+    on, block = [*parent, "_block"], F.shiftright(number, 6).alias("_block")
+    place = F.col(number).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    masks = materialize(chosen.groupBy(*parent, block).agg(F.bit_or(bit).alias("_mask")))
+    marked = balanced_join(rows.select("*", block), masks, on=on, how="left")
+    return marked.where(~F.getbit("_mask", place).eqNullSafe(1)).select(rows.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.plans.build.layers import build
-from bestiary.plans.build.trial import compare_trial
+from bestiary.plans.build.trial import compare_trial, store_raw_layer
 from bestiary.sources.inputs import raw_tables, read_input
 from bestiary.sources.warehouse import DEFAULT, RAW, STAGING, Warehouse
 
@@ -34,5 +34,5 @@ def warehouse_trial_compare(spark: SparkSession, data_dir: str) -> DataFrame:
         Warehouse.fresh(spark, {RAW: f"{name}_raw", STAGING: f"{name}_stg", DEFAULT: name})
         for name in ("current", "trial")
     )
-    current.replace_all(RAW, raw_tables(spark, data_dir))
+    store_raw_layer(current, raw_tables(spark, data_dir))
     return compare_trial(current, trial, read_input(spark, data_dir, "export_lines"))

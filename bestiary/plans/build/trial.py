@@ -3,16 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.operators.joins import clustered
 from bestiary.operators.merge import upserted
 from bestiary.plans.build.layers import build
 from bestiary.plans.changes.deliveries import final_records
 from bestiary.session import concurrently, job_pool
+from bestiary.sources.inputs import Tables
 from bestiary.sources.schemas import RAW_TABLES
 from bestiary.sources.warehouse import RAW, SCHEMAS, Warehouse
 
 _CHECK = ["relation", "check_kind", "column_name", "severity"]
 
 
+def store_raw_layer(warehouse: Warehouse, raw: Tables) -> None:
+    """Store raw tables with each creature's stats, types and abilities side by side.
+
+    Staging and a trial inherit that order, so one shuffle shrinks those of all later steps.
+    """
+
+    def store(name: str) -> DataFrame:
+        rows, key = raw[name], RAW_TABLES[name].key
+        return warehouse.replace(RAW, name, clustered(rows, *key) if len(key) > 1 else rows)
+
+    concurrently(warehouse.spark, store, raw)
+
+
 def compare_trial(current: Warehouse, trial: Warehouse, lines: DataFrame) -> DataFrame:
     """Build both warehouses, and give each check's failures in both, with its ``trend``.
 

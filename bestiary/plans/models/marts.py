@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.functions.tiers import stat_tier
-from bestiary.operators.joins import balanced_join
+from bestiary.operators.joins import balanced_join, fits_broadcast
 from bestiary.plans.models import rollups
 from bestiary.plans.models.rollups import ABILITY_SLOTS, CORE_STATS, STAT_SUMS, TYPE_SLOTS
 from bestiary.sources.inputs import Tables
@@ -76,6 +76,8 @@ def dim_effort_value(staging: Tables) -> DataFrame:
     yields = staging["stg_creature_stats"].select("creature_id", "stat_id", "effort_value")
     creatures = staging["stg_creature"].select("creature_id", "creature_name", "national_dex")
     stats = staging["stg_stats"].select("stat_id", F.col("stat_name").alias("stat"))
+    # Stored stat rows can be so compact that Spark would take them for the side to broadcast.
+    creatures = creatures.hint("broadcast" if fits_broadcast(creatures) else "merge")
     # Stat names are added last, so that the shuffle on the creature carries numbers only.
     rows = balanced_join(yields, creatures, on="creature_id")
     rows = balanced_join(rows, stats, on="stat_id", keys_like=yields)

@@ -16,6 +16,9 @@ logger = logging.getLogger(__name__)
 
 MAX_LIVE_FOLDERS = 16
 
+# Parquet's second version stores ids and names as differences from the ones before them.
+_ENCODING = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _FULL = ".full"
 _APPEND = ".append"
 _UPSERT_BY = ".upsert-by-"
@@ -165,7 +168,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         folder = next_write(self._folder, self._writes, suffix)
-        marking_writer(rows).parquet(folder)
+        marking_writer(rows).options(**_ENCODING).parquet(folder)
         logger.info("Wrote %s", folder)
         self._writes.append(folder)
         self._schema = rows.schema
